@@ -1,0 +1,129 @@
+"""PageRank, communities and spectral vectors of a weighted graph.
+
+`edges` has the columns `src`, `dst` and `weight`, and nodes are whole numbers. Every round ends in
+a checkpoint, so a lost executor costs at most that round.
+"""
+
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playmart.operators.graph import Graph, laid_out
+from playmart.operators.joins import skew_join
+from playmart.session import checkpointed, scratch_table
+
+# If all nodes moved at once, neighbours would swap communities for ever.
+_RESTING_ONE_IN = 4
+# A node keeps this much of its own vector in each round, which damps oscillating directions.
+_SELF_WEIGHT = 0.3
+
+
+def pagerank(nodes: DataFrame, edges: DataFrame, rounds: int, damping: float) -> DataFrame:
+    """Add the `score` of each `node` after exactly `rounds` rounds from equal scores.
+
+    Restarts and dead ends both hand every node the same amount, which depends on a sum over all
+    nodes. The rounds here leave it out and only follow one unit from every node along the edges.
+    Scores are linear in these walks, so the amounts can be worked out afterwards from the walks'
+    totals, and no round waits for a global sum.
+    """
+    leaving = edges.groupBy("src").agg(F.sum("weight").alias("leaving"))
+    shares = skew_join(edges, leaving, ["src"])
+    shares = shares.withColumn("weight", F.col("weight") / F.col("leaving") * damping)
+    walks = [nodes.select("node", F.lit(1.0).alias("amount"))]
+    with laid_out(shares) as graph:
+        for _ in range(rounds):
+            walks.append(checkpointed(graph.multiply(walks[-1])))
+    steps = reduce(DataFrame.union, (w.selectExpr("*", f"{n} AS step") for n, w in enumerate(walks)))
+    totals = dict(steps.groupBy("step").sum("amount").collect())
+
+    # handed[n] is what every node was given n rounds before the last; the scores sum to 1.
+    handed: list[float] = []
+    for _ in walks:
+        still_walking = sum(given * totals.get(n, 0.0) for n, given in enumerate(handed, start=1))
+        handed.insert(0, (1 - still_walking) / totals.get(0, 1.0))
+    score = F.sum(F.col("amount") * F.lit(handed)[F.col("step")])
+    return nodes.join(steps.groupBy("node").agg(score.alias("score")), "node")
+
+
+def communities(edges: DataFrame, rounds: int) -> DataFrame:
+    """The `community` of each `node` of a graph that lists every edge in both directions.
+
+    Label propagation under modularity (Barber and Clark, 2009): a node joins the community to
+    which it has the most weight beyond what chance would give. A hub's community has a high
+    chance weight, so it doesn't swallow the graph as it would under plain majority.
+    """
+    with laid_out(edges) as graph:
+        strengths = graph.edges.groupBy("src").agg(F.sum("weight").alias("strength"))
+        members = scratch_table(strengths.selectExpr("src AS node", "strength", "src AS community"))
+        total = members.agg(F.sum("strength")).first()[0]
+        for number in range(rounds if total else 0):
+            members = scratch_table(_move_nodes(graph, members, total, number))
+    return members.drop("strength")
+
+
+def spectral_vectors(edges: DataFrame, dimensions: int, rounds: int) -> DataFrame:
+    """A unit `vector` for each `node` of a graph that lists every edge in both directions.
+
+    Subspace iteration (Halko et al., 2011) turns hashed start vectors toward the leading
+    eigenvectors of the degree-normalised graph, so nodes with similar surroundings end up close.
+    The vectors stay distributed; only a `dimensions` by `dimensions` matrix is collected.
+    """
+    strengths = scratch_table(edges.groupBy(F.expr("src node")).agg(F.sum("weight").alias("total")))
+    # Adding the mean keeps rarely seen nodes from dominating the leading eigenvectors.
+    scale = F.sqrt(F.col("total") + strengths.agg(F.avg("total")).scalar())
+    for end in ("src", "dst"):
+        scaled = skew_join(edges, strengths.select(F.col("node").alias(end), scale.alias("by")), [end])
+        edges = scaled.selectExpr("src", "dst", "weight / by AS weight")
+    loops = strengths.select("node", "node", F.lit(_SELF_WEIGHT))
+
+    axes = [f"x{number}" for number in range(dimensions)]
+    vectors = strengths.selectExpr("node", *(f"hash(node, '{axis}') / 2e9 {axis}" for axis in axes))
+    with laid_out(edges.union(loops)) as graph:
+        for _ in range(rounds):
+            vectors = checkpointed(graph.multiply(vectors))
+    return _whitened(vectors, axes)
+
+
+def _move_nodes(graph: Graph, members: DataFrame, total: float, round_number: int) -> DataFrame:
+    weights = members.groupBy("community").agg(F.sum("strength").alias("combined"))
+    placed = skew_join(members, weights, ["community"])
+    offers = graph.send(placed).selectExpr("dst AS node", "community", "combined", "weight")
+    staying = placed.selectExpr("node", "community", "combined", "0 AS weight")
+    options = offers.union(staying).groupBy("node", "community", "combined").sum("weight")
+    options = skew_join(options, members.withColumnRenamed("community", "current"), ["node"])
+
+    stays = F.col("community") == F.col("current")
+    others = F.col("combined") - F.when(stays, F.col("strength")).otherwise(0)
+    loss = F.col("strength") / total * others - F.col("sum(weight)")
+    may_move = F.hash("node", F.lit(round_number)) % _RESTING_ONE_IN != 0
+    best = F.min(F.struct(loss, "community"))["community"]
+    return options.where(stays | may_move).groupBy("node", "strength").agg(best.alias("community"))
+
+
+def _whitened(vectors: DataFrame, axes: list[str]) -> DataFrame:
+    """Make the axes uncorrelated and equally strong, then scale each vector to length 1."""
+
+    def partial_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        products = np.zeros((len(axes), len(axes)))
+        for batch in batches:
+            products += batch.to_numpy().T @ batch.to_numpy()
+        yield pd.DataFrame({"cell": np.arange(products.size), "product": products.ravel()})
+
+    cells = vectors.select(*axes).mapInPandas(partial_products, "cell bigint, product double")
+    summed = sorted(cells.groupBy("cell").sum("product").collect())
+    gram = np.reshape([value for _, value in summed] or np.zeros(len(axes) ** 2), (len(axes), -1))
+    strength, directions = np.linalg.eigh(gram)
+    kept = strength > strength.max() * 1e-12
+    rotation = directions[:, kept] / np.sqrt(strength[kept]) @ directions[:, kept].T
+
+    def rotate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            turned = batch[axes].to_numpy() @ rotation
+            turned /= np.linalg.norm(turned, axis=1, keepdims=True).clip(min=1e-300)
+            yield pd.DataFrame({"node": batch["node"], "vector": list(turned)})
+
+    return vectors.mapInPandas(rotate, "node bigint, vector array<double>")
