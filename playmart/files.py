@@ -50,5 +50,9 @@ class Files:
     def remove(self, folder: str) -> None:
         self._system.delete(self._path(folder), True)
 
-    def remove_on_exit(self, folder: str) -> None:
+    def make_temporary(self, folder: str) -> None:
+        """Create the new `folder`, to be removed with its contents when Spark exits."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self._system.mkdirs(self._path(folder))
         self._system.deleteOnExit(self._path(folder))

@@ -1,6 +1,8 @@
 """Parse text that must be exactly one well-formed JSON object."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {
@@ -10,17 +12,49 @@ _STANDARD_JSON = {
 }
 
 
-def with_json_fields(rows: DataFrame, text: str, value_type: str = "string") -> DataFrame:
-    """Add `fields`, a map of the object's top-level keys; null if `text` is not one object.
+def with_json_map(rows: DataFrame, text: str) -> DataFrame:
+    """Add `fields`, a map from all top-level keys to variants; null if `text` is not one object."""
+    parsed = _with_frame(rows, text, _parsed_frame(text, "map<string, variant>"))
+    fields = F.when(F.col("well_formed"), F.get("_items", 0))
+    return parsed.select(*rows.columns, fields.alias("fields"))
+
+
+def with_json_texts(rows: DataFrame, text: str, keys: Mapping[str, str]) -> DataFrame:
+    """Add a column for each entry of `keys`, with the text of that top-level key's value.
+
+    Keys are matched in their exact case. Also adds `well_formed`; where it is false, the other
+    new columns mean nothing.
+    """
+    slots = {key: f"slot_{number}" for number, key in enumerate(keys.values())} | {"_end": "_end"}
+    by_key = ", ".join(f"`{key.replace('`', '``')}` string" for key in slots)
+    # Spark finds struct fields regardless of case, so they are renamed before they are picked.
+    by_slot = ", ".join(f"{slot} string" for slot in slots.values())
+    frame = _parsed_frame(text, f"struct<{by_key}>").cast(_frame_type(f"struct<{by_slot}>"))
+    picked = (f"get(_items, 0).{slots[key]} AS {name}" for name, key in keys.items())
+    return _with_frame(rows, text, frame).selectExpr(*rows.columns, "well_formed", *picked)
+
+
+def _parsed_frame(text: str, object_type: str) -> Column:
+    """Parse `text` inside an array, followed by a marker made from its own hash.
 
     Spark's parser stops at the first closing brace, so two records glued together would load as
-    one and silently lose the other. The text is therefore parsed inside an array and followed by
-    a marker made from its own hash: the marker comes out second only if nothing else was there.
+    one and silently lose the other. The marker comes out second only if nothing else was there.
     """
-    marker = F.xxhash64(text).cast("string")
-    framed = F.concat(F.lit('{"_items":['), text, F.lit(',{"end":"'), marker, F.lit('"}]}'))
-    schema = f"_items array<map<string, {value_type}>>, _broken string"
+    framed = F.concat(F.lit('{"_items":['), text, F.lit(',{"_end":"'), _marker(text), F.lit('"}]}'))
+    return F.from_json(framed, _frame_type(object_type), _STANDARD_JSON)
+
+
+def _with_frame(rows: DataFrame, text: str, frame: Column) -> DataFrame:
     # A generator keeps later filters from being rewritten into more calls of the parser.
-    parsed = rows.select("*", F.inline(F.array(F.from_json(framed, schema, _STANDARD_JSON))))
-    whole = F.col("_broken").isNull() & (F.get("_items", 1)["end"].try_cast("string") == marker)
-    return parsed.withColumn("fields", F.when(whole, F.get("_items", 0))).drop("_items", "_broken")
+    parsed = rows.select("*", F.inline(F.array(frame)))
+    marker_is_second = F.get("_items", 1)["_end"].try_cast("string").eqNullSafe(_marker(text))
+    has_object = F.expr("_broken IS NULL AND get(_items, 0) IS NOT NULL")
+    return parsed.withColumn("well_formed", has_object & marker_is_second)
+
+
+def _frame_type(object_type: str) -> str:
+    return f"struct<_items array<{object_type}>, _broken string>"
+
+
+def _marker(text: str) -> Column:
+    return F.xxhash64(text).cast("string")

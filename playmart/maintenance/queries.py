@@ -90,8 +90,7 @@ def refresh_daily_plays(spark: SparkSession, data_dir: str, cutoff: date = LOG_C
 def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase closed accounts from stored fact and user tables, and give the receipts."""
     star, warehouse = StagedStar.from_folder(spark, data_dir), Warehouse.scratch(spark)
-    for table in (SONGPLAYS, USERS):
-        warehouse.append(table, star.read(table))
+    warehouse.append_all((SONGPLAYS, star.read(SONGPLAYS)), (USERS, star.read(USERS)))
     erasure.erase_users(warehouse, erasure.closed_accounts(star.events), "closed accounts")
     return warehouse.read(erasure.ERASURES)
 

@@ -27,6 +27,16 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def fill_cores(scanned: DataFrame, *keys: str) -> DataFrame:
+    """Share the rows of a file scan evenly among the cores, before costly work on each row.
+
+    A large scan is already cut into many splits of equal size, and is not shuffled.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    has_few_splits = scanned.rdd.getNumPartitions() < 2 * cores
+    return scanned.repartition(cores, *keys) if has_few_splits else scanned
+
+
 def repeat_rows(rows: DataFrame, times: str, index: str, chunk_rows: int = 10_000) -> DataFrame:
     """Emit each row `times` times, with the copies numbered from 0 in column `index`.
 

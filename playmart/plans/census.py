@@ -1,5 +1,6 @@
 """Row counts per table, for the reports that follow a reset or a load."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -18,13 +19,14 @@ def census(**counts: RowsByTable) -> DataFrame:
 
     A count is null for the tables that its argument leaves out.
     """
-    tallies = [
-        rows.selectExpr(f"'{name}' AS table_name", f"'{column}' AS tally", "count(*) AS size")
-        for column, tables in counts.items()
-        for name, rows in tables.items()
-    ]
-    by_table = reduce(DataFrame.union, tallies).groupBy("table_name")
-    return by_table.agg(*(F.expr(f"max(size) FILTER (WHERE tally = '{c}') AS {c}") for c in counts))
+    marked, sizes = [], defaultdict(lambda: dict.fromkeys(counts, "bigint(NULL)"))
+    for column, tables in counts.items():
+        for name, rows in tables.items():
+            sizes[name][column] = f"count_if(tally = {len(marked)})"
+            marked.append(rows.selectExpr(f"{len(marked)} AS tally"))
+    cells = ", ".join(f"'{name}', {', '.join(line.values())}" for name, line in sizes.items())
+    lines = reduce(DataFrame.union, marked).selectExpr(f"stack({len(sizes)}, {cells})")
+    return lines.toDF("table_name", *counts)
 
 
 def by_table_name(values: Mapping[str, str | int]) -> Column:
@@ -44,17 +46,16 @@ def distinct_keys(warehouse: Warehouse) -> RowsByTable:
 
 def rejected_rows(warehouse: Warehouse) -> RowsByTable:
     """All that loads have kept out of each table: bad records, and rows in quarantine."""
-    rejects = warehouse.read(LOAD_REJECTS)
-    rejected = {
+
+    def set_aside(table: Table) -> DataFrame:
+        return warehouse.read(table) if warehouse.exists(table) else table.empty(warehouse.spark)
+
+    rejects = set_aside(LOAD_REJECTS)
+    return {
         STAGING_EVENTS.name: rejects.where("source = 'events'"),
         STAGING_SONGS.name: rejects.where("source = 'songs'"),
+        **{table.name: set_aside(table.quarantine) for table in STAR_TABLES},
     }
-    for table in STAR_TABLES:
-        if warehouse.exists(table.quarantine):
-            rejected[table.name] = warehouse.read(table.quarantine)
-        else:
-            rejected[table.name] = rejects.limit(0)
-    return rejected
 
 
 def describe_tables(warehouse: Warehouse) -> DataFrame:

@@ -1,15 +1,22 @@
 """The load: JSON logs and song files to the staging tables, and from there to the star."""
 
 import json
+import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-from playmart.plans.staging import LoadError, stage_all_or_nothing, stage_good_records
-from playmart.sources.records import Delivery, decode_events, decode_songs
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playmart.plans.staging import LoadError, staging_drafts
+from playmart.session import side_by_side
+from playmart.sources.records import Delivery
 from playmart.star import StagedStar
-from playmart.warehouse import Table, Warehouse
-from playmart.warehouse.constraints import append_checked, incomplete_rows
-from playmart.warehouse.schema import ALL_TABLES, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, TIME
+from playmart.warehouse import Draft, Table, Warehouse
+from playmart.warehouse.constraints import checked_drafts, incomplete_rows
+from playmart.warehouse.schema import ALL_TABLES, STAGING_TABLES, STAR_TABLES
+
+log = logging.getLogger(__name__)
 
 
 class Load:
@@ -36,17 +43,14 @@ class Load:
         self.strict = strict
         self._journal = f"{warehouse.location}/_loads/{self.load_id}"
 
-    def run(self) -> list[Table]:
-        """Fill all missing tables, and return them."""
-        return list(self.steps())
-
-    def steps(self) -> Iterator[Table]:
-        """Fill the missing tables in order, yielding each as soon as it is committed."""
-        missing = [table for table in ALL_TABLES if not self._finished(table)]
+    def run(self, until: Table = ALL_TABLES[-1]) -> list[Table]:
+        """Fill the missing tables, up to and including `until`, and return them."""
+        wanted = ALL_TABLES[: ALL_TABLES.index(until) + 1]
+        missing = [table for table in wanted if not self._finished(table)]
         self._note_attempt(missing)
-        for table in missing:
-            self._fill(table)
-            yield table
+        for layer in (STAGING_TABLES, STAR_TABLES):
+            self._fill([table for table in missing if table in layer])
+        return missing
 
     def attempts(self) -> dict[str, int]:
         """For each finished table, the attempt (from 1) that committed it."""
@@ -58,16 +62,27 @@ class Load:
         }
         return {table.name: last_tried[table.name] for table in ALL_TABLES if self._finished(table)}
 
-    def _fill(self, table: Table) -> None:
-        target = self._target(table)
-        stage = stage_all_or_nothing if self.strict else stage_good_records
-        insert = insert_all_or_nothing if self.strict else insert_complete_rows
-        if table is STAGING_EVENTS:
-            stage(target, table, decode_events(self.delivery.log_lines, self.delivery.field_map))
-        elif table is STAGING_SONGS:
-            stage(target, table, decode_songs(self.delivery.song_files))
-        else:
-            insert(target, table, StagedStar.from_staging(self.warehouse))
+    def _fill(self, tables: Sequence[Table]) -> None:
+        """Write tables that don't depend on each other at once, and commit them in order."""
+        try:
+            with side_by_side(self.warehouse.spark, self._drafts, tables) as written:
+                for table, drafts in zip(tables, written):
+                    self._target(table).publish(*drafts)
+                    place = ALL_TABLES.index(table) + 1
+                    log.info("loaded %s (%d of %d)", table.name, place, len(ALL_TABLES))
+        except Exception:
+            for table in tables:
+                self.warehouse.purge(table)
+            raise
+
+    def _drafts(self, table: Table) -> list[Draft]:
+        warehouse = self.warehouse
+        if table in STAGING_TABLES:
+            return staging_drafts(warehouse, table, self.delivery.decoded(table), self.strict)
+        candidates = StagedStar.from_staging(warehouse).candidates(table)
+        if self.strict:
+            return [strict_draft(warehouse, table, candidates)]
+        return checked_drafts(warehouse, table, candidates)
 
     def _target(self, table: Table) -> Warehouse:
         return self.warehouse.once(f"load {self.load_id} of {table.name}")
@@ -78,35 +93,27 @@ class Load:
     def _note_attempt(self, missing: list[Table]) -> None:
         files = self.warehouse.files
         number = len(files.names(self._journal)) + 1
+        log.info("load %s, attempt %d", self.load_id, number)
         entry = json.dumps({"missing": [table.name for table in missing]})
         files.create_text(f"{self._journal}/attempt-{number:06d}.json", entry)
 
 
-def insert_complete_rows(warehouse: Warehouse, table: Table, star: StagedStar) -> None:
-    """Append a star table's candidates, quarantining those that lack a required value."""
-    if table is TIME:
-        # Its fields all derive from a time that is present, so there is nothing to set aside.
-        warehouse.append(table, star.candidates(table))
-    else:
-        append_checked(warehouse, table, star.candidates(table))
-
-
-def insert_all_or_nothing(warehouse: Warehouse, table: Table, star: StagedStar) -> None:
-    """Append all of a star table's candidates, or raise `LoadError` if any lacks a value."""
-    candidates = star.candidates(table)
-    violation = incomplete_rows(table, candidates).first()
-    if violation:
-        raise LoadError(table, f"a row has no {violation.missing_column}")
-    warehouse.append(table, candidates)
+def strict_draft(warehouse: Warehouse, table: Table, rows: DataFrame) -> Draft:
+    """Draft all `rows`, or raise `LoadError` before any write if one lacks a required value."""
+    column, count = incomplete_rows(table, rows).agg(F.min("missing_column"), F.count("*")).first()
+    if count:
+        raise LoadError(table, f"{count} rows lack a required value, such as {column}")
+    return warehouse.draft(table, rows)
 
 
 def insert_until_failure(warehouse: Warehouse, star: StagedStar) -> dict[str, str]:
-    """Fill the star tables strictly and in order. Gives 'loaded', 'failed' or 'skipped' for each."""
+    """Fill the star tables strictly and in order; each ends 'loaded', 'failed' or 'skipped'."""
     statuses = {table.name: "skipped" for table in STAR_TABLES}
     try:
         for table in STAR_TABLES:
-            insert_all_or_nothing(warehouse, table, star)
+            warehouse.publish(strict_draft(warehouse, table, star.candidates(table)))
             statuses[table.name] = "loaded"
     except LoadError as error:
+        log.info("%s", error)
         statuses[error.table.name] = "failed"
     return statuses

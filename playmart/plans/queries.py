@@ -10,7 +10,7 @@ from playmart.plans.staging import FILE_LOADS, LOAD_REJECTS, stage_good_records,
 from playmart.sources import datasets
 from playmart.sources.records import bad_records, decode_events, decode_songs
 from playmart.star import StagedStar
-from playmart.warehouse import Warehouse
+from playmart.warehouse import Table, Warehouse
 from playmart.warehouse.constraints import incomplete_rows
 from playmart.warehouse.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
 
@@ -69,14 +69,12 @@ def rerun_without_reset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_stopped_load(
-    spark: SparkSession, data_dir: str, stop_after: str = SONGPLAYS.name
+    spark: SparkSession, data_dir: str, stop_after: Table = SONGPLAYS
 ) -> DataFrame:
     """Stop a load after one table and finish it from stored state; report both attempts."""
     warehouse, delivery = _empty_warehouse(spark), datasets.read_delivery(spark, data_dir)
     stopped = Load(warehouse, delivery)
-    for table in stopped.steps():
-        if table.name == stop_after:
-            break
+    stopped.run(until=stop_after)
     rows_at_stop = stored_rows(warehouse)
 
     reopened = Warehouse(spark, warehouse.location)
@@ -90,8 +88,7 @@ def resume_stopped_load(
 def insert_star_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the star until a required value is null, and report each table's fate."""
     warehouse = _empty_warehouse(spark)
-    stage_good_records(warehouse, STAGING_EVENTS, _decoded_events(spark, data_dir))
-    stage_good_records(warehouse, STAGING_SONGS, _decoded_songs(spark, data_dir))
+    Load(warehouse, datasets.read_delivery(spark, data_dir)).run(until=STAGING_SONGS)
     star = StagedStar.from_staging(warehouse)
     status = by_table_name(insert_until_failure(warehouse, star)).alias("status")
     candidates = {table.name: star.candidates(table) for table in STAR_TABLES}

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import skew_join
-from playmart.session import cached
-from playmart.sources.records import BLANK, bad_records, good_records
-from playmart.warehouse import Table, Warehouse
+from playmart.session import checkpointed
+from playmart.sources.records import BLANK, bad_records, good_records, is_good
+from playmart.warehouse import Draft, Table, Warehouse
 
 LOAD_REJECTS = Table(
     "load_rejects",
@@ -43,29 +43,40 @@ class LoadError(RuntimeError):
         self.table = table
 
 
-def stage_good_records(warehouse: Warehouse, table: Table, decoded: DataFrame) -> None:
-    """Append the good records to `table` and the bad ones to the reject table."""
-    with cached(decoded):
-        warehouse.append(LOAD_REJECTS, bad_records(decoded))
-        warehouse.append(table, good_records(decoded))
+def staging_drafts(
+    warehouse: Warehouse, table: Table, decoded: DataFrame, strict: bool = False
+) -> list[Draft]:
+    """Draft the bad records for the reject table and the good ones for `table`, parsing once.
+
+    Each task writes what it has decoded, so the files are as even as the tasks' inputs. With
+    `strict`, a bad record raises `LoadError` instead.
+    """
+    draft = warehouse.draft(table, decoded, accept=is_good())
+    if draft.refused is None:
+        return [draft]
+    rejects = bad_records(draft.refused)
+    if not strict:
+        return [warehouse.draft(LOAD_REJECTS, rejects), draft]
+    first = rejects.select("file_path", "line_no", "reason").orderBy("file_path", "line_no").first()
+    if first:
+        raise LoadError(table, f"{first.file_path}, line {first.line_no}: {first.reason}")
+    return [draft]
 
 
-def stage_all_or_nothing(warehouse: Warehouse, table: Table, decoded: DataFrame) -> None:
-    """Append every record to `table`. If any is bad, keep the rejects and raise `LoadError`."""
-    with cached(decoded):
-        first = bad_records(decoded).orderBy("file_path", "line_no").first()
-        if first:
-            warehouse.append(LOAD_REJECTS, bad_records(decoded))
-            raise LoadError(table, f"{first.file_path}, line {first.line_no}: {first.reason}")
-        warehouse.append(table, good_records(decoded))
+def stage_good_records(warehouse: Warehouse, table: Table, decoded: DataFrame) -> None:
+    """Append the good records to `table` and the bad ones to the reject table."""
+    if not warehouse.already_wrote(table):
+        warehouse.create(LOAD_REJECTS)
+        warehouse.publish(*staging_drafts(warehouse, table, decoded))
 
 
 def stage_whole_files(warehouse: Warehouse, table: Table, decoded: DataFrame) -> None:
     """Append the files without a bad record to `table`, and each file's outcome to `FILE_LOADS`."""
-    with cached(decoded):
-        failed = bad_records(decoded).select("file_path").distinct()
-        warehouse.append(table, skew_join(good_records(decoded), failed, ["file_path"], "left_anti"))
-        warehouse.append(FILE_LOADS, file_outcomes(decoded))
+    decoded = checkpointed(decoded.drop("raw_text"))
+    outcomes = warehouse.draft(FILE_LOADS, file_outcomes(decoded))
+    failed = warehouse.read_draft(outcomes).where("status = 'failed'").select("file_path")
+    loaded = skew_join(good_records(decoded), failed, ["file_path"], "left_anti")
+    warehouse.publish(warehouse.draft(table, loaded), outcomes)
 
 
 def file_outcomes(decoded: DataFrame) -> DataFrame:

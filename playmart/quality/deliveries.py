@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import date_of
-from playmart.functions.strict_json import with_json_fields
+from playmart.functions.strict_json import with_json_map
 from playmart.functions.values import sum_where
-from playmart.operators.rows import labels
+from playmart.operators.rows import fill_cores, labels
 from playmart.sources.field_map import FieldMap
 from playmart.warehouse.schema import STAGING_EVENTS
 
@@ -34,7 +34,8 @@ def json_keys(log_lines: DataFrame, field_map: FieldMap) -> DataFrame:
     A key that is not `mapped` is dropped by the load without notice, as happens when a new app
     version changes its spelling.
     """
-    fields = with_json_fields(log_lines, "line", "variant").select("file_path", F.explode("fields"))
+    lines = fill_cores(log_lines, "file_path", "line_no")
+    fields = with_json_map(lines, "line").select("file_path", F.explode("fields"))
     spark_type = F.substring_index(F.schema_of_variant("value"), "<", 1)
     json_type = F.when(F.col("value").isNull(), "null")
     for name, json_name in _JSON_TYPES.items():

@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.files import Files
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
@@ -48,8 +54,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path under the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/playmart-{label}-{uuid.uuid4().hex}"
+    """A new, empty folder under the shared folder, which is removed when Spark exits."""
+    folder = f"{shared_folder(spark)}/playmart-{label}-{uuid.uuid4().hex}"
+    Files(spark, folder).make_temporary(folder)
+    return folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -59,15 +67,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like `checkpointed`, but as Parquet files that are removed when the application ends.
+    """Like `checkpointed`, but as Parquet files in a scratch folder.
 
     Prefer it for wide or much-joined results: readers prune columns, and Spark plans joins from
     the true size of the files instead of an estimate that grows with every join.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
-    Files(spark, folder).remove_on_exit(folder)
+    rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -79,3 +86,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def side_by_side(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> Iterator[Iterator[Result]]:
+    """Submit an independent `job` for each item at once, and give the results in order.
+
+    Small jobs then use the cores that a large one leaves idle. The block ends only when all jobs
+    have, so none is left running after an error.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        yield (future.result() for future in running)

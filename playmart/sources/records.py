@@ -6,10 +6,11 @@ value is read as text and converted by explicit rules, so a record loads right o
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.strict_json import with_json_fields
+from playmart.functions.strict_json import with_json_texts
+from playmart.operators.rows import fill_cores
 from playmart.sources.field_map import FieldMap
 from playmart.warehouse import Table
 from playmart.warehouse.schema import STAGING_EVENTS, STAGING_SONGS, width_of
@@ -34,18 +35,24 @@ class Delivery:
     song_files: DataFrame
     field_map: FieldMap
 
+    def decoded(self, table: Table) -> DataFrame:
+        """The records meant for one of the two staging tables. See `decode` for the result."""
+        if table is STAGING_SONGS:
+            return decode_songs(self.song_files)
+        return decode_events(self.log_lines, self.field_map)
+
 
 def decode_events(log_lines: DataFrame, field_map: FieldMap) -> DataFrame:
     """Decode log lines through the field mapping. See `decode` for the result."""
-    records = log_lines.selectExpr("'events' AS source", "file_path", "line_no", "line AS raw_text")
+    lines = fill_cores(log_lines, "file_path", "line_no")
+    records = lines.selectExpr("'events' AS source", "file_path", "line_no", "line AS raw_text")
     return decode(records, STAGING_EVENTS, field_map)
 
 
 def decode_songs(song_files: DataFrame) -> DataFrame:
     """Decode song files, whose keys are the column names. See `decode` for the result."""
-    records = song_files.selectExpr(
-        "'songs' AS source", "file_path", "1L AS line_no", "body AS raw_text"
-    )
+    files = fill_cores(song_files, "file_path")
+    records = files.selectExpr("'songs' AS source", "file_path", "1L line_no", "body AS raw_text")
     return decode(records, STAGING_SONGS, {name: name for name in STAGING_SONGS.columns})
 
 
@@ -56,18 +63,14 @@ def decode(records: DataFrame, table: Table, keys: FieldMap) -> DataFrame:
     'malformed', 'bad_number' and 'too_long', with the first column at fault in `column_name`.
     `raw_text` is kept only where there is a reason.
     """
-    place = ["source", "file_path", "line_no"]
-    texts = with_json_fields(records, "raw_text").select(
-        *place,
-        "raw_text",
-        F.isnull("fields").alias("unparsed"),
-        *(F.element_at("fields", keys[name]).alias(f"{name}_text") for name in table.columns),
-    )
-    values = texts.selectExpr(
-        "*", *(f"{_converted(f'{name}_text', kind)} AS {name}" for name, kind in table.columns.items())
-    )
-    return values.withColumn("fault", F.expr(_first_fault(table))).selectExpr(
-        *place,
+    text_keys = {f"{name}_text": keys[name] for name in table.columns}
+    texts = with_json_texts(records, "raw_text", text_keys)
+    typed = [f"{_converted(f'{name}_text', kind)} {name}" for name, kind in table.columns.items()]
+    judged = texts.selectExpr("*", *typed).withColumn("fault", F.expr(_first_fault(table)))
+    return judged.selectExpr(
+        "source",
+        "file_path",
+        "line_no",
         *table.columns,
         "fault[0] AS reason",
         "fault[1] AS column_name",
@@ -75,8 +78,12 @@ def decode(records: DataFrame, table: Table, keys: FieldMap) -> DataFrame:
     )
 
 
+def is_good() -> Column:
+    return F.col("reason").isNull()
+
+
 def good_records(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("reason").isNull())
+    return decoded.where(is_good())
 
 
 def bad_records(decoded: DataFrame) -> DataFrame:
@@ -103,8 +110,8 @@ def _converted(text: str, kind: str) -> str:
 def _first_fault(table: Table) -> str:
     """SQL for the pair of reason and column of a record's first fault, or null."""
     unreadable = [
-        rf"WHEN unparsed AND raw_text NOT RLIKE r'(?U)\S' THEN array('{BLANK}', NULL)",
-        "WHEN unparsed THEN array('malformed', NULL)",
+        rf"WHEN NOT well_formed AND raw_text NOT RLIKE r'(?U)\S' THEN array('{BLANK}', NULL)",
+        "WHEN NOT well_formed THEN array('malformed', NULL)",
     ]
     bad_numbers = [
         f"WHEN {name} IS NULL AND {name}_text != '' THEN array('bad_number', '{name}')"

@@ -45,8 +45,7 @@ def number_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 def colocated_song_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and listeners of every song, from fact and song tables stored in the same buckets."""
     star, warehouse = StagedStar.from_folder(spark, data_dir), Warehouse.scratch(spark)
-    for table in (SONGPLAYS, SONGS):
-        warehouse.append(table, star.read(table))
+    warehouse.append_all((SONGPLAYS, star.read(SONGPLAYS)), (SONGS, star.read(SONGS)))
     return ranges.song_totals(warehouse)
 
 

@@ -24,12 +24,14 @@ UNIQUE_EVENTS = event_ledger("unique_events", STAGING_EVENTS.columns)
 
 def log_loader(field_map: FieldMap) -> StreamJob:
     """From log lines to the event staging table, with bad lines going to the reject table."""
-    return StreamJob(
-        "load_logs",
-        PLACED_EVENTS,
-        prepare=lambda lines: decode_events(lines, field_map),
-        store=lambda warehouse, decoded: stage_good_records(warehouse, PLACED_EVENTS, decoded),
-    )
+
+    def store(warehouse: Warehouse, lines: DataFrame) -> None:
+        stage_good_records(warehouse, PLACED_EVENTS, decode_events(lines, field_map))
+
+    def prepare(lines: DataFrame) -> DataFrame:
+        return lines.select("file_path", "line_no", "line")
+
+    return StreamJob("load_logs", PLACED_EVENTS, prepare, store)
 
 
 def fact_feeder(catalog: DataFrame) -> StreamJob:

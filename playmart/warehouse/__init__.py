@@ -1,6 +1,6 @@
 """Table declarations, and the Parquet warehouse that stores them."""
 
-from playmart.warehouse.store import MissingTableError, Warehouse
+from playmart.warehouse.store import Draft, MissingTableError, Warehouse
 from playmart.warehouse.table import Table
 
-__all__ = ["MissingTableError", "Table", "Warehouse"]
+__all__ = ["Draft", "MissingTableError", "Table", "Warehouse"]

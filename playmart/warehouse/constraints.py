@@ -1,10 +1,10 @@
-"""Required columns. Parquet accepts any null, so they are enforced before each write."""
+"""Required columns. Parquet accepts any null, so they are enforced on the way into a table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.values import present
-from playmart.warehouse.store import Warehouse
+from playmart.warehouse.store import Draft, Warehouse
 from playmart.warehouse.table import Table
 
 
@@ -19,10 +19,19 @@ def incomplete_rows(table: Table, rows: DataFrame) -> DataFrame:
     return rows.where(~present(*table.required)).withColumn("missing_column", F.coalesce(*missing))
 
 
-def append_checked(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
-    """Append the complete `rows` to `table`, and the others to its quarantine.
+def checked_drafts(warehouse: Warehouse, table: Table, rows: DataFrame) -> list[Draft]:
+    """Draft the complete `rows` for `table` and any others for its quarantine, in one pass.
 
-    The table is committed last, so that its commit means the whole step is done.
+    The table comes last, so that its commit means the whole step is done.
     """
-    warehouse.append(table.quarantine, incomplete_rows(table, rows))
-    warehouse.append(table, complete_rows(table, rows))
+    draft = warehouse.draft(table, table.conform(rows), accept=present(*table.required))
+    if draft.refused is None:
+        return [draft]
+    return [warehouse.draft(table.quarantine, incomplete_rows(table, draft.refused)), draft]
+
+
+def append_checked(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+    """Append the complete `rows` to `table`, and the others to its quarantine."""
+    if not warehouse.already_wrote(table):
+        warehouse.create(table.quarantine)
+        warehouse.publish(*checked_drafts(warehouse, table, rows))

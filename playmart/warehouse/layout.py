@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from playmart.operators.rows import sort_evenly
 from playmart.warehouse.table import Table
 
+# A boolean column of this name sends the rows that fail an audit to a folder of their own.
+VERDICT = "accepted"
+
 
 def bucket_of(column: str, buckets: int) -> Column:
     """The bucket in which Spark stores a value."""
@@ -23,29 +26,33 @@ def arrange(table: Table, rows: DataFrame, buckets: int) -> DataFrame:
     """Shuffle `rows` so that each writing task gets a similar amount and opens few files.
 
     Rebalancing merges small partitions and splits large ones, so a hot bucket or folder is
-    written by many tasks.
+    written by many tasks. A table without a key or an order needs no shuffle: file splits and
+    adaptive shuffle partitions are even already.
     """
+    order = [*folder_columns(table, rows), *table.sort_by]
     if table.distribute_by:
         bucketed = rows.withColumn("_bucket", bucket_of(table.distribute_by, buckets))
         return bucketed.hint("rebalance", *table.partition_by, "_bucket").drop("_bucket")
     if table.partition_by:
-        balanced = rows.hint("rebalance", *table.partition_by)
-        return balanced.sortWithinPartitions(*table.partition_by, *table.sort_by)
-    if table.sort_by:
-        return sort_evenly(rows, *table.sort_by)
-    return rows.hint("rebalance")
+        return rows.hint("rebalance", *table.partition_by).sortWithinPartitions(*order)
+    return sort_evenly(rows, *order) if table.sort_by else rows
+
+
+def folder_columns(table: Table, rows: DataFrame) -> list[str]:
+    """The columns whose values become folders: the verdict, if any, then the table's partitions."""
+    return [name for name in (VERDICT, *table.partition_by) if name in rows.columns]
 
 
 def write_files(table: Table, rows: DataFrame, folder: str, buckets: int, first_id: int) -> None:
     """Write `rows` to the new `folder`. Missing ids are generated, from `first_id` upward."""
-    arranged = arrange(table, table.conform(rows), buckets)
-    if table.identity and table.identity not in arranged.columns:
+    arranged = arrange(table, rows, buckets)
+    if table.identity and table.identity not in rows.columns:
         # Ids are drawn in the task that writes them, so a retry replaces both together.
         fresh_id = F.monotonically_increasing_id() + first_id
-        arranged = arranged.withColumn(table.identity, fresh_id).select(*table.columns)
+        arranged = arranged.select(fresh_id.alias(table.identity), "*")
     writer = arranged.write.format("parquet").option("path", folder)
-    if table.partition_by:
-        writer = writer.partitionBy(*table.partition_by)
+    if folders := folder_columns(table, rows):
+        writer = writer.partitionBy(*folders)
     if not table.distribute_by:
         writer.save()
         return

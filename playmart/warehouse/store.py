@@ -4,16 +4,16 @@ import copy
 import hashlib
 import logging
 import uuid
-from collections.abc import Callable, Collection
-from dataclasses import replace
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.files import Files
-from playmart.session import scratch_folder
+from playmart.session import scratch_folder, side_by_side
 from playmart.warehouse.commits import Commit, Commits
-from playmart.warehouse.layout import write_files
+from playmart.warehouse.layout import VERDICT, folder_columns, write_files
 from playmart.warehouse.table import Table
 
 log = logging.getLogger(__name__)
@@ -23,6 +23,24 @@ class MissingTableError(LookupError):
     """The warehouse holds no table of that name."""
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written in a table's layout, but that no reader sees until they are published.
+
+    Attributes:
+        base: The state of the table when the rows were written.
+        folders: Where the accepted rows lie, relative to the table's own folder.
+        refused: The rows that were not accepted, readable until publishing; None if all were.
+    """
+
+    table: Table
+    base: Commit
+    batch: str
+    folders: Sequence[str]
+    next_id: int
+    refused: DataFrame | None
+
+
 class Warehouse:
     """The tables under `location`, which may be on any file system that Spark can write to.
 
@@ -42,7 +60,7 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the session's shared folder."""
+        """A new, empty warehouse in the session's shared folder, removed when Spark exits."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def once(self, writer: str, sequence: int = 0) -> "Warehouse":
@@ -84,48 +102,94 @@ class Warehouse:
     def buckets(self, table: Table) -> int:
         return self._current(table).buckets
 
-    def folders(self, table: Table) -> list[str]:
-        """The folders that hold the table's current rows."""
-        return [self._path(table, folder) for folder in self._current(table).folders]
+    def folders(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders that hold the table's current rows, of all `partitions` or only some."""
+        return [
+            self._path(table, folder)
+            for folder in self._current(table).folders
+            if partitions is None or _partition(folder) in partitions
+        ]
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows, of all `partitions` or only some, split among tasks by size."""
-        folders = self.folders(table)
-        if partitions is not None:
-            folders = [folder for folder in folders if _partition(folder) in partitions]
-        reader = self.spark.read.schema(table.ddl).option("basePath", self._path(table))
-        return reader.parquet(*folders).select(*table.columns)
+        return self._scan(table, self.folders(table, partitions))
 
     def read_buckets(self, table: Table) -> DataFrame:
         """The committed rows, one task per bucket: no shuffle is needed on the distribution key."""
-        commit = self._current(table)
         entry = f"playmart_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}_{table.name}"
         self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
         self.spark.sql(
             f"CREATE TABLE {entry} ({table.ddl}, batch string) USING parquet PARTITIONED BY (batch)"
-            f" CLUSTERED BY ({table.distribute_by}) INTO {commit.buckets} BUCKETS LOCATION :folder",
+            f" CLUSTERED BY ({table.distribute_by}) INTO {self.buckets(table)} BUCKETS"
+            " LOCATION :folder",
             args={"folder": self._path(table)},
         )
-        if commit.folders:
-            batches = " ".join(f"PARTITION (batch = '{_partition(f)}')" for f in commit.folders)
-            self.spark.sql(f"ALTER TABLE {entry} ADD {batches}")
+        folders = {f"part_{number}": path for number, path in enumerate(self.folders(table))}
+        if folders:
+            parts = " ".join(f"PARTITION (batch = '{name}') LOCATION :{name}" for name in folders)
+            self.spark.sql(f"ALTER TABLE {entry} ADD {parts}", args=folders)
         return self.spark.table(entry).select(*table.columns)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows`, matching columns by name. Like all writes, it creates a missing table."""
-        self._write(table, rows, keep=lambda folder: True)
+        if not self.already_wrote(table):
+            self.publish(self.draft(table, rows))
+
+    def append_all(self, *writes: tuple[Table, DataFrame]) -> None:
+        """Write to several tables at once, and commit them one by one in the given order."""
+        due = [(table, rows) for table, rows in writes if not self.already_wrote(table)]
+        with side_by_side(self.spark, lambda write: self.draft(*write), due) as drafts:
+            self.publish(*drafts)
 
     def overwrite(
         self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
     ) -> None:
         """Let `rows` take the place of the whole table, or of the given `partitions` only."""
-        if partitions is None:
-            self._write(table, rows, keep=lambda folder: False)
+        if self.already_wrote(table):
+            return
+        draft = self.draft(table, rows)
+        stored = [] if partitions is None else draft.base.folders
+        kept = [folder for folder in stored if _partition(folder) not in partitions]
+        self._commit(draft, replace(draft.base, folders=kept))
+
+    def draft(self, table: Table, rows: DataFrame, accept: Column | None = None) -> Draft:
+        """Write `rows` without showing them, so that they can be audited before `publish`.
+
+        Rows that don't meet `accept` are set apart in the same pass, with all their columns.
+        """
+        base = self._base_for_write(table)
+        batch = f"batch=v{base.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+        self._own_batches.add(batch)
+        if accept is None:
+            rows = table.conform(rows)
         else:
-            self._write(table, rows, keep=lambda folder: _partition(folder) not in partitions)
+            rows = table.conform(rows.withColumn(VERDICT, accept.eqNullSafe(True)), keep_rest=True)
+        write_files(table, rows, self._path(table, batch), base.buckets, base.next_id)
+
+        leaves = self._leaf_folders(table, batch, depth=len(folder_columns(table, rows)))
+        accepted = [leaf for leaf in leaves if not leaf.startswith(_refused(batch))]
+        refused = None
+        if accepted != leaves:
+            reader = self.spark.read.schema(rows.drop(VERDICT).schema)
+            refused = reader.parquet(self._path(table, _refused(batch)))
+        next_id = max(base.next_id, self._id_above(table, accepted))
+        return Draft(table, base, batch, accepted, next_id, refused)
+
+    def read_draft(self, draft: Draft) -> DataFrame:
+        """The accepted rows of a draft, published or not."""
+        return self._scan(draft.table, [self._path(draft.table, f) for f in draft.folders])
+
+    def publish(self, *drafts: Draft) -> None:
+        """Append the drafts to their tables in order, each in a commit of its own."""
+        for draft in drafts:
+            table = draft.table
+            # Ids and buckets hold only for the state that they were drawn from.
+            tied = table.identity or table.distribute_by
+            if not self.already_wrote(table):
+                self._commit(draft, draft.base if tied else self._base_for_write(table))
 
     def purge(self, table: Table) -> list[str]:
-        """Remove the folders that this object wrote and that the table no longer uses.
+        """Remove the folders that this object wrote and that the table doesn't use.
 
         Files of other runs are never removed, as someone may still be reading or writing them.
         Those that the table doesn't use are returned, for an operator or a retention rule.
@@ -136,18 +200,14 @@ class Warehouse:
             self.files.remove(self._path(table, batch))
         return [self._path(table, batch) for batch in sorted(unused - self._own_batches)]
 
-    def _write(self, table: Table, rows: DataFrame, keep: Callable[[str], bool]) -> None:
-        if self.already_wrote(table):
-            log.info("%s: already written by %s", table.name, self._writer)
-            return
-        base = self._base_for_write(table)
-        batch = f"batch=v{base.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        self._own_batches.add(batch)
-        write_files(table, rows, self._path(table, batch), base.buckets, base.next_id)
+    def _commit(self, draft: Draft, base: Commit) -> None:
+        table = draft.table
+        if draft.refused is not None and draft.batch in self._own_batches:
+            self.files.remove(self._path(table, _refused(draft.batch)))
         changed = replace(
             base,
-            folders=[*filter(keep, base.folders), *self._leaf_folders(table, batch)],
-            next_id=max(base.next_id, self._id_above(table, batch)),
+            folders=[*base.folders, *draft.folders],
+            next_id=draft.next_id,
             writers={**base.writers, **dict([self._writer] if self._writer else [])},
         )
         commit = self._commits.add(table.name, changed)
@@ -163,9 +223,17 @@ class Warehouse:
             raise ValueError(f"{table.name} is stored with other column types")
         return replace(latest, table=replace(latest.table, columns=columns))
 
-    def _leaf_folders(self, table: Table, batch: str) -> list[str]:
+    def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return table.empty(self.spark)
+        reader = self.spark.read.schema(table.ddl)
+        if table.partition_by:
+            reader = reader.option("basePath", self._path(table))
+        return reader.parquet(*paths).selectExpr(*table.columns)
+
+    def _leaf_folders(self, table: Table, batch: str, depth: int) -> list[str]:
         folders = [batch]
-        for _ in table.partition_by:
+        for _ in range(depth):
             folders = [
                 f"{folder}/{name}"
                 for folder in folders
@@ -173,10 +241,10 @@ class Warehouse:
             ]
         return folders
 
-    def _id_above(self, table: Table, batch: str) -> int:
+    def _id_above(self, table: Table, folders: Sequence[str]) -> int:
         if not table.identity:
             return 0
-        written = self.spark.read.schema(table.ddl).parquet(self._path(table, batch))
+        written = self._scan(table, [self._path(table, folder) for folder in folders])
         return written.agg(F.max(table.identity) + 1).first()[0] or 0
 
     def _current(self, table: Table) -> Commit:
@@ -193,5 +261,9 @@ def _batch(folder: str) -> str:
     return folder.partition("/")[0]
 
 
+def _refused(batch: str) -> str:
+    return f"{batch}/{VERDICT}=false"
+
+
 def _partition(folder: str) -> str:
     return folder.rpartition("=")[2]

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -60,10 +60,16 @@ class Table:
         """The table that takes rows lacking a required value, with the first such column."""
         return Table(f"{self.name}_quarantine", {**self.given_columns, "missing_column": "string"})
 
-    def conform(self, rows: DataFrame) -> DataFrame:
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """No rows, in a form that lets Spark drop the joins and unions they are part of."""
+        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
+        return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+    def conform(self, rows: DataFrame, keep_rest: bool = False) -> DataFrame:
         """Pick this table's columns from `rows` by name, and cast them to the declared types."""
         columns = self.columns if self.identity in rows.columns else self.given_columns
-        return rows.selectExpr(*(f"CAST({name} AS {kind}) {name}" for name, kind in columns.items()))
+        rest = [name for name in rows.columns if keep_rest and name not in columns]
+        return rows.selectExpr(*(f"CAST({c} AS {kind}) {c}" for c, kind in columns.items()), *rest)
 
 
 def schema_of(columns: Mapping[str, str]) -> str:
