@@ -37,7 +37,8 @@ def active_users(events: DataFrame) -> DataFrame:
 
 def weekly_cohorts(events: DataFrame) -> DataFrame:
     """For the users who first listened in the same week, how many listen in each later week."""
-    weeks = events.where(is_complete_play()).select("userid", week_of("ts").alias("week")).distinct()
+    plays = events.where(is_complete_play())
+    weeks = plays.select("userid", week_of("ts").alias("week")).distinct()
     active = (
         weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("userid")))
         .groupBy("cohort_week", F.expr("int(datediff(week, cohort_week) div 7) AS weeks_since"))

@@ -1,5 +1,7 @@
 """What the exact analyses of behaviour return, in plain DuckDB SQL. Tests compare the two."""
 
+from playmart.maintenance.duckdb_sql import LEVEL_HISTORY_SQL
+
 PLAY_STEPS = """
 play_steps AS (
     SELECT *, lead(ts) OVER session AS next_ts, lead(artist) OVER session AS next_artist,
@@ -50,7 +52,8 @@ moves AS (
     SELECT page AS from_page, lead(page) OVER (
                PARTITION BY userid, sessionid ORDER BY ts, iteminsession NULLS LAST, page
            ) AS to_page
-    FROM (SELECT DISTINCT userid, sessionid, ts, iteminsession, page FROM events WHERE page NOT NULL)
+    FROM (SELECT DISTINCT userid, sessionid, ts, iteminsession, page FROM events)
+    WHERE page NOT NULL
 )
 SELECT from_page, to_page, count(*) AS transition_count,
        count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS probability
@@ -67,7 +70,8 @@ checkouts AS (
     WHERE page = 'Checkout' AND ts >= entered GROUP BY ALL
 ),
 upgrades AS (
-    SELECT userid, sessionid, min(ts) AS upgrade FROM checkouts JOIN events USING (userid, sessionid)
+    SELECT userid, sessionid, min(ts) AS upgrade
+    FROM checkouts JOIN events USING (userid, sessionid)
     WHERE page = 'Upgraded' AND ts >= checkout GROUP BY ALL
 )
 SELECT date_trunc('week', make_timestamp(entered * 1000))::DATE AS week_start,
@@ -125,3 +129,34 @@ SELECT if(contains(useragent, '/'), split_part(useragent, '/', 1), NULL) AS app,
        count(DISTINCT userid) FILTER (status >= 400) AS affected_users
 FROM activity_log GROUP BY 1, 2
 """
+
+WEEKLY_MOVEMENTS_SQL = f"""
+WITH periods AS (
+    SELECT *, lag(level) OVER (PARTITION BY user_id ORDER BY version) AS earlier
+    FROM ({LEVEL_HISTORY_SQL})
+),
+weeks AS (
+    SELECT date_trunc('week', valid_from)::DATE AS week_start,
+           count(*) FILTER (level = 'paid' AND version = 1) AS first_seen_paid,
+           count(*) FILTER (level = 'paid' AND version > 1) AS upgrades,
+           count(*) FILTER (earlier = 'paid') AS downgrades
+    FROM periods GROUP BY 1
+)
+SELECT *, (
+    SELECT count(*) FROM periods
+    WHERE level = 'paid' AND valid_from < week_start + 7
+      AND (is_current OR valid_to >= week_start + 7)
+) AS paid_users
+FROM weeks
+"""
+
+SHARED_ACCOUNTS_SQL = """
+SELECT userid AS user_id, count(*) AS active_hours, count(*) FILTER (places > 1) AS shared_hours,
+       max(places) AS most_places
+FROM (
+    SELECT userid, count(DISTINCT location) AS places FROM activity_log
+    WHERE page = 'NextSong' AND userid NOT NULL AND ts NOT NULL AND location != ''
+    GROUP BY userid, date_trunc('hour', make_timestamp(ts * 1000))
+)
+GROUP BY userid HAVING max(places) > 1
+"""

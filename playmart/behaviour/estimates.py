@@ -49,8 +49,9 @@ def period_listeners(warehouse: Warehouse) -> DataFrame:
             "all": F.lit(None).cast("date"),
         }
     )
-    grains = periods.unpivot(["covered", "sketch"], ["day", "week", "month", "all"], "grain", "start")
-    totals = grains.groupBy("grain", "start").agg(
+    grains = ["day", "week", "month", "all"]
+    by_grain = periods.unpivot(["covered", "sketch"], grains, "grain", "start")
+    totals = by_grain.groupBy("grain", "start").agg(
         F.coalesce("start", F.min("covered")).alias("period_start"),
         F.count("*").cast("int").alias("days_covered"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("listeners_estimate"),
@@ -92,8 +93,7 @@ def heavy_songs(events: DataFrame, min_share: float = 0.001) -> DataFrame:
         "sum(plays) AS total_plays",
     )
     songs = merged.select(F.inline("top"), "total_plays")
-    return (
-        songs.where(F.col("count") / F.col("total_plays") >= min_share)
-        .withColumn("name", F.from_json("item", "array<string>"))
-        .selectExpr("name[0] AS artist", "name[1] AS song", "count AS plays_estimate", "total_plays")
+    heavy = songs.where(F.col("count") / F.col("total_plays") >= min_share)
+    return heavy.withColumn("name", F.from_json("item", "array<string>")).selectExpr(
+        "name[0] AS artist", "name[1] AS song", "count AS plays_estimate", "total_plays"
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.behaviour import audience, estimates, service, sessions
+from playmart.behaviour import accounts, audience, estimates, service, sessions
 from playmart.sources.datasets import read_events
 from playmart.warehouse import Warehouse
 
@@ -37,6 +37,16 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.weekly_cohorts(read_events(spark, data_dir))
 
 
+def subscription_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly upgrades, downgrades and the resulting number of paying users."""
+    return accounts.weekly_movements(read_events(spark, data_dir))
+
+
+def shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that play from several locations within one hour."""
+    return accounts.played_in_several_places(read_events(spark, data_dir))
+
+
 def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The greatest number of songs streaming at once in each hour."""
     return service.hourly_peaks(read_events(spark, data_dir))
@@ -52,9 +62,11 @@ def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.artist_listeners(read_events(spark, data_dir))
 
 
-def approx_period_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_period_listeners(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Estimated listeners per day, week, month and overall, from stored daily sketches."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.open(spark, location)
     estimates.add_listener_sketches(warehouse, read_events(spark, data_dir))
     return estimates.period_listeners(warehouse)
 

@@ -39,7 +39,9 @@ def hourly_peaks(events: DataFrame) -> DataFrame:
     running = F.sum("change").over(Window.partitionBy("hour").orderBy("instant"))
     at_starts = instants.withColumn("running", running).where("started > 0")
     peak = F.max(F.struct("running", (-F.col("instant")).alias("earliness")))
-    totals = at_starts.groupBy("hour").agg(F.sum("started").alias("plays_started"), peak.alias("peak"))
+    totals = at_starts.groupBy("hour").agg(
+        F.sum("started").alias("plays_started"), peak.alias("peak")
+    )
     return totals.select(
         timestamp_of(hour_start).alias("hour_start"),
         "plays_started",

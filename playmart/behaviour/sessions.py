@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import HOUR_MS, SECOND_MS, has_time, slot_of, timestamp_of, week_of
-from playmart.functions.values import is_play, present
+from playmart.functions.values import fingerprint, is_play, present
 from playmart.operators.joins import skew_join
 from playmart.operators.sequences import SlicedWindow
 from playmart.session import checkpointed
@@ -34,17 +34,12 @@ def steps(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     return session_order(columns).with_next(distinct, ["ts", *columns])
 
 
-def play_steps(events: DataFrame) -> DataFrame:
-    """Each distinct play with the one that follows it in its session."""
-    return steps(events.where(is_play()), SONG)
-
-
 def skip_rates(events: DataFrame, within_ms: int = 30 * SECOND_MS) -> DataFrame:
     """How often each song is left for another in under `within_ms`.
 
     A session's last play is not judged, as the log doesn't tell when it ended.
     """
-    by_song = play_steps(events).groupBy(*SONG)
+    by_song = steps(events.where(is_play()), SONG).groupBy(*SONG)
     songs = by_song.agg(
         F.count("*").alias("play_count"),
         F.count("next").alias("judged_plays"),
@@ -68,8 +63,10 @@ def summaries(events: DataFrame) -> DataFrame:
 
     Everything is a plain aggregate, so no task ever holds a whole session.
     """
-    distinct = session_rows(events).select(*STAGING_EVENTS.columns).distinct()
-    nulls_last = F.struct("ts", F.isnull("iteminsession"), "iteminsession", F.isnull("page"), "page")
+    used = [*SESSION, "ts", "iteminsession", "page"]
+    others = [name for name in STAGING_EVENTS.columns if name not in used]
+    distinct = session_rows(events).select(*used, *fingerprint(others)).distinct()
+    nulls_last = F.expr("struct(ts, isnull(iteminsession), iteminsession, isnull(page), page)")
     positions = F.max("iteminsession").cast("bigint") - F.min("iteminsession") + 1
     by_session = distinct.groupBy(F.expr("userid AS user_id"), F.expr("sessionid AS session_id"))
     return by_session.agg(
@@ -93,7 +90,7 @@ def weekly_upgrade_funnel(events: DataFrame) -> DataFrame:
         F.expr("min(ts) FILTER (WHERE page = 'Plans' AND level = 'free') AS entered"),
         F.expr("max(ts) FILTER (WHERE page = 'Upgraded') AS last_upgrade"),
     )
-    entered = skew_join(rows.select(*SESSION, "page", "ts"), spans.where(present("entered")), SESSION)
+    entered = skew_join(rows, spans.where(present("entered")), SESSION)
     sessions = entered.groupBy(*SESSION, "entered", "last_upgrade").agg(
         F.expr("min(ts) FILTER (WHERE page = 'Checkout' AND ts >= entered) AS checkout")
     )

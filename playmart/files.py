@@ -28,6 +28,10 @@ class Files:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files under `folder`."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

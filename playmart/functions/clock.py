@@ -44,12 +44,12 @@ def timestamp_of(ts: Column | str) -> Column:
 def second_of(ts: Column | str) -> Column:
     """The UTC time of `ts`, cut toward zero to whole seconds."""
     ts = _column(ts)
-    return timestamp_of(ts - ts % SECOND_MS)
+    return F.when(has_time(ts), timestamp_of(ts - ts % SECOND_MS))
 
 
 def hour_of(ts: Column | str) -> Column:
     """The start of the UTC hour of `ts`."""
-    return timestamp_of(slot_of(ts, HOUR_MS) * HOUR_MS)
+    return F.when(has_time(ts), timestamp_of(slot_of(ts, HOUR_MS) * HOUR_MS))
 
 
 def date_of(ts: Column | str) -> Column:

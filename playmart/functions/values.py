@@ -1,9 +1,12 @@
 """Expressions over the values that logs and song records carry."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PLAY_PAGE = "NextSong"
+FINGERPRINT = ["fingerprint_high", "fingerprint_low"]
 
 
 def is_play() -> Column:
@@ -32,6 +35,17 @@ def cleaned(text: str) -> Column:
     return F.regexp_replace(F.trim(F.lower(text)), " {2,}", " ")
 
 
+def fingerprint(columns: Collection[str]) -> list[Column]:
+    """The two `FINGERPRINT` columns: 128 bits that stand for a wide row in shuffles and ledgers.
+
+    Equal rows get equal bits, nulls being equal. Among 10^12 different rows, the chance that any
+    two share them is about 10^-15.
+    """
+    # Spark's hashes skip nulls, so without the flags a value could pass for its neighbour.
+    parts = ", ".join(f"`{name}` IS NULL, `{name}`" for name in columns)
+    return [F.expr(f"xxhash64('{half}', {parts})").alias(half) for half in FINGERPRINT]
+
+
 def sum_where(condition: Column, value: Column | str) -> Column:
     """The sum of `value` over a group's rows that meet `condition`; 0 if there are none."""
     value = F.col(value) if isinstance(value, str) else value

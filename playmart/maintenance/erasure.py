@@ -46,7 +46,8 @@ def erase_users(warehouse: Warehouse, accounts: DataFrame, request_id: str) -> l
         if column and table.name != ERASURES.name:
             kept = skew_join(warehouse.read(table), accounts.toDF(column), [column], "left_anti")
             warehouse.overwrite(table, kept)
-            left_over += warehouse.purge(table)
+            warehouse.purge(table)
+            left_over += warehouse.unused_folders(table)
     for folder in left_over:
         log.warning("%s is unused and may hold erased rows; remove it", folder)
     return left_over

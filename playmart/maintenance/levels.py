@@ -35,9 +35,7 @@ def update_level_history(warehouse: Warehouse, events: DataFrame) -> None:
     Users that the delivery doesn't name keep their rows. For the others, the periods are worked
     out anew from the delivery's earliest row onward.
     """
-    delivered = events.where(present("userid", "level") & has_time()).selectExpr(
-        "userid AS user_id", "ts", "iteminsession AS item", "level"
-    )
+    delivered = _sightings(events)
     warehouse.append(LEVEL_SIGHTINGS, delivered)
     warehouse.create(LEVEL_HISTORY)
     changed = checkpointed(delivered.groupBy("user_id").agg(F.min("ts").alias("since")))
@@ -47,15 +45,18 @@ def update_level_history(warehouse: Warehouse, events: DataFrame) -> None:
     recent = skew_join(warehouse.read(LEVEL_SIGHTINGS), changed, ["user_id"]).where("ts >= since")
     levels = _one_per_instant(recent).unionByName(settled.select("user_id", "ts", "level"))
     untouched = stored.where("since IS NULL").drop("since")
-    warehouse.overwrite(LEVEL_HISTORY, untouched.unionByName(level_periods(levels)))
+    warehouse.overwrite(LEVEL_HISTORY, untouched.unionByName(_periods(levels)))
+
 
+def level_changes(events: DataFrame) -> DataFrame:
+    """Each `ts` at which a user's `level` is first seen or changes, with the `previous_level`."""
+    return _changes(_one_per_instant(_sightings(events)))
 
-def level_periods(levels: DataFrame) -> DataFrame:
+
+def _periods(levels: DataFrame) -> DataFrame:
     """Unbroken runs of one `level`, from rows that are unique in `user_id` and `ts`."""
-    timeline = SlicedWindow(["user_id"], ["ts"], slot_of("ts", HOUR_MS))
-    changes = timeline.with_previous(levels, ["level"]).where("NOT previous.level <=> level")
-    numbered = timeline.with_row_number(checkpointed(changes.drop("previous")), "version")
-    return timeline.with_next(numbered, ["ts"]).select(
+    numbered = _timeline().with_row_number(checkpointed(_changes(levels)), "version")
+    return _timeline().with_next(numbered, ["ts"]).select(
         "user_id",
         F.col("version").cast("int"),
         "level",
@@ -65,6 +66,21 @@ def level_periods(levels: DataFrame) -> DataFrame:
     )
 
 
+def _changes(levels: DataFrame) -> DataFrame:
+    changes = _timeline().with_previous(levels, ["level"]).where("NOT previous.level <=> level")
+    return changes.selectExpr("user_id", "ts", "level", "previous.level AS previous_level")
+
+
+def _timeline() -> SlicedWindow:
+    return SlicedWindow(["user_id"], ["ts"], slot_of("ts", HOUR_MS))
+
+
+def _sightings(events: DataFrame) -> DataFrame:
+    return events.where(present("userid", "level") & has_time()).selectExpr(
+        "userid AS user_id", "ts", "iteminsession AS item", "level"
+    )
+
+
 def _one_per_instant(sightings: DataFrame) -> DataFrame:
     last = F.max(F.struct("item", "level"))["level"]
     return sightings.groupBy("user_id", "ts").agg(last.alias("level"))

@@ -1,17 +1,17 @@
 """Grow the stored fact table: by new log deliveries, and by plays whose song arrived late."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.values import is_play
-from playmart.maintenance.resends import event_ledger, unseen_events
+from playmart.maintenance.resends import event_ledger, ledger_marks, unseen_events
 from playmart.operators.joins import skew_join
-from playmart.session import checkpointed
-from playmart.star.rows import SONG_TEXT, is_complete_play, play_rows, songplay_rows
+from playmart.session import scratch_table
+from playmart.star.rows import SONG_TEXT, is_complete_play, matched_plays, play_rows
 from playmart.warehouse import Table, Warehouse
-from playmart.warehouse.constraints import append_checked
+from playmart.warehouse.constraints import append_checked, complete_rows
 from playmart.warehouse.schema import SONGPLAYS
 
 # Both are the fact table itself, with columns that tell how a row got there.
@@ -20,8 +20,6 @@ RECOVERED_PLAYS = replace(
     SONGPLAYS, columns={**SONGPLAYS.columns, "resolved_on": "date", "days_waited": "int"}
 )
 
-LOADED_PLAYS = event_ledger("loaded_plays")
-
 PENDING_PLAYS = Table(
     "pending_plays",
     {
@@ -37,19 +35,29 @@ PENDING_PLAYS = Table(
     },
 )
 
+LOADED_PLAYS = event_ledger("loaded_plays")
+
 
 def append_delivery(
-    warehouse: Warehouse, events: DataFrame, catalog: DataFrame, load_no: int
+    warehouse: Warehouse,
+    events: DataFrame,
+    catalog: DataFrame,
+    load_no: int,
+    pending_since: date | None = None,
 ) -> None:
     """Append the plays that no earlier load brought, with ids above all stored ones.
 
-    The ledger of loaded plays is committed last. A load that stopped before that is completed by
-    running it again under the same number.
+    Plays whose song `catalog` lacks are dropped, unless a day is given from which they are to
+    wait in `PENDING_PLAYS`. The ledger of loaded plays is committed last, so a load that stopped
+    before that is completed by running it again under the same number.
     """
     load = warehouse.once(f"plays of load {load_no}")
-    new = checkpointed(unseen_events(warehouse, LOADED_PLAYS, events.where(is_play())))
-    fact_rows = songplay_rows(new, catalog).withColumn("load_no", F.lit(load_no))
+    new = scratch_table(unseen_events(warehouse, LOADED_PLAYS, play_rows(events, *ledger_marks())))
+    fact_rows = matched_plays(new, catalog).withColumn("load_no", F.lit(load_no))
     append_checked(load, DELIVERED_PLAYS, fact_rows)
+    if pending_since:
+        complete = complete_rows(SONGPLAYS, new).withColumn("file_date", F.lit(pending_since))
+        load.append(PENDING_PLAYS, _without_song(complete, catalog))
     load.append(LOADED_PLAYS, new)
 
 
@@ -73,7 +81,11 @@ def recover_pending(warehouse: Warehouse, catalog: DataFrame, run_id: str) -> No
     recovered = skew_join(pending, first_records, SONG_TEXT)
     waited = F.datediff("resolved_on", "file_date")
     run.append(RECOVERED_PLAYS, recovered.withColumn("days_waited", waited))
-    run.overwrite(PENDING_PLAYS, skew_join(pending, arrivals, SONG_TEXT, "left_anti"))
+    run.overwrite(PENDING_PLAYS, _without_song(pending, catalog))
+
+
+def _without_song(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    return skew_join(plays, _first_arrivals(catalog), SONG_TEXT, "left_anti")
 
 
 def _first_arrivals(catalog: DataFrame) -> DataFrame:

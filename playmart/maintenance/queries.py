@@ -1,5 +1,6 @@
-"""Run the maintenance jobs on a dataset folder. Each call stores into a new warehouse.
+"""Run the maintenance jobs on a dataset folder.
 
+Tables go to the warehouse at `location`, or without one to a temporary warehouse.
 Where a job merges deliveries, the records that arrived before `cutoff` are the first delivery and
 the rest the second.
 """
@@ -13,24 +14,29 @@ from playmart.maintenance import daily_plays, dimensions, erasure, levels, plays
 from playmart.sources.datasets import read_catalog, read_events
 from playmart.star import StagedStar
 from playmart.warehouse import Warehouse
+from playmart.warehouse.merging import compact
 from playmart.warehouse.schema import SONGPLAYS, USERS
 
 LOG_CUTOFF = date(2025, 1, 1)
 CATALOG_CUTOFF = date(2024, 12, 1)
 
 
-def append_new_plays(spark: SparkSession, data_dir: str, cutoff: date = LOG_CUTOFF) -> DataFrame:
+def append_new_plays(
+    spark: SparkSession, data_dir: str, location: str | None = None, cutoff: date = LOG_CUTOFF
+) -> DataFrame:
     """The fact table after two loads that skip re-sent events and continue the ids."""
-    warehouse, catalog = Warehouse.scratch(spark), read_catalog(spark, data_dir)
+    warehouse, catalog = Warehouse.open(spark, location), read_catalog(spark, data_dir)
     for load_no, events in enumerate(_deliveries(read_events(spark, data_dir), cutoff), start=1):
         plays.append_delivery(warehouse, events, catalog, load_no)
     stored = warehouse.read(plays.DELIVERED_PLAYS)
     return stored.select("songplay_id", "load_no", *SONGPLAYS.given_columns)
 
 
-def backfill_late_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_late_songs(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """The fact rows recovered for plays whose song metadata arrived after them."""
-    warehouse, catalog = Warehouse.scratch(spark), read_catalog(spark, data_dir)
+    warehouse, catalog = Warehouse.open(spark, location), read_catalog(spark, data_dir)
     plays.hold_unmatched(warehouse, read_events(spark, data_dir), catalog)
     plays.recover_pending(warehouse, catalog, run_id="backfill")
     return warehouse.read(plays.RECOVERED_PLAYS).select(
@@ -38,63 +44,89 @@ def backfill_late_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def upsert_users(spark: SparkSession, data_dir: str, cutoff: date = LOG_CUTOFF) -> DataFrame:
+def upsert_users(
+    spark: SparkSession, data_dir: str, location: str | None = None, cutoff: date = LOG_CUTOFF
+) -> DataFrame:
     """One current row per user after two deliveries, marking those that the second brought."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.open(spark, location)
     for load_no, events in enumerate(_deliveries(read_events(spark, data_dir), cutoff), start=1):
         dimensions.merge_users(warehouse, events, load_no)
     stored = warehouse.read(dimensions.CURRENT_USERS)
     return stored.selectExpr(*USERS.columns, "first_ts", "last_ts", "first_load > 1 AS is_new")
 
 
-def upsert_songs(spark: SparkSession, data_dir: str, cutoff: date = CATALOG_CUTOFF) -> DataFrame:
+def upsert_songs(
+    spark: SparkSession, data_dir: str, location: str | None = None, cutoff: date = CATALOG_CUTOFF
+) -> DataFrame:
     """One row per song id after two deliveries, with what the second did to it."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.open(spark, location)
     first, second = _deliveries(read_catalog(spark, data_dir), cutoff)
     dimensions.merge_songs(warehouse, first)
     return dimensions.merge_songs(warehouse, second)
 
 
-def consolidate_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+def consolidate_artists(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """A stored artist table with one row per id, its conflicts settled by majority."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.open(spark, location)
     artists = dimensions.consolidated_artists(read_catalog(spark, data_dir))
     warehouse.overwrite(dimensions.CONSOLIDATED_ARTISTS, artists)
     return warehouse.read(dimensions.CONSOLIDATED_ARTISTS)
 
 
-def extend_time(spark: SparkSession, data_dir: str, cutoff: date = LOG_CUTOFF) -> DataFrame:
+def extend_time(
+    spark: SparkSession, data_dir: str, location: str | None = None, cutoff: date = LOG_CUTOFF
+) -> DataFrame:
     """The rows that the second delivery adds to the stored time dimension."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.open(spark, location)
     first, second = _deliveries(read_events(spark, data_dir), cutoff)
     dimensions.add_new_seconds(warehouse, first)
     return dimensions.add_new_seconds(warehouse, second)
 
 
-def user_level_history(spark: SparkSession, data_dir: str, cutoff: date = LOG_CUTOFF) -> DataFrame:
+def user_level_history(
+    spark: SparkSession, data_dir: str, location: str | None = None, cutoff: date = LOG_CUTOFF
+) -> DataFrame:
     """Each user's subscription periods after two deliveries, corrected for late events."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.open(spark, location)
     for events in _deliveries(read_events(spark, data_dir), cutoff):
         levels.update_level_history(warehouse, events)
     return warehouse.read(levels.LEVEL_HISTORY)
 
 
-def refresh_daily_plays(spark: SparkSession, data_dir: str, cutoff: date = LOG_CUTOFF) -> DataFrame:
+def refresh_daily_plays(
+    spark: SparkSession, data_dir: str, location: str | None = None, cutoff: date = LOG_CUTOFF
+) -> DataFrame:
     """The daily summary after two deliveries, with what the second did to each day."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.open(spark, location)
     first, second = _deliveries(read_events(spark, data_dir), cutoff)
     daily_plays.refresh_days(warehouse, first, load_no=1)
     return daily_plays.refresh_days(warehouse, second, load_no=2)
 
 
-def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def erase_closed_accounts(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Erase closed accounts from stored fact and user tables, and give the receipts."""
-    star, warehouse = StagedStar.from_folder(spark, data_dir), Warehouse.scratch(spark)
+    star, warehouse = StagedStar.from_folder(spark, data_dir), Warehouse.open(spark, location)
     warehouse.append_all((SONGPLAYS, star.read(SONGPLAYS)), (USERS, star.read(USERS)))
     erasure.erase_users(warehouse, erasure.closed_accounts(star.events), "closed accounts")
     return warehouse.read(erasure.ERASURES)
 
 
+def compact_songplays(
+    spark: SparkSession, data_dir: str, location: str | None = None, cutoff: date = LOG_CUTOFF
+) -> DataFrame:
+    """The fact table after two appends were merged into few sorted files, with the same ids."""
+    warehouse, catalog = Warehouse.open(spark, location), read_catalog(spark, data_dir)
+    for events in _deliveries(read_events(spark, data_dir), cutoff):
+        warehouse.append(SONGPLAYS, StagedStar(events, catalog).read(SONGPLAYS))
+    compact(warehouse, SONGPLAYS)
+    warehouse.purge(SONGPLAYS)
+    return warehouse.read(SONGPLAYS)
+
+
 def _deliveries(records: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     early = F.col("file_date") < F.lit(cutoff.isoformat()).cast("date")
     return records.where(early), records.where(~early)

@@ -2,32 +2,33 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from playmart.functions.clock import week_of
+from playmart.functions.values import FINGERPRINT, fingerprint
 from playmart.warehouse import Table, Warehouse
 from playmart.warehouse.merging import partitions_of
 from playmart.warehouse.schema import STAGING_EVENTS
 
 
 def event_ledger(name: str, columns: Mapping[str, str] | None = None) -> Table:
-    """A table that remembers events by a SHA-256 of their fields, beside any `columns`."""
-    bookkeeping = {"fingerprint": "binary", "week_start": "date"}
-    return Table(
-        name, {**(columns or {}), **bookkeeping}, key=["fingerprint"], partition_by=["week_start"]
-    )
+    """A table that holds the `ledger_marks` of each event once, beside any `columns`."""
+    marks = {**dict.fromkeys(FINGERPRINT, "bigint"), "week_start": "date"}
+    return Table(name, {**(columns or {}), **marks}, key=FINGERPRINT, partition_by=["week_start"])
 
 
-def unseen_events(warehouse: Warehouse, ledger: Table, events: DataFrame) -> DataFrame:
-    """Each event that `ledger` doesn't hold yet, once, in a form that can be appended to it.
+def ledger_marks() -> list[Column]:
+    """What a ledger knows a logged event by: the fingerprint of its fields, and its week."""
+    return [*fingerprint(STAGING_EVENTS.columns), week_of("ts").alias("week_start")]
 
-    Copies share their time, so only the ledger's weeks that occur in `events` are read.
+
+def unseen_events(warehouse: Warehouse, ledger: Table, marked: DataFrame) -> DataFrame:
+    """Each of the `marked` events that `ledger` doesn't hold yet, once.
+
+    Copies share their time, so only the fingerprints of the weeks that occur are read.
     """
-    fields = list(STAGING_EVENTS.columns)
-    fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
-    distinct = events.select(*fields).distinct()
-    marked = distinct.withColumns({"fingerprint": fingerprint, "week_start": week_of("ts")})
     warehouse.create(ledger)
-    seen = warehouse.read(ledger, partitions_of(events, week_of("ts")))
-    return marked.join(seen.select("fingerprint"), "fingerprint", "left_anti")
+    if not warehouse.folders(ledger):
+        return marked.distinct()
+    seen = warehouse.read(ledger, partitions_of(marked, "week_start"))
+    return marked.distinct().join(seen.select(*FINGERPRINT), FINGERPRINT, "left_anti")

@@ -16,7 +16,8 @@ def identity_groups(catalog: DataFrame) -> DataFrame:
     id. Each id is linked only to the smallest id of its name, so a common name gives no pairs.
     """
     artists = catalog.where(present("artist_id"))
-    names = checkpointed(artists.selectExpr("artist_id", "trim(lower(artist_name)) name").distinct())
+    name = F.trim(F.lower("artist_name")).alias("name")
+    names = checkpointed(artists.select("artist_id", name).distinct())
     firsts = names.where("name != ''").groupBy("name").agg(F.min("artist_id").alias("first_id"))
     roots = component_roots(skew_join(names, firsts, ["name"]).select("artist_id", "first_id"))
 

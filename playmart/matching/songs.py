@@ -1,5 +1,7 @@
 """Find the catalog song behind a logged title."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,6 +91,12 @@ def _versions(catalog: DataFrame) -> DataFrame:
 
 def _spellings(artist: str, title: str) -> Column:
     """Two rows: the names as they are, and cleaned."""
-    forms = [(False, F.col(artist), F.col(title)), (True, cleaned(artist), cleaned(title))]
-    structs = [F.struct(*(F.lit(v).alias(name) for v, name in zip(form, _SPELLING))) for form in forms]
-    return F.inline(F.array(*structs))
+    forms = (
+        (F.lit(False), F.col(artist), F.col(title)),
+        (F.lit(True), cleaned(artist), cleaned(title)),
+    )
+    return F.inline(F.array(*(F.struct(*_named(form, _SPELLING)) for form in forms)))
+
+
+def _named(values: Sequence[Column], names: Sequence[str]) -> list[Column]:
+    return [value.alias(name) for value, name in zip(values, names)]

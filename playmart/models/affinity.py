@@ -10,7 +10,7 @@ from playmart.operators.joins import skew_join
 from playmart.operators.rows import number_rows
 from playmart.operators.similarity import similar_sets
 from playmart.operators.walks import communities
-from playmart.session import checkpointed
+from playmart.session import scratch_table
 
 
 def song_pairs(events: DataFrame, min_sessions: int = 5) -> DataFrame:
@@ -27,8 +27,8 @@ def song_pairs(events: DataFrame, min_sessions: int = 5) -> DataFrame:
         "baskets_a AS sessions_a",
         "baskets_b AS sessions_b",
     )
-    by_chance = F.col("sessions_a").cast("double") * F.col("sessions_b")
-    return pairs.withColumn("lift", F.col("sessions_both").cast("double") * all_sessions / by_chance)
+    by_chance = F.col("sessions_a") / all_sessions * F.col("sessions_b")
+    return pairs.withColumn("lift", F.col("sessions_both") / by_chance)
 
 
 def listener_pairs(events: DataFrame, min_jaccard: float = 0.5, min_songs: int = 10) -> DataFrame:
@@ -39,7 +39,7 @@ def listener_pairs(events: DataFrame, min_jaccard: float = 0.5, min_songs: int =
     return pairs.toDF("user_a", "user_b", "shared_songs", "jaccard")
 
 
-def taste_communities(events: DataFrame, min_sessions: int = 2, rounds: int = 8) -> DataFrame:
+def taste_communities(events: DataFrame, min_sessions: int = 2, iterations: int = 8) -> DataFrame:
     """Split the artists played in sessions into groups that are often played together.
 
     Two artists are linked by the number of sessions they share, from `min_sessions` on. A
@@ -48,14 +48,14 @@ def taste_communities(events: DataFrame, min_sessions: int = 2, rounds: int = 8)
     """
     plays = events.where(is_play() & present(*SESSION, "artist"))
     played = plays.groupBy("artist").agg(F.count_distinct(*SESSION).alias("sessions"))
-    artists = checkpointed(number_rows(played, ["artist"], "node"))
+    artists = scratch_table(number_rows(played, ["artist"], "node"))
     numbered = skew_join(plays.select(*SESSION, "artist"), artists, ["artist"])
     members = numbered.select(F.struct(*SESSION).alias("basket"), F.col("node").alias("item"))
     edges = frequent_pairs(members, min_sessions).selectExpr(
         "stack(2, item_a, item_b, item_b, item_a) AS (src, dst)", "together AS weight"
     )
 
-    placed = artists.join(communities(edges, rounds), "node", "left")
+    placed = artists.join(communities(edges, iterations), "node", "left")
     placed = placed.selectExpr("artist", "sessions", "coalesce(community, node) AS label")
     groups = placed.groupBy("label").agg(
         F.min(F.struct(-F.col("sessions"), "artist"))["artist"].alias("community"),

@@ -1,4 +1,7 @@
-"""Fit the models on the activity log of a dataset folder. Each call stores into a new warehouse."""
+"""Fit the models on the activity log of a dataset folder.
+
+Tables go to the warehouse at `location`, or without one to a temporary warehouse.
+"""
 
 from datetime import datetime, timedelta
 
@@ -9,9 +12,9 @@ from playmart.sources.datasets import read_events
 from playmart.warehouse import Warehouse
 
 
-def next_song_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_song_model(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """A stored autoplay model: the three songs most likely to follow each song."""
-    warehouse, events = Warehouse.scratch(spark), read_events(spark, data_dir)
+    warehouse, events = Warehouse.open(spark, location), read_events(spark, data_dir)
     warehouse.overwrite(sequences.NEXT_SONGS, sequences.likely_followers(events))
     return warehouse.read(sequences.NEXT_SONGS)
 
@@ -21,9 +24,9 @@ def song_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.song_centrality(read_events(spark, data_dir))
 
 
-def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def song_embeddings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """A stored vector for each song, learned from the order of plays, for finding similar songs."""
-    warehouse, events = Warehouse.scratch(spark), read_events(spark, data_dir)
+    warehouse, events = Warehouse.open(spark, location), read_events(spark, data_dir)
     warehouse.overwrite(sequences.SONG_VECTORS, sequences.song_vectors(events))
     return warehouse.read(sequences.SONG_VECTORS)
 
@@ -44,31 +47,42 @@ def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_songs(
-    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 1, 6)
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    cutoff: datetime = datetime(2025, 1, 6),
 ) -> DataFrame:
     """Ten unheard songs for every listener, learned from the plays before `cutoff`."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.open(spark, location)
     recommendations.recommend(warehouse, read_events(spark, data_dir), cutoff)
     return warehouse.read(recommendations.RECOMMENDATIONS)
 
 
 def predict_lapsed_users(
-    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 12, 30)
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    cutoff: datetime = datetime(2024, 12, 30),
 ) -> DataFrame:
     """Each active user's risk of lapsing at `cutoff`, learned from the four weeks before it."""
-    warehouse, events = Warehouse.scratch(spark), read_events(spark, data_dir)
+    warehouse, events = Warehouse.open(spark, location), read_events(spark, data_dir)
     model_path = lapses.train_model(warehouse, events, cutoff - timedelta(lapses.HORIZON_DAYS))
     lapses.score_users(warehouse, events, cutoff, model_path)
     return warehouse.read(lapses.LAPSE_RISKS)
 
 
-def segment_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_listeners(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Listeners in four segments by the time of day at which they listen."""
-    return segments.segment_by_daypart(Warehouse.scratch(spark), read_events(spark, data_dir))
+    warehouse, events = Warehouse.open(spark, location), read_events(spark, data_dir)
+    return segments.segment_by_daypart(warehouse, events)
 
 
 def forecast_hourly_plays(
-    spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 1, 20)
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    start: datetime = datetime(2025, 1, 20),
 ) -> DataFrame:
     """The plays per hour of the week from `start`, forecast from the twelve weeks before."""
-    return forecast.forecast_week(Warehouse.scratch(spark), read_events(spark, data_dir), start)
+    warehouse, events = Warehouse.open(spark, location), read_events(spark, data_dir)
+    return forecast.forecast_week(warehouse, events, start)

@@ -7,7 +7,7 @@ ways. Each way offers a user a short list, so users and songs are never paired i
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from playmart.behaviour.sessions import SONG
@@ -16,7 +16,7 @@ from playmart.functions.values import present
 from playmart.models.scores import report_score
 from playmart.models.sequences import likely_followers
 from playmart.operators.joins import skew_join
-from playmart.operators.rows import number_rows, repeat_rows, top_per_group
+from playmart.operators.rows import number_rows, repeat_rows, spread, top_per_group
 from playmart.session import checkpointed, scratch_table
 from playmart.star.rows import is_complete_play
 from playmart.warehouse import Table, Warehouse
@@ -38,7 +38,8 @@ _FOLLOWER_WEIGHT = 0.5
 _ARTIST_WEIGHT = 0.1
 _FOLLOWER_SMOOTHING = 5.0
 
-_USER_SONG = ["user_id", *SONG]
+# Inside this module a song goes by its rank in popularity, from 0.
+_USER_SONG = ["user_id", "rank"]
 
 
 def recommend(warehouse: Warehouse, events: DataFrame, cutoff: datetime, limit: int = 10) -> None:
@@ -49,57 +50,83 @@ def recommend(warehouse: Warehouse, events: DataFrame, cutoff: datetime, limit:
     """
     plays = events.where(is_complete_play() & present(*SONG)).withColumn("user_id", F.col("userid"))
     in_training = F.col("ts") < epoch_millis(cutoff)
-    training = plays.where(in_training)
-
-    heard = scratch_table(training.groupBy(*_USER_SONG).agg(F.count("*").alias("plays")))
-    users = heard.groupBy("user_id").agg(
-        F.count("*").alias("user_songs"), F.sum("plays").alias("user_plays")
-    )
-    songs = _ranked_songs(heard)
-    baseline = checkpointed(_popular_unheard(heard, users, songs, limit))
+    songs = scratch_table(_ranked_songs(plays.where(in_training)))
+    ranked_plays = skew_join(plays, songs.select(*SONG, "rank"), SONG)
+    training = ranked_plays.where(in_training)
+
+    heard = scratch_table(_listening_histories(training))
+    baseline = scratch_table(_popular_unheard(heard, songs.count(), limit))
+    # Every heard song leads to many offers, so all cores are used even where histories are small.
+    seeds = spread(heard, *_USER_SONG)
     offers = (
         baseline.select(*_USER_SONG, F.lit(0.0).alias("chance"))
-        .union(_by_followers(heard, users, training, limit))
-        .union(_by_artists(heard, users, songs, limit))
+        .union(_by_followers(seeds, training, limit))
+        .union(_by_artists(seeds, songs, limit))
     )
-    candidates = offers.groupBy(*_USER_SONG).agg(F.sum("chance").alias("chance"))
-    unheard = skew_join(candidates.join(heard, _USER_SONG, "left_anti"), songs, SONG)
-    scored = unheard.withColumn("score", F.col("chance") + F.col("share") * _POPULAR_WEIGHT)
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "rank"], limit)
-    warehouse.overwrite(RECOMMENDATIONS, best)
+    best = scratch_table(_best_unheard(offers, heard, songs, limit))
+    warehouse.overwrite(RECOMMENDATIONS, skew_join(best, songs, ["rank"]))
 
-    later = plays.where(~in_training).select(*_USER_SONG).distinct()
-    lists = (warehouse.read(RECOMMENDATIONS), baseline)
-    hits = [offered.join(later, _USER_SONG).count() for offered in lists]
-    report_score(warehouse, RECOMMENDATIONS.name, "hits", *hits)
+    later = ranked_plays.where(~in_training).select(*_USER_SONG).distinct()
+    report_score(warehouse, RECOMMENDATIONS.name, "hits", *_hits(best, baseline, later))
 
 
-def _ranked_songs(heard: DataFrame) -> DataFrame:
-    """Each song's listeners, its `share` of all listening, and its `rank` from 0."""
-    songs = heard.groupBy(*SONG).agg(F.count("*").alias("listeners"))
-    ranked = number_rows(songs, [F.desc("listeners"), *SONG], "rank")
-    share = F.col("listeners") / heard.agg(F.count("*")).scalar()
-    return scratch_table(ranked.withColumn("share", share))
+def _ranked_songs(plays: DataFrame) -> DataFrame:
+    """Each song's number of `listeners` and its `rank`."""
+    songs = plays.groupBy(*SONG).agg(F.count_distinct("user_id").alias("listeners"))
+    return number_rows(songs, [F.desc("listeners"), *SONG], "rank")
 
 
-def _popular_unheard(heard: DataFrame, users: DataFrame, songs: DataFrame, limit: int) -> DataFrame:
+def _listening_histories(plays: DataFrame) -> DataFrame:
+    """Each song that a user played, with its part of their plays and their number of songs."""
+    heard = checkpointed(plays.groupBy(*_USER_SONG).count())
+    users = heard.groupBy("user_id").agg(
+        F.count("*").alias("user_songs"), F.sum("count").alias("user_plays")
+    )
+    histories = skew_join(heard, users, ["user_id"])
+    return histories.selectExpr(*_USER_SONG, "count / user_plays AS play_share", "user_songs")
+
+
+def _popular_unheard(heard: DataFrame, song_count: int, limit: int) -> DataFrame:
     """Whoever has heard n songs finds `limit` unheard ones among the first n + `limit` ranks."""
-    depths = users.select("user_id", (F.col("user_songs") + limit).alias("depth"))
-    popular = skew_join(repeat_rows(depths, "depth", "rank"), songs, ["rank"])
-    unheard = popular.join(heard, _USER_SONG, "left_anti")
+    depth = F.least(F.col("user_songs") + limit, F.lit(song_count))
+    popular = repeat_rows(heard.select("user_id", depth.alias("depth")).distinct(), "depth", "rank")
+    unheard = popular.join(heard.where(F.col("rank") < depth), _USER_SONG, "left_anti")
     return top_per_group(unheard, ["user_id"], ["rank"], limit).select(*_USER_SONG)
 
 
-def _by_followers(heard: DataFrame, users: DataFrame, plays: DataFrame, limit: int) -> DataFrame:
-    followers = likely_followers(plays, limit, _FOLLOWER_SMOOTHING)
-    reached = skew_join(skew_join(heard, users, ["user_id"]), followers, SONG)
-    chance = F.col("plays") / F.col("user_plays") * F.col("probability")
-    return reached.select("user_id", "next_artist", "next_song", chance * _FOLLOWER_WEIGHT)
+def _by_followers(heard: DataFrame, plays: DataFrame, limit: int) -> DataFrame:
+    followers = likely_followers(plays, ["rank"], limit, _FOLLOWER_SMOOTHING)
+    followers = scratch_table(followers.select("rank", "next_rank", "probability"))
+    chance = F.col("play_share") * F.col("probability") * _FOLLOWER_WEIGHT
+    return skew_join(heard, followers, ["rank"]).select("user_id", "next_rank", chance)
 
 
-def _by_artists(heard: DataFrame, users: DataFrame, songs: DataFrame, limit: int) -> DataFrame:
+def _by_artists(heard: DataFrame, songs: DataFrame, limit: int) -> DataFrame:
     artists = songs.groupBy("artist").agg(F.sum("listeners").alias("artist_listeners"))
     best_known = top_per_group(songs, ["artist"], ["rank"], limit).join(artists, "artist")
-    liked = skew_join(heard.groupBy("user_id", "artist").count(), users, ["user_id"])
-    chance = F.expr("count / user_songs * listeners / artist_listeners")
-    return skew_join(liked, best_known, ["artist"]).select(*_USER_SONG, chance * _ARTIST_WEIGHT)
+    best_known = best_known.selectExpr("artist", "rank", "listeners / artist_listeners AS fame")
+    credited = skew_join(heard, songs.select("rank", "artist"), ["rank"])
+    liked = credited.groupBy("user_id", "artist").agg(F.expr("sum(1 / user_songs) AS liking"))
+    chance = F.col("liking") * F.col("fame") * _ARTIST_WEIGHT
+    return skew_join(liked, scratch_table(best_known), ["artist"]).select(*_USER_SONG, chance)
+
+
+def _best_unheard(offers: DataFrame, heard: DataFrame, songs: DataFrame, limit: int) -> DataFrame:
+    """Add up each user's offers of a song. A null offer marks the songs they have heard."""
+    marked = offers.union(heard.select(*_USER_SONG, F.lit(None)))
+    candidates = marked.groupBy(*_USER_SONG).agg(
+        F.sum("chance").alias("chance"), F.every(present("chance")).alias("unheard")
+    )
+    share = F.col("listeners") / songs.agg(F.sum("listeners")).scalar()
+    unheard = skew_join(candidates.where("unheard"), songs.select("rank", "listeners"), ["rank"])
+    scored = unheard.select(*_USER_SONG, (F.col("chance") + share * _POPULAR_WEIGHT).alias("score"))
+    return top_per_group(scored, ["user_id"], [F.desc("score"), "rank"], limit)
+
+
+def _hits(model: DataFrame, baseline: DataFrame, later: DataFrame) -> Row:
+    """How many of the songs in each of the two lists their users played later."""
+    offered = model.selectExpr(*_USER_SONG, "true AS by_model").union(
+        baseline.selectExpr(*_USER_SONG, "false")
+    )
+    hits = offered.join(later, _USER_SONG)
+    return hits.selectExpr("count_if(by_model)", "count_if(NOT by_model)").first()

@@ -34,7 +34,8 @@ def segment_by_daypart(
 ) -> DataFrame:
     """Each user's shares and k-means `segment`. The centres and sizes are stored."""
     users = checkpointed(daypart_shares(events))
-    if users.isEmpty():
+    # Spark's k-means fails without two different points.
+    if users.select(*SHARES).distinct().limit(2).count() < 2:
         assigned = users.withColumn("segment", F.lit(0))
     else:
         points = users.withColumn("features", array_to_vector(F.array(*SHARES)))

@@ -1,18 +1,18 @@
 """Models of what is played next: autoplay, song centrality and song vectors."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.behaviour.sessions import SONG, play_steps, session_rows
+from playmart.behaviour.sessions import SONG, session_rows, steps
 from playmart.functions.values import is_play, present
 from playmart.operators.joins import skew_join
-from playmart.operators.rows import number_rows, top_per_group, top_rows, with_ids
+from playmart.operators.rows import number_rows, top_per_group, top_rows
 from playmart.operators.walks import pagerank, spectral_vectors
-from playmart.session import checkpointed
+from playmart.session import checkpointed, scratch_table
 from playmart.warehouse import Table
 
-NEXT_SONG = ["next_artist", "next_song"]
-
 NEXT_SONGS = Table(
     "next_songs",
     {
@@ -32,42 +32,59 @@ SONG_VECTORS = Table(
 )
 
 
-def transitions(events: DataFrame) -> DataFrame:
-    """How often each song is directly followed by a different one within a session."""
-    moves = play_steps(events).where("artist != next.artist OR song != next.song")
-    by_pair = moves.groupBy(*SONG, F.expr("next.artist next_artist"), F.expr("next.song next_song"))
+def numbered_plays(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The songs played in sessions, each with a number `node`, and the plays under those numbers.
+
+    Numbers follow the order of the names, so they break ties alike and are the same in every run,
+    while later shuffles carry no text.
+    """
+    plays = session_rows(events).where(is_play() & present(*SONG))
+    songs = scratch_table(number_rows(plays.select(*SONG).distinct(), SONG, "node"))
+    return songs, skew_join(plays, songs, SONG)
+
+
+def transitions(plays: DataFrame, song: Sequence[str]) -> DataFrame:
+    """How often each song is directly followed by a different one within a session.
+
+    `song` are the columns that name a song. The follower's have the prefix `next_`.
+    """
+    moves = steps(plays, song).where(" OR ".join(f"{name} != next.{name}" for name in song))
+    by_pair = moves.groupBy(*song, *(F.col(f"next.{name}").alias(f"next_{name}") for name in song))
     return checkpointed(by_pair.agg(F.count("*").alias("transition_count")))
 
 
-def likely_followers(events: DataFrame, limit: int = 3, smoothing: float = 0.0) -> DataFrame:
+def likely_followers(
+    events: DataFrame, song: Sequence[str] = SONG, limit: int = 3, smoothing: float = 0.0
+) -> DataFrame:
     """The songs that most often follow each song, with their share of all that follow it.
 
     `smoothing` is added to that total, which lowers the probabilities of rarely played songs.
     """
-    counts = transitions(events)
-    leaving = counts.groupBy(*SONG).agg(F.sum("transition_count").alias("leaving"))
-    top = top_per_group(counts, SONG, [F.desc("transition_count"), *NEXT_SONG], limit)
-    probability = F.col("transition_count") / (F.col("leaving") + smoothing)
-    return NEXT_SONGS.conform(top.join(leaving, SONG).withColumn("probability", probability))
+    counts = transitions(events.where(is_play()), song)
+    leaving = counts.groupBy(*song).agg(F.sum("transition_count").alias("leaving"))
+    order = [F.desc("transition_count"), *(f"next_{name}" for name in song)]
+    top = top_per_group(counts, song, order, limit).join(leaving, list(song))
+    return top.withColumn("probability", F.col("transition_count") / (F.col("leaving") + smoothing))
 
 
-def song_centrality(events: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
+def song_centrality(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank of every song played in a session, in the graph of what is played next."""
-    songs = with_ids(_played_songs(events), "node")
-    return pagerank(songs, _edges(events, songs), rounds, damping).drop("node")
+    songs, plays = numbered_plays(events)
+    edges = transitions(plays, ["node"]).toDF("src", "dst", "weight")
+    return pagerank(songs, edges, iterations, damping).drop("node")
 
 
-def song_vectors(events: DataFrame, dimensions: int = 32, rounds: int = 8) -> DataFrame:
+def song_vectors(events: DataFrame, dimensions: int = 32, iterations: int = 8) -> DataFrame:
     """A unit vector for each song that was ever played next to another.
 
-    Songs played in similar surroundings get a high dot product. Songs are numbered by name, so
-    the same log always gives the same vectors.
+    Songs played in similar surroundings get a high dot product. The same log always gives the
+    same vectors.
     """
-    songs = checkpointed(number_rows(_played_songs(events), SONG, "node"))
-    both_ways = _edges(events, songs).selectExpr(
-        "stack(2, src, dst, dst, src) AS (src, dst)", "weight"
+    songs, plays = numbered_plays(events)
+    both_ways = transitions(plays, ["node"]).selectExpr(
+        "stack(2, node, next_node, next_node, node) AS (src, dst)", "transition_count AS weight"
     )
-    return songs.join(spectral_vectors(both_ways, dimensions, rounds), "node").drop("node")
+    return songs.join(spectral_vectors(both_ways, dimensions, iterations), "node").drop("node")
 
 
 def songs_like(vectors: DataFrame, artist: str, song: str, limit: int = 10) -> DataFrame:
@@ -78,14 +95,3 @@ def songs_like(vectors: DataFrame, artist: str, song: str, limit: int = 10) -> D
     dot = "aggregate(zip_with(vector, asked, (x, y) -> x * y), 0D, (total, x) -> total + x)"
     scored = compared.where(present("asked")).selectExpr(*SONG, f"{dot} AS similarity")
     return top_rows(scored, [F.desc("similarity"), *SONG], limit)
-
-
-def _played_songs(events: DataFrame) -> DataFrame:
-    return session_rows(events).where(is_play() & present(*SONG)).select(*SONG).distinct()
-
-
-def _edges(events: DataFrame, songs: DataFrame) -> DataFrame:
-    ids = songs.select(*SONG, "node")
-    edges = skew_join(transitions(events), ids.toDF(*SONG, "src"), SONG)
-    edges = skew_join(edges, ids.toDF(*NEXT_SONG, "dst"), NEXT_SONG)
-    return checkpointed(edges.selectExpr("src", "dst", "transition_count AS weight"))

@@ -10,11 +10,11 @@ from playmart.session import scratch_table
 def component_roots(links: DataFrame) -> DataFrame:
     """For undirected `links` (two columns), each `node` with the smallest `root` it is joined to.
 
-    Roots themselves are not listed. The rounds needed grow with the logarithm of a chain's length,
-    and a node's neighbours are only ever reduced to their minimum, never gathered.
+    Roots themselves are not listed. The iterations needed grow with the logarithm of a chain's
+    length, and a node's neighbours are only ever reduced to their minimum, never gathered.
     """
     first, second = links.columns
-    edges = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
+    edges = links.select(F.greatest(first, second), F.least(first, second)).toDF("node", "root")
     edges = scratch_table(edges.where("node != root").distinct())
     while not _are_stars(edges):
         edges = scratch_table(_small_star(_large_star(edges)))

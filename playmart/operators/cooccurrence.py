@@ -65,8 +65,8 @@ def _meetings_sparing(small: DataFrame, large: DataFrame, min_baskets: int) -> D
     """Like `_meetings`, with each item sitting out its biggest large baskets."""
     biggest = top_per_group(large, ["id"], [F.desc("size"), F.desc("basket")], min_baskets - 1)
     absences = scratch_table(biggest.drop("position"))
-    absent_from = F.sort_array(F.collect_list(F.struct("size", "basket")))
-    absentees = absences.groupBy("id").agg(absent_from.alias("absent"), F.count("*").alias("sat_out"))
+    absent_from = F.sort_array(F.collect_list(F.struct("size", "basket"))).alias("absent")
+    absentees = absences.groupBy("id").agg(absent_from, F.count("*").alias("sat_out"))
 
     attending = large.join(absences, ["basket", "id"], "left_anti").drop("size")
     walked = skew_join(small.unionByName(_with_sizes(attending)), absentees, ["id"], "left")

@@ -20,8 +20,8 @@ def skew_join(
     measures to be small.
     """
     key_hash = F.hash(*keys).alias("_key_hash")
-    joined = rows.select("*", key_hash).join(lookup.select("*", key_hash), [*keys, "_key_hash"], how)
-    return joined.drop("_key_hash")
+    rows, lookup = rows.select("*", key_hash), lookup.select("*", key_hash)
+    return rows.join(lookup, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
 def tiled_join(

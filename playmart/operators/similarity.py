@@ -27,7 +27,8 @@ def similar_sets(members: DataFrame, min_jaccard: float, min_size: int) -> DataF
     sets = _indexed_sets(members, min_size)
     candidates = _candidates(_with_prefixes(sets, min_jaccard), min_jaccard)
     of_smaller = skew_join(candidates, sets.selectExpr("owner AS small", "id"), ["small"])
-    in_both = skew_join(of_smaller, sets.selectExpr("owner AS big", "id"), ["big", "id"], "left_semi")
+    of_bigger = sets.selectExpr("owner AS big", "id")
+    in_both = skew_join(of_smaller, of_bigger, ["big", "id"], "left_semi")
     pairs = in_both.groupBy("small", "big", "sizes").agg(F.count("*").alias("shared"))
     scored = pairs.selectExpr(
         "least(small, big) AS owner_a",
@@ -85,10 +86,10 @@ def within_edits(
 def _indexed_sets(members: DataFrame, min_size: int) -> DataFrame:
     """Rows of owner, the `size` of their set, an item's `id` and its number of `holders`."""
     members = checkpointed(members.select("owner", "item").distinct())
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
     items = with_ids(members.groupBy("item").agg(F.count("*").alias("holders")), "id")
     indexed = skew_join(members, items, ["item"]).drop("item")
-    return scratch_table(skew_join(indexed, sizes, ["owner"]))
+    return scratch_table(skew_join(indexed, sizes.where(F.col("size") >= min_size), ["owner"]))
 
 
 def _with_prefixes(sets: DataFrame, min_jaccard: float) -> DataFrame:
@@ -128,7 +129,8 @@ def _candidates(prefixes: DataFrame, min_jaccard: float) -> DataFrame:
         tiled_join(small, big, "id", "holders", "small", "big")
         .where("small_size < big_size OR (small_size = big_size AND small < big)")
         .where(F.col("small_size") >= _at_least(F.col("big_size") * min_jaccard))
-        .selectExpr("small", "big", "small_size + big_size sizes", "least(as_small, as_big).rest rest")
+        .withColumn("rest", F.least("as_small", "as_big")["rest"])
+        .selectExpr("small", "big", "small_size + big_size AS sizes", "rest")
     )
     needed = _at_least(F.col("sizes") * (min_jaccard / (1 + min_jaccard)))
     counted = met.groupBy(*met.columns).count()

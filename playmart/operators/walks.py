@@ -1,7 +1,7 @@
 """PageRank, communities and spectral vectors of a weighted graph.
 
-`edges` has the columns `src`, `dst` and `weight`, and nodes are whole numbers. Every round ends in
-a checkpoint, so a lost executor costs at most that round.
+`edges` has the columns `src`, `dst` and `weight`, and nodes are whole numbers. Every iteration
+ends in a checkpoint, so a lost executor costs at most that iteration.
 """
 
 from collections.abc import Iterator
@@ -18,29 +18,30 @@ from playmart.session import checkpointed, scratch_table
 
 # If all nodes moved at once, neighbours would swap communities for ever.
 _RESTING_ONE_IN = 4
-# A node keeps this much of its own vector in each round, which damps oscillating directions.
+# A node keeps this much of its own vector in each iteration, which damps oscillating directions.
 _SELF_WEIGHT = 0.3
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, rounds: int, damping: float) -> DataFrame:
-    """Add the `score` of each `node` after exactly `rounds` rounds from equal scores.
+def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """Add the `score` of each `node` after exactly `iterations` iterations from equal scores.
 
     Restarts and dead ends both hand every node the same amount, which depends on a sum over all
-    nodes. The rounds here leave it out and only follow one unit from every node along the edges.
-    Scores are linear in these walks, so the amounts can be worked out afterwards from the walks'
-    totals, and no round waits for a global sum.
+    nodes. The iterations here leave it out and only follow one unit from every node along the
+    edges. Scores are linear in these walks, so the amounts can be worked out afterwards from the
+    walks' totals, and no iteration waits for a global sum.
     """
     leaving = edges.groupBy("src").agg(F.sum("weight").alias("leaving"))
     shares = skew_join(edges, leaving, ["src"])
     shares = shares.withColumn("weight", F.col("weight") / F.col("leaving") * damping)
     walks = [nodes.select("node", F.lit(1.0).alias("amount"))]
     with laid_out(shares) as graph:
-        for _ in range(rounds):
+        for _ in range(iterations):
             walks.append(checkpointed(graph.multiply(walks[-1])))
-    steps = reduce(DataFrame.union, (w.selectExpr("*", f"{n} AS step") for n, w in enumerate(walks)))
+    numbered = (walk.withColumn("step", F.lit(number)) for number, walk in enumerate(walks))
+    steps = reduce(DataFrame.union, numbered)
     totals = dict(steps.groupBy("step").sum("amount").collect())
 
-    # handed[n] is what every node was given n rounds before the last; the scores sum to 1.
+    # handed[n] is what every node was given n iterations before the last; the scores sum to 1.
     handed: list[float] = []
     for _ in walks:
         still_walking = sum(given * totals.get(n, 0.0) for n, given in enumerate(handed, start=1))
@@ -49,7 +50,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, rounds: int, damping: float) ->
     return nodes.join(steps.groupBy("node").agg(score.alias("score")), "node")
 
 
-def communities(edges: DataFrame, rounds: int) -> DataFrame:
+def communities(edges: DataFrame, iterations: int) -> DataFrame:
     """The `community` of each `node` of a graph that lists every edge in both directions.
 
     Label propagation under modularity (Barber and Clark, 2009): a node joins the community to
@@ -60,12 +61,12 @@ def communities(edges: DataFrame, rounds: int) -> DataFrame:
         strengths = graph.edges.groupBy("src").agg(F.sum("weight").alias("strength"))
         members = scratch_table(strengths.selectExpr("src AS node", "strength", "src AS community"))
         total = members.agg(F.sum("strength")).first()[0]
-        for number in range(rounds if total else 0):
+        for number in range(iterations if total else 0):
             members = scratch_table(_move_nodes(graph, members, total, number))
     return members.drop("strength")
 
 
-def spectral_vectors(edges: DataFrame, dimensions: int, rounds: int) -> DataFrame:
+def spectral_vectors(edges: DataFrame, dimensions: int, iterations: int) -> DataFrame:
     """A unit `vector` for each `node` of a graph that lists every edge in both directions.
 
     Subspace iteration (Halko et al., 2011) turns hashed start vectors toward the leading
@@ -76,19 +77,19 @@ def spectral_vectors(edges: DataFrame, dimensions: int, rounds: int) -> DataFram
     # Adding the mean keeps rarely seen nodes from dominating the leading eigenvectors.
     scale = F.sqrt(F.col("total") + strengths.agg(F.avg("total")).scalar())
     for end in ("src", "dst"):
-        scaled = skew_join(edges, strengths.select(F.col("node").alias(end), scale.alias("by")), [end])
-        edges = scaled.selectExpr("src", "dst", "weight / by AS weight")
+        scales = strengths.select(F.col("node").alias(end), scale.alias("scale"))
+        edges = skew_join(edges, scales, [end]).selectExpr("src", "dst", "weight / scale AS weight")
     loops = strengths.select("node", "node", F.lit(_SELF_WEIGHT))
 
     axes = [f"x{number}" for number in range(dimensions)]
     vectors = strengths.selectExpr("node", *(f"hash(node, '{axis}') / 2e9 {axis}" for axis in axes))
     with laid_out(edges.union(loops)) as graph:
-        for _ in range(rounds):
+        for _ in range(iterations):
             vectors = checkpointed(graph.multiply(vectors))
     return _whitened(vectors, axes)
 
 
-def _move_nodes(graph: Graph, members: DataFrame, total: float, round_number: int) -> DataFrame:
+def _move_nodes(graph: Graph, members: DataFrame, total: float, iteration: int) -> DataFrame:
     weights = members.groupBy("community").agg(F.sum("strength").alias("combined"))
     placed = skew_join(members, weights, ["community"])
     offers = graph.send(placed).selectExpr("dst AS node", "community", "combined", "weight")
@@ -99,7 +100,7 @@ def _move_nodes(graph: Graph, members: DataFrame, total: float, round_number: in
     stays = F.col("community") == F.col("current")
     others = F.col("combined") - F.when(stays, F.col("strength")).otherwise(0)
     loss = F.col("strength") / total * others - F.col("sum(weight)")
-    may_move = F.hash("node", F.lit(round_number)) % _RESTING_ONE_IN != 0
+    may_move = F.hash("node", F.lit(iteration)) % _RESTING_ONE_IN != 0
     best = F.min(F.struct(loss, "community"))["community"]
     return options.where(stays | may_move).groupBy("node", "strength").agg(best.alias("community"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.plans.staging import LOAD_REJECTS
-from playmart.warehouse import Table, Warehouse
+from playmart.warehouse import MissingTableError, Table, Warehouse
 from playmart.warehouse.schema import ALL_TABLES, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
 
 RowsByTable = Mapping[str, DataFrame]
@@ -41,7 +41,7 @@ def stored_rows(warehouse: Warehouse, tables: Sequence[Table] = ALL_TABLES) -> R
 
 def distinct_keys(warehouse: Warehouse) -> RowsByTable:
     """The different key values of each star table."""
-    return {table.name: warehouse.read(table).select(*table.key).distinct() for table in STAR_TABLES}
+    return {t.name: warehouse.read(t).select(*t.key).distinct() for t in STAR_TABLES}
 
 
 def rejected_rows(warehouse: Warehouse) -> RowsByTable:
@@ -61,6 +61,8 @@ def rejected_rows(warehouse: Warehouse) -> RowsByTable:
 def describe_tables(warehouse: Warehouse) -> DataFrame:
     """Every table of a warehouse, with its stored column names and its number of rows."""
     tables = warehouse.tables()
+    if not tables:
+        raise MissingTableError(f"no tables in {warehouse.location}")
     column_names = by_table_name({name: ",".join(table.columns) for name, table in tables.items()})
     counted = census(row_count=stored_rows(warehouse, list(tables.values())))
     return counted.select("table_name", column_names.alias("column_names"), "row_count")

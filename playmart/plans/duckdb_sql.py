@@ -1,6 +1,7 @@
 """What the loads return, in plain DuckDB SQL over the datasets. Tests compare the two."""
 
-from playmart.star.duckdb_sql import STAR_DEFINITIONS
+from playmart.maintenance import duckdb_sql as maintained
+from playmart.star.duckdb_sql import STAR_DEFINITIONS, TIME_SQL
 from playmart.warehouse.schema import STAGING_EVENTS, STAGING_SONGS
 
 _SOURCES = {"events": STAGING_EVENTS, "songs": STAGING_SONGS}
@@ -142,3 +143,35 @@ SELECT table_name, offered_rows AS candidate_rows, offered_rows - j.stored_rows
        if(load_order < first_failure, offered_rows, 0) AS stored_rows
 FROM judged j
 """
+
+PLAYS_BY_DECADE_SQL = f"""{WITH_STAGING}, {STAR_DEFINITIONS},
+dated AS (
+    SELECT (SELECT min(year) // 10 * 10 FROM songs s WHERE s.song_id = p.song_id AND s.year > 0)
+               AS decade,
+           dayofweek(start_time)::INT AS weekday, song_id
+    FROM songplays p
+)
+SELECT decade, weekday, count(*) AS play_count, count(DISTINCT song_id) AS songs_played
+FROM dated GROUP BY decade, weekday
+"""
+
+MAINTAINED_ROWS_SQL = f"""
+WITH plays AS (
+    SELECT * EXCLUDE (file_date), min(file_date) > DATE '2024-12-31' AS second_night
+    FROM activity_log WHERE page = 'NextSong' AND ts NOT NULL AND userid NOT NULL GROUP BY ALL
+),
+records AS (
+    SELECT *, file_date = min(file_date) OVER (PARTITION BY title, artist_name) AS came_first
+    FROM song_catalog
+)
+SELECT 'songplays' AS table_name, count(*) AS stored_rows
+FROM plays JOIN records ON title = song AND artist_name = artist
+WHERE second_night OR came_first OR file_date <= DATE '2024-12-31'
+UNION ALL SELECT 'pending_plays', count(*)
+FROM plays ANTI JOIN records ON title = song AND artist_name = artist
+UNION ALL SELECT 'current_users', count(*) FROM ({maintained.CURRENT_USERS_SQL})
+UNION ALL SELECT 'current_songs', count(*) FROM ({maintained.CURRENT_SONGS_SQL})
+UNION ALL SELECT 'time', count(*) FROM ({TIME_SQL})
+UNION ALL SELECT 'level_history', count(*) FROM ({maintained.LEVEL_HISTORY_SQL})
+UNION ALL SELECT 'daily_plays', count(*) FROM ({maintained.REFRESHED_DAYS_SQL})
+"""

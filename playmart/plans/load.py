@@ -5,15 +5,13 @@ import logging
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from playmart.plans.staging import LoadError, staging_drafts
+from playmart.plans.staging import staging_drafts
+from playmart.plans.strict import strict_draft
 from playmart.session import side_by_side
 from playmart.sources.records import Delivery
 from playmart.star import StagedStar
 from playmart.warehouse import Draft, Table, Warehouse
-from playmart.warehouse.constraints import checked_drafts, incomplete_rows
+from playmart.warehouse.constraints import checked_drafts
 from playmart.warehouse.schema import ALL_TABLES, STAGING_TABLES, STAR_TABLES
 
 log = logging.getLogger(__name__)
@@ -96,24 +94,3 @@ class Load:
         log.info("load %s, attempt %d", self.load_id, number)
         entry = json.dumps({"missing": [table.name for table in missing]})
         files.create_text(f"{self._journal}/attempt-{number:06d}.json", entry)
-
-
-def strict_draft(warehouse: Warehouse, table: Table, rows: DataFrame) -> Draft:
-    """Draft all `rows`, or raise `LoadError` before any write if one lacks a required value."""
-    column, count = incomplete_rows(table, rows).agg(F.min("missing_column"), F.count("*")).first()
-    if count:
-        raise LoadError(table, f"{count} rows lack a required value, such as {column}")
-    return warehouse.draft(table, rows)
-
-
-def insert_until_failure(warehouse: Warehouse, star: StagedStar) -> dict[str, str]:
-    """Fill the star tables strictly and in order; each ends 'loaded', 'failed' or 'skipped'."""
-    statuses = {table.name: "skipped" for table in STAR_TABLES}
-    try:
-        for table in STAR_TABLES:
-            warehouse.publish(strict_draft(warehouse, table, star.candidates(table)))
-            statuses[table.name] = "loaded"
-    except LoadError as error:
-        log.info("%s", error)
-        statuses[error.table.name] = "failed"
-    return statuses

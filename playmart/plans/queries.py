@@ -1,64 +1,77 @@
-"""Load the JSON deliveries of a dataset folder. Each call stores into a new warehouse."""
+"""Load the deliveries of a dataset folder.
+
+Tables go to the warehouse at `location`, or without one to a temporary warehouse.
+"""
+
+from collections.abc import Sequence
+from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.plans.census import by_table_name, census, distinct_keys, load_report, stored_rows
-from playmart.plans.load import Load, insert_until_failure
+from playmart.plans.load import Load
+from playmart.plans.nightly import MAINTAINED_TABLES, apply_deliveries
 from playmart.plans.reset import reset
 from playmart.plans.staging import FILE_LOADS, LOAD_REJECTS, stage_good_records, stage_whole_files
+from playmart.plans.strict import insert_until_failure
+from playmart.reports.decades import plays_by_decade
 from playmart.sources import datasets
 from playmart.sources.records import bad_records, decode_events, decode_songs
 from playmart.star import StagedStar
 from playmart.warehouse import Table, Warehouse
-from playmart.warehouse.constraints import incomplete_rows
-from playmart.warehouse.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
+from playmart.warehouse.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 
 
-def load_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_event_logs(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The event staging table, filled from JSON log lines through the field mapping."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.open(spark, location)
     stage_good_records(warehouse, STAGING_EVENTS, _decoded_events(spark, data_dir))
     return warehouse.read(STAGING_EVENTS)
 
 
-def load_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_song_files(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The song staging table, filled from small JSON files whose keys name the columns."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.open(spark, location)
     stage_good_records(warehouse, STAGING_SONGS, _decoded_songs(spark, data_dir))
     return warehouse.read(STAGING_SONGS)
 
 
-def load_files_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_files_strict(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load each log file wholly or not at all, and report the outcome per file."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.open(spark, location)
     stage_whole_files(warehouse, STAGING_EVENTS, _decoded_events(spark, data_dir))
     return warehouse.read(FILE_LOADS)
 
 
-def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_rejects(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The reject table: every JSON record that cannot be loaded, with its place and the reason."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.open(spark, location)
     events = LOAD_REJECTS.conform(bad_records(_decoded_events(spark, data_dir)))
     songs = LOAD_REJECTS.conform(bad_records(_decoded_songs(spark, data_dir)))
     warehouse.append(LOAD_REJECTS, events.union(songs))
     return warehouse.read(LOAD_REJECTS)
 
 
-def run_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_warehouse_load(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Load all seven tables from JSON, and report what each stored and rejected."""
-    warehouse = _empty_warehouse(spark)
+    warehouse = _empty_warehouse(spark, location)
     Load(warehouse, datasets.read_delivery(spark, data_dir)).run()
     return load_report(warehouse)
 
 
-def rerun_without_reset(spark: SparkSession, data_dir: str) -> DataFrame:
+def rerun_without_reset(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Load the same delivery twice without a reset, and count rows and keys after each run.
 
     Staging and dimensions double. The fact grows fivefold, since the second run joins doubled
     plays to doubled songs, but its ids stay unique.
     """
-    warehouse, delivery = _empty_warehouse(spark), datasets.read_delivery(spark, data_dir)
+    warehouse, delivery = _empty_warehouse(spark, location), datasets.read_delivery(spark, data_dir)
 
     def run(number: int) -> DataFrame:
         Load(warehouse, delivery).run()
@@ -69,10 +82,10 @@ def rerun_without_reset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_stopped_load(
-    spark: SparkSession, data_dir: str, stop_after: Table = SONGPLAYS
+    spark: SparkSession, data_dir: str, location: str | None = None, stop_after: Table = SONGPLAYS
 ) -> DataFrame:
     """Stop a load after one table and finish it from stored state; report both attempts."""
-    warehouse, delivery = _empty_warehouse(spark), datasets.read_delivery(spark, data_dir)
+    warehouse, delivery = _empty_warehouse(spark, location), datasets.read_delivery(spark, data_dir)
     stopped = Load(warehouse, delivery)
     stopped.run(until=stop_after)
     rows_at_stop = stored_rows(warehouse)
@@ -85,23 +98,40 @@ def resume_stopped_load(
     return counts.select("table_name", attempt, "rows_at_stop", "stored_rows")
 
 
-def insert_star_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def insert_star_strict(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Fill the star until a required value is null, and report each table's fate."""
-    warehouse = _empty_warehouse(spark)
+    warehouse = _empty_warehouse(spark, location)
     Load(warehouse, datasets.read_delivery(spark, data_dir)).run(until=STAGING_SONGS)
-    star = StagedStar.from_staging(warehouse)
-    status = by_table_name(insert_until_failure(warehouse, star)).alias("status")
-    candidates = {table.name: star.candidates(table) for table in STAR_TABLES}
-    counts = census(
-        candidate_rows=candidates,
-        violating_rows={t.name: incomplete_rows(t, candidates[t.name]) for t in STAR_TABLES},
-        stored_rows=stored_rows(warehouse, STAR_TABLES),
-    )
-    return counts.select("table_name", "candidate_rows", "violating_rows", status, "stored_rows")
-
-
-def _empty_warehouse(spark: SparkSession) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
+    return insert_until_failure(warehouse, StagedStar.from_staging(warehouse))
+
+
+def run_nightly_loads(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    nights: Sequence[date] = (date(2024, 12, 31), date(2099, 12, 31)),
+) -> DataFrame:
+    """Apply what has arrived by each of the `nights` in turn, and count the maintained tables."""
+    warehouse = Warehouse.open(spark, location)
+    events, catalog = datasets.read_events(spark, data_dir), datasets.read_catalog(spark, data_dir)
+    for after, through in pairwise([None, *nights]):
+        apply_deliveries(warehouse, events, catalog, after, through)
+    return census(stored_rows=stored_rows(warehouse, MAINTAINED_TABLES))
+
+
+def decades_by_weekday(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Load the JSON, then ask the stored star in SQL which decades are played on which weekday."""
+    warehouse = _empty_warehouse(spark, location)
+    Load(warehouse, datasets.read_delivery(spark, data_dir)).run()
+    return plays_by_decade(warehouse)
+
+
+def _empty_warehouse(spark: SparkSession, location: str | None) -> Warehouse:
+    warehouse = Warehouse.open(spark, location)
     reset(warehouse)
     return warehouse
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import date_of
 from playmart.functions.strict_json import with_json_map
-from playmart.functions.values import sum_where
+from playmart.functions.values import fingerprint, sum_where
 from playmart.operators.rows import fill_cores, labels
 from playmart.sources.field_map import FieldMap
 from playmart.warehouse.schema import STAGING_EVENTS
@@ -40,9 +40,8 @@ def json_keys(log_lines: DataFrame, field_map: FieldMap) -> DataFrame:
     json_type = F.when(F.col("value").isNull(), "null")
     for name, json_name in _JSON_TYPES.items():
         json_type = json_type.when(spark_type == name, json_name)
-    per_file = fields.groupBy(
-        F.col("key").alias("json_key"), json_type.otherwise("number").alias("json_type"), "file_path"
-    ).count()
+    json_type = json_type.otherwise("number").alias("json_type")
+    per_file = fields.groupBy(F.col("key").alias("json_key"), json_type, "file_path").count()
     keys = per_file.groupBy("json_key", "json_type").agg(
         F.sum("count").alias("line_count"),
         F.count("*").alias("file_count"),
@@ -60,7 +59,8 @@ def audit_by_day(events: DataFrame) -> DataFrame:
         F.count_if(delay > 0).alias("late_rows"),
         F.max(delay).alias("max_delay_days"),
     )
-    first_copies = events.groupBy(*STAGING_EVENTS.columns).agg(F.min("file_date").alias("file_date"))
+    copies = events.groupBy(*fingerprint(STAGING_EVENTS.columns))
+    first_copies = copies.agg(F.min("file_date").alias("file_date"))
     new = first_copies.groupBy("file_date").agg(F.count("*").alias("new_events"))
     audited = days.join(new, "file_date", "left").fillna({"new_events": 0})
     return audited.withColumn("repeated_rows", F.col("row_count") - F.col("new_events"))

@@ -41,8 +41,8 @@ COLUMN_PROFILES_SQL = _UNION.join(
            count(*) - count({name}) AS null_count,
            count(*) FILTER ({name}::VARCHAR = '') AS empty_count,
            count(DISTINCT {name}) AS distinct_count,
-           (SELECT coalesce(max(n), 0) FROM (SELECT count({name}) AS n FROM {table} GROUP BY {name}))
-               AS top_count
+           (SELECT coalesce(max(n), 0)
+            FROM (SELECT count({name}) AS n FROM {table} GROUP BY {name})) AS top_count
     FROM {table}"""
     for table, name, _ in _SOURCE_COLUMNS
 )
@@ -61,7 +61,8 @@ JOIN_OUTCOMES_SQL = WITH_STAR + _UNION.join(
     f"""
     SELECT '{table}' AS dimension, count(*) AS fact_rows, count(*) FILTER (n = 0) AS orphan_rows,
            count(*) FILTER (n > 1) AS multiplied_rows, coalesce(sum(n), 0)::BIGINT AS joined_rows
-    FROM (SELECT (SELECT count(*) FROM "{table}" d WHERE d.{key} = p.{key}) AS n FROM songplays p)"""
+    FROM (SELECT (SELECT count(*) FROM "{table}" d WHERE d.{key} = p.{key}) AS n
+          FROM songplays p)"""
     for table, key in (
         ("users", "user_id"),
         ("songs", "song_id"),
@@ -143,3 +144,28 @@ days AS (
 )
 SELECT *, row_count - new_events AS repeated_rows FROM days
 """
+
+SECOND_CLOCK_EVENTS_SQL = """
+SELECT file_date, userid, sessionid, iteminsession, page, useragent, ts,
+       make_timestamp(ts * 1000000) AS repaired_time
+FROM activity_log
+WHERE ts >= epoch(file_date - 90) AND ts < epoch(file_date + 1)
+  AND ts / 1000 < epoch(file_date - 90)
+"""
+
+DELIVERY_VOLUMES_SQL = """
+WITH calendar AS (
+    SELECT unnest(generate_series(min(file_date), max(file_date), INTERVAL 1 DAY))::DATE AS day
+    FROM activity_log
+),
+days AS (
+    SELECT day AS file_date, count(file_date) AS row_count, avg(count(file_date)) OVER (
+               PARTITION BY dayofweek(day) ORDER BY day ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING
+           ) AS usual_rows
+    FROM calendar LEFT JOIN activity_log ON file_date = day GROUP BY day
+)
+SELECT *, CASE WHEN row_count = 0 THEN 'missing' WHEN usual_rows IS NULL THEN NULL
+               WHEN row_count * 1.5 < usual_rows THEN 'low'
+               WHEN row_count > usual_rows * 1.5 THEN 'high' ELSE 'usual' END AS verdict
+FROM days
+"""

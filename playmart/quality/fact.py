@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import date_of
 from playmart.functions.values import is_play, present, sum_where
 from playmart.operators.joins import skew_join
-from playmart.operators.rows import labels, top_per_group
+from playmart.operators.rows import top_per_group
 from playmart.session import checkpointed
-from playmart.star import Star
 from playmart.star.rows import is_complete_play
+from playmart.star.views import Star, play_counts
+from playmart.warehouse import Table
 from playmart.warehouse.schema import DIMENSIONS
 
 CANDIDATE_KEYS = ("song_id", "artist_id", "user_id", "session_id")
@@ -21,32 +22,14 @@ _SONG = ["artist", "song"]
 
 def join_outcomes(star: Star) -> DataFrame:
     """For each dimension, the fact rows that find no partner in it and those that find several."""
-    keys = {table.name: table.key[0] for table in DIMENSIONS}
-    fact = _rows_per_key_value(star, keys, "dimension")
-    dimension_rows = (
-        star.read(table).selectExpr(f"'{table.name}' dimension", f"string({table.key[0]}) key_value")
-        for table in DIMENSIONS
-    )
-    partners = reduce(DataFrame.union, dimension_rows).groupBy("dimension", "key_value").count()
-    outcomes = (
-        fact.join(partners, ["dimension", "key_value"], "left")
-        .groupBy("dimension")
-        .agg(
-            F.sum("row_count").alias("fact_rows"),
-            sum_where(F.col("count").isNull(), "row_count").alias("orphan_rows"),
-            sum_where(F.col("count") > 1, "row_count").alias("multiplied_rows"),
-            F.sum(F.col("row_count") * F.col("count")).alias("joined_rows"),
-        )
-    )
-    every_dimension = labels(fact.sparkSession, "dimension", list(keys))
-    return every_dimension.join(outcomes, "dimension", "left").fillna(0)
+    return reduce(DataFrame.union, (_join_outcome(star, table) for table in DIMENSIONS))
 
 
 def heaviest_key_values(
     star: Star, keys: tuple[str, ...] = CANDIDATE_KEYS, limit: int = 10
 ) -> DataFrame:
     """For each candidate distribution key, the values that hold the most fact rows."""
-    values = checkpointed(_rows_per_key_value(star, {name: name for name in keys}, "key_name"))
+    values = checkpointed(_rows_per_key_value(star, keys))
     totals = values.groupBy("key_name").agg(
         F.sum("row_count").alias("fact_rows"), F.count("*").alias("distinct_values")
     )
@@ -105,9 +88,22 @@ def _catalog_songs(catalog: DataFrame) -> DataFrame:
     return catalog.selectExpr("artist_name AS artist", "title AS song")
 
 
-def _rows_per_key_value(star: Star, keys: dict[str, str], label: str) -> DataFrame:
-    """Fact rows per value of several columns at once. `keys` maps a label to each column."""
-    plays = star.weighted_plays(*keys.values())
-    as_text = plays.selectExpr("plays", *(f"string({key}) `{name}`" for name, key in keys.items()))
-    values = as_text.unpivot("plays", list(keys), label, "key_value")
-    return values.groupBy(label, "key_value").agg(F.sum("plays").alias("row_count"))
+def _join_outcome(star: Star, dimension: Table) -> DataFrame:
+    """Both sides are counted per key first, so the join meets every key once."""
+    partners = star.read(dimension).groupBy(*dimension.key).agg(F.count("*").alias("partners"))
+    keys = play_counts(star, *dimension.key).join(partners, list(dimension.key), "left")
+    return keys.select(
+        F.lit(dimension.name).alias("dimension"),
+        F.zeroifnull(F.sum("play_count")).alias("fact_rows"),
+        sum_where(F.isnull("partners"), "play_count").alias("orphan_rows"),
+        sum_where(F.col("partners") > 1, "play_count").alias("multiplied_rows"),
+        F.zeroifnull(F.sum(F.col("play_count") * F.col("partners"))).alias("joined_rows"),
+    )
+
+
+def _rows_per_key_value(star: Star, keys: tuple[str, ...]) -> DataFrame:
+    """Fact rows per value of several columns, counted in one pass."""
+    as_text = [f"string({key}) AS {key}" for key in keys]
+    plays = star.weighted_plays(*keys).selectExpr("plays", *as_text)
+    values = plays.unpivot("plays", list(keys), "key_name", "key_value")
+    return values.groupBy("key_name", "key_value").agg(F.sum("plays").alias("row_count"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.quality import declarations, deliveries, fact
+from playmart.quality import anomalies, declarations, deliveries, fact
 from playmart.sources import datasets
 from playmart.sources.datasets import read_catalog, read_events
 from playmart.star import StagedStar
@@ -60,6 +60,16 @@ def audit_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.audit_by_day(read_events(spark, data_dir))
 
 
+def repair_second_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events from a clock that counted seconds, with the time at which they really happened."""
+    return anomalies.second_clock_events(read_events(spark, data_dir))
+
+
+def flag_unusual_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's log delivery, flagged if it is missing or unusually small or large."""
+    return anomalies.delivery_volumes(read_events(spark, data_dir))
+
+
 def _sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     names = ("activity_log", "song_catalog")
     return {name: datasets.read_dataset(spark, data_dir, name) for name in names}

@@ -51,7 +51,8 @@ SELECT if(placed, floor(artist_latitude / 5) * 5, NULL)::INT AS lat_cell,
        if(placed, floor(artist_longitude / 5) * 5, NULL)::INT AS lon_cell,
        count(*) AS play_count, count(DISTINCT artist_id) AS artists,
        count(DISTINCT user_id) AS listeners
-FROM (SELECT *, abs(artist_latitude) <= 90 AND abs(artist_longitude) <= 180 AS placed FROM songplays)
+FROM (SELECT *, abs(artist_latitude) <= 90 AND abs(artist_longitude) <= 180 AS placed
+      FROM songplays)
 GROUP BY 1, 2
 """
 
@@ -73,8 +74,8 @@ FROM weighed GROUP BY month_start, artist_id, month_plays, month_users
 
 HOURS_OF_WEEK_SQL = f"""{WITH_STAR}
 SELECT (n // 24)::INT AS weekday, (n % 24)::INT AS hour, count(user_id) AS play_count,
-       count(*) FILTER (level = 'free') AS free_plays, count(*) FILTER (level = 'paid') AS paid_plays,
-       count(DISTINCT user_id) AS listeners
+       count(*) FILTER (level = 'free') AS free_plays,
+       count(*) FILTER (level = 'paid') AS paid_plays, count(DISTINCT user_id) AS listeners
 FROM range(168) AS hours(n) LEFT JOIN songplays ON n = dayofweek(played_at) * 24 + hour(played_at)
 GROUP BY n
 """
@@ -105,7 +106,8 @@ SELECT now.week_start, now.position, now.song_id, now.play_count,
        earlier.position AS previous_position,
        count(*) OVER (PARTITION BY now.song_id ORDER BY now.week_start)::INT AS weeks_on_chart
 FROM ranked now
-LEFT JOIN ranked earlier ON earlier.song_id = now.song_id AND earlier.week_start = now.week_start - 7
+LEFT JOIN ranked earlier
+  ON earlier.song_id = now.song_id AND earlier.week_start = now.week_start - 7
 WHERE now.position <= 10
 """
 

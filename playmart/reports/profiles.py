@@ -47,7 +47,8 @@ def _streaks(plays: DataFrame) -> DataFrame:
     """Consecutive days keep the same distance to their rank. A user has one row per day at most."""
     days = plays.select("user_id", "day").distinct()
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy("day"))
-    streaks = days.withColumn("streak", F.date_sub("day", rank)).groupBy("user_id", "streak").count()
+    marked = days.withColumn("streak", F.date_sub("day", rank))
+    streaks = marked.groupBy("user_id", "streak").count()
     return streaks.groupBy("user_id").agg(
         F.sum("count").cast("int").alias("active_days"),
         F.max("count").cast("int").alias("longest_streak"),

@@ -35,8 +35,9 @@ def stream_dataset(
     """A dataset as a stream of its files, by default in batches of 256 MB per core."""
     batch_bytes = batch_bytes or spark.sparkContext.defaultParallelism * 256 * 2**20
     reader = spark.readStream.schema(schema_of(DATASETS[name]))
+    reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The braces make the path a pattern, which a stream accepts for a file as for a folder.
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,22 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import broadcast_if_small
 from playmart.session import scratch_table
+from playmart.sources.field_map import field_map_from_file
+from playmart.sources.records import Delivery
 
 # About 200 MB of offsets, which covers 128 TB of logs in splits of the default size.
 _MAX_BROADCAST_SPLITS = 1_000_000
 
 
+def read_json_delivery(
+    spark: SparkSession, log_folder: str, song_folder: str, field_map_file: str
+) -> Delivery:
+    """The inputs of a load, from two folders and a file. Sibling folders are never read."""
+    field_map = field_map_from_file(spark, field_map_file)
+    song_files = read_song_files(spark, song_folder)
+    return Delivery(read_log_files(spark, log_folder), song_files, field_map)
+
+
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per line of the files under `folder`: file_path, line_no (from 1) and line.
 

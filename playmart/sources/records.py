@@ -99,7 +99,7 @@ def _converted(text: str, kind: str) -> str:
     number = f"try_cast({text} AS double)"
     if kind == "double":
         return f"IF({text} RLIKE r'{_NUMBER}' AND abs({number}) < double('inf'), {number}, NULL)"
-    # A cast to decimal would round. Digits are cut as text where possible, so that none is lost.
+    # A cast to decimal would turn 218.93 into 219, so the fraction is cut off first.
     whole = (
         f"IF({text} ILIKE '%e%', try_cast({number} AS bigint),"
         f" try_cast(substring_index({text}, '.', 1) AS bigint))"

@@ -30,7 +30,8 @@ artists AS (FROM artist_candidates WHERE name NOT NULL),
     FROM (SELECT DISTINCT make_timestamp(ts // 1000 * 1000000) AS t FROM events WHERE ts NOT NULL)
 )"""
 
-WITH_STAR = f"WITH events AS (FROM activity_log), catalog AS (FROM song_catalog), {STAR_DEFINITIONS}"
+WITH_STAR = f"""
+WITH events AS (FROM activity_log), catalog AS (FROM song_catalog), {STAR_DEFINITIONS}"""
 
 FACT_COLUMNS = "start_time, user_id, level, song_id, artist_id, session_id, location, user_agent"
 

@@ -1,4 +1,7 @@
-"""Build and query star tables from a dataset folder. Each call stores into a new warehouse."""
+"""Build and query star tables from a dataset folder.
+
+Tables go to the warehouse at `location`, or without one to a temporary warehouse.
+"""
 
 from datetime import datetime
 
@@ -12,29 +15,29 @@ from playmart.warehouse.constraints import append_checked
 from playmart.warehouse.schema import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 
 
-def build_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_songplays(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The fact table: logged plays matched to song metadata on title and artist name."""
-    return _build(spark, data_dir, SONGPLAYS)
+    return _build(spark, data_dir, location, SONGPLAYS)
 
 
-def build_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_users(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The user dimension, from events of every page."""
-    return _build(spark, data_dir, USERS)
+    return _build(spark, data_dir, location, USERS)
 
 
-def build_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_songs(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The song dimension, from the song metadata."""
-    return _build(spark, data_dir, SONGS)
+    return _build(spark, data_dir, location, SONGS)
 
 
-def build_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_artists(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The artist dimension, from the song metadata."""
-    return _build(spark, data_dir, ARTISTS)
+    return _build(spark, data_dir, location, ARTISTS)
 
 
-def build_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_time(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The time dimension: calendar fields for every second in which an event was logged."""
-    return _stored(spark, TIME, StagedStar.from_folder(spark, data_dir).candidates(TIME))
+    return _stored(spark, location, TIME, StagedStar.from_folder(spark, data_dir).read(TIME))
 
 
 def number_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +45,11 @@ def number_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered_songplays(StagedStar.from_folder(spark, data_dir).read(SONGPLAYS))
 
 
-def colocated_song_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def colocated_song_totals(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Plays and listeners of every song, from fact and song tables stored in the same buckets."""
-    star, warehouse = StagedStar.from_folder(spark, data_dir), Warehouse.scratch(spark)
+    star, warehouse = StagedStar.from_folder(spark, data_dir), Warehouse.open(spark, location)
     warehouse.append_all((SONGPLAYS, star.read(SONGPLAYS)), (SONGS, star.read(SONGS)))
     return ranges.song_totals(warehouse)
 
@@ -52,46 +57,58 @@ def colocated_song_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def plays_in_time_range(
     spark: SparkSession,
     data_dir: str,
+    location: str | None = None,
     start: datetime = datetime(2024, 12, 30),
     end: datetime = datetime(2025, 1, 2),
 ) -> DataFrame:
     """The plays of a time range, from a fact table stored in time order."""
     fact = StagedStar.from_folder(spark, data_dir).read(SONGPLAYS)
-    return ranges.plays_between(_stored(spark, ranges.SONGPLAYS_BY_TIME, fact), start, end)
+    stored = _stored(spark, location, ranges.SONGPLAYS_BY_TIME, fact)
+    return ranges.plays_between(stored, start, end)
 
 
 def songs_in_year_range(
-    spark: SparkSession, data_dir: str, first_year: int = 1990, last_year: int = 1999
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    first_year: int = 1990,
+    last_year: int = 1999,
 ) -> DataFrame:
     """The songs of a range of release years with their plays, from a table stored by year."""
     star = StagedStar.from_folder(spark, data_dir)
-    songs = _stored(spark, SONGS, star.read(SONGS))
+    songs = _stored(spark, location, SONGS, star.read(SONGS))
     return ranges.songs_released(songs, star, first_year, last_year)
 
 
 def artists_in_name_range(
-    spark: SparkSession, data_dir: str, start: str = "D", end: str = "G"
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    start: str = "D",
+    end: str = "G",
 ) -> DataFrame:
     """The artists in a range of names with their catalog size, from a table stored by name."""
     star = StagedStar.from_folder(spark, data_dir)
-    artists = _stored(spark, ARTISTS, star.read(ARTISTS))
+    artists = _stored(spark, location, ARTISTS, star.read(ARTISTS))
     return ranges.artists_named(artists, star.catalog, start, end)
 
 
-def export_monthly_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_monthly_folders(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Publish the fact table in year and month folders, and describe what they hold."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.open(spark, location)
     export.export_by_month(warehouse, StagedStar.from_folder(spark, data_dir).read(SONGPLAYS))
     return export.export_manifest(warehouse)
 
 
-def _build(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
+def _build(spark: SparkSession, data_dir: str, location: str | None, table: Table) -> DataFrame:
+    warehouse = Warehouse.open(spark, location)
     append_checked(warehouse, table, StagedStar.from_folder(spark, data_dir).candidates(table))
     return warehouse.read(table)
 
 
-def _stored(spark: SparkSession, table: Table, rows: DataFrame) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
+def _stored(spark: SparkSession, location: str | None, table: Table, rows: DataFrame) -> DataFrame:
+    warehouse = Warehouse.open(spark, location)
     warehouse.append(table, rows)
     return warehouse.read(table)

@@ -12,7 +12,9 @@ from playmart.sources.datasets import read_catalog, read_events
 from playmart.star import rows
 from playmart.warehouse import Table, Warehouse
 from playmart.warehouse.constraints import complete_rows
-from playmart.warehouse.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
+from playmart.warehouse.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TIME
+
+_FINE_GRAINED = {"user_id", "session_id", "start_time"}
 
 
 class Star(Protocol):
@@ -60,22 +62,23 @@ class StagedStar:
         raise ValueError(f"{table.name} is not a table of the star")
 
     def read(self, table: Table) -> DataFrame:
-        return complete_rows(table, self.candidates(table))
+        # Calendar fields are never null, and a filter on them would be worked out for every event.
+        candidates = self.candidates(table)
+        return candidates if table is TIME else complete_rows(table, candidates)
 
     def weighted_plays(self, *columns: str, **derived: Column) -> DataFrame:
         """See `Star`. `columns` may also name any column of the matched catalog row.
 
-        Plays and catalog rows are each counted before they meet, and the counts are multiplied.
-        A hit song or a much repeated record thus reaches the join as a few rows.
+        Plays and catalog rows are each counted before they meet, and the counts are multiplied,
+        so a hit song or a much repeated record reaches the join as a few rows. Plays that are
+        told apart by user or second would hardly shrink; they go to the join as they are.
         """
         of_song = [name for name in columns if name in STAGING_SONGS.columns]
         of_play = [name for name in columns if name not in of_song] + list(derived)
-        plays = (
-            rows.play_rows(self.events.where(rows.is_complete_play()), "ts")
-            .withColumns(derived)
-            .groupBy(*rows.SONG_TEXT, *of_play)
-            .agg(F.count("*").alias("logged"))
-        )
+        complete = self.events.where(rows.is_complete_play())
+        plays = rows.play_rows(complete, "ts").withColumns({**derived, "logged": F.lit(1)})
+        if _FINE_GRAINED.isdisjoint(of_play):
+            plays = plays.groupBy(*rows.SONG_TEXT, *of_play).agg(F.count("*").alias("logged"))
         songs = self.catalog.groupBy(*rows.SONG_TEXT, *of_song).agg(F.count("*").alias("copies"))
         matched = skew_join(plays, songs, rows.SONG_TEXT)
         return matched.selectExpr(*columns, *derived, "logged * copies AS plays")
@@ -88,7 +91,7 @@ class StoredStar:
     warehouse: Warehouse
 
     def read(self, table: Table) -> DataFrame:
-        return self.warehouse.read(table)
+        return self.warehouse.read_for_join(table)
 
     def weighted_plays(self, *columns: str, **derived: Column) -> DataFrame:
         fact = self.read(SONGPLAYS).withColumn("ts", millis_of("start_time"))

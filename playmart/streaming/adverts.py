@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import HOUR_MS, has_time, slot_of, timestamp_of, week_of
 from playmart.functions.values import present
 from playmart.operators.joins import skew_join
-from playmart.session import checkpointed
 from playmart.streaming.job import StreamJob
 from playmart.warehouse import Table, Warehouse
 from playmart.warehouse.merging import partitions_of
@@ -44,14 +43,15 @@ def advert_attribution() -> StreamJob:
 
 
 def _store_pairs(warehouse: Warehouse, arrived: DataFrame) -> None:
-    arrived = checkpointed(arrived.distinct())
     weeks = partitions_of(arrived, week_of(F.col("ts") - LEAD_MS), week_of(F.col("ts") + LEAD_MS))
     warehouse.create(TOUCHPOINTS)
-    known = warehouse.read(TOUCHPOINTS, weeks).select(*TOUCHPOINTS.key)
-    new = arrived.join(known, list(TOUCHPOINTS.key), "left_anti")
+    known = warehouse.read(TOUCHPOINTS, weeks)
+    unseen = arrived.distinct().join(known, list(TOUCHPOINTS.key), "left_anti")
+    added = warehouse.draft(TOUCHPOINTS, unseen.withColumn("week_start", week_of("ts")))
+    new = warehouse.read_draft(added)
     # The pairs go first: were the batch repeated in between, its rows must still count as new.
     warehouse.append(ADVERT_UPGRADES, _pairs(new, known.union(new)).union(_pairs(known, new)))
-    warehouse.append(TOUCHPOINTS, new.withColumn("week_start", week_of("ts")))
+    warehouse.publish(added)
 
 
 def _pairs(with_upgrades: DataFrame, with_adverts: DataFrame) -> DataFrame:

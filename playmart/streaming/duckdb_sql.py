@@ -11,7 +11,8 @@ FROM activity_log WHERE page = 'NextSong' AND ts NOT NULL GROUP BY 1, 2
 
 TRENDING_SONGS_SQL = """
 WITH counts AS (
-    SELECT time_bucket(INTERVAL 6 HOUR, make_timestamp(ts * 1000)) - to_hours(hours) AS window_start,
+    SELECT time_bucket(INTERVAL 6 HOUR, make_timestamp(ts * 1000)) - to_hours(hours)
+               AS window_start,
            artist, song, count(*) AS play_count
     FROM activity_log, unnest([0, 6, 12, 18]) AS earlier(hours)
     WHERE page = 'NextSong' AND ts NOT NULL AND artist NOT NULL AND song NOT NULL GROUP BY ALL

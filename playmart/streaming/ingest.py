@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from playmart.maintenance.resends import event_ledger, unseen_events
+from playmart.maintenance.resends import event_ledger, ledger_marks, unseen_events
 from playmart.plans.staging import stage_good_records
 from playmart.sources.field_map import FieldMap
 from playmart.sources.records import decode_events
@@ -25,12 +25,12 @@ UNIQUE_EVENTS = event_ledger("unique_events", STAGING_EVENTS.columns)
 def log_loader(field_map: FieldMap) -> StreamJob:
     """From log lines to the event staging table, with bad lines going to the reject table."""
 
-    def store(warehouse: Warehouse, lines: DataFrame) -> None:
-        stage_good_records(warehouse, PLACED_EVENTS, decode_events(lines, field_map))
-
     def prepare(lines: DataFrame) -> DataFrame:
         return lines.select("file_path", "line_no", "line")
 
+    def store(warehouse: Warehouse, lines: DataFrame) -> None:
+        stage_good_records(warehouse, PLACED_EVENTS, decode_events(lines, field_map))
+
     return StreamJob("load_logs", PLACED_EVENTS, prepare, store)
 
 
@@ -46,7 +46,10 @@ def fact_feeder(catalog: DataFrame) -> StreamJob:
 def event_deduplicator() -> StreamJob:
     """Pass each event on once, however far apart its copies arrive."""
 
-    def store(warehouse: Warehouse, events: DataFrame) -> None:
-        warehouse.append(UNIQUE_EVENTS, unseen_events(warehouse, UNIQUE_EVENTS, events))
+    def prepare(events: DataFrame) -> DataFrame:
+        return events.select(*STAGING_EVENTS.columns, *ledger_marks())
+
+    def store(warehouse: Warehouse, marked: DataFrame) -> None:
+        warehouse.append(UNIQUE_EVENTS, unseen_events(warehouse, UNIQUE_EVENTS, marked))
 
-    return StreamJob("unique_events", UNIQUE_EVENTS, STAGING_EVENTS.conform, store)
+    return StreamJob("unique_events", UNIQUE_EVENTS, prepare, store)

@@ -15,9 +15,10 @@ from playmart.warehouse.schema import STAGING_EVENTS
 
 def stream_load_logs(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The event staging table, loaded from log lines as they arrive."""
-    lines = datasets.stream_dataset(spark, data_dir, "log_lines")
+    arriving = datasets.stream_dataset(spark, data_dir, "log_lines")
+    lines = datasets.under_folder(arriving, datasets.LOG_FOLDER)
     job = ingest.log_loader(datasets.read_field_map(spark, data_dir))
-    return job.catch_up(datasets.under_folder(lines, datasets.LOG_FOLDER), _open(spark, location))
+    return job.catch_up(lines, Warehouse.open(spark, location))
 
 
 def stream_songplays(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -69,8 +70,4 @@ def _run_on_events(
     job: StreamJob, spark: SparkSession, data_dir: str, location: str | None
 ) -> DataFrame:
     events = datasets.stream_dataset(spark, data_dir, "activity_log")
-    return job.catch_up(events, _open(spark, location)).drop(*job.result.partition_by)
-
-
-def _open(spark: SparkSession, location: str | None) -> Warehouse:
-    return Warehouse(spark, location) if location else Warehouse.scratch(spark)
+    return job.catch_up(events, Warehouse.open(spark, location)).drop(*job.result.partition_by)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import HOUR_MS, has_time, hour_of, slot_of, timestamp_of, week_of
 from playmart.functions.values import is_play, present, sum_where
 from playmart.operators.rows import top_per_group
-from playmart.session import checkpointed
 from playmart.streaming.job import StreamJob
 from playmart.warehouse import Table, Warehouse
 from playmart.warehouse.merging import partitions_of, upsert
@@ -91,14 +90,13 @@ def trending_chart() -> StreamJob:
 
 def _store_hours(warehouse: Warehouse, plays: DataFrame) -> None:
     when = [hour_of("ts").alias("hour_start"), week_of("ts").alias("week_start")]
-    counted = checkpointed(
-        plays.groupBy(*when, "level", "userid").agg(
-            F.count("*").alias("plays"), sum_where(F.col("length") > 0, "length").alias("seconds")
-        )
+    counts = plays.groupBy(*when, "level", "userid").agg(
+        F.count("*").alias("plays"), sum_where(F.col("length") > 0, "length").alias("seconds")
     )
-    warehouse.append(HOURLY_LISTENING, counted)
+    added = warehouse.draft(HOURLY_LISTENING, counts)
+    warehouse.publish(added)
 
-    detail = warehouse.read(HOURLY_LISTENING, partitions_of(counted, "week_start"))
+    counted, detail = warehouse.read_draft(added), warehouse.read(added.table, added.partitions)
     by_hour = _in_periods_of(counted, detail, "hour_start").groupBy(*HOURLY_PLAYS.key)
     totals = by_hour.agg(
         F.sum("plays").alias("play_count"),
@@ -109,9 +107,11 @@ def _store_hours(warehouse: Warehouse, plays: DataFrame) -> None:
 
 
 def _store_charts(warehouse: Warehouse, plays: DataFrame) -> None:
-    counted = checkpointed(plays.groupBy(*plays.columns).agg(F.count("*").alias("plays")))
-    warehouse.append(BLOCK_PLAYS, counted.withColumn("week_start", _week_of_block(0)))
+    counts = plays.groupBy(*plays.columns).agg(F.count("*").alias("plays"))
+    added = warehouse.draft(BLOCK_PLAYS, counts.withColumn("week_start", _week_of_block(0)))
+    warehouse.publish(added)
 
+    counted = warehouse.read_draft(added).select("block").distinct()
     reach = _WINDOW_BLOCKS - 1
     weeks = partitions_of(counted, _week_of_block(-reach), _week_of_block(reach))
     window = F.explode(F.sequence(F.col("block") - reach, "block"))
@@ -121,7 +121,8 @@ def _store_charts(warehouse: Warehouse, plays: DataFrame) -> None:
         .groupBy("window", "artist", "song")
         .agg(F.sum("plays").alias("play_count"))
     )
-    charts = top_per_group(totals, ["window"], [F.desc("play_count"), "artist", "song"], _CHART_SIZE)
+    order = [F.desc("play_count"), "artist", "song"]
+    charts = top_per_group(totals, ["window"], order, _CHART_SIZE)
     dated = charts.withColumn("window_start", timestamp_of(F.col("window") * _BLOCK_MS))
     upsert(warehouse, TRENDING_SONGS, dated, ["window_start"])
 

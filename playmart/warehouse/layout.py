@@ -31,8 +31,9 @@ def arrange(table: Table, rows: DataFrame, buckets: int) -> DataFrame:
     """
     order = [*folder_columns(table, rows), *table.sort_by]
     if table.distribute_by:
-        bucketed = rows.withColumn("_bucket", bucket_of(table.distribute_by, buckets))
-        return bucketed.hint("rebalance", *table.partition_by, "_bucket").drop("_bucket")
+        # Shuffles and buckets use the same hash, so every partition starts as exactly one bucket.
+        bucketed = rows.hint("rebalance", buckets, table.distribute_by)
+        return bucketed.sortWithinPartitions(*table.sort_by) if table.sort_by else bucketed
     if table.partition_by:
         return rows.hint("rebalance", *table.partition_by).sortWithinPartitions(*order)
     return sort_evenly(rows, *order) if table.sort_by else rows

@@ -28,7 +28,7 @@ def upsert(warehouse: Warehouse, table: Table, rows: DataFrame, keys: Sequence[s
     The keys of a partitioned table must decide a row's partition.
     """
     warehouse.create(table)
-    # Purging before the write leaves readers of the current version one more round to finish.
+    # Purging before the write leaves readers of the current version time to finish.
     warehouse.purge(table)
     with cached(table.conform(rows)) as changed:
         touched = partitions_of(changed, *table.partition_by) if table.partition_by else None
@@ -36,3 +36,18 @@ def upsert(warehouse: Warehouse, table: Table, rows: DataFrame, keys: Sequence[s
         changed_keys = changed.select(F.struct(*keys).alias("_key"))
         kept = stored.join(changed_keys, F.struct(*keys) == F.col("_key"), "left_anti")
         warehouse.overwrite(table, kept.unionByName(changed), touched)
+
+
+def compact(warehouse: Warehouse, table: Table, max_writes: int = 1) -> None:
+    """Rewrite what more than `max_writes` appends have left in small, separately sorted files.
+
+    Rows and ids stay as they are. Of a partitioned table, only such partitions are rewritten.
+    """
+    table = warehouse.tables()[table.name]
+    writes = warehouse.folder_counts(table)
+    if table.partition_by:
+        scattered = {partition for partition, count in writes.items() if count > max_writes}
+        if scattered:
+            warehouse.overwrite(table, warehouse.read(table, scattered), scattered)
+    elif writes.total() > max_writes:
+        warehouse.overwrite(table, warehouse.read(table))

@@ -4,6 +4,7 @@ import copy
 import hashlib
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
@@ -18,6 +19,9 @@ from playmart.warehouse.table import Table
 
 log = logging.getLogger(__name__)
 
+# The most Parquet that is copied to every executor. It takes about ten times as much memory there.
+MAX_REPLICATED_BYTES = 32 * 2**20
+
 
 class MissingTableError(LookupError):
     """The warehouse holds no table of that name."""
@@ -40,6 +44,11 @@ class Draft:
     next_id: int
     refused: DataFrame | None
 
+    @property
+    def partitions(self) -> set[str]:
+        """The partitions that the accepted rows fall in."""
+        return {_partition(folder) for folder in self.folders}
+
 
 class Warehouse:
     """The tables under `location`, which may be on any file system that Spark can write to.
@@ -59,9 +68,9 @@ class Warehouse:
         self._own_batches: set[str] = set()
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the session's shared folder, removed when Spark exits."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+    def open(cls, spark: SparkSession, location: str | None = None) -> "Warehouse":
+        """The warehouse at `location`, or else a new one that is removed when Spark exits."""
+        return cls(spark, location or scratch_folder(spark, "warehouse"))
 
     def once(self, writer: str, sequence: int = 0) -> "Warehouse":
         """This warehouse, for a job that may be repeated after a crash.
@@ -110,10 +119,20 @@ class Warehouse:
             if partitions is None or _partition(folder) in partitions
         ]
 
+    def folder_counts(self, table: Table) -> Counter[str]:
+        """For each partition that holds rows, the number of writes that they came from."""
+        return Counter(_partition(folder) for folder in self._current(table).folders)
+
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows, of all `partitions` or only some, split among tasks by size."""
         return self._scan(table, self.folders(table, partitions))
 
+    def read_for_join(self, table: Table, max_bytes: int = MAX_REPLICATED_BYTES) -> DataFrame:
+        """The committed rows, marked for broadcast if the table is replicated and still small."""
+        if table.replicated and sum(map(self.files.size, self.folders(table))) <= max_bytes:
+            return F.broadcast(self.read(table))
+        return self.read(table)
+
     def read_buckets(self, table: Table) -> DataFrame:
         """The committed rows, one task per bucket: no shuffle is needed on the distribution key."""
         entry = f"playmart_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}_{table.name}"
@@ -188,17 +207,21 @@ class Warehouse:
             if not self.already_wrote(table):
                 self._commit(draft, draft.base if tied else self._base_for_write(table))
 
-    def purge(self, table: Table) -> list[str]:
-        """Remove the folders that this object wrote and that the table doesn't use.
+    def unused_folders(self, table: Table) -> list[str]:
+        """Folders with rows that were dropped, replaced or never published."""
+        used = {_batch(folder) for folder in self._commits.latest(table.name).folders}
+        batches = self.files.names(self._path(table))
+        return [self._path(table, batch) for batch in batches if batch not in used]
+
+    def purge(self, table: Table) -> None:
+        """Remove the unused folders that this object wrote itself.
 
-        Files of other runs are never removed, as someone may still be reading or writing them.
-        Those that the table doesn't use are returned, for an operator or a retention rule.
+        Those of other runs are left to an operator or a retention rule, as someone may still be
+        reading or writing them.
         """
-        used = {_batch(folder) for folder in self._commits.latest(table.name).folders}
-        unused = set(self.files.names(self._path(table))) - used
-        for batch in unused & self._own_batches:
-            self.files.remove(self._path(table, batch))
-        return [self._path(table, batch) for batch in sorted(unused - self._own_batches)]
+        for folder in self.unused_folders(table):
+            if folder.rpartition("/")[2] in self._own_batches:
+                self.files.remove(folder)
 
     def _commit(self, draft: Draft, base: Commit) -> None:
         table = draft.table

@@ -16,8 +16,8 @@ class Table:
         required: Columns that must not be null.
         identity: A column that the warehouse fills with unique ids where a write leaves it out.
         distribute_by: Rows are bucketed by this column, so that tables sharing it join in place.
-        replicated: A small dimension. It is not bucketed, so that Spark copies it to every
-            executor while its files are under the broadcast threshold, and shuffles it beyond.
+        replicated: A small dimension, which joins copy to every executor while its files stay
+            under a size limit, and shuffle beyond it.
         sort_by: The order inside the files, which lets range filters skip most of them.
         partition_by: Columns that become folders, to be read or replaced one by one.
 
@@ -35,6 +35,8 @@ class Table:
     partition_by: Sequence[str] = ()
 
     def __post_init__(self) -> None:
+        for name in ("key", "required", "sort_by", "partition_by"):
+            object.__setattr__(self, name, tuple(getattr(self, name)))
         named = {*self.key, *self.required, *self.sort_by, *self.partition_by}
         unknown = (named | {self.identity, self.distribute_by}) - {None, *self.columns}
         if unknown:

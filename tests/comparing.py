@@ -1,11 +1,13 @@
 """Compare Spark results with DuckDB's and with expected rows."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.sources.datasets import DATASETS
 
@@ -53,6 +55,19 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(frame, result.fetchall())
 
 
+def without_ids(fact: DataFrame) -> DataFrame:
+    """Check that the generated ids are unique and not negative, and drop them."""
+    ids = [row.songplay_id for row in fact.select("songplay_id").collect()]
+    assert len(set(ids)) == len(ids) and min(ids, default=0) >= 0
+    return fact.drop("songplay_id")
+
+
+def partition_sizes(frame: DataFrame) -> list[int]:
+    """The rows of each non-empty partition of the result."""
+    placed = frame.select(F.spark_partition_id(), "*").collect()
+    return list(Counter(row[0] for row in placed).values())
+
+
 def final_plan(frame: DataFrame) -> str:
     """The physical plan that ran, after adaptive execution."""
     frame.collect()
