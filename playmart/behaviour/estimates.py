@@ -88,10 +88,9 @@ def heavy_songs(events: DataFrame, min_share: float = 0.001) -> DataFrame:
     sketches = plays.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.expr(f"approx_top_k_accumulate(name, {tracked}) AS sketch"), F.count("*").alias("plays")
     )
-    merged = sketches.selectExpr(
-        f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported}) AS top",
-        "sum(plays) AS total_plays",
-    )
+    # Spark fails to combine no sketches at all. Under a constant key, no plays give no group.
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported}) AS top"
+    merged = sketches.groupBy(F.lit("all")).agg(F.expr(top), F.sum("plays").alias("total_plays"))
     songs = merged.select(F.inline("top"), "total_plays")
     heavy = songs.where(F.col("count") / F.col("total_plays") >= min_share)
     return heavy.withColumn("name", F.from_json("item", "array<string>")).selectExpr(

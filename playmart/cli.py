@@ -22,8 +22,10 @@ from playmart.quality import declarations, fact
 from playmart.reports import artists, everyday, periods
 from playmart.session import build_session
 from playmart.sources.datasets import read_catalog, read_events
-from playmart.sources.json_files import read_json_delivery
+from playmart.sources.field_map import field_map_from_file
+from playmart.sources.json_files import read_json_delivery, stream_log_files
 from playmart.star import StoredStar
+from playmart.streaming.ingest import log_loader
 from playmart.warehouse import MissingTableError, Warehouse
 from playmart.warehouse.merging import compact
 from playmart.warehouse.schema import STAGING_EVENTS
@@ -80,6 +82,13 @@ def _load(options: Namespace) -> DataFrame:
     return load_report(warehouse)
 
 
+def _stage(options: Namespace) -> None:
+    """Append to the event staging table the log files that no earlier call has taken."""
+    warehouse = _warehouse(options)
+    job = log_loader(field_map_from_file(warehouse.spark, options.field_map))
+    job.catch_up(stream_log_files(warehouse.spark, options.logs), warehouse)
+
+
 def _nightly(options: Namespace) -> None:
     """Apply the decoded records that arrived in a range of days, without a rebuild."""
     warehouse = _warehouse(options)
@@ -155,16 +164,19 @@ def _parser() -> ArgumentParser:
     shown = ArgumentParser(add_help=False)
     shown.add_argument("--output", help="write the whole result to this new Parquet folder")
     shown.add_argument("--rows", type=int, default=50, help="rows to print otherwise")
+    logs = ArgumentParser(add_help=False)
+    logs.add_argument("--logs", required=True, help="folder of JSON log files, at any depth")
+    logs.add_argument("--field-map", required=True, help="JSON file that maps log keys to columns")
 
     command("reset", _reset, stored, shown)
 
-    load = command("load", _load, stored, shown)
-    load.add_argument("--logs", required=True, help="folder of JSON log files, at any depth")
+    load = command("load", _load, stored, shown, logs)
     load.add_argument("--songs", required=True, help="folder of JSON song files, at any depth")
-    load.add_argument("--field-map", required=True, help="JSON file that maps log keys to columns")
     load.add_argument("--load-id", help="a name under which a stopped load can be finished")
     load.add_argument("--strict", action="store_true", help="fail on any bad record or row")
 
+    command("stage", _stage, stored, logs)
+
     nightly = command("nightly", _nightly, stored)
     nightly.add_argument("--data", required=True, help="folder of Parquet datasets")
     nightly.add_argument("--after", type=date.fromisoformat, help="last day applied before")

@@ -32,6 +32,10 @@ class Files:
         """The bytes of all files under `folder`."""
         return self._system.getContentSummary(self._path(folder)).getLength()
 
+    def mean_file_size(self, folder: str) -> float:
+        summary = self._system.getContentSummary(self._path(folder))
+        return summary.getLength() / max(summary.getFileCount(), 1)
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

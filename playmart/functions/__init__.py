@@ -1 +1 @@
-"""Column expressions for event times, text and JSON. All of them run inside the JVM."""
+"""Column expressions for times, text, JSON and vectors. All of them run inside the JVM."""

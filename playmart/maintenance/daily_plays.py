@@ -1,11 +1,12 @@
 """A stored summary of plays and listeners per day, refreshed one delivery at a time."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import date_of, has_time, monday_of
 from playmart.functions.values import is_play
-from playmart.session import checkpointed
 from playmart.warehouse import Table, Warehouse
 from playmart.warehouse.merging import partitions_of
 
@@ -25,34 +26,32 @@ DAILY_LISTENING = Table(
 )
 
 
-def refresh_days(warehouse: Warehouse, events: DataFrame, load_no: int) -> DataFrame:
+def refresh_days(warehouse: Warehouse, events: DataFrame, load_no: int) -> None:
     """Rewrite the summary of the days on which `events` has plays, and of no others.
 
-    A `load_no` that was applied before is not counted again. Returns the whole summary, with each
-    day's `plays_before` and the `action` taken: 'inserted', 'replaced' or 'kept'.
+    A `load_no` that was applied before is not counted again.
     """
-    delivered = checkpointed(
+    delivered = (
         events.where(is_play() & has_time())
         .groupBy(date_of("ts").alias("play_date"), F.col("userid").alias("user_id"))
         .agg(F.count("*").alias("plays"))
         .withColumn("week_start", monday_of("play_date"))
     )
-    warehouse.once(f"plays of load {load_no}").append(DAILY_LISTENING, delivered)
+    added = warehouse.draft(DAILY_LISTENING, delivered)
+    warehouse.once(f"plays of load {load_no}").publish(added)
 
-    days = partitions_of(delivered, "play_date")
+    days = partitions_of(warehouse.read_draft(added), "play_date")
     totals = (
-        warehouse.read(DAILY_LISTENING, partitions_of(delivered, "week_start"))
-        .where(F.col("play_date").isin(sorted(days)))
+        warehouse.read(DAILY_LISTENING, added.partitions)
+        .where(F.col("play_date").isin(sorted(map(date.fromisoformat, days))))
         .groupBy("play_date")
         .agg(F.sum("plays").alias("play_count"), F.count_distinct("user_id").alias("listeners"))
     )
-    warehouse.create(DAILY_PLAYS)
-    before = warehouse.read(DAILY_PLAYS)
     warehouse.overwrite(DAILY_PLAYS, totals, days)
-    return _changes(before, warehouse.read(DAILY_PLAYS))
 
 
-def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
+def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The summary `after` a refresh, with each day's `plays_before` and the `action` taken."""
     action = (
         F.when(F.col("earlier").isNull(), "inserted")
         .when(F.col("earlier") != F.col("play_count"), "replaced")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import has_time
 from playmart.functions.values import on_the_globe, present, whole_seconds
+from playmart.operators.joins import without_keys
 from playmart.operators.rows import top_per_group
-from playmart.session import checkpointed
 from playmart.star.rows import logged_seconds, time_rows
 from playmart.warehouse import Warehouse
 from playmart.warehouse.schema import ARTISTS, SONGS, TIME, USERS
@@ -104,10 +104,10 @@ def consolidated_artists(catalog: DataFrame) -> DataFrame:
 def add_new_seconds(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Append to the time dimension the seconds that it lacks, and return the added rows."""
     warehouse.create(TIME)
-    absent = logged_seconds(events).join(warehouse.read(TIME), "start_time", "left_anti")
-    added = time_rows(checkpointed(absent))
-    warehouse.append(TIME, added)
-    return added
+    absent = without_keys(logged_seconds(events), warehouse.read(TIME), TIME.key)
+    added = warehouse.draft(TIME, time_rows(absent))
+    warehouse.publish(added)
+    return warehouse.read_draft(added)
 
 
 def _majority(records: DataFrame, columns: Sequence[str], usable: Column) -> DataFrame:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import lookup_join
 from playmart.session import scratch_table
 from playmart.warehouse import Table, Warehouse
 from playmart.warehouse.schema import SONGPLAYS, USERS
@@ -44,7 +44,7 @@ def erase_users(warehouse: Warehouse, accounts: DataFrame, request_id: str) -> l
     for table in warehouse.tables().values():
         column = next((name for name in _USER_COLUMNS if name in table.columns), None)
         if column and table.name != ERASURES.name:
-            kept = skew_join(warehouse.read(table), accounts.toDF(column), [column], "left_anti")
+            kept = lookup_join(warehouse.read(table), accounts.toDF(column), [column], "left_anti")
             warehouse.overwrite(table, kept)
             warehouse.purge(table)
             left_over += warehouse.unused_folders(table)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import HOUR_MS, has_time, millis_of, slot_of, timestamp_of
 from playmart.functions.values import present
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import lookup_join, skew_join
 from playmart.operators.sequences import SlicedWindow
-from playmart.session import checkpointed
+from playmart.session import checkpointed, scratch_table
 from playmart.warehouse import Table, Warehouse
 
 LEVEL_HISTORY = Table(
@@ -38,11 +38,11 @@ def update_level_history(warehouse: Warehouse, events: DataFrame) -> None:
     delivered = _sightings(events)
     warehouse.append(LEVEL_SIGHTINGS, delivered)
     warehouse.create(LEVEL_HISTORY)
-    changed = checkpointed(delivered.groupBy("user_id").agg(F.min("ts").alias("since")))
+    changed = scratch_table(delivered.groupBy("user_id").agg(F.min("ts").alias("since")))
 
     stored = skew_join(warehouse.read(LEVEL_HISTORY), changed, ["user_id"], "left")
     settled = stored.withColumn("ts", millis_of("valid_from")).where("ts < since")
-    recent = skew_join(warehouse.read(LEVEL_SIGHTINGS), changed, ["user_id"]).where("ts >= since")
+    recent = lookup_join(warehouse.read(LEVEL_SIGHTINGS), changed, ["user_id"]).where("ts >= since")
     levels = _one_per_instant(recent).unionByName(settled.select("user_id", "ts", "level"))
     untouched = stored.where("since IS NULL").drop("since")
     warehouse.overwrite(LEVEL_HISTORY, untouched.unionByName(_periods(levels)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.maintenance.resends import event_ledger, ledger_marks, unseen_events
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import lookup_join
 from playmart.session import scratch_table
 from playmart.star.rows import SONG_TEXT, is_complete_play, matched_plays, play_rows
 from playmart.warehouse import Table, Warehouse
@@ -64,7 +64,7 @@ def append_delivery(
 def hold_unmatched(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> None:
     """Keep the plays that the fact load drops because their song had not arrived by their day."""
     plays = play_rows(events.where(is_complete_play()), "file_date")
-    dated = skew_join(plays, _first_arrivals(catalog), SONG_TEXT, "left")
+    dated = lookup_join(plays, _first_arrivals(catalog), SONG_TEXT, "left")
     warehouse.append(PENDING_PLAYS, dated.where("resolved_on IS NULL OR resolved_on > file_date"))
 
 
@@ -77,15 +77,15 @@ def recover_pending(warehouse: Warehouse, catalog: DataFrame, run_id: str) -> No
     run = warehouse.once(f"recovery {run_id}")
     pending, arrivals = warehouse.read(PENDING_PLAYS), _first_arrivals(catalog)
     records = catalog.selectExpr(*SONG_TEXT, "song_id", "artist_id", "file_date AS resolved_on")
-    first_records = skew_join(records, arrivals, [*SONG_TEXT, "resolved_on"], "left_semi")
-    recovered = skew_join(pending, first_records, SONG_TEXT)
+    first_records = lookup_join(records, arrivals, arrivals.columns, "left_semi")
+    recovered = lookup_join(pending, first_records, SONG_TEXT)
     waited = F.datediff("resolved_on", "file_date")
     run.append(RECOVERED_PLAYS, recovered.withColumn("days_waited", waited))
     run.overwrite(PENDING_PLAYS, _without_song(pending, catalog))
 
 
 def _without_song(plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    return skew_join(plays, _first_arrivals(catalog), SONG_TEXT, "left_anti")
+    return lookup_join(plays, _first_arrivals(catalog), SONG_TEXT, "left_anti")
 
 
 def _first_arrivals(catalog: DataFrame) -> DataFrame:

@@ -102,7 +102,9 @@ def refresh_daily_plays(
     warehouse = Warehouse.open(spark, location)
     first, second = _deliveries(read_events(spark, data_dir), cutoff)
     daily_plays.refresh_days(warehouse, first, load_no=1)
-    return daily_plays.refresh_days(warehouse, second, load_no=2)
+    before = warehouse.read(daily_plays.DAILY_PLAYS)
+    daily_plays.refresh_days(warehouse, second, load_no=2)
+    return daily_plays.changed_days(before, warehouse.read(daily_plays.DAILY_PLAYS))
 
 
 def erase_closed_accounts(

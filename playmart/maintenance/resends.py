@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 
 from playmart.functions.clock import week_of
 from playmart.functions.values import FINGERPRINT, fingerprint
+from playmart.operators.joins import without_keys
 from playmart.warehouse import Table, Warehouse
 from playmart.warehouse.merging import partitions_of
 from playmart.warehouse.schema import STAGING_EVENTS
@@ -31,4 +32,4 @@ def unseen_events(warehouse: Warehouse, ledger: Table, marked: DataFrame) -> Dat
     if not warehouse.folders(ledger):
         return marked.distinct()
     seen = warehouse.read(ledger, partitions_of(marked, "week_start"))
-    return marked.distinct().join(seen.select(*FINGERPRINT), FINGERPRINT, "left_anti")
+    return without_keys(marked.distinct(), seen, FINGERPRINT)

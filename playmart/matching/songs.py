@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.values import cleaned, is_play, present
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import lookup_join, without_keys
 from playmart.operators.sequences import SlicedWindow
 from playmart.operators.similarity import within_edits
-from playmart.session import checkpointed
+from playmart.session import checkpointed, scratch_table
 
 _SONG = ["artist", "song"]
 _SPELLING = ["cleaned", "artist_text", "title_text"]
@@ -25,7 +25,7 @@ def one_song_per_play(events: DataFrame, catalog: DataFrame) -> DataFrame:
     # Unlike null, NaN equals itself in a join.
     plays = events.where(is_play()).withColumn("seconds", F.expr("ifnull(length, double('NaN'))"))
     asked = plays.where(present(*_SONG)).select(*_SONG, "seconds").distinct()
-    matched = skew_join(plays, _best_songs(asked, catalog), asked.columns, "left")
+    matched = lookup_join(plays, scratch_table(_best_songs(asked, catalog)), asked.columns, "left")
     kind = F.when(F.col("cleaned"), "cleaned").when(~F.col("cleaned"), "exact").otherwise("none")
     return matched.select(
         "ts", "userid", "sessionid", *_SONG, "song_id", "artist_id", kind.alias("match_kind")
@@ -36,7 +36,7 @@ def title_corrections(events: DataFrame, catalog: DataFrame, max_edits: int = 2)
     """For each played title that the catalog lacks, the same artist's nearest title, if close."""
     played = events.where(is_play() & present(*_SONG)).groupBy(*_SONG).count()
     known = catalog.selectExpr("artist_name AS artist", "title AS song").distinct()
-    unmatched = played.join(known, _SONG, "left_anti").withColumn("typed", F.lower("song"))
+    unmatched = without_keys(played, known, _SONG).withColumn("typed", F.lower("song"))
     titles = (
         catalog.where(present("title", "song_id"))
         .groupBy(F.col("artist_name").alias("artist"), F.lower("title").alias("listed"))

@@ -1,4 +1,7 @@
-"""Forecast next week's plays per hour from the daily and weekly rhythm of listening."""
+"""Forecast next week's plays per hour from the daily and weekly rhythm of listening.
+
+Plays are counted per hour first, so the windows here see one row per hour however large the log.
+"""
 
 from datetime import datetime
 
@@ -17,6 +20,8 @@ _WEEK_HOURS = 7 * 24
 _VOLUME_MEMORY = 0.4
 _RHYTHM_MEMORY = 0.9
 
+_BURST_FACTOR = 2
+
 
 def forecast_week(
     warehouse: Warehouse, events: DataFrame, start: datetime, training_weeks: int = 12
@@ -29,7 +34,6 @@ def forecast_week(
     """
     hours = _hours_of_week(events, epoch_millis(start), training_weeks)
 
-    # These windows run over the 168 hours of the week, whatever the size of the log.
     def total(column: str, *within: Column) -> Column:
         return F.sum(column).over(Window.partitionBy(*within))
 
@@ -57,17 +61,30 @@ def _hours_of_week(events: DataFrame, start_ms: int, training_weeks: int) -> Dat
     in_range = F.col("ts").between(start_ms - training_weeks * week_ms, start_ms + week_ms - 1)
     offset = slot_of(F.col("ts") - start_ms, HOUR_MS).alias("offset")
     counts = events.where(is_play() & in_range).groupBy(offset).count()
-    weeks_back = -F.floor(F.col("offset") / _WEEK_HOURS)
+    every_hour = events.sparkSession.range(-training_weeks * _WEEK_HOURS, _WEEK_HOURS)
+    hours = every_hour.join(counts, F.col("id") == F.col("offset"), "left").select(
+        (-F.floor(F.col("id") / _WEEK_HOURS)).alias("week"),
+        F.pmod("id", F.lit(_WEEK_HOURS)).alias("hour"),
+        F.zeroifnull("count").alias("count"),
+    )
+    week = F.col("week")
 
     def weighted_mean(memory: float) -> Column:
-        weight = F.pow(memory, weeks_back) / sum(memory**n for n in range(1, training_weeks + 1))
-        return sum_where(weeks_back > 0, weight * F.col("count"))
+        weight = F.pow(memory, week) / sum(memory**n for n in range(1, training_weeks + 1))
+        return sum_where(week > 0, weight * F.least("count", "ceiling"))
 
-    folded = counts.groupBy(F.pmod("offset", F.lit(_WEEK_HOURS)).alias("hour")).agg(
-        sum_where(weeks_back == 0, "count").alias("actual_plays"),
-        sum_where(weeks_back == 1, "count").alias("baseline_plays"),
+    by_hour = hours.withColumn("ceiling", _burst_ceiling()).groupBy("hour")
+    return by_hour.agg(
+        sum_where(week == 0, "count").alias("actual_plays"),
+        sum_where(week == 1, "count").alias("baseline_plays"),
         weighted_mean(_VOLUME_MEMORY).alias("volume"),
         weighted_mean(_RHYTHM_MEMORY).alias("rhythm"),
     )
-    week = events.sparkSession.range(_WEEK_HOURS, numPartitions=1).toDF("hour")
-    return week.join(folded, "hour", "left").fillna(0)
+
+
+def _burst_ceiling() -> Column:
+    """The most plays that a training hour counts for, so that a burst isn't taken for rhythm."""
+    seen = F.when(F.col("week") > 0, F.col("count"))
+    at_this_hour = F.percentile(seen, 0.75).over(Window.partitionBy("hour"))
+    at_any_hour = F.percentile(seen, 0.5).over(Window.partitionBy())
+    return (at_this_hour + at_any_hour + 1) * _BURST_FACTOR

@@ -15,7 +15,7 @@ from playmart.functions.clock import epoch_millis
 from playmart.functions.values import present
 from playmart.models.scores import report_score
 from playmart.models.sequences import likely_followers
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import lookup_join, skew_join
 from playmart.operators.rows import number_rows, repeat_rows, spread, top_per_group
 from playmart.session import checkpointed, scratch_table
 from playmart.star.rows import is_complete_play
@@ -51,8 +51,10 @@ def recommend(warehouse: Warehouse, events: DataFrame, cutoff: datetime, limit:
     plays = events.where(is_complete_play() & present(*SONG)).withColumn("user_id", F.col("userid"))
     in_training = F.col("ts") < epoch_millis(cutoff)
     songs = scratch_table(_ranked_songs(plays.where(in_training)))
-    ranked_plays = skew_join(plays, songs.select(*SONG, "rank"), SONG)
-    training = ranked_plays.where(in_training)
+    training, later = (
+        lookup_join(plays.where(period), songs.select(*SONG, "rank"), SONG)
+        for period in (in_training, ~in_training)
+    )
 
     heard = scratch_table(_listening_histories(training))
     baseline = scratch_table(_popular_unheard(heard, songs.count(), limit))
@@ -65,8 +67,6 @@ def recommend(warehouse: Warehouse, events: DataFrame, cutoff: datetime, limit:
     )
     best = scratch_table(_best_unheard(offers, heard, songs, limit))
     warehouse.overwrite(RECOMMENDATIONS, skew_join(best, songs, ["rank"]))
-
-    later = ranked_plays.where(~in_training).select(*_USER_SONG).distinct()
     report_score(warehouse, RECOMMENDATIONS.name, "hits", *_hits(best, baseline, later))
 
 
@@ -119,7 +119,9 @@ def _best_unheard(offers: DataFrame, heard: DataFrame, songs: DataFrame, limit:
     )
     share = F.col("listeners") / songs.agg(F.sum("listeners")).scalar()
     unheard = skew_join(candidates.where("unheard"), songs.select("rank", "listeners"), ["rank"])
-    scored = unheard.select(*_USER_SONG, (F.col("chance") + share * _POPULAR_WEIGHT).alias("score"))
+    # The last bits depend on the order of summing, and would break ties differently in every run.
+    score = F.rint((F.col("chance") + share * _POPULAR_WEIGHT) * 2**40) / 2**40
+    scored = unheard.select(*_USER_SONG, score.alias("score"))
     return top_per_group(scored, ["user_id"], [F.desc("score"), "rank"], limit)
 
 
@@ -128,5 +130,5 @@ def _hits(model: DataFrame, baseline: DataFrame, later: DataFrame) -> Row:
     offered = model.selectExpr(*_USER_SONG, "true AS by_model").union(
         baseline.selectExpr(*_USER_SONG, "false")
     )
-    hits = offered.join(later, _USER_SONG)
+    hits = offered.join(later.select(*_USER_SONG).distinct(), _USER_SONG)
     return hits.selectExpr("count_if(by_model)", "count_if(NOT by_model)").first()

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from playmart.behaviour.sessions import SONG, session_rows, steps
 from playmart.functions.values import is_play, present
-from playmart.operators.joins import skew_join
+from playmart.functions.vectors import dot, mean_vector, unit_length
+from playmart.operators.joins import lookup_join, skew_join
+from playmart.operators.pagerank import pagerank
 from playmart.operators.rows import number_rows, top_per_group, top_rows
-from playmart.operators.walks import pagerank, spectral_vectors
+from playmart.operators.spectral import spectral_vectors
 from playmart.session import checkpointed, scratch_table
 from playmart.warehouse import Table
 
@@ -40,7 +42,7 @@ def numbered_plays(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     plays = session_rows(events).where(is_play() & present(*SONG))
     songs = scratch_table(number_rows(plays.select(*SONG).distinct(), SONG, "node"))
-    return songs, skew_join(plays, songs, SONG)
+    return songs, lookup_join(plays, songs, SONG)
 
 
 def transitions(plays: DataFrame, song: Sequence[str]) -> DataFrame:
@@ -74,17 +76,24 @@ def song_centrality(events: DataFrame, iterations: int = 20, damping: float = 0.
     return pagerank(songs, edges, iterations, damping).drop("node")
 
 
-def song_vectors(events: DataFrame, dimensions: int = 32, iterations: int = 8) -> DataFrame:
-    """A unit vector for each song that was ever played next to another.
+def song_vectors(events: DataFrame, dimensions: int = 16, iterations: int = 6) -> DataFrame:
+    """A unit vector per song. Songs played in similar surroundings get a high dot product.
 
-    Songs played in similar surroundings get a high dot product. The same log always gives the
-    same vectors.
+    Most songs are played too rarely to be placed by their own neighbours alone, so each is drawn
+    halfway toward the mean of its artist's songs. A song has no vector only if none of its
+    artist's songs was ever played next to another. The same log always gives the same vectors.
     """
     songs, plays = numbered_plays(events)
     both_ways = transitions(plays, ["node"]).selectExpr(
         "stack(2, node, next_node, next_node, node) AS (src, dst)", "transition_count AS weight"
     )
-    return songs.join(spectral_vectors(both_ways, dimensions, iterations), "node").drop("node")
+    learned = spectral_vectors(both_ways, dimensions, iterations)
+    songs = scratch_table(songs.join(learned, "node", "left"))
+    by_artist = songs.where(present("vector")).groupBy("artist")
+    styles = by_artist.agg(mean_vector("vector", dimensions).alias("style"))
+    blend = F.zip_with(F.coalesce("vector", "style"), unit_length("style"), lambda x, y: x + y)
+    blended = skew_join(songs, styles, ["artist"]).withColumn("vector", blend)
+    return blended.select(*SONG, unit_length("vector").alias("vector"))
 
 
 def songs_like(vectors: DataFrame, artist: str, song: str, limit: int = 10) -> DataFrame:
@@ -92,6 +101,6 @@ def songs_like(vectors: DataFrame, artist: str, song: str, limit: int = 10) -> D
     is_asked = (F.col("artist") == artist) & (F.col("song") == song)
     others = vectors.where(~is_asked)
     compared = others.withColumn("asked", vectors.where(is_asked).select("vector").scalar())
-    dot = "aggregate(zip_with(vector, asked, (x, y) -> x * y), 0D, (total, x) -> total + x)"
-    scored = compared.where(present("asked")).selectExpr(*SONG, f"{dot} AS similarity")
+    similarity = dot("vector", "asked").alias("similarity")
+    scored = compared.where(present("asked")).select(*SONG, similarity)
     return top_rows(scored, [F.desc("similarity"), *SONG], limit)

@@ -14,7 +14,7 @@ from playmart.session import cached, checkpointed
 
 @dataclass(frozen=True)
 class Graph:
-    """Edges (`src`, `dst`, `weight`) between whole-numbered nodes, partitioned by source.
+    """Edges (`src`, `dst`, `weight`, ...) between whole-numbered nodes, partitioned by source.
 
     The edges of each of the `hubs` are divided into `parts`, so that no task holds them all.
     """
@@ -41,7 +41,7 @@ def laid_out(edges: DataFrame, min_hub_edges: int = 10_000) -> Iterator[Graph]:
 
     A hub has more edges than one task's share, so there are fewer hubs than tasks.
     """
-    edges = checkpointed(edges.select("src", "dst", "weight"))
+    edges = checkpointed(edges)
     share = max(edges.count() / task_count(edges.sparkSession), min_hub_edges)
     degrees = dict(edges.groupBy("src").count().where(F.col("count") > share).collect())
     hubs, parts = sorted(degrees), math.ceil(max(degrees.values(), default=1) / share)

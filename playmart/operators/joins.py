@@ -1,17 +1,41 @@
-"""Joins whose work is shared among tasks even if one key is hot."""
+"""Joins whose work is shared among tasks even if one key is hot.
+
+Use `lookup_join` for raw rows, `skew_join` for rows that were already aggregated, and `tiled_join`
+where both sides repeat a key.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.rows import spread
+from playmart.operators.rows import spread, task_count
+from playmart.session import fits_broadcast
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of many `rows` to a `lookup` of any size.
+
+    A lookup within the session's broadcast threshold is broadcast, and the rows stay in place.
+    Beyond it, the keys of the rows are counted first. The rows of each hot key are then salted
+    over all tasks, and only that key's lookup rows are copied to meet them.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    tasks, key_hash = task_count(rows.sparkSession), _shared_hash(rows, lookup, keys)
+    salts = F.when(key_hash.isin(_hot_values(rows, key_hash, tasks)), tasks).otherwise(1)
+    # Unlike a random salt, a row's partition number is the same when a lost task runs again.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def skew_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join whose hot keys adaptive execution is always free to split.
+    """An equi-join whose hot keys adaptive execution is always free to split, with no extra pass.
 
     Spark splits an oversized partition only if both inputs come straight from a shuffle and no
     later step relies on the join's partitioning. An aggregate on the same keys, before or after
@@ -19,11 +43,21 @@ def skew_join(
     as well gives the join a partitioning of its own. Spark still broadcasts a side that it
     measures to be small.
     """
-    key_hash = F.hash(*keys).alias("_key_hash")
+    key_hash = _shared_hash(rows, lookup, keys).alias("_key_hash")
     rows, lookup = rows.select("*", key_hash), lookup.select("*", key_hash)
     return rows.join(lookup, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def without_keys(aggregated: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of an aggregate whose `keys` are not in `known`.
+
+    Spark may move an anti join in front of the aggregate, where all raw rows of a hot key meet in
+    one task. An outer join stays behind it, and reuses its shuffle.
+    """
+    marked = known.select(*keys, F.lit(True).alias("_known"))
+    return aggregated.join(marked, list(keys), "left").where("_known IS NULL").drop("_known")
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,
@@ -51,3 +85,20 @@ def tiled_join(
 def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
     """Mark narrow, already computed `rows` for broadcast if a count shows them to be few."""
     return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
+def _shared_hash(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys. Equal numbers of different types hash differently and would not meet."""
+    left, right = dict(rows.dtypes), dict(lookup.dtypes)
+    for key in keys:
+        if left[key] != right[key]:
+            raise TypeError(f"join key {key} is {left[key]} on one side, {right[key]} on the other")
+    return F.hash(*keys)
+
+
+def _hot_values(rows: DataFrame, value: Column, tasks: int) -> list[int]:
+    """The values that hold over half of one task's share of the rows: fewer than 2 * `tasks`."""
+    counts = rows.select(value.alias("value")).rollup("value").count()
+    heaviest = dict(counts.orderBy(F.desc("count")).take(2 * tasks))
+    total = heaviest.pop(None, 0)
+    return sorted(value for value, count in heaviest.items() if count * 2 * tasks > total)

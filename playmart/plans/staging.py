@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import lookup_join
 from playmart.session import checkpointed
 from playmart.sources.records import BLANK, bad_records, good_records, is_good
 from playmart.warehouse import Draft, Table, Warehouse
@@ -75,7 +75,7 @@ def stage_whole_files(warehouse: Warehouse, table: Table, decoded: DataFrame) ->
     decoded = checkpointed(decoded.drop("raw_text"))
     outcomes = warehouse.draft(FILE_LOADS, file_outcomes(decoded))
     failed = warehouse.read_draft(outcomes).where("status = 'failed'").select("file_path")
-    loaded = skew_join(good_records(decoded), failed, ["file_path"], "left_anti")
+    loaded = lookup_join(good_records(decoded), failed, ["file_path"], "left_anti")
     warehouse.publish(warehouse.draft(table, loaded), outcomes)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import date_of
 from playmart.functions.values import is_play, present, sum_where
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import skew_join, without_keys
 from playmart.operators.rows import top_per_group
 from playmart.session import checkpointed
 from playmart.star.rows import is_complete_play
@@ -77,7 +77,7 @@ def songs_missing_from_catalog(events: DataFrame, catalog: DataFrame) -> DataFra
         .groupBy(*_SONG)
         .agg(F.count("*").alias("play_count"), F.count_distinct("userid").alias("listeners"))
     )
-    missing = played.join(known.distinct(), _SONG, "left_anti")
+    missing = without_keys(played, known.distinct(), _SONG)
     for column, flag in (("artist", "artist_known"), ("song", "title_known")):
         names = known.select(column).distinct().withColumn(flag, F.lit(True))
         missing = skew_join(missing, names, [column], "left")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import date_of
 from playmart.functions.values import present, sum_where
 from playmart.operators.rows import top_per_group
-from playmart.session import checkpointed
+from playmart.session import scratch_table
 from playmart.star.views import StagedStar
 
 
@@ -15,7 +15,7 @@ def listening_profiles(star: StagedStar) -> DataFrame:
 
     The year is that of the very catalog row that a play matched, so this needs staged records.
     """
-    plays = checkpointed(
+    plays = scratch_table(
         star.weighted_plays("user_id", "level", "song_id", "artist_id", "year", day=date_of("ts"))
     )
     known_year = F.when(F.col("year") > 0, F.col("year"))

@@ -9,6 +9,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from playmart.files import Files
 
@@ -23,6 +24,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -36,6 +40,12 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes a backlog of files in batches of about 256 MB per core."""
+    batch_bytes = spark.sparkContext.defaultParallelism * 256 * 2**20
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it.
 
@@ -47,7 +57,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="playmart-")
+        folder = f"{tempfile.gettempdir()}/playmart-{uuid.uuid4().hex}"
+        Files(spark, folder).make_temporary(folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -78,6 +89,13 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size that Spark works out for `rows` is within the broadcast threshold."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(size)) <= limit
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several writes consume them. Lineage stays intact."""

@@ -7,6 +7,7 @@ arrived. `log_lines` and `song_files` hold JSON text, and `log_field_map` the ma
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.session import file_stream
 from playmart.sources.field_map import FieldMap, field_map_from_rows
 from playmart.sources.records import Delivery
 from playmart.warehouse.schema import STAGING_EVENTS, STAGING_SONGS
@@ -29,13 +30,9 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(DATASETS[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_dataset(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
-) -> DataFrame:
-    """A dataset as a stream of its files, by default in batches of 256 MB per core."""
-    batch_bytes = batch_bytes or spark.sparkContext.defaultParallelism * 256 * 2**20
-    reader = spark.readStream.schema(schema_of(DATASETS[name]))
-    reader = reader.option("maxBytesPerTrigger", batch_bytes)
+def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A dataset as a stream of its files."""
+    reader = file_stream(spark).schema(schema_of(DATASETS[name]))
     # The braces make the path a pattern, which a stream accepts for a file as for a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
@@ -63,8 +60,8 @@ def read_field_map(spark: SparkSession, data_dir: str) -> FieldMap:
 def read_delivery(spark: SparkSession, data_dir: str) -> Delivery:
     """The JSON text of logs and songs, ready to be loaded."""
     return Delivery(
-        log_lines=read_log_lines(spark, data_dir),
-        song_files=read_song_bodies(spark, data_dir),
+        log_lines=lambda: read_log_lines(spark, data_dir),
+        song_files=lambda: read_song_bodies(spark, data_dir),
         field_map=read_field_map(spark, data_dir),
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import broadcast_if_small
-from playmart.session import scratch_table
+from playmart.session import file_stream, scratch_table
 from playmart.sources.field_map import field_map_from_file
 from playmart.sources.records import Delivery
 
@@ -16,26 +16,30 @@ def read_json_delivery(
     spark: SparkSession, log_folder: str, song_folder: str, field_map_file: str
 ) -> Delivery:
     """The inputs of a load, from two folders and a file. Sibling folders are never read."""
-    field_map = field_map_from_file(spark, field_map_file)
-    song_files = read_song_files(spark, song_folder)
-    return Delivery(read_log_files(spark, log_folder), song_files, field_map)
+    return Delivery(
+        log_lines=lambda: read_log_files(spark, log_folder),
+        song_files=lambda: read_song_files(spark, song_folder),
+        field_map=field_map_from_file(spark, field_map_file),
+    )
 
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per line of the files under `folder`: file_path, line_no (from 1) and line.
+    """One row per line of the files under `folder`: file_path, line_no (from 1) and line."""
+    return number_lines(_with_splits(spark.read.text(folder, recursiveFileLookup=True)))
+
+
+def stream_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the files that appear under `folder`. Pass each batch to `number_lines`."""
+    return _with_splits(file_stream(spark).text(folder, recursiveFileLookup=True))
+
+
+def number_lines(text: DataFrame) -> DataFrame:
+    """Give freshly scanned lines their numbers without a shuffle, through a compressed copy.
 
     A large file is read by many tasks. Each numbers the lines of its own split, and the splits
     of a file are then shifted by the lines before them.
     """
-    text = spark.read.text(folder, recursiveFileLookup=True)
-    lines = scratch_table(
-        text.select(
-            "_metadata.file_path",
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line"),
-        )
-    )
+    lines = scratch_table(text.withColumn("place", F.monotonically_increasing_id()))
     splits = lines.groupBy("file_path", "split").agg(
         F.count("*").alias("size"), F.max("place").alias("last")
     )
@@ -51,3 +55,7 @@ def read_song_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per small file under `folder`: file_path and body. A task reads many files."""
     text = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
     return text.select("_metadata.file_path", F.col("value").alias("body"))
+
+
+def _with_splits(text: DataFrame) -> DataFrame:
+    return text.selectExpr("_metadata.file_path", "_metadata.file_block_start split", "value line")

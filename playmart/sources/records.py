@@ -4,6 +4,7 @@ Spark's JSON reader turns a quoted number or a mistyped value into null without
 value is read as text and converted by explicit rules, so a record loads right or is rejected.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,22 +25,22 @@ _NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 @dataclass(frozen=True)
 class Delivery:
-    """The inputs of one load.
+    """The inputs of one load. Each is opened only if its staging table has yet to be filled.
 
     Attributes:
-        log_lines: file_path, line_no and line.
-        song_files: file_path and body.
+        log_lines: Gives file_path, line_no and line.
+        song_files: Gives file_path and body.
     """
 
-    log_lines: DataFrame
-    song_files: DataFrame
+    log_lines: Callable[[], DataFrame]
+    song_files: Callable[[], DataFrame]
     field_map: FieldMap
 
     def decoded(self, table: Table) -> DataFrame:
         """The records meant for one of the two staging tables. See `decode` for the result."""
         if table is STAGING_SONGS:
-            return decode_songs(self.song_files)
-        return decode_events(self.log_lines, self.field_map)
+            return decode_songs(self.song_files())
+        return decode_events(self.log_lines(), self.field_map)
 
 
 def decode_events(log_lines: DataFrame, field_map: FieldMap) -> DataFrame:

@@ -20,8 +20,8 @@ def song_totals(warehouse: Warehouse, hot_factor: float = 2.0) -> DataFrame:
     """The plays and listeners of every stored song, played or not.
 
     Fact and songs share their buckets, so each task totals and joins one bucket with no shuffle.
-    That would leave a hit song to a single task. Buckets above `hot_factor` times the mean size
-    are therefore read in splits and pre-aggregated instead.
+    That would leave a hit song to a single task. Buckets above `hot_factor` times an even
+    share of the rows are therefore read in splits and pre-aggregated instead.
     """
     buckets = warehouse.buckets(SONGPLAYS)
     fact, songs = warehouse.read_buckets(SONGPLAYS), warehouse.read_buckets(SONGS)
@@ -59,7 +59,8 @@ def artists_named(artists: DataFrame, catalog: DataFrame, start: str, end: str)
 
 def _oversized_buckets(rows: DataFrame, buckets: int, factor: float) -> list[int]:
     sizes = dict(rows.groupBy(bucket_of_file()).count().collect())
-    limit = factor * sum(sizes.values()) / buckets
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    limit = factor * sum(sizes.values()) / max(buckets, cores)
     return sorted(bucket for bucket, size in sizes.items() if size > limit)
 
 

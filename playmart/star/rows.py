@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import calendar_fields, has_time, second_of
 from playmart.functions.values import is_play, present, whole_seconds
+from playmart.operators.joins import lookup_join
 from playmart.operators.rows import number_rows
 from playmart.warehouse.schema import SONGPLAYS
 
@@ -38,11 +39,10 @@ def play_rows(events: DataFrame, *extra: Column | str) -> DataFrame:
 def matched_plays(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each of the `play_rows` paired with every catalog row of exactly its title and artist name.
 
-    Unmatched plays give no row, and repeats on either side multiply. Both inputs reach the join
-    unaggregated, so adaptive execution splits the partition of a hit song.
+    Unmatched plays give no row, and repeats on either side multiply.
     """
     songs = catalog.select(*SONG_TEXT, "song_id", "artist_id")
-    return plays.join(songs, SONG_TEXT).select(*SONGPLAYS.given_columns)
+    return lookup_join(plays, songs, SONG_TEXT).select(*SONGPLAYS.given_columns)
 
 
 def songplay_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:

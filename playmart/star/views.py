@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import millis_of
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import lookup_join, skew_join
+from playmart.session import fits_broadcast
 from playmart.sources.datasets import read_catalog, read_events
 from playmart.star import rows
 from playmart.warehouse import Table, Warehouse
@@ -70,17 +71,19 @@ class StagedStar:
         """See `Star`. `columns` may also name any column of the matched catalog row.
 
         Plays and catalog rows are each counted before they meet, and the counts are multiplied,
-        so a hit song or a much repeated record reaches the join as a few rows. Plays that are
-        told apart by user or second would hardly shrink; they go to the join as they are.
+        so a hit song or a much repeated record reaches the join as a few rows. Plays are not
+        counted first where they would hardly shrink, or need no shuffle to meet a small catalog.
         """
         of_song = [name for name in columns if name in STAGING_SONGS.columns]
         of_play = [name for name in columns if name not in of_song] + list(derived)
         complete = self.events.where(rows.is_complete_play())
-        plays = rows.play_rows(complete, "ts").withColumns({**derived, "logged": F.lit(1)})
-        if _FINE_GRAINED.isdisjoint(of_play):
-            plays = plays.groupBy(*rows.SONG_TEXT, *of_play).agg(F.count("*").alias("logged"))
+        plays = rows.play_rows(complete, "ts").withColumns(derived)
         songs = self.catalog.groupBy(*rows.SONG_TEXT, *of_song).agg(F.count("*").alias("copies"))
-        matched = skew_join(plays, songs, rows.SONG_TEXT)
+        if _FINE_GRAINED.isdisjoint(of_play) and not fits_broadcast(songs):
+            counted = plays.groupBy(*rows.SONG_TEXT, *of_play).agg(F.count("*").alias("logged"))
+            matched = skew_join(counted, songs, rows.SONG_TEXT)
+        else:
+            matched = lookup_join(plays.withColumn("logged", F.lit(1)), songs, rows.SONG_TEXT)
         return matched.selectExpr(*columns, *derived, "logged * copies AS plays")
 
 

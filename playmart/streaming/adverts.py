@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import HOUR_MS, has_time, slot_of, timestamp_of, week_of
 from playmart.functions.values import present
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import skew_join, without_keys
 from playmart.streaming.job import StreamJob
 from playmart.warehouse import Table, Warehouse
 from playmart.warehouse.merging import partitions_of
@@ -46,7 +46,7 @@ def _store_pairs(warehouse: Warehouse, arrived: DataFrame) -> None:
     weeks = partitions_of(arrived, week_of(F.col("ts") - LEAD_MS), week_of(F.col("ts") + LEAD_MS))
     warehouse.create(TOUCHPOINTS)
     known = warehouse.read(TOUCHPOINTS, weeks)
-    unseen = arrived.distinct().join(known, list(TOUCHPOINTS.key), "left_anti")
+    unseen = without_keys(arrived.distinct(), known, TOUCHPOINTS.key)
     added = warehouse.draft(TOUCHPOINTS, unseen.withColumn("week_start", week_of("ts")))
     new = warehouse.read_draft(added)
     # The pairs go first: were the batch repeated in between, its rows must still count as new.

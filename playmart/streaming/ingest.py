@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from playmart.maintenance.resends import event_ledger, ledger_marks, unseen_events
 from playmart.plans.staging import stage_good_records
 from playmart.sources.field_map import FieldMap
+from playmart.sources.json_files import number_lines
 from playmart.sources.records import decode_events
 from playmart.star.rows import matched_plays, play_rows
 from playmart.streaming.job import StreamJob
@@ -23,15 +24,16 @@ UNIQUE_EVENTS = event_ledger("unique_events", STAGING_EVENTS.columns)
 
 
 def log_loader(field_map: FieldMap) -> StreamJob:
-    """From log lines to the event staging table, with bad lines going to the reject table."""
+    """From log lines to the event staging table, with bad lines going to the reject table.
 
-    def prepare(lines: DataFrame) -> DataFrame:
-        return lines.select("file_path", "line_no", "line")
+    The stream has either numbered lines or those of `stream_log_files`.
+    """
 
-    def store(warehouse: Warehouse, lines: DataFrame) -> None:
+    def store(warehouse: Warehouse, text: DataFrame) -> None:
+        lines = text if "line_no" in text.columns else number_lines(text)
         stage_good_records(warehouse, PLACED_EVENTS, decode_events(lines, field_map))
 
-    return StreamJob("load_logs", PLACED_EVENTS, prepare, store)
+    return StreamJob("load_logs", PLACED_EVENTS, lambda text: text, store)
 
 
 def fact_feeder(catalog: DataFrame) -> StreamJob:

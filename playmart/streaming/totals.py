@@ -68,6 +68,9 @@ _BLOCK_MS = 6 * HOUR_MS
 _WINDOW_BLOCKS = 4
 _CHART_SIZE = 10
 
+# A week has 168 periods at most, whatever the size of a batch.
+_MAX_BROADCAST_WEEKS = 1_000
+
 
 def hourly_totals() -> StreamJob:
     """Plays, exact listeners and song seconds per hour and subscription level."""
@@ -97,8 +100,8 @@ def _store_hours(warehouse: Warehouse, plays: DataFrame) -> None:
     warehouse.publish(added)
 
     counted, detail = warehouse.read_draft(added), warehouse.read(added.table, added.partitions)
-    by_hour = _in_periods_of(counted, detail, "hour_start").groupBy(*HOURLY_PLAYS.key)
-    totals = by_hour.agg(
+    touched = _in_periods_of(counted, detail, "hour_start", added.partitions)
+    totals = touched.groupBy(*HOURLY_PLAYS.key).agg(
         F.sum("plays").alias("play_count"),
         F.count_distinct("userid").alias("listeners"),
         F.sum("seconds").alias("song_seconds"),
@@ -117,7 +120,7 @@ def _store_charts(warehouse: Warehouse, plays: DataFrame) -> None:
     window = F.explode(F.sequence(F.col("block") - reach, "block"))
     detail = warehouse.read(BLOCK_PLAYS, weeks).withColumn("window", window)
     totals = (
-        _in_periods_of(counted.withColumn("window", window), detail, "window")
+        _in_periods_of(counted.withColumn("window", window), detail, "window", weeks)
         .groupBy("window", "artist", "song")
         .agg(F.sum("plays").alias("play_count"))
     )
@@ -127,9 +130,12 @@ def _store_charts(warehouse: Warehouse, plays: DataFrame) -> None:
     upsert(warehouse, TRENDING_SONGS, dated, ["window_start"])
 
 
-def _in_periods_of(batch: DataFrame, detail: DataFrame, period: str) -> DataFrame:
-    """The broadcast has one number per hour of the calendar at most, whatever the batch's size."""
-    return detail.join(F.broadcast(batch.select(period).distinct()), period, "left_semi")
+def _in_periods_of(batch: DataFrame, detail: DataFrame, period: str, weeks: set[str]) -> DataFrame:
+    """The `detail` of the periods that occur in `batch`, all of which lie in `weeks`."""
+    periods = batch.select(period).distinct()
+    if len(weeks) <= _MAX_BROADCAST_WEEKS:
+        periods = F.broadcast(periods)
+    return detail.join(periods, period, "left_semi")
 
 
 def _week_of_block(shift: int) -> Column:

@@ -13,7 +13,7 @@ from playmart.functions.clock import (
     week_of,
 )
 from playmart.functions.values import is_play, present
-from playmart.session import checkpointed
+from playmart.session import cached
 from playmart.streaming.job import StreamJob
 from playmart.warehouse import Table, Warehouse
 from playmart.warehouse.merging import NULL_PARTITION, partitions_of
@@ -54,7 +54,11 @@ def visit_tracker() -> StreamJob:
 
 def _store_visits(warehouse: Warehouse, events: DataFrame) -> None:
     # Events in the same half hour always share a visit, which leaves 48 rows a day per user.
-    pieces = checkpointed(_combine(events, slot_of("first_ts", GAP_MS)))
+    with cached(_combine(events, slot_of("first_ts", GAP_MS))) as pieces:
+        _merge_pieces(warehouse, pieces)
+
+
+def _merge_pieces(warehouse: Warehouse, pieces: DataFrame) -> None:
     earliest, latest = F.col("first_ts") - GAP_MS - DAY_MS, F.col("last_ts") + GAP_MS
     weeks = partitions_of(pieces, week_of(earliest), week_of(latest)) | {NULL_PARTITION}
     stored = warehouse.read(VISITS, weeks).withColumns(

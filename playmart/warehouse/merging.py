@@ -1,5 +1,6 @@
 """Changes that read and rewrite only the partitions a delivery touches."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ from playmart.warehouse.table import Table
 # The folder name that Spark gives to the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+SMALL_FILE_BYTES = 16 * 2**20
+
 
 def partitions_of(rows: DataFrame, *values: Column | str) -> set[str]:
     """The partitions named by any of `values` in any of the rows.
@@ -38,16 +41,19 @@ def upsert(warehouse: Warehouse, table: Table, rows: DataFrame, keys: Sequence[s
         warehouse.overwrite(table, kept.unionByName(changed), touched)
 
 
-def compact(warehouse: Warehouse, table: Table, max_writes: int = 1) -> None:
-    """Rewrite what more than `max_writes` appends have left in small, separately sorted files.
+def compact(
+    warehouse: Warehouse, table: Table, max_writes: int = 1, small_bytes: int = SMALL_FILE_BYTES
+) -> None:
+    """Merge the small files of each partition that got them from more than `max_writes` appends.
 
-    Rows and ids stay as they are. Of a partitioned table, only such partitions are rewritten.
+    Rows and ids stay as they are. Folders of large files are never rewritten, so the cost follows
+    the recent appends and not the size of the table.
     """
-    table = warehouse.tables()[table.name]
-    writes = warehouse.folder_counts(table)
-    if table.partition_by:
-        scattered = {partition for partition, count in writes.items() if count > max_writes}
-        if scattered:
-            warehouse.overwrite(table, warehouse.read(table, scattered), scattered)
-    elif writes.total() > max_writes:
-        warehouse.overwrite(table, warehouse.read(table))
+    small = defaultdict(list)
+    for folder in warehouse.folders(table):
+        if warehouse.files.mean_file_size(folder) < small_bytes:
+            _, *partition = folder.rsplit("/", len(table.partition_by))
+            small[tuple(partition)].append(folder)
+    scattered = {folder for group in small.values() if len(group) > max_writes for folder in group}
+    if scattered:
+        warehouse.rewrite(table, scattered)

@@ -4,7 +4,6 @@ import copy
 import hashlib
 import logging
 import uuid
-from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
@@ -119,10 +118,6 @@ class Warehouse:
             if partitions is None or _partition(folder) in partitions
         ]
 
-    def folder_counts(self, table: Table) -> Counter[str]:
-        """For each partition that holds rows, the number of writes that they came from."""
-        return Counter(_partition(folder) for folder in self._current(table).folders)
-
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows, of all `partitions` or only some, split among tasks by size."""
         return self._scan(table, self.folders(table, partitions))
@@ -171,6 +166,13 @@ class Warehouse:
         kept = [folder for folder in stored if _partition(folder) not in partitions]
         self._commit(draft, replace(draft.base, folders=kept))
 
+    def rewrite(self, table: Table, folders: Collection[str]) -> None:
+        """Write the rows of some of the table's `folders` anew, together, in their place."""
+        stored = self._current(table)
+        draft = self.draft(stored.table, self._scan(stored.table, list(folders)))
+        kept = [folder for folder in stored.folders if self._path(table, folder) not in folders]
+        self._commit(draft, replace(stored, folders=kept))
+
     def draft(self, table: Table, rows: DataFrame, accept: Column | None = None) -> Draft:
         """Write `rows` without showing them, so that they can be audited before `publish`.
 

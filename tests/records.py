@@ -100,8 +100,11 @@ def catalog_of(spark: SparkSession, *records: dict) -> DataFrame:
 
 
 def delivery_of(spark: SparkSession, lines: Sequence[str], bodies: Sequence[str]) -> Delivery:
-    log_lines = dataset(spark, "log_lines", line_rows(lines))
-    return Delivery(log_lines, dataset(spark, "song_files", file_rows(bodies)), FIELD_MAP)
+    return Delivery(
+        lambda: dataset(spark, "log_lines", line_rows(lines)),
+        lambda: dataset(spark, "song_files", file_rows(bodies)),
+        FIELD_MAP,
+    )
 
 
 def frame_of(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:

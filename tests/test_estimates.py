@@ -4,6 +4,7 @@ import pytest
 
 from playmart.behaviour import estimates, queries
 from tests.comparing import sql_rows
+from tests.records import event, log_of
 
 DATED_PLAYS = """
 WITH plays AS (
@@ -77,3 +78,7 @@ def test_heavy_songs_among_far_more_songs_than_the_sketch_holds(spark):
         "hit": pytest.approx(100_000, abs=150),
         'just "enough"': pytest.approx(300, abs=150),
     }
+
+
+def test_no_plays_give_no_heavy_songs(spark):
+    assert estimates.heavy_songs(log_of(spark, event(page="Home"))).collect() == []

@@ -150,6 +150,19 @@ def test_from_json_folders_to_a_report_by_command_line(spark, tmp_path, capsys):
     assert "|0 plays" in capsys.readouterr().out
 
 
+def test_staging_takes_each_new_log_file_once(spark, warehouse, tmp_path):
+    (tmp_path / "map.json").write_text(json.dumps(FIELD_MAP))
+    inputs = ["--logs", str(tmp_path / "logs"), "--field-map", str(tmp_path / "map.json")]
+    for month in ("11", "12"):
+        (tmp_path / "logs" / month).mkdir(parents=True)
+        (tmp_path / "logs" / month / "a.json").write_text("\n".join(LINES))
+        assert main(["stage", "--warehouse", warehouse.location, *inputs]) == 0
+    assert main(["compact", "--warehouse", warehouse.location, "--max-writes", "1"]) == 0
+    assert len(warehouse.folders(STAGING_EVENTS)) == 1
+    assert warehouse.read(STAGING_EVENTS).count() == 6
+    assert rows_of(warehouse.read(LOAD_REJECTS).select("line_no")) == [(4,), (4,)]
+
+
 def test_jobs_are_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(JOBS)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.behaviour.duckdb_sql import PLAY_STEPS
 from playmart.functions.clock import epoch_millis
 from playmart.models import affinity, forecast, lapses, queries, recommendations, sequences
 from playmart.models.scores import MODEL_SCORES
@@ -26,7 +27,8 @@ def three_genres(spark):
         names.insert(random.randrange(7), "hit")
         for place, name in enumerate(names):
             plays.append(event(userid=session, artist=name, song=name, ts=NOON + place))
-    return log_of(spark, *plays, event(userid=-1, artist="loner", song="loner"), event(song=None))
+    once_in_genre_1 = event(userid=1, artist="guest", song=None)
+    return log_of(spark, *plays, once_in_genre_1, event(userid=-1, artist="loner", song="loner"))
 
 
 def before(events, cutoff):
@@ -134,13 +136,21 @@ def test_the_forecast_beats_last_week_without_seeing_the_next(spark, sample_dir,
     assert_same_rows(blind.drop("actual_plays"), week.drop("actual_plays").collect())
 
 
+def test_a_burst_of_resent_plays_is_not_forecast_to_return(spark, sample_dir, warehouse):
+    burst = log_of(spark, *[event(ts=millis("2025-01-08 03:00"))] * 10_000)
+    events = read_events(spark, sample_dir).union(burst)
+    forecast.forecast_week(warehouse, events, datetime(2025, 1, 20))
+    error, baseline_error = reported(warehouse)
+    assert error < baseline_error
+
+
 def test_communities_recover_planted_genres(three_genres):
     members = defaultdict(set)
     for row in affinity.taste_communities(three_genres).collect():
         members[row.community].add(row.artist)
     genres = [{f"{genre}-{number}" for number in range(20)} for genre in range(3)]
     found = sorted((group - {"hit"} for group in members.values() if group != {"hit"}), key=min)
-    assert found == [*genres, {"Band"}, {"loner"}]
+    assert found == [genres[0], genres[1] | {"guest"}, genres[2], {"loner"}]
 
 
 def test_songs_lie_closest_to_their_own_genre(three_genres):
@@ -152,3 +162,20 @@ def test_songs_lie_closest_to_their_own_genre(three_genres):
     assert len(rows) == 60 and (genres[neighbours] == genres[:, None]).mean() > 0.95
     similar = sequences.songs_like(vectors, "1-0", "1-0", limit=3).collect()
     assert [(row.position, row.song[0]) for row in similar] == [(1, "1"), (2, "1"), (3, "1")]
+
+
+def test_vectors_rank_what_other_users_play_next_above_other_played_songs(spark, sample_dir):
+    events = read_events(spark, sample_dir)
+    learned = sequences.song_vectors(events.where("userid % 5 != 0")).collect()
+    vectors = {(artist, song): np.array(vector) for artist, song, vector in learned}
+    held_out = f"""WITH {PLAY_STEPS}
+    SELECT artist, song, next_artist, next_song FROM play_steps
+    WHERE userid % 5 = 0 AND song != next_song ORDER BY ALL"""
+    moves = [(row[:2], row[2:]) for row in sql_rows(held_out, sample_dir)]
+    moves = [move for move in moves if vectors.keys() >= set(move)]
+    wins = [
+        vectors[song] @ vectors[follower] > vectors[song] @ vectors[other]
+        for (song, follower), (_, other) in zip(moves, Random(1).sample(moves, len(moves)))
+        if other not in (song, follower)
+    ]
+    assert len(wins) > 1000 and np.mean(wins) > 0.67

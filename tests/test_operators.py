@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from playmart.operators.components import component_roots
 from playmart.operators.cooccurrence import frequent_pairs
 from playmart.operators.graph import laid_out
+from playmart.operators.pagerank import pagerank
 from playmart.operators.rows import number_rows, repeat_rows
 from playmart.operators.sequences import SlicedWindow
 from playmart.operators.similarity import similar_sets, within_edits
-from playmart.operators.walks import pagerank
 from tests.comparing import assert_same_rows, rows_of
 from tests.records import frame_of
 

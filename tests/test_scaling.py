@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import skew_join, tiled_join
+from playmart.operators.joins import lookup_join, skew_join, tiled_join, without_keys
 from playmart.operators.rows import sort_evenly, top_per_group
 from playmart.reports.queries import report_top_songs, report_user_songs
 from playmart.session import CHECKPOINT_SETTING, scratch_table, shared_folder
@@ -50,8 +50,31 @@ def catalog(spark):
     return generated(spark, 1000, record(), title="string(id)", song_id="'S' || id")
 
 
-def test_the_fact_join_splits_a_hit_song(events, catalog):
-    assert "skew=true" in final_plan(songplay_rows(events, catalog))
+def test_the_fact_join_salts_a_hit_song_without_adaptive_help(events, catalog, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    fact = songplay_rows(events, catalog)
+    sizes = partition_sizes(fact)
+    assert "Broadcast" not in final_plan(fact)
+    assert sum(sizes) == PLAYS and max(sizes) < PLAYS / 8
+
+
+def test_the_fact_join_needs_no_shuffle_for_a_small_catalog(events, catalog, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    assert "hashpartitioning" not in final_plan(songplay_rows(events, catalog))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_does_not_change_a_join(spark, how):
+    key = "CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN 99 WHEN 2 THEN NULL ELSE id % 50 END AS key"
+    rows = spark.range(400, numPartitions=5).selectExpr(key, "id")
+    lookup = spark.range(30).selectExpr("nullif(id % 20, 0) AS key", "id AS value")
+    plain = rows.join(lookup, "key", how)
+    assert_same_rows(lookup_join(rows, lookup, ["key"], how), plain.collect())
+
+
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="bigint on one side"):
+        skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
 
 
 def test_a_join_to_an_aggregate_splits_a_hit_song(events):
@@ -59,6 +82,12 @@ def test_a_join_to_an_aggregate_splits_a_hit_song(events):
     assert "skew=true" in final_plan(joined)
 
 
+def test_known_keys_are_removed_after_counting_and_not_before(events, catalog):
+    known = catalog.selectExpr("title AS song")
+    plan = final_plan(without_keys(events.groupBy("song").count(), known, ["song"]))
+    assert plan.index("Join") < plan.index("HashAggregate")
+
+
 def test_a_hot_bucket_is_written_and_totalled_by_many_tasks(warehouse, events, catalog):
     warehouse.append_all((SONGPLAYS, songplay_rows(events, catalog)), (SONGS, song_rows(catalog)))
     files = warehouse.read(SONGPLAYS).groupBy("_metadata.file_name").count()

@@ -133,12 +133,14 @@ def test_compaction_keeps_rows_and_ids(warehouse, notes):
     assert len(files_of(warehouse, NUMBERED)) == 1
 
 
-def test_compaction_leaves_tidy_partitions_alone(warehouse, notes):
+def test_compaction_leaves_large_files_and_tidy_partitions_alone(warehouse, notes):
     warehouse.append(BY_TOPIC, notes(("a", 1), ("b", 1)))
     warehouse.append(BY_TOPIC, notes(("b", 2)))
     untouched = warehouse.folders(BY_TOPIC, ["a"])
+    compact(warehouse, BY_TOPIC, small_bytes=10)
+    assert len(warehouse.folders(BY_TOPIC, ["b"])) == 2
     compact(warehouse, BY_TOPIC)
-    assert warehouse.folder_counts(BY_TOPIC) == {"a": 1, "b": 1}
+    assert len(warehouse.folders(BY_TOPIC, ["b"])) == 1
     assert warehouse.folders(BY_TOPIC, ["a"]) == untouched
     assert rows_of(warehouse.read(BY_TOPIC)) == [("a", 1), ("b", 1), ("b", 2)]
 
