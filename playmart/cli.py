@@ -57,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = options.command(options)
-    except (LoadError, MissingTableError) as error:
+    except (LoadError, MissingTableError, FileExistsError) as error:
         log.error("%s", error)
         return 1
     if result is not None and options.output:

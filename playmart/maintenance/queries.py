@@ -14,7 +14,6 @@ from playmart.maintenance import daily_plays, dimensions, erasure, levels, plays
 from playmart.sources.datasets import read_catalog, read_events
 from playmart.star import StagedStar
 from playmart.warehouse import Warehouse
-from playmart.warehouse.merging import compact
 from playmart.warehouse.schema import SONGPLAYS, USERS
 
 LOG_CUTOFF = date(2025, 1, 1)
@@ -117,18 +116,6 @@ def erase_closed_accounts(
     return warehouse.read(erasure.ERASURES)
 
 
-def compact_songplays(
-    spark: SparkSession, data_dir: str, location: str | None = None, cutoff: date = LOG_CUTOFF
-) -> DataFrame:
-    """The fact table after two appends were merged into few sorted files, with the same ids."""
-    warehouse, catalog = Warehouse.open(spark, location), read_catalog(spark, data_dir)
-    for events in _deliveries(read_events(spark, data_dir), cutoff):
-        warehouse.append(SONGPLAYS, StagedStar(events, catalog).read(SONGPLAYS))
-    compact(warehouse, SONGPLAYS)
-    warehouse.purge(SONGPLAYS)
-    return warehouse.read(SONGPLAYS)
-
-
 def _deliveries(records: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     early = F.col("file_date") < F.lit(cutoff.isoformat()).cast("date")
     return records.where(early), records.where(~early)

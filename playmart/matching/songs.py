@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.values import cleaned, is_play, present
+from playmart.operators.edits import within_edits
 from playmart.operators.joins import lookup_join, without_keys
 from playmart.operators.sequences import SlicedWindow
-from playmart.operators.similarity import within_edits
 from playmart.session import checkpointed, scratch_table
 
 _SONG = ["artist", "song"]

@@ -1,6 +1,4 @@
-"""Exact similarity joins that compare only the pairs an index cannot rule out."""
-
-from collections.abc import Sequence
+"""An exact join of similar sets that compares only the pairs an index cannot rule out."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,50 +37,6 @@ def similar_sets(members: DataFrame, min_jaccard: float, min_size: int) -> DataF
     return scored.where(F.col("jaccard") >= min_jaccard)
 
 
-def within_edits(
-    wanted: DataFrame,
-    offered: DataFrame,
-    keys: Sequence[str],
-    wanted_text: str,
-    offered_text: str,
-    max_edits: int,
-) -> DataFrame:
-    """The distinct pairs of rows with equal `keys` and texts at most `max_edits` apart.
-
-    Adds their Levenshtein `distance`. Of `max_edits + 1` segments of the offered text, one must
-    appear unchanged and near its own place in the wanted text (Li et al., 2011). Rows are joined
-    on such segments, so the texts of one key are not all compared with each other.
-    """
-    parts = max_edits + 1
-    segment = F.explode(F.sequence(F.lit(0), F.lit(max_edits)))
-    start = F.expr(f"int(_part * _length div {parts})")
-    width = F.expr(f"int((_part + 1) * _length div {parts})") - start
-
-    def block(text: str, offset: Column) -> Column:
-        return F.xxhash64("_length", "_part", F.substring(text, offset + 1, width)).alias("_block")
-
-    index = offered.withColumn("_length", F.length(offered_text)).withColumn("_part", segment)
-    index = index.select(*offered.columns, block(offered_text, start))
-
-    placements = ", ".join(
-        f"({longer} AS _longer, {part} AS _part, {shift} AS _shift)"
-        for longer in range(-max_edits, max_edits + 1)
-        for part in range(parts)
-        for shift in range(-part, part + 1)
-        if abs(longer - shift) <= max_edits - part
-    )
-    offset = start + F.col("_shift")
-    probes = (
-        wanted.selectExpr("*", f"inline(array({placements}))")
-        .withColumn("_length", F.length(wanted_text) - F.col("_longer"))
-        .where((F.col("_length") >= 0) & offset.between(0, F.length(wanted_text) - width))
-        .select(*wanted.columns, block(wanted_text, offset))
-    )
-    met = skew_join(probes, index, [*keys, "_block"]).drop("_block")
-    distance = F.levenshtein(wanted_text, offered_text, max_edits)
-    return met.withColumn("distance", distance).where("distance >= 0").distinct()
-
-
 def _indexed_sets(members: DataFrame, min_size: int) -> DataFrame:
     """Rows of owner, the `size` of their set, an item's `id` and its number of `holders`."""
     members = checkpointed(members.select("owner", "item").distinct())

@@ -131,7 +131,10 @@ def decades_by_weekday(
 
 
 def _empty_warehouse(spark: SparkSession, location: str | None) -> Warehouse:
+    """These jobs start from seven empty tables, but never drop stored ones as a side effect."""
     warehouse = Warehouse.open(spark, location)
+    if warehouse.tables():
+        raise FileExistsError(f"{warehouse.location} holds tables; this job needs a new warehouse")
     reset(warehouse)
     return warehouse
 

@@ -5,12 +5,16 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.rows import sort_evenly
+from playmart.operators.rows import sort_evenly, task_count
 from playmart.warehouse.table import Table
 
 # A boolean column of this name sends the rows that fail an audit to a folder of their own.
 VERDICT = "accepted"
 
+_LANES = 4
+# Enough for the lanes of a hot bucket to rarely share a partition, also on a small cluster.
+_MIN_SHUFFLE_PARTITIONS = 128
+
 
 def bucket_of(column: str, buckets: int) -> Column:
     """The bucket in which Spark stores a value."""
@@ -25,17 +29,14 @@ def bucket_of_file() -> Column:
 def arrange(table: Table, rows: DataFrame, buckets: int) -> DataFrame:
     """Shuffle `rows` so that each writing task gets a similar amount and opens few files.
 
-    Rebalancing merges small partitions and splits large ones, so a hot bucket or folder is
-    written by many tasks. A table without a key or an order needs no shuffle: file splits and
-    adaptive shuffle partitions are even already.
+    A table without a key or an order needs no shuffle: file splits and adaptive shuffle partitions
+    are even already.
     """
     order = [*folder_columns(table, rows), *table.sort_by]
     if table.distribute_by:
-        # Shuffles and buckets use the same hash, so every partition starts as exactly one bucket.
-        bucketed = rows.hint("rebalance", buckets, table.distribute_by)
-        return bucketed.sortWithinPartitions(*table.sort_by) if table.sort_by else bucketed
+        return _in_lanes(rows, *table.partition_by, bucket_of(table.distribute_by, buckets))
     if table.partition_by:
-        return rows.hint("rebalance", *table.partition_by).sortWithinPartitions(*order)
+        return _in_lanes(rows, *table.partition_by).sortWithinPartitions(*order)
     return sort_evenly(rows, *order) if table.sort_by else rows
 
 
@@ -62,3 +63,13 @@ def write_files(table: Table, rows: DataFrame, folder: str, buckets: int, first_
     order = table.sort_by or [table.distribute_by]
     writer.bucketBy(buckets, table.distribute_by).sortBy(*order).saveAsTable(entry)
     rows.sparkSession.sql(f"DROP TABLE {entry}")
+
+
+def _in_lanes(rows: DataFrame, *target: Column | str) -> DataFrame:
+    """Salt each bucket or folder over a few lanes, so that a hot one never has a single writer.
+
+    Rebalancing then merges small lanes and splits large ones further, by their measured size.
+    """
+    lane = F.hash(*target, F.spark_partition_id() % _LANES)
+    partitions = max(task_count(rows.sparkSession), _MIN_SHUFFLE_PARTITIONS)
+    return rows.withColumn("_lane", lane).hint("rebalance", partitions, "_lane").drop("_lane")

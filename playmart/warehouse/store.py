@@ -18,8 +18,8 @@ from playmart.warehouse.table import Table
 
 log = logging.getLogger(__name__)
 
-# The most Parquet that is copied to every executor. It takes about ten times as much memory there.
-MAX_REPLICATED_BYTES = 32 * 2**20
+# The most Parquet that is copied to every executor. It takes over ten times as much memory there.
+MAX_REPLICATED_BYTES = 16 * 2**20
 
 
 class MissingTableError(LookupError):
@@ -229,12 +229,10 @@ class Warehouse:
         table = draft.table
         if draft.refused is not None and draft.batch in self._own_batches:
             self.files.remove(self._path(table, _refused(draft.batch)))
-        changed = replace(
-            base,
-            folders=[*base.folders, *draft.folders],
-            next_id=draft.next_id,
-            writers={**base.writers, **dict([self._writer] if self._writer else [])},
-        )
+        folders, writers = [*base.folders, *draft.folders], dict(base.writers)
+        if self._writer:
+            writers.update([self._writer])
+        changed = replace(base, folders=folders, next_id=draft.next_id, writers=writers)
         commit = self._commits.add(table.name, changed)
         log.info("%s: committed version %d", table.name, commit.version)
 

@@ -17,6 +17,9 @@ MOMENTS = ["1969-12-31 23:59:58", "2024-11-30 23:30", "2024-12-22 23:15", "2024-
 MOMENTS += ["2024-12-31 23:59:59", "2025-01-01 23:00"]
 OFFSETS_MS = [0, 1, 999, 1000, 29_999, 30_000, 1_800_000, 3_600_000, 3_600_001, 5_400_002]
 
+# Sets of songs that are equal, that overlap by just half or just less, and one that is too small.
+PLAYLISTS = [range(12), range(12), range(4, 16), range(5, 17), range(9)]
+
 
 def odd_datasets(seed: int = 7) -> dict[str, list[dict]]:
     random = Random(seed)
@@ -25,6 +28,10 @@ def odd_datasets(seed: int = 7) -> dict[str, list[dict]]:
     records += [record(), record(song_id="S2", file_date=DAYS[-1])]
     events += [event(userid=userid, page="CloseAccount") for userid in (3, 3, 99, None)]
     events += [event(ts=millis("2024-12-01 08:00") // 1000)] * 2
+    events += [event(ts=millis("2024-11-03") + n * 600, file_date=DAYS[n]) for n in range(4)]
+    events += [event(ts=millis("2024-11-10") + n * 600, file_date=DAYS[-1]) for n in range(3)]
+    for userid, songs in enumerate(PLAYLISTS, start=50):
+        events += [event(userid=userid, song=f"Part {number}") for number in songs]
 
     lines = [_json(random, log_line, row, "userid", "gender") for row in events[:300]]
     bodies = [_json(random, song_body, row, "year", "title") for row in records]

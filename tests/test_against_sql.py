@@ -18,7 +18,7 @@ from playmart.reports import duckdb_sql as reports_sql
 from playmart.reports import queries as reports
 from playmart.star import duckdb_sql as star_sql
 from playmart.star import queries as star
-from tests.comparing import assert_matches_sql, without_ids
+from tests.comparing import assert_matches_sql, sql_rows, without_ids
 
 EXACT = {
     plans.load_event_logs: plans_sql.STAGED_EVENTS_SQL,
@@ -96,15 +96,18 @@ EXACT = {
 EXACT_BUT_FOR_IDS = {
     star.build_songplays: star_sql.SONGPLAYS_WITHOUT_IDS_SQL,
     maintenance.append_new_plays: maintenance_sql.DELIVERED_PLAYS_WITHOUT_IDS_SQL,
-    maintenance.compact_songplays: star_sql.SONGPLAYS_WITHOUT_IDS_SQL,
 }
 
 
 @pytest.mark.parametrize("job", EXACT)
-def test_result(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), EXACT[job], data_dir)
+def test_result(spark, odd_dir, job):
+    assert_matches_sql(job(spark, odd_dir), EXACT[job], odd_dir)
 
 
 @pytest.mark.parametrize("job", EXACT_BUT_FOR_IDS)
 def test_fact_rows(spark, data_dir, job):
     assert_matches_sql(without_ids(job(spark, data_dir)), EXACT_BUT_FOR_IDS[job], data_dir)
+
+
+def test_the_odd_rows_give_every_job_something_to_find(odd_dir):
+    assert [job.__name__ for job, sql in EXACT.items() if not sql_rows(sql, odd_dir)] == []

@@ -14,7 +14,7 @@ from playmart.plans.strict import insert_until_failure
 from playmart.sources.records import decode_events
 from playmart.star import StagedStar, StoredStar
 from playmart.warehouse import Table, Warehouse
-from playmart.warehouse.schema import ALL_TABLES, SONGPLAYS, STAGING_EVENTS, STAR_TABLES
+from playmart.warehouse.schema import ALL_TABLES, SONGPLAYS, STAGING_EVENTS, STAR_TABLES, USERS
 from tests.comparing import assert_same_rows, rows_of
 from tests.records import (
     FIELD_MAP,
@@ -168,3 +168,5 @@ def test_jobs_are_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(JOBS)
     assert main(["job", "build_users", "--data", odd_dir, "--warehouse", str(tmp_path)]) == 0
     assert set(Warehouse(spark, str(tmp_path)).tables()) == {"users", "users_quarantine"}
+    assert main(["job", "run_warehouse_load", "--data", odd_dir, "--warehouse", str(tmp_path)]) == 1
+    assert not Warehouse(spark, str(tmp_path)).read(USERS).isEmpty()

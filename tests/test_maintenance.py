@@ -10,7 +10,7 @@ from playmart.plans.nightly import MAINTAINED_TABLES, apply_deliveries
 from playmart.star import StagedStar
 from playmart.warehouse.schema import SONGPLAYS, STAGING_EVENTS, TIME, USERS
 from tests.comparing import rows_of
-from tests.records import NOON, catalog_of, event, log_of, record
+from tests.records import NOON, catalog_of, event, log_of, millis, record
 
 
 def test_a_delivery_is_appended_once_despite_resends_and_a_crash(spark, warehouse, crash_at):
@@ -92,6 +92,13 @@ def test_a_refresh_rewrites_only_its_days_and_counts_once(spark, warehouse):
     ]
 
 
+def test_a_refresh_takes_implausible_days_as_they_are(spark, warehouse):
+    days = [date(1, 1, 9), date(1582, 10, 10), date(9999, 12, 31)]
+    events = log_of(spark, *(event(ts=millis(day.isoformat())) for day in days), event(ts=2**62))
+    daily_plays.refresh_days(warehouse, events, 1)
+    assert rows_of(warehouse.read(daily_plays.DAILY_PLAYS)) == [(day, 1, 1) for day in days]
+
+
 def test_erasure_leaves_no_file_with_the_account(spark, warehouse, crash_at):
     events = log_of(spark, event(), event(userid=2), event(userid=2, page="CloseAccount"))
     star = StagedStar(events, catalog_of(spark, record()))

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from playmart.operators.components import component_roots
 from playmart.operators.cooccurrence import frequent_pairs
+from playmart.operators.edits import within_edits
 from playmart.operators.graph import laid_out
 from playmart.operators.pagerank import pagerank
 from playmart.operators.rows import number_rows, repeat_rows
 from playmart.operators.sequences import SlicedWindow
-from playmart.operators.similarity import similar_sets, within_edits
+from playmart.operators.similarity import similar_sets
 from tests.comparing import assert_same_rows, rows_of
 from tests.records import frame_of
 
@@ -96,8 +97,8 @@ def test_similar_sets_miss_no_pair(spark, threshold):
     assert_same_rows(similar_sets(frame_of(spark, "owner item", members), threshold, 4), expected)
 
 
-@pytest.mark.parametrize("max_edits", [1, 2])
-def test_edit_join_misses_no_pair(spark, max_edits):
+@pytest.mark.parametrize("max_edits, crowd", [(1, 100), (2, 100), (2, 1)])
+def test_edit_join_misses_no_pair(spark, max_edits, crowd):
     random = Random(max_edits)
     texts = {"".join(random.choices("ab\U0001f3b5", k=random.randrange(9))) for _ in range(120)}
     keyed = [(len(text) % 2 * random.randrange(2), text) for text in sorted(texts)]
@@ -107,7 +108,8 @@ def test_edit_join_misses_no_pair(spark, max_edits):
         if key == other and edit_distance(typed, listed) <= max_edits
     ]
     wanted, offered = frame_of(spark, "key typed", keyed), frame_of(spark, "key listed", keyed)
-    assert_same_rows(within_edits(wanted, offered, ["key"], "typed", "listed", max_edits), expected)
+    close = within_edits(wanted, offered, ["key"], "typed", "listed", max_edits, crowd)
+    assert_same_rows(close, expected)
 
 
 def test_splitting_a_hub_does_not_change_a_product(spark):
