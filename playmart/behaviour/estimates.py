@@ -34,8 +34,7 @@ def add_listener_sketches(warehouse: Warehouse, events: DataFrame) -> None:
     plays = events.where(is_complete_play())
     sketch = F.hll_sketch_agg("userid", _SKETCH_BITS).alias("sketch")
     delivered = plays.groupBy(date_of("ts").alias("day")).agg(sketch)
-    warehouse.create(LISTENER_SKETCHES)
-    by_day = warehouse.read(LISTENER_SKETCHES).unionByName(delivered).groupBy("day")
+    by_day = warehouse.read_or_empty(LISTENER_SKETCHES).unionByName(delivered).groupBy("day")
     warehouse.overwrite(LISTENER_SKETCHES, by_day.agg(F.hll_union_agg("sketch").alias("sketch")))
 
 

@@ -1,5 +1,7 @@
 """A stored summary of plays and listeners per day, refreshed one delivery at a time."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,6 @@ DAILY_LISTENING = Table(
     "daily_listening",
     {"play_date": "date", "user_id": "bigint", "plays": "bigint", "week_start": "date"},
     partition_by=["week_start"],
-    sort_by=["play_date"],
 )
 
 
@@ -39,9 +40,11 @@ def refresh_days(warehouse: Warehouse, events: DataFrame, load_no: int) -> None:
     warehouse.once(f"plays of load {load_no}").publish(added)
 
     days = partitions_of(warehouse.read_draft(added), "play_date")
+    # A filter on dates would pass through an older calendar, which lacks ten days of 1582.
+    day_numbers = [(date.fromisoformat(day) - date(1970, 1, 1)).days for day in sorted(days)]
     totals = (
         warehouse.read(DAILY_LISTENING, added.partitions)
-        .where(F.col("play_date").isin(sorted(days)))
+        .where(F.unix_date("play_date").isin(day_numbers))
         .groupBy("play_date")
         .agg(F.sum("plays").alias("play_count"), F.count_distinct("user_id").alias("listeners"))
     )

@@ -52,8 +52,7 @@ def merge_users(warehouse: Warehouse, events: DataFrame, load_no: int) -> None:
         "iteminsession AS last_item",
         f"{load_no:d} AS first_load",
     )
-    warehouse.create(CURRENT_USERS)
-    by_user = warehouse.read(CURRENT_USERS).unionByName(delivered).groupBy("user_id")
+    by_user = warehouse.read_or_empty(CURRENT_USERS).unionByName(delivered).groupBy("user_id")
     merged = by_user.agg(
         F.max(F.struct(*_USER_PRECEDENCE)).alias("winner"),
         F.min("first_ts").alias("first_ts"),
@@ -69,8 +68,7 @@ def merge_songs(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
     """
     records = catalog.where(present("song_id", *SONGS.required))
     delivered = CURRENT_SONGS.conform(records.withColumn("duration", whole_seconds("duration")))
-    warehouse.create(CURRENT_SONGS)
-    before = warehouse.read(CURRENT_SONGS)
+    before = warehouse.read_or_empty(CURRENT_SONGS)
     winner = F.max(F.struct(*_SONG_PRECEDENCE)).alias("winner")
     merged = before.unionByName(delivered).groupBy("song_id").agg(winner)
     warehouse.overwrite(CURRENT_SONGS, merged.select("song_id", "winner.*"))
@@ -103,8 +101,7 @@ def consolidated_artists(catalog: DataFrame) -> DataFrame:
 
 def add_new_seconds(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Append to the time dimension the seconds that it lacks, and return the added rows."""
-    warehouse.create(TIME)
-    absent = without_keys(logged_seconds(events), warehouse.read(TIME), TIME.key)
+    absent = without_keys(logged_seconds(events), warehouse.read_or_empty(TIME), TIME.key)
     added = warehouse.draft(TIME, time_rows(absent))
     warehouse.publish(added)
     return warehouse.read_draft(added)

@@ -36,7 +36,7 @@ def erase_users(warehouse: Warehouse, accounts: DataFrame, request_id: str) -> l
     accounts = scratch_table(accounts.select("user_id").distinct())
     receipts = accounts
     for table, name in ((SONGPLAYS, "plays_deleted"), (USERS, "user_rows_deleted")):
-        counts = warehouse.read(table).groupBy("user_id").agg(F.count("*").alias(name))
+        counts = warehouse.read_or_empty(table).groupBy("user_id").agg(F.count("*").alias(name))
         receipts = receipts.join(counts, "user_id", "left").fillna({name: 0})
     warehouse.once(f"erasure {request_id}").append(ERASURES, receipts)
 

@@ -37,10 +37,9 @@ def update_level_history(warehouse: Warehouse, events: DataFrame) -> None:
     """
     delivered = _sightings(events)
     warehouse.append(LEVEL_SIGHTINGS, delivered)
-    warehouse.create(LEVEL_HISTORY)
     changed = scratch_table(delivered.groupBy("user_id").agg(F.min("ts").alias("since")))
 
-    stored = skew_join(warehouse.read(LEVEL_HISTORY), changed, ["user_id"], "left")
+    stored = skew_join(warehouse.read_or_empty(LEVEL_HISTORY), changed, ["user_id"], "left")
     settled = stored.withColumn("ts", millis_of("valid_from")).where("ts < since")
     recent = lookup_join(warehouse.read(LEVEL_SIGHTINGS), changed, ["user_id"]).where("ts >= since")
     levels = _one_per_instant(recent).unionByName(settled.select("user_id", "ts", "level"))

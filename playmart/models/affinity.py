@@ -27,8 +27,9 @@ def song_pairs(events: DataFrame, min_sessions: int = 5) -> DataFrame:
         "baskets_a AS sessions_a",
         "baskets_b AS sessions_b",
     )
-    by_chance = F.col("sessions_a") / all_sessions * F.col("sessions_b")
-    return pairs.withColumn("lift", F.col("sessions_both") / by_chance)
+    observed = F.col("sessions_both").cast("double") * all_sessions
+    by_chance = F.col("sessions_a").cast("double") * F.col("sessions_b")
+    return pairs.withColumn("lift", observed / by_chance)
 
 
 def listener_pairs(events: DataFrame, min_jaccard: float = 0.5, min_songs: int = 10) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.rows import spread, task_count
+from playmart.operators.rows import task_count
 from playmart.session import cached, checkpointed
 
 
@@ -36,17 +36,20 @@ class Graph:
 
 
 @contextmanager
-def laid_out(edges: DataFrame, min_hub_edges: int = 10_000) -> Iterator[Graph]:
+def laid_out(edges: DataFrame, min_task_edges: int = 20_000) -> Iterator[Graph]:
     """Partition, sort and cache `edges` for the length of the block.
 
     A hub has more edges than one task's share, so there are fewer hubs than tasks.
     """
     edges = checkpointed(edges)
-    share = max(edges.count() / task_count(edges.sparkSession), min_hub_edges)
+    count = edges.count()
+    share = max(math.ceil(count / task_count(edges.sparkSession)), min_task_edges)
     degrees = dict(edges.groupBy("src").count().where(F.col("count") > share).collect())
     hubs, parts = sorted(degrees), math.ceil(max(degrees.values(), default=1) / share)
     part = F.pmod(F.hash("dst"), _parts_of("src", hubs, parts))
-    placed = spread(edges.withColumn("part", part), "src", "part")
+    # Spark doesn't regard a single partition as hashed, and would shuffle it for every join.
+    tasks = max(math.ceil(count / share), 2)
+    placed = edges.withColumn("part", part).repartition(tasks, "src", "part")
     with cached(placed.sortWithinPartitions("src", "part")) as kept:
         yield Graph(kept, hubs, parts)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.session import checkpointed
+from playmart.session import checkpointed, scratch_table
 
 
 def labels(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
@@ -79,8 +79,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
 
 def with_ids(rows: DataFrame, name: str) -> DataFrame:
-    """Add a unique 64-bit id, fixed by a checkpoint, so that later shuffles need no long text."""
-    return checkpointed(rows.withColumn(name, F.monotonically_increasing_id()))
+    """Add a unique 64-bit id, fixed by writing it down, so that later shuffles need no text."""
+    return scratch_table(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:

@@ -46,26 +46,32 @@ def distinct_keys(warehouse: Warehouse) -> RowsByTable:
 
 def rejected_rows(warehouse: Warehouse) -> RowsByTable:
     """All that loads have kept out of each table: bad records, and rows in quarantine."""
-
-    def set_aside(table: Table) -> DataFrame:
-        return warehouse.read(table) if warehouse.exists(table) else table.empty(warehouse.spark)
-
-    rejects = set_aside(LOAD_REJECTS)
+    rejects = warehouse.read_or_empty(LOAD_REJECTS)
     return {
         STAGING_EVENTS.name: rejects.where("source = 'events'"),
         STAGING_SONGS.name: rejects.where("source = 'songs'"),
-        **{table.name: set_aside(table.quarantine) for table in STAR_TABLES},
+        **{table.name: warehouse.read_or_empty(table.quarantine) for table in STAR_TABLES},
     }
 
 
 def describe_tables(warehouse: Warehouse) -> DataFrame:
-    """Every table of a warehouse, with its stored column names and its number of rows."""
-    tables = warehouse.tables()
+    """Every table of a warehouse, with its number of rows and what is declared about it."""
+    tables = list(warehouse.tables().values())
     if not tables:
         raise MissingTableError(f"no tables in {warehouse.location}")
-    column_names = by_table_name({name: ",".join(table.columns) for name, table in tables.items()})
-    counted = census(row_count=stored_rows(warehouse, list(tables.values())))
-    return counted.select("table_name", column_names.alias("column_names"), "row_count")
+
+    def listed(attribute: str) -> Column:
+        return by_table_name({table.name: ",".join(getattr(table, attribute)) for table in tables})
+
+    return census(row_count=stored_rows(warehouse, tables)).withColumns(
+        {
+            "key": listed("key"),
+            "required": listed("required"),
+            "distribution": by_table_name({table.name: table.distribution for table in tables}),
+            "sort_order": listed("sort_by"),
+            "column_names": listed("columns"),
+        }
+    )
 
 
 def load_report(warehouse: Warehouse) -> DataFrame:

@@ -28,9 +28,17 @@ def plays_by_hour_of_week(star: Star) -> DataFrame:
 
 
 def calendar_rollup(star: Star) -> DataFrame:
-    """Plays, listeners and songs by year, month and level, with subtotals and a grand total."""
+    """Plays, listeners and songs by year, month and level, with subtotals and a grand total.
+
+    A rollup with two distinct counts copies each of its rows twelve times. It is therefore given
+    one row per user and one per song for each month and level, and not the plays themselves.
+    """
     plays = star.weighted_plays("level", "user_id", "song_id", month_start=month_of("ts"))
-    dated = plays.withColumns({"year": F.year("month_start"), "month": F.month("month_start")})
+    finest = ["month_start", "level"]
+    sets = [[*finest, "user_id"], [*finest, "song_id"]]
+    grouped = plays.groupingSets(sets, *finest, "user_id", "song_id")
+    reduced = grouped.agg(F.sum("plays").alias("plays"))
+    dated = reduced.withColumns({"year": F.year("month_start"), "month": F.month("month_start")})
     grain = (
         F.when(F.grouping("year") == 1, "total")
         .when(F.grouping("month") == 1, "year")
@@ -39,7 +47,7 @@ def calendar_rollup(star: Star) -> DataFrame:
     )
     totals = dated.rollup("year", "month", "level").agg(
         grain.alias("grain"),
-        F.sum("plays").alias("play_count"),
+        sum_where(present("user_id"), "plays").alias("play_count"),
         F.count_distinct("user_id").alias("listeners"),
         F.count_distinct("song_id").alias("songs_played"),
     )

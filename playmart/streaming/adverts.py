@@ -44,8 +44,7 @@ def advert_attribution() -> StreamJob:
 
 def _store_pairs(warehouse: Warehouse, arrived: DataFrame) -> None:
     weeks = partitions_of(arrived, week_of(F.col("ts") - LEAD_MS), week_of(F.col("ts") + LEAD_MS))
-    warehouse.create(TOUCHPOINTS)
-    known = warehouse.read(TOUCHPOINTS, weeks)
+    known = warehouse.read_or_empty(TOUCHPOINTS, weeks)
     unseen = without_keys(arrived.distinct(), known, TOUCHPOINTS.key)
     added = warehouse.draft(TOUCHPOINTS, unseen.withColumn("week_start", week_of("ts")))
     new = warehouse.read_draft(added)

@@ -30,12 +30,11 @@ def upsert(warehouse: Warehouse, table: Table, rows: DataFrame, keys: Sequence[s
 
     The keys of a partitioned table must decide a row's partition.
     """
-    warehouse.create(table)
     # Purging before the write leaves readers of the current version time to finish.
     warehouse.purge(table)
     with cached(table.conform(rows)) as changed:
         touched = partitions_of(changed, *table.partition_by) if table.partition_by else None
-        stored = warehouse.read(table, touched)
+        stored = warehouse.read_or_empty(table, touched)
         changed_keys = changed.select(F.struct(*keys).alias("_key"))
         kept = stored.join(changed_keys, F.struct(*keys) == F.col("_key"), "left_anti")
         warehouse.overwrite(table, kept.unionByName(changed), touched)

@@ -122,6 +122,10 @@ class Warehouse:
         """The committed rows, of all `partitions` or only some, split among tasks by size."""
         return self._scan(table, self.folders(table, partitions))
 
+    def read_or_empty(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like `read`, for a table that may not have been written yet."""
+        return self.read(table, partitions) if self.exists(table) else table.empty(self.spark)
+
     def read_for_join(self, table: Table, max_bytes: int = MAX_REPLICATED_BYTES) -> DataFrame:
         """The committed rows, marked for broadcast if the table is replicated and still small."""
         if table.replicated and sum(map(self.files.size, self.folders(table))) <= max_bytes:

@@ -45,8 +45,10 @@ def test_reset_empties_its_own_tables_only(spark, warehouse):
     warehouse.append_all((other, spark.range(3)), (STAGING_EVENTS, log_of(spark, event())))
     reset(warehouse)
     reset(warehouse)
-    expected = [(table.name, ",".join(table.columns), 0) for table in ALL_TABLES]
-    assert_same_rows(describe_tables(warehouse), [*expected, ("other", "id", 3)])
+    described = {row.table_name: row[1:] for row in describe_tables(warehouse).collect()}
+    assert described.pop("other") == (3, "", "", "even", "", "id")
+    assert described["songs"][1:5] == ("song_id", "title,artist_id", "key(song_id)", "year")
+    assert {name: row[0] for name, row in described.items()} == {t.name: 0 for t in ALL_TABLES}
 
 
 @pytest.mark.parametrize("stop", ["staging_events", "songplays", "artists"])

@@ -132,3 +132,11 @@ def test_a_stopped_nightly_run_is_finished_by_running_it_again(spark, warehouse,
         apply_deliveries(warehouse, events, catalog, monday, tuesday)
     apply_deliveries(warehouse, events, catalog, monday, tuesday)
     assert [warehouse.read(table).count() for table in MAINTAINED_TABLES] == [2, 0, 2, 1, 1, 2, 1]
+
+
+def test_erasure_reaches_the_tables_of_the_nightly_run(spark, warehouse):
+    events = log_of(spark, event(), event(song="Unknown"), event(page="CloseAccount"))
+    apply_deliveries(warehouse, events, catalog_of(spark, record()), None, date(2024, 12, 2))
+    personal = [table for table in warehouse.tables().values() if "user_id" in table.columns]
+    erasure.erase_users(warehouse, erasure.closed_accounts(events), "first")
+    assert len(personal) == 7 and all(warehouse.read(table).isEmpty() for table in personal)

@@ -117,7 +117,7 @@ def test_splitting_a_hub_does_not_change_a_product(spark):
     expected = defaultdict(float)
     for source, target, weight in edges:
         expected[target] += weight * (source + 1)
-    with laid_out(frame_of(spark, "src dst weight", edges), min_hub_edges=10) as graph:
+    with laid_out(frame_of(spark, "src dst weight", edges), min_task_edges=10) as graph:
         assert graph.hubs == [0] and graph.parts > 4
         values = spark.range(200).selectExpr("id AS node", "id + 1D AS value")
         assert_same_rows(graph.multiply(values), expected.items())

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.operators.graph import laid_out
 from playmart.operators.joins import lookup_join, skew_join, tiled_join, without_keys
 from playmart.operators.rows import sort_evenly, top_per_group
 from playmart.reports.queries import report_top_songs, report_user_songs
@@ -111,6 +112,15 @@ def test_a_tiled_join_shares_out_one_group(spark):
     assert sum(sizes) == 200 * 200 and max(sizes) < sum(sizes) / 8
 
 
+def test_edges_stay_in_place_between_iterations(spark):
+    edges = spark.range(1000).selectExpr("id % 100 AS src", "id div 10 AS dst", "1D AS weight")
+    values = spark.range(100).selectExpr("id AS node", "1D AS value")
+    with laid_out(edges, min_task_edges=300) as graph:
+        graph.multiply(values).collect()
+        plan = final_plan(graph.send(values))
+    assert "Exchange" not in plan.partition("InMemoryTableScan")[0]
+
+
 def test_top_rows_of_a_group_are_picked_before_the_shuffle(events):
     plan = final_plan(top_per_group(events, ["song"], ["ts"], 3))
     assert "row_number(), 3, Partial" in plan.partition("Exchange")[2]

@@ -7,8 +7,10 @@ from pyspark.errors import StreamingQueryException
 
 from playmart.functions.clock import DAY_MS, MINUTE_MS
 from playmart.plans.duckdb_sql import PLACED_EVENTS_SQL
+from playmart.sources.datasets import stream_dataset
 from playmart.star.duckdb_sql import SONGPLAYS_WITHOUT_IDS_SQL
 from playmart.streaming import duckdb_sql, queries
+from playmart.streaming.users import user_state_tracker
 from tests.comparing import assert_matches_sql, rows_of, without_ids
 from tests.odd_data import odd_datasets
 from tests.records import event, millis, write_datasets
@@ -85,3 +87,16 @@ def test_an_advert_may_arrive_after_the_upgrade_it_led_to(deliver):
     adverts = [event(ts=MONDAY - lead, page="Advert") for lead in (-1, 0, 0, 3_600_000, 3_600_001)]
     pairs = deliver(queries.stream_advert_upgrades, activity_log=adverts)
     assert rows_of(pairs.select("lead_ms")) == [(0,), (3_600_000,)]
+
+
+def test_a_running_stream_takes_files_as_they_appear(spark, warehouse, tmp_path):
+    data_dir = write_datasets(tmp_path / "data", activity_log=[event(level="paid")])
+    job = user_state_tracker()
+    running = job.start(stream_dataset(spark, data_dir, "activity_log"), warehouse, "1 second")
+    try:
+        running.processAllAvailable()
+        write_datasets(tmp_path / "data", activity_log=[event(ts=0, level="free")])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(warehouse.read(job.result).select("play_count", "level")) == [(2, "paid")]
