@@ -52,6 +52,24 @@ def repeat_rows(rows: DataFrame, times: str, index: str, chunk_rows: int = 10_00
     )
 
 
+def sorted_copies(
+    rows: DataFrame, times: str, order: Sequence[str], bundle_rows: int = 16
+) -> DataFrame:
+    """Each row as many `times` as it says, at least once, and all of them in `order`.
+
+    Copies travel through the sort in small bundles and are unpacked afterwards. A row with very
+    many copies gives many bundles, which fill several partitions.
+    """
+    rows, copies = checkpointed(rows), F.col(times)
+    large = rows.where(copies > bundle_rows).withColumn("_bundles", F.ceil(copies / bundle_rows))
+    small = rows.where(copies <= bundle_rows).withColumn("_bundle", F.lit(0))
+    bundles = repeat_rows(large, "_bundles", "_bundle").unionByName(small)
+    placed = bundles.repartitionByRange(task_count(rows.sparkSession), *order, "_bundle")
+    size = F.least(copies - F.col("_bundle") * bundle_rows, F.lit(bundle_rows))
+    unpack = F.explode(F.array_repeat(F.lit(True), size.cast("int")))
+    return placed.sortWithinPartitions(*order).withColumn("_bundle", unpack).drop("_bundle", times)
+
+
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     """A total sort in which a long run of equal keys may span several partitions.
 

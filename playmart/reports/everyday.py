@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import skew_join
-from playmart.operators.rows import repeat_rows, sort_evenly
+from playmart.operators.rows import sorted_copies
 from playmart.star.views import Star, play_counts
 from playmart.warehouse.schema import SONGS, USERS
 
@@ -38,10 +38,10 @@ def active_users(star: Star, limit: int = 10) -> DataFrame:
 def user_songs(star: Star) -> DataFrame:
     """One row for every song that each user played, sorted by user and title."""
     titles = star.read(SONGS).groupBy("song_id", "title").agg(F.count("*").alias("song_rows"))
-    titled = skew_join(star.weighted_plays("user_id", "song_id"), titles, ["song_id"])
+    titled = skew_join(play_counts(star, "user_id", "song_id"), titles, ["song_id"])
     named = skew_join(titled, _people(star), ["user_id"])
-    counted = named.selectExpr(*_PERSON, "title", "plays * song_rows * user_rows AS times")
-    return sort_evenly(repeat_rows(counted, "times", "copy").drop("copy"), "user_id", "title")
+    counted = named.selectExpr(*_PERSON, "title", "play_count * song_rows * user_rows AS times")
+    return sorted_copies(counted, "times", ["user_id", "title"])
 
 
 def _people(star: Star) -> DataFrame:

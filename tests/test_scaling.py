@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.graph import laid_out
 from playmart.operators.joins import lookup_join, skew_join, tiled_join, without_keys
-from playmart.operators.rows import sort_evenly, top_per_group
+from playmart.operators.rows import sort_evenly, sorted_copies, top_per_group
 from playmart.reports.queries import report_top_songs, report_user_songs
 from playmart.session import CHECKPOINT_SETTING, scratch_table, shared_folder
 from playmart.star.queries import plays_in_time_range
@@ -15,7 +15,7 @@ from playmart.star.ranges import song_totals
 from playmart.star.rows import song_rows, songplay_rows
 from playmart.warehouse.schema import SONGPLAYS, SONGS
 from tests.comparing import assert_same_rows, final_plan, partition_sizes
-from tests.records import event, record
+from tests.records import event, frame_of, record
 
 PLAYS = 60_000
 
@@ -105,6 +105,13 @@ def test_a_sort_shares_out_equal_keys(events):
     assert max(partition_sizes(sort_evenly(events.select("song", "ts"), "song"))) < PLAYS / 4
 
 
+def test_the_copies_of_one_row_fill_many_partitions_in_order(spark):
+    counts = [(n, n % 40 + 1) for n in range(1000)] + [(500, 10_001)]
+    copies = sorted_copies(frame_of(spark, "value times", counts), "times", ["value"])
+    assert copies.collect() == sorted((value,) for value, times in counts for _ in range(times))
+    assert max(partition_sizes(copies)) < 10_001 / 4
+
+
 def test_a_tiled_join_shares_out_one_group(spark):
     group = spark.range(200).selectExpr("id div 200 AS key", "200 AS size", "id")
     left, right = (group.withColumnRenamed("id", side) for side in "ab")
