@@ -134,6 +134,14 @@ def test_a_stopped_nightly_run_is_finished_by_running_it_again(spark, warehouse,
     assert [warehouse.read(table).count() for table in MAINTAINED_TABLES] == [2, 0, 2, 1, 1, 2, 1]
 
 
+def test_a_night_without_deliveries_changes_nothing(spark, warehouse):
+    events, catalog = log_of(spark, event(), event(song="Unknown")), catalog_of(spark, record())
+    apply_deliveries(warehouse, events, catalog, None, date(2024, 12, 2))
+    before = [rows_of(warehouse.read(table)) for table in MAINTAINED_TABLES]
+    apply_deliveries(warehouse, events, catalog, date(2024, 12, 2), date(2024, 12, 3))
+    assert all(before) and [rows_of(warehouse.read(t)) for t in MAINTAINED_TABLES] == before
+
+
 def test_erasure_reaches_the_tables_of_the_nightly_run(spark, warehouse):
     events = log_of(spark, event(), event(song="Unknown"), event(page="CloseAccount"))
     apply_deliveries(warehouse, events, catalog_of(spark, record()), None, date(2024, 12, 2))
