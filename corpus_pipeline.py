@@ -18,7 +18,7 @@ from playmart.session import scratch_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted to the corpus's labels, rejects. Null scores as empty text.
+    """Drop what a classifier, fitted to the corpus's labels, rejects, and texts without words.
 
     With no labelled document there is nothing to reject by, and all are kept.
     """

@@ -79,7 +79,7 @@ def compare_in_cells(
     cell = F.when(is_small, F.pmod(place, F.lit(shared_cells))).otherwise(place)
     role = F.expr(f"CASE WHEN own < other THEN {LEFT} WHEN own > other THEN {RIGHT} ELSE {BOTH} END")
     cells = tiled.withColumns({"cell": cell, "role": role}).drop("total", "open", "own", "other")
-    return spread(cells, "cell").groupBy("cell").applyInArrow(compare, schema)
+    return spread(cells, "cell").groupBy("cell").applyInArrow(lambda rows: compare(rows), schema)
 
 
 def with_components(rows: DataFrame, links: DataFrame, id_column: str) -> DataFrame:

@@ -6,6 +6,7 @@ share a key in any table are compared exactly, and the links are joined into com
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -93,7 +94,7 @@ def embedding_duplicates(
     compared = compare_in_cells(
         members.withColumns({"load": F.lit(1), "settled": F.lit(False)}),
         distinct,
-        lambda cell: _link_cell(cell, threshold),
+        partial(_link_cell, threshold=threshold),
         "node binary, root binary, links bigint",
         tile_rows,
     )

@@ -110,11 +110,12 @@ class ExactDeduplicator:
     def kept_documents(self) -> DataFrame:
         """The rows of the source, with all their columns, that were not found to be copies."""
         dropped = scratch_table(self.verdicts().where("NOT kept").select("locator.*"))
-        return except_keys(self._documents(), _locator_fields(), _unambiguous(dropped))
+        docs = self._documents()
+        return except_keys(docs, _locator_fields(docs), dropped)
 
     def _journal(self, docs: DataFrame) -> DataFrame:
         # Both halves of the union read this shuffle, so the texts are hashed only once.
-        arrivals = self._described(docs).drop("text").repartition("locator")
+        arrivals = self._described(_located(docs)).drop("text").repartition("locator")
         by_digest = arrivals.withColumn("seen_at", F.current_timestamp()).groupBy("digest")
         first = F.min(F.struct("seen_at", "locator"))["locator"]
         states = by_digest.agg(_state(), first.alias("first_locator"))
@@ -146,15 +147,13 @@ class ExactDeduplicator:
         locators = scratch_table(locators)
         files = [unquote(row.file) for row in locators.select("file").distinct().collect()]
         docs = self._documents(*files) if files else self._documents().where(F.lit(False))
-        return self._described(with_keys(docs, _locator_fields(), _unambiguous(locators)))
+        located = _located(docs)
+        keys = [located["locator.file"], located["locator.row"]]
+        return self._described(with_keys(located, keys, locators))
 
-    def _described(self, docs: DataFrame) -> DataFrame:
-        return docs.select(
-            F.col("doc_id").cast("bigint"),
-            F.length(or_empty("text")).alias("length"),
-            F.struct(*_locator_fields()).alias("locator"),
-            without_blanks("text").alias("text"),
-        ).withColumn("digest", self.digest(F.col("text")))
+    def _described(self, located: DataFrame) -> DataFrame:
+        measured = {"length": F.length(or_empty("text")), "text": without_blanks("text")}
+        return located.withColumns(measured).withColumn("digest", self.digest(F.col("text")))
 
     def _documents(self, *files: str) -> DataFrame:
         return self.warehouse.spark.read.parquet(*map(_literal, files or [self.source]))
@@ -176,14 +175,16 @@ def _state() -> Column:
     return F.struct(F.count("*").alias("copies"), *fields).alias("state")
 
 
-def _locator_fields() -> list[Column]:
-    """Streams and batch reads spell a path without a host differently, so one spelling is made."""
-    file = F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/"))
-    return [file.alias("file"), F.col("_metadata.row_index").alias("row")]
+def _located(docs: DataFrame) -> DataFrame:
+    locator = F.struct(*_locator_fields(docs)).alias("locator")
+    return docs.select(F.col("doc_id").cast("bigint"), "text", locator)
 
 
-def _unambiguous(locators: DataFrame) -> DataFrame:
-    return locators.toDF("_listed_file", "_listed_row")
+def _locator_fields(docs: DataFrame) -> list[Column]:
+    """Streams and batch reads spell a path without a host differently, so one spelling is made."""
+    origin = docs.metadataColumn("_metadata")
+    file = F.replace(origin["file_path"], F.lit(":///"), F.lit(":/"))
+    return [file.alias("file"), origin["row_index"].alias("row")]
 
 
 def _literal(path: str) -> str:

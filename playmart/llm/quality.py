@@ -46,7 +46,7 @@ class FactorisationMachine:
         labels: np.ndarray,
         features: int,
         rank: int,
-        steps: int = 600,
+        steps: int = 400,
         batch_rows: int = 32,
         rate: float = 0.1,
         penalty: float = 1e-3,
@@ -99,14 +99,15 @@ class QualityModel:
     def score(self, docs: DataFrame) -> Column:
         """For each row of `docs`, the probability that its whole `text` is good.
 
-        A null text scores as an empty one, and missing metadata as average. Equal rows score
-        equally, other columns are not read, and nothing is shuffled.
+        A text that is null, empty or without words scores 0. Missing metadata counts as average.
+        Equal rows score equally, other columns are not read, and nothing is shuffled.
         """
         return over_texts(self._scores, "double", "text", *_numbers(docs, self.metadata))
 
     def _scores(self, texts: pa.Array, *metadata: pa.Array) -> np.ndarray:
-        rows = _feature_rows(*_describe(texts, *metadata), self.centre, self.spread)
-        return logistic(self.machine.logits(rows).astype(np.float64))
+        words, numbers = _describe(texts, *metadata)
+        logits = self.machine.logits(_feature_rows(words, numbers, self.centre, self.spread))
+        return logistic(logits.astype(np.float64)) * (words.lengths > 0)
 
 
 def train_quality_model(
@@ -118,7 +119,7 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit on a sample, within `bound`, of the documents in `labels` (`doc_id`, `label`; 1 is good).
 
-    `metadata` names numeric columns. Without any labelled document, every score is 0.5.
+    `metadata` names numeric columns. Without any labelled document, texts with words score 0.5.
     """
     targets, columns = labelled_sample(docs, labels, bound, _numbers(docs, metadata))
     words, numbers = zip(*(_describe(*batch) for batch in text_batches(*columns)))

@@ -81,23 +81,30 @@ def code_points(texts: pa.Array) -> Ragged:
     return Ragged.of_lengths(np.frombuffer(joined, "<u4"), pc.utf8_length(texts).to_numpy())
 
 
-def hashed_words(texts: pa.Array, lowest_kind: int = DIGIT) -> Ragged:
+def hashed_words(texts: pa.Array, lowest_kind: int = DIGIT, stem: int = 0) -> Ragged:
     """A 64-bit hash of each word in lower case.
 
-    Words are runs of letters and digits, or with `SYMBOL` of anything but white space. The hash is
-    a polynomial of the characters, which one pass over the batch gives for all words.
+    Words are runs of letters and digits, or with `SYMBOL` of anything but white space. With `stem`,
+    a longer word is preceded by a hash of its first `stem` characters. The hash is a polynomial of
+    the characters, which running sums over the batch give for all words at once.
     """
     points = code_points(pc.utf8_lower(texts))
-    inside = KIND_OF[points.values] >= lowest_kind
+    inside = KIND_OF.take(points.values) >= lowest_kind
     is_cut = np.zeros(len(inside) + 1, bool)
     is_cut[1:-1] = inside[1:] != inside[:-1]
     is_cut[points.offsets] = True
-    runs = np.flatnonzero(is_cut[:-1])
-    terms = _powers(int(GOLDEN_STEP), len(inside))
-    terms *= points.values + 1
-    sums, starts = np.add.reduceat(terms, runs)[inside[runs]], runs[inside[runs]]
-    sums *= _powers(pow(int(GOLDEN_STEP), -1, 2**64), len(inside))[starts]
-    return Ragged(mixed(sums), np.searchsorted(starts, points.offsets))
+    starts, ends = np.flatnonzero(is_cut[:-1] & inside), np.flatnonzero(is_cut[1:] & inside) + 1
+    sums = _powers(int(GOLDEN_STEP), len(is_cut))
+    sums[1:] *= points.values + 1
+    np.cumsum(sums, out=sums)
+    shifts = _powers(pow(int(GOLDEN_STEP), -1, 2**64), len(inside))[starts]
+    hashes = mixed((sums[ends] - sums[starts]) * shifts)
+    words = Ragged(hashes, np.searchsorted(starts, points.offsets))
+    if not stem:
+        return words
+    stems = mixed(~((sums[np.minimum(starts + stem, ends)] - sums[starts]) * shifts))
+    wanted = np.column_stack([ends - starts > stem, np.ones(len(starts), bool)])
+    return Ragged(np.column_stack([stems, hashes]).ravel(), 2 * words.offsets).where(wanted.ravel())
 
 
 def shingles(words: Ragged, width: int) -> Ragged:

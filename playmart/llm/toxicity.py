@@ -6,8 +6,8 @@ on top of it, since toxic text is mostly ordinary prose too. The bytes saved are
 Calibration on documents that the dictionaries haven't seen sets the gain from which a window
 counts, and turns a document's total into a probability.
 
-Words are compressed as 8-byte codes. On plain letters, chance matches of syllables save as many
-bytes as a short insult does.
+Words are compressed as 8-byte codes, with a further code for the stem of a long word. On plain
+letters, chance matches of syllables save as many bytes as a short insult does.
 """
 
 from dataclasses import dataclass
@@ -21,13 +21,15 @@ from playmart.llm.ragged import Ragged
 from playmart.llm.texts import GOLDEN_STEP, counted, hashed_words, over_texts, text_batches
 from playmart.llm.training import SampleBound, labelled_sample, logistic
 
-WINDOW_WORDS = 32
-
+_WINDOW_CODES = 48
+_STEM_LETTERS = 4
 _CODE_BYTES = 8
 _ORDINARY_DICTIONARY_BYTES = 4096
-_TRAINING_WINDOWS = 4096
+_TRAINING_WINDOWS = 2048
 _CALIBRATION_FOLDS = 3
 _CANDIDATE_GAINS = (3, 4, 6, 9, 14, 20)
+# What calibration starts from and falls back on: the gain of one matched word gives even odds.
+_PRIOR_COEFFICIENTS = np.array([-4.0, 2.5, 0.0])
 # Zstandard stores a block as it is unless it shrinks by some bytes, which would hide small gains.
 _PADDING = bytes(48)
 
@@ -51,7 +53,7 @@ class Dictionaries:
 
     def gains(self, words: Ragged) -> Ragged:
         """For each text, the bytes that the toxic dictionary saves in each of its windows."""
-        windows, firsts = words.cut(WINDOW_WORDS)
+        windows, firsts = words.cut(_WINDOW_CODES)
         padded = [window + _PADDING for window in windows.to_binary().to_pylist()]
         plain = _compressed_lengths(padded, bytes(len(self.toxic)) + self.ordinary)
         return Ragged(plain - _compressed_lengths(padded, self.toxic + self.ordinary), firsts)
@@ -73,30 +75,20 @@ class ToxicityModel:
         """
         return over_texts(self._scores, "double", docs["text"])
 
-    def toxic_windows(self, docs: DataFrame) -> Column:
-        """For each row of `docs`, the word positions (from 0) at which its toxic windows start."""
-        return over_texts(self._window_starts, "array<bigint>", docs["text"])
-
     def _scores(self, texts: pa.Array) -> np.ndarray:
-        gains = self.dictionaries.gains(hashed_words(texts))
+        gains = self.dictionaries.gains(_coded(texts))
         return logistic((_evidence(gains, self.min_gain) * self.coefficients).sum(axis=1))
 
-    def _window_starts(self, texts: pa.Array) -> pa.Array:
-        gains = self.dictionaries.gains(hashed_words(texts))
-        numbers = np.arange(len(gains.values)) - gains.offsets[gains.owners]
-        starts = gains.holding(numbers * WINDOW_WORDS).where(gains.values >= self.min_gain)
-        return pa.ListArray.from_arrays(starts.offsets.astype(np.int32), starts.values)
-
 
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()
 ) -> ToxicityModel:
     """Fit on a sample, within `bound`, of the documents in `labels` (`doc_id`, `label`; 1: toxic).
 
-    Without any labelled document, every score is 0.5.
+    Without any labelled document, every text gets the same low score.
     """
     targets, (texts,) = labelled_sample(docs, labels, bound)
-    words = Ragged.concatenate([hashed_words(batch) for (batch,) in text_batches(texts)])
+    words = Ragged.concatenate([_coded(batch) for (batch,) in text_batches(texts)])
 
     def trained_on(chosen: np.ndarray) -> Dictionaries:
         ordinary, toxic = (words.take(np.flatnonzero(chosen & (targets == t))) for t in (0, 1))
@@ -114,6 +106,10 @@ def train_toxicity_model(
     return ToxicityModel(trained_on(folds >= 0), min_gain, fits[min_gain][1])
 
 
+def _coded(texts: pa.Array) -> Ragged:
+    return hashed_words(texts, stem=_STEM_LETTERS)
+
+
 def _telling_words(ordinary: Ragged, toxic: Ragged, min_lift: float = 8.0) -> np.ndarray:
     """The words that toxic texts use `min_lift` times as often, and not by chance.
 
@@ -122,7 +118,7 @@ def _telling_words(ordinary: Ragged, toxic: Ragged, min_lift: float = 8.0) -> np
     """
     toxic_uses, ordinary_uses = counted(toxic)[0].values, np.sort(counted(ordinary)[0].values)
     words, texts = np.unique(toxic_uses, return_counts=True)
-    before, after = np.roll(toxic.values, 1), np.roll(toxic.values, -1)
+    before, after = np.roll(toxic.values, 2), np.roll(toxic.values, -2)
     contexts = (before * GOLDEN_STEP + toxic.values) * GOLDEN_STEP + after
     in_own_context = toxic.values[np.unique(contexts, return_index=True)[1]]
     hits = np.minimum(texts, np.unique(in_own_context, return_counts=True)[1])
@@ -130,7 +126,8 @@ def _telling_words(ordinary: Ragged, toxic: Ragged, min_lift: float = 8.0) -> np
     if not len(words) or not len(ordinary_uses):
         return words[:0]
     others = np.searchsorted(ordinary_uses, words, "right") - np.searchsorted(ordinary_uses, words)
-    expected, found = len(toxic_uses) / (len(toxic_uses) + len(ordinary_uses)), hits / (hits + others)
+    expected = len(toxic_uses) / (len(toxic_uses) + len(ordinary_uses))
+    found = hits / (hits + others)
     surprise = hits * np.log(found / expected)
     surprise += others * np.log((1 - found).clip(1e-12) / (1 - expected))
     is_lifted = hits / len(toxic_uses) >= min_lift * others / len(ordinary_uses)
@@ -142,16 +139,17 @@ def _trained(texts: Ragged, size: int) -> bytes:
     if not len(texts.values):
         return b""
     starts = np.random.default_rng(0).integers(len(texts.values), size=(_TRAINING_WINDOWS, 1))
-    windows = texts.values.take(starts + np.arange(WINDOW_WORDS), mode="wrap")
+    windows = texts.values.take(starts + np.arange(_WINDOW_CODES), mode="wrap")
     samples = [window.tobytes() for window in windows]
     return zstandard.train_dictionary(size, samples, k=4 * _CODE_BYTES, d=_CODE_BYTES).as_bytes()
 
 
 def _compressed_lengths(windows: list[bytes], primer: bytes) -> np.ndarray:
-    dictionary = zstandard.ZstdCompressionDict(_PADDING + primer, zstandard.DICT_TYPE_RAWCONTENT)
-    # A chained search finds every word of the dictionary; the faster strategies miss some.
+    # The hash table grows with the dictionary; leading zeros make it too large to lose a word.
+    content = bytes(8 * len(primer)) + _PADDING + primer + _PADDING
+    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, search_log=4, min_match=5
+        strategy=zstandard.STRATEGY_FAST, hash_log=20, min_match=5
     )
     dictionary.precompute_compress(compression_params=settings)
     compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
@@ -167,11 +165,11 @@ def _evidence(gains: Ragged, min_gain: int) -> np.ndarray:
 def _logistic_fit(
     inputs: np.ndarray, targets: np.ndarray, penalty: float = 0.1
 ) -> tuple[float, np.ndarray]:
-    """The loss and the coefficients of a ridge logistic regression, by Newton's method."""
+    """The loss and the coefficients of a logistic regression, shrunk toward the prior."""
     coefficients = np.zeros(inputs.shape[1])
     for _ in range(30):
         scores = logistic(inputs @ coefficients)
-        slope = inputs.T @ (scores - targets) + penalty * coefficients
+        slope = inputs.T @ (scores - targets) + penalty * (coefficients - _PRIOR_COEFFICIENTS)
         curvature = (inputs.T * scores * (1 - scores)) @ inputs + penalty * np.eye(len(slope))
         coefficients -= np.linalg.solve(curvature, slope)
     return np.logaddexp(0, (1 - 2 * targets) * (inputs @ coefficients)).sum(), coefficients
