@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playmart.llm.corpus import boxed, read_table, unboxed, word_count
 from playmart.llm.exact_dedup import drop_exact_duplicates
 from playmart.llm.mixing import cycled_weights, mix_sources, whole_copies
-from playmart.llm.near_dedup import NearDeduplicator
+from playmart.llm.near_dedup import drop_near_duplicates
 from playmart.llm.quality import train_quality_model
 from playmart.llm.queries import MIN_SCORE, SOURCE_WEIGHTS, packing_manifest, read_labels
 from playmart.session import scratch_table
@@ -34,7 +34,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of near copies. Null counts as empty."""
-    return NearDeduplicator().drop_duplicates(docs)
+    return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

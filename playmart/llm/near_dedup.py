@@ -32,75 +32,25 @@ from playmart.session import scratch_table
 _TOLERANCE = 1e-9
 # Short texts count as this long, which bounds the rows of a tile as well as its bytes.
 _MIN_LOAD = 2048
+_TILE_BYTES = 2**20
 
 
 @dataclass(frozen=True)
-class NearDeduplicator:
+class ShingleMatcher:
     """Links texts whose shingles of `width` words have a similarity of at least `threshold`.
 
     Words are split at white space and compared in lower case. A pair of similarity s is missed
     with probability (1 - s^band_size)^bands: by default 5e-6 at 0.8, and 6e-9 at 0.85. No pair
-    below the threshold is linked. A task compares at most two tiles of about `tile_bytes`.
-
-    A text of fewer than `width` words is one shingle. One without words joins only identical
-    texts, and null counts as empty. Repeated rows belong to one group, and so can rows with null
-    ids; an id that comes with different texts is as many documents.
+    below the threshold is linked. A text of fewer than `width` words is one shingle.
     """
 
     threshold: float = 0.8
     width: int = 5
     bands: int = 40
     band_size: int = 6
-    tile_bytes: int = 2**20
-
-    def groups(self, docs: DataFrame) -> DataFrame:
-        """For each row: `doc_id`, `component_id` (its group's smallest id), `group_size`, `kept`."""
-        return self._verdicts(docs).select("doc_id", "component_id", "group_size", "kept")
-
-    def drop_duplicates(self, docs: DataFrame) -> DataFrame:
-        """The kept row of each group, with all its columns."""
-        fates = self._verdicts(docs).where("group_size > 1").groupBy("node", "doc_id")
-        fates = fates.agg(F.count("*").alias("rows"), F.max("kept").alias("kept"))
-        touched = scratch_table(fates.where("rows > 1 OR NOT kept"))
-        keys = [content_key(docs["text"]), docs["doc_id"]]
-        untouched = except_keys(docs, keys, touched.select("node", "doc_id"))
-        repeated = with_keys(docs, keys, touched.where("kept").select("node", "doc_id"))
-        one = F.min_by("row", F.to_json("row")).alias("row")
-        chosen = boxed(repeated, node=content_key("text")).groupBy("node").agg(one)
-        return untouched.union(unboxed(chosen))
-
-    def _verdicts(self, docs: DataFrame) -> DataFrame:
-        texts = docs.select("doc_id", content_key("text").alias("node"), "text")
-        buckets = over_texts(self._buckets, "array<bigint>", "text").alias("buckets")
-        sketches = with_ids(texts.select("doc_id", "node", buckets), "serial")
-        members = scratch_table(pivoted_buckets(sketches).drop("table").distinct())
-        needed = with_keys(texts, [texts["node"]], scratch_table(members.select("node").distinct()))
-        contents = scratch_table(needed.select("node", readable("text").alias("text")).distinct())
-        leaders = scratch_table(self._leaders(members, contents))
-        links = leaders.select("node", "leader").union(self._other_links(members, leaders, contents))
-        return with_components(sketches.drop("buckets"), links, "doc_id")
-
-    def _leaders(self, members: DataFrame, contents: DataFrame) -> DataFrame:
-        """Each node's `load` and `leader`: its best pivot if the two are similar, or else itself."""
-        best = F.max(F.struct("standing", "pivot"))["pivot"].alias("pivot")
-        pivots = contents.selectExpr("node AS pivot", "text AS pivot_text")
-        pairs = skew_join(contents.join(members.groupBy("node").agg(best), "node"), pivots, ["pivot"])
-        similar = over_texts(self._are_similar, "boolean", "text", F.col("pivot_text"))
-        return pairs.select(
-            "node",
-            F.when(similar, F.col("pivot")).otherwise(F.col("node")).alias("leader"),
-            F.greatest(F.octet_length("text"), F.lit(_MIN_LOAD)).alias("load"),
-        )
-
-    def _other_links(self, members: DataFrame, leaders: DataFrame, contents: DataFrame) -> DataFrame:
-        """Links between leaders, from the groups in which some member doesn't follow the pivot's."""
-        led = members.select("pivot", "node").join(leaders, "node")
-        led = skew_join(led, leaders.selectExpr("node AS pivot", "leader AS main"), ["pivot"])
-        led = led.withColumn("settled", F.expr("leader = main")).drop("main")
-        schema = "node binary, root binary"
-        return compare_in_cells(led, contents, self._link_cell, schema, self.tile_bytes)
-
-    def _buckets(self, texts: pa.Array) -> pa.Array:
+
+    def buckets(self, texts: pa.Array) -> pa.Array:
+        """A hash of each band of each text's signature; none for a text without words."""
         weighted = WeightedShingles.of(texts, self.width)
         has_words = weighted.hashes.lengths > 0
         signatures = weighted.signatures(self.bands * self.band_size)[has_words]
@@ -110,12 +60,12 @@ class NearDeduplicator:
         offsets = offsets_of(has_words * self.bands)
         return pa.ListArray.from_arrays(offsets, keys.ravel().view(np.int64))
 
-    def _are_similar(self, texts: pa.Array, others: pa.Array) -> np.ndarray:
+    def are_similar(self, texts: pa.Array, others: pa.Array) -> np.ndarray:
         first, second = (WeightedShingles.of(side, self.width) for side in (texts, others))
         similarities = [probability_jaccard(first[i], second[i]) for i in range(len(texts))]
         return np.array(similarities) >= self.threshold - _TOLERANCE
 
-    def _link_cell(self, cell: pa.Table) -> pa.Table:
+    def link_cell(self, cell: pa.Table) -> pa.Table:
         """A link for each leader of the cell that similar texts join to another.
 
         Texts that are joined already aren't compared. Nor are those whose shared weight is below
@@ -142,3 +92,58 @@ class NearDeduplicator:
                     roots[roots == ours] = its
         links = pa.table({"node": leaders.dictionary, "root": leaders.dictionary.take(roots)})
         return links.filter(roots != np.arange(len(roots)))
+
+
+def near_duplicate_groups(
+    docs: DataFrame, matcher: ShingleMatcher = ShingleMatcher(), tile_bytes: int = _TILE_BYTES
+) -> DataFrame:
+    """For each row: `doc_id`, `component_id` (its group's smallest id), `group_size` and `kept`.
+
+    A text without words joins only identical texts, and null counts as empty. Repeated rows belong
+    to one group, and an id that comes with different texts is as many documents. Exactly one row
+    of a group is kept, a null id only if there is no other. Other columns are ignored. A task
+    compares at most two tiles of about `tile_bytes` of text at a time.
+    """
+    verdicts = _verdicts(docs, matcher, tile_bytes)
+    return verdicts.select("doc_id", "component_id", "group_size", "kept")
+
+
+def drop_near_duplicates(docs: DataFrame, matcher: ShingleMatcher = ShingleMatcher()) -> DataFrame:
+    """The rows that `near_duplicate_groups` keeps, with all their columns."""
+    grouped = _verdicts(docs, matcher, _TILE_BYTES).where("group_size > 1")
+    fates = grouped.groupBy("node", "doc_id").agg(F.expr("count(*) copies"), F.expr("any(kept) kept"))
+    touched = scratch_table(fates.where("copies > 1 OR NOT kept"))
+    keys = [content_key(docs["text"]), docs["doc_id"]]
+    untouched = except_keys(docs, keys, touched.select("node", "doc_id"))
+    repeated = with_keys(docs, keys, touched.where("kept").select("node", "doc_id"))
+    one = F.min_by("row", F.to_json("row")).alias("row")
+    return untouched.union(unboxed(boxed(repeated, node=keys[0]).groupBy("node").agg(one)))
+
+
+def _verdicts(docs: DataFrame, matcher: ShingleMatcher, tile_bytes: int) -> DataFrame:
+    texts = docs.select("doc_id", content_key("text").alias("node"), "text")
+    buckets = over_texts(matcher.buckets, "array<bigint>", "text").alias("buckets")
+    sketches = with_ids(texts.select("doc_id", "node", buckets), "serial")
+    members = scratch_table(pivoted_buckets(sketches).drop("table").distinct())
+    needed = with_keys(texts, [texts["node"]], scratch_table(members.select("node").distinct()))
+    contents = scratch_table(needed.select("node", readable("text").alias("text")).distinct())
+    leaders = scratch_table(_leaders(members, contents, matcher))
+
+    led = members.select("pivot", "node").join(leaders, "node")
+    led = skew_join(led, leaders.selectExpr("node AS pivot", "leader AS main"), ["pivot"])
+    led = led.withColumn("settled", F.expr("leader = main")).drop("main")
+    others = compare_in_cells(led, contents, matcher.link_cell, "node binary, root binary", tile_bytes)
+    links = leaders.select("node", "leader").union(others)
+    return with_components(sketches.drop("buckets"), links, "doc_id")
+
+
+def _leaders(members: DataFrame, contents: DataFrame, matcher: ShingleMatcher) -> DataFrame:
+    """Each node's `load` and `leader`: its best pivot if the two are similar, or else itself."""
+    best = members.groupBy("node").agg(F.max(F.struct("standing", "pivot"))["pivot"].alias("pivot"))
+    pivots = contents.selectExpr("node AS pivot", "text AS pivot_text")
+    similar = over_texts(matcher.are_similar, "boolean", "text", F.col("pivot_text"))
+    return skew_join(contents.join(best, "node"), pivots, ["pivot"]).select(
+        "node",
+        F.when(similar, F.col("pivot")).otherwise(F.col("node")).alias("leader"),
+        F.greatest(F.octet_length("text"), F.lit(_MIN_LOAD)).alias("load"),
+    )

@@ -10,7 +10,7 @@ from playmart.llm.corpus import read_table, table_path, word_count
 from playmart.llm.embedding_dedup import embedding_duplicates
 from playmart.llm.exact_dedup import ExactDeduplicator
 from playmart.llm.mixing import cycled_weights, mix_sources
-from playmart.llm.near_dedup import NearDeduplicator
+from playmart.llm.near_dedup import near_duplicate_groups
 from playmart.llm.packing import pack_pieces
 from playmart.llm.quality import train_quality_model
 from playmart.llm.token_counts import count_tokens
@@ -87,7 +87,7 @@ def packed_pieces(
 
 def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: five-word shingles, a similarity of 0.8 or more."""
-    return NearDeduplicator().groups(read_table(spark, data_dir, "documents"))
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
 def read_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from playmart.llm.candidates import LEFT, RIGHT, compare_in_cells
-from playmart.llm.near_dedup import NearDeduplicator
+from playmart.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from playmart.llm.probminhash import WeightedShingles, probability_jaccard
 from tests.comparing import assert_same_rows
 from tests.llm.samples import documents, edited, frame, prose, smallest_reachable
@@ -57,7 +57,7 @@ def test_families_chains_and_shared_passages_match_brute_force(spark, without_br
     links = [(a, b) for a, b in pairs if similarity(weights[a], weights[b]) >= 0.8 - 1e-9]
     roots = smallest_reachable(len(texts), links)
     assert 50 < len(set(roots)) < 120
-    groups = NearDeduplicator(tile_bytes=30_000).groups(documents(spark, texts))
+    groups = near_duplicate_groups(documents(spark, texts), tile_bytes=30_000)
     assert_same_rows(groups, [(n, r, roots.count(r), n == r) for n, r in enumerate(roots)])
 
 
@@ -69,7 +69,7 @@ def test_one_row_of_each_odd_group_stays_with_all_its_columns(spark):
     go += [(8, edited(Random(4), long, 2000)), (10, "a b c d e f g h i")]
     rows = [(*row, "x", "y") for row in stay + go]
     docs = frame(spark, "doc_id bigint, text string, node string, row string", rows)
-    assert_same_rows(NearDeduplicator().drop_duplicates(docs), rows[: len(stay)])
+    assert_same_rows(drop_near_duplicates(docs), rows[: len(stay)])
 
 
 def test_a_large_group_is_tiled_so_that_unsettled_members_meet_all_others_once(spark):
