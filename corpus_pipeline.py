@@ -33,7 +33,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of near copies. Null counts as empty."""
+    """Keep the row with the smallest id of each group of near copies. Null counts as empty."""
     return drop_near_duplicates(docs)
 
 

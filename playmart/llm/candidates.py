@@ -77,7 +77,7 @@ def compare_in_cells(
     )
     place = F.xxhash64("pivot", F.least("own", "other"), F.greatest("own", "other"))
     cell = F.when(is_small, F.pmod(place, F.lit(shared_cells))).otherwise(place)
-    role = F.expr(f"CASE WHEN own < other THEN {LEFT} WHEN own > other THEN {RIGHT} ELSE {BOTH} END")
+    role = F.when(F.expr("own < other"), LEFT).when(F.expr("own > other"), RIGHT).otherwise(BOTH)
     cells = tiled.withColumns({"cell": cell, "role": role}).drop("total", "open", "own", "other")
     return spread(cells, "cell").groupBy("cell").applyInArrow(lambda rows: compare(rows), schema)
 

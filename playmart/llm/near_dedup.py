@@ -111,7 +111,9 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, matcher: ShingleMatcher = ShingleMatcher()) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps, with all their columns."""
     grouped = _verdicts(docs, matcher, _TILE_BYTES).where("group_size > 1")
-    fates = grouped.groupBy("node", "doc_id").agg(F.expr("count(*) copies"), F.expr("any(kept) kept"))
+    fates = grouped.groupBy("node", "doc_id").agg(
+        F.count("*").alias("copies"), F.some("kept").alias("kept")
+    )
     touched = scratch_table(fates.where("copies > 1 OR NOT kept"))
     keys = [content_key(docs["text"]), docs["doc_id"]]
     untouched = except_keys(docs, keys, touched.select("node", "doc_id"))
@@ -132,7 +134,8 @@ def _verdicts(docs: DataFrame, matcher: ShingleMatcher, tile_bytes: int) -> Data
     led = members.select("pivot", "node").join(leaders, "node")
     led = skew_join(led, leaders.selectExpr("node AS pivot", "leader AS main"), ["pivot"])
     led = led.withColumn("settled", F.expr("leader = main")).drop("main")
-    others = compare_in_cells(led, contents, matcher.link_cell, "node binary, root binary", tile_bytes)
+    schema = "node binary, root binary"
+    others = compare_in_cells(led, contents, matcher.link_cell, schema, tile_bytes)
     links = leaders.select("node", "leader").union(others)
     return with_components(sketches.drop("buckets"), links, "doc_id")
 

@@ -7,5 +7,6 @@ from playmart.session import settings
 @pytest.fixture
 def without_broadcasts(spark):
     """The plans that a corpus gets when nothing of it is small."""
-    with settings(spark, {BROADCAST_KEYS_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    limits = [BROADCAST_KEYS_SETTING, "spark.sql.autoBroadcastJoinThreshold"]
+    with settings(spark, dict.fromkeys(limits, "-1")):
         yield

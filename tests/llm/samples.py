@@ -55,7 +55,7 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
 
 
 def document_rows(texts: Iterable[str | None]) -> list[tuple]:
-    return [(n, text, "xx", f"s{n % 3}", text and len(text) or None) for n, text in enumerate(texts)]
+    return [(n, text, "xx", f"s{n % 3}", len(text or "")) for n, text in enumerate(texts)]
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

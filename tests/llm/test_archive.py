@@ -19,8 +19,8 @@ PAGES = "page_id bigint, url string, html string, size string"
 
 
 def record(block, kind=b"application/http; msgtype=response"):
-    header = b"WARC/1.0\r\ncontent-type:  %s\r\nX-Odd: \xff\r\nCONTENT-LENGTH: %d" % (kind, len(block))
-    return b"\r\n\r\n".join([header, block, b""])
+    header = b"WARC/1.0\r\ncontent-type:  %s\r\nX-Odd: \xff\r\nCONTENT-LENGTH: %d"
+    return b"\r\n\r\n".join([header % (kind, len(block)), block, b""])
 
 
 def records_of(spark, records):
@@ -72,7 +72,7 @@ def test_foreign_files_survive_the_archive_with_each_payload_stored_once(
     spark, archive, tmp_path, without_broadcasts
 ):
     image = bytes(range(256)) + b"\r\n\r\n\xf0"
-    first = [record(b"HTTP/1.1 200 OK\r\nA: \xe9\r\n\r\n" + image), record(b"HTTP/1.1 304 Same\r\n")]
+    first = [record(b"HTTP/1.1 200 OK\r\nA: \xe9\r\n\r\n" + image), record(b"HTTP/1.1 304\r\n")]
     second = [record(image, b"image/png"), record(b"", b"text/plain"), first[0]]
     (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, first)))
     (tmp_path / "b.warc").write_bytes(b"".join(second))

@@ -17,7 +17,7 @@ def test_clouds_chains_and_copies_match_brute_force(spark, without_broadcasts):
     cloud = random.normal(size=24) + random.normal(0, 0.13, (150, 24))
     angles = np.arange(25)[:, None] * 0.15
     chain = np.cos(angles) * np.eye(24)[0] + np.sin(angles) * np.eye(24)[1]
-    points = np.concatenate([cloud, chain, random.normal(size=(80, 24)), cloud[[0] * 30], 3 * chain])
+    points = np.vstack([cloud, chain, random.normal(size=(80, 24)), cloud[[0] * 30], 3 * chain])
     labels = (np.arange(len(points)) % 7 == 1) & (np.arange(len(points)) < 150)
     order = random.permutation(len(points))
     points, labels = points[order], labels[order].astype(int)
@@ -25,7 +25,8 @@ def test_clouds_chains_and_copies_match_brute_force(spark, without_broadcasts):
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
     roots = smallest_reachable(len(points), zip(*np.nonzero(linked)))
-    expected = [(n, int(linked[n].sum()) - 1, r, n == r, roots.count(r)) for n, r in enumerate(roots)]
+    links = (linked.sum(axis=1) - 1).tolist()
+    expected = [(n, links[n], r, n == r, roots.count(r)) for n, r in enumerate(roots)]
     vectors = frame(spark, VECTORS, zip(range(len(points)), points.tolist(), labels.tolist()))
     assert_same_rows(embedding_duplicates(vectors, tile_rows=40), expected)
 

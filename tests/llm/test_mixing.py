@@ -27,7 +27,11 @@ def test_seats_go_to_the_highest_quotients(spark):
     for _ in range(60):
         votes = [random.randrange(10 ** random.randrange(5)) for _ in range(random.randint(1, 12))]
         houses.append((votes, random.randrange(300)))
-    rows = [(h, p, n, seats) for h, (votes, seats) in enumerate(houses) for p, n in enumerate(votes)]
+    rows = [
+        (house, party, count, seats)
+        for house, (votes, seats) in enumerate(houses)
+        for party, count in enumerate(votes)
+    ]
     parties = frame(spark, "house int, party int, votes bigint, seats bigint", rows)
     quotas = [row.quota for row in sorted(sainte_lague(parties, ["house"], "party").collect())]
     assert quotas[:3] == [3, 2, 2]

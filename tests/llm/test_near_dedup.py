@@ -64,7 +64,7 @@ def test_families_chains_and_shared_passages_match_brute_force(spark, without_br
 def test_one_row_of_each_odd_group_stays_with_all_its_columns(spark):
     long = prose(Random(3), 250_000)
     stay = [(1, None), (3, " "), (4, "Two words"), (6, "two other"), (7, long), (None, "no id")]
-    stay += [(9, "a b c d e f g h"), (11, "p q r s t u v"), (12, "p q r s t u v w"), (12, "same id")]
+    stay += [(9, "a b c d e f g h"), (11, "p q r s t u v"), (12, "p q r s t u v w"), (12, "twin")]
     go = [(2, ""), (5, "two\nWORDS"), (4, "Two words"), (None, "two words"), (None, "no id")]
     go += [(8, edited(Random(4), long, 2000)), (10, "a b c d e f g h i")]
     rows = [(*row, "x", "y") for row in stay + go]

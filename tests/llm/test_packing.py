@@ -15,8 +15,15 @@ from playmart.llm.packing_plan import best_fit, exact_fits, fit_repeats, plan_pa
 from playmart.llm.queries import PACKING_TOKENIZER, packing_manifest
 from playmart.llm.token_ids import token_pieces
 from tests.comparing import assert_same_rows, partition_sizes
-from tests.llm.samples import DOCUMENT, ODD_TEXTS, document_rows, documents, frame, prose
-from tests.llm.samples import tokenizer_file
+from tests.llm.samples import (
+    DOCUMENT,
+    ODD_TEXTS,
+    document_rows,
+    documents,
+    frame,
+    prose,
+    tokenizer_file,
+)
 
 
 @pytest.fixture(scope="module")

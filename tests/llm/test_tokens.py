@@ -1,5 +1,6 @@
 """Counts and ids equal those of the tokenizer libraries."""
 
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -16,8 +17,15 @@ from playmart.llm.queries import token_counts
 from playmart.llm.ragged import Ragged
 from playmart.llm.token_counts import PieceCounter, count_tokens
 from playmart.llm.token_ids import TextEncoder
-from tests.llm.samples import DOCUMENT, ODD_TEXTS, add_file, document_rows, documents, prose
-from tests.llm.samples import tokenizer_file
+from tests.llm.samples import (
+    DOCUMENT,
+    ODD_TEXTS,
+    add_file,
+    document_rows,
+    documents,
+    prose,
+    tokenizer_file,
+)
 
 PIECES = "piece_bpe_32k.model"
 WORDS = "word_bpe_49k.json"
@@ -48,9 +56,9 @@ def as_lists(ragged):
 
 
 def merged_one_by_one(symbols, merges):
-    while found := [(merges[p][0], i) for i, p in enumerate(zip(symbols, symbols[1:])) if p in merges]:
-        _, place = min(found)
-        symbols = [*symbols[:place], merges[tuple(symbols[place:][:2])][1], *symbols[place + 2 :]]
+    while found := [(merges[p][0], i, p) for i, p in enumerate(pairwise(symbols)) if p in merges]:
+        _, place, pair = min(found)
+        symbols = [*symbols[:place], merges[pair][1], *symbols[place + 2 :]]
     return symbols
 
 

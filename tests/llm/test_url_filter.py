@@ -58,7 +58,8 @@ def test_long_histories_match_replaying_the_list(spark, without_broadcasts):
     patterns = ["a.example", "a.example/x", "b.a.example"]
 
     def moment():
-        return datetime(1970, 1, 1) + timedelta(seconds=random.uniform(-1, 1) * 9 ** random.randrange(9))
+        seconds = random.uniform(-1, 1) * 9 ** random.randrange(9)
+        return datetime(1970, 1, 1) + timedelta(seconds=seconds)
 
     actions = ["block", "allow", "remove", "remove"]
     entries = [(random.choice(patterns), random.choice(actions), moment()) for _ in range(300)]
