@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.rows import spread, task_count
-from playmart.session import fits_broadcast
+from playmart.session import fits_broadcast, scratch_table
 
 
 def lookup_join(
@@ -19,17 +19,33 @@ def lookup_join(
     """An inner or left join of many `rows` to a `lookup` of any size.
 
     A lookup within the session's broadcast threshold is broadcast, and the rows stay in place.
-    Beyond it, the keys of the rows are counted first. The rows of each hot key are then salted
-    over all tasks, and only that key's lookup rows are copied to meet them.
+    Beyond it, the keys of the rows are counted first. The rows of each hot key are then salted in
+    proportion to their number, and only that key's lookup rows are copied to meet them.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    tasks, key_hash = task_count(rows.sparkSession), _shared_hash(rows, lookup, keys)
-    salts = F.when(key_hash.isin(_hot_values(rows, key_hash, tasks)), tasks).otherwise(1)
+    key_hash = _shared_hash(rows, lookup, keys)
+    hot = F.broadcast(scratch_table(salt_counts(rows, key_hash, task_count(rows.sparkSession))))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        heated = side.withColumn("_key_hash", key_hash).join(hot, "_key_hash", "left")
+        return heated.withColumn("_salt", salt).drop("_key_hash", "_salts")
+
     # Unlike a random salt, a row's partition number is the same when a lost task runs again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    rows = salted(rows, F.spark_partition_id() % salts)
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def salt_counts(rows: DataFrame, key_hash: Column, tasks: int) -> DataFrame:
+    """Each `_key_hash` with over half a task's share of the rows, and `_salts` for each such half.
+
+    That is fewer than 2 * `tasks` keys and 4 * `tasks` salts in all, whatever the data.
+    """
+    counts = rows.groupBy(key_hash.alias("_key_hash")).count()
+    halves = F.try_divide("count", counts.agg(F.sum("count")).scalar()) * 2 * tasks
+    return counts.where(halves > 1).select("_key_hash", F.ceil(halves).cast("int").alias("_salts"))
 
 
 def skew_join(
@@ -94,11 +110,3 @@ def _shared_hash(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Col
         if left[key] != right[key]:
             raise TypeError(f"join key {key} is {left[key]} on one side, {right[key]} on the other")
     return F.hash(*keys)
-
-
-def _hot_values(rows: DataFrame, value: Column, tasks: int) -> list[int]:
-    """The values that hold over half of one task's share of the rows: fewer than 2 * `tasks`."""
-    counts = rows.select(value.alias("value")).rollup("value").count()
-    heaviest = dict(counts.orderBy(F.desc("count")).take(2 * tasks))
-    total = heaviest.pop(None, 0)
-    return sorted(value for value, count in heaviest.items() if count * 2 * tasks > total)

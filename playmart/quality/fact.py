@@ -9,9 +9,9 @@ from playmart.functions.clock import date_of
 from playmart.functions.values import is_play, present, sum_where
 from playmart.operators.joins import skew_join, without_keys
 from playmart.operators.rows import top_per_group
-from playmart.session import checkpointed
+from playmart.session import checkpointed, scratch_table
 from playmart.star.rows import is_complete_play
-from playmart.star.views import Star, play_counts
+from playmart.star.views import Star
 from playmart.warehouse import Table
 from playmart.warehouse.schema import DIMENSIONS
 
@@ -22,7 +22,8 @@ _SONG = ["artist", "song"]
 
 def join_outcomes(star: Star) -> DataFrame:
     """For each dimension, the fact rows that find no partner in it and those that find several."""
-    return reduce(DataFrame.union, (_join_outcome(star, table) for table in DIMENSIONS))
+    fact = scratch_table(star.weighted_plays(*(key for table in DIMENSIONS for key in table.key)))
+    return reduce(DataFrame.union, (_join_outcome(fact, star, table) for table in DIMENSIONS))
 
 
 def heaviest_key_values(
@@ -88,10 +89,11 @@ def _catalog_songs(catalog: DataFrame) -> DataFrame:
     return catalog.selectExpr("artist_name AS artist", "title AS song")
 
 
-def _join_outcome(star: Star, dimension: Table) -> DataFrame:
+def _join_outcome(fact: DataFrame, star: Star, dimension: Table) -> DataFrame:
     """Both sides are counted per key first, so the join meets every key once."""
     partners = star.read(dimension).groupBy(*dimension.key).agg(F.count("*").alias("partners"))
-    keys = play_counts(star, *dimension.key).join(partners, list(dimension.key), "left")
+    counts = fact.groupBy(*dimension.key).agg(F.sum("plays").alias("play_count"))
+    keys = counts.join(partners, list(dimension.key), "left")
     return keys.select(
         F.lit(dimension.name).alias("dimension"),
         F.zeroifnull(F.sum("play_count")).alias("fact_rows"),

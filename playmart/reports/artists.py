@@ -92,7 +92,8 @@ def paid_listening_share(star: Star) -> DataFrame:
         .groupBy("month_start", "artist_id")
         .agg(F.sum("plays").alias("play_count"), F.expr("sum(plays / user_plays) AS user_weight"))
     )
-    return skew_join(artists, months, ["month_start"]).selectExpr(
+    # The years 1 to 9999 have fewer than 120,000 months.
+    return artists.join(F.broadcast(months), "month_start").selectExpr(
         "month_start",
         "artist_id",
         "play_count",

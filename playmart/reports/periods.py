@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import date_of, month_of, timestamp_of, week_of, weekday_of
 from playmart.functions.values import present, sum_where
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import broadcast_if_small, skew_join
 from playmart.operators.rows import top_per_group
 from playmart.session import checkpointed, scratch_table
 from playmart.star.views import Star, play_counts
@@ -85,7 +85,7 @@ def _previous_positions(weekly: DataFrame, chart: DataFrame) -> DataFrame:
         "play_count > charted_plays OR (play_count = charted_plays AND song_id <= charted_id)"
     )
     return (
-        skew_join(weekly, marks, ["week_start"])
+        skew_join(weekly, broadcast_if_small(checkpointed(marks), 1_000_000), ["week_start"])
         .where(as_good)
         .groupBy(F.date_add("week_start", 7).alias("week_start"), F.expr("charted_id AS song_id"))
         .agg(F.count("*").cast("int").alias("previous_position"))
