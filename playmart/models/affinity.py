@@ -8,7 +8,7 @@ from playmart.functions.values import is_play, present
 from playmart.operators.communities import communities
 from playmart.operators.cooccurrence import frequent_pairs
 from playmart.operators.joins import skew_join
-from playmart.operators.rows import number_rows, top_per_group
+from playmart.operators.rows import number_rows
 from playmart.operators.similarity import similar_sets
 from playmart.session import scratch_table
 
@@ -40,27 +40,19 @@ def listener_pairs(events: DataFrame, min_jaccard: float = 0.5, min_songs: int =
     return pairs.toDF("user_a", "user_b", "shared_songs", "jaccard")
 
 
-def taste_communities(events: DataFrame, min_sessions: int = 2, iterations: int = 6) -> DataFrame:
+def taste_communities(events: DataFrame) -> DataFrame:
     """Split the artists played in sessions into groups that are often played together.
 
-    Two artists are linked by the number of sessions they share, from `min_sessions` on. An artist
-    without links joins the community that leads most of its sessions, or else stays alone. A
-    `community` is named after its artist with the most `sessions`.
+    Every session counts, whatever its size. A `community` is named after its artist with the most
+    `sessions`.
     """
     plays = events.where(is_play() & present(*SESSION, "artist"))
-    visits = scratch_table(plays.select(*SESSION, "artist").distinct())
+    visits = scratch_table(plays.select(F.struct(*SESSION).alias("basket"), "artist").distinct())
     played = visits.groupBy("artist").agg(F.count("*").alias("sessions"))
-    artists = scratch_table(number_rows(played, ["artist"], "node"))
-    members = skew_join(visits, artists, ["artist"]).drop("artist")
+    artists = scratch_table(number_rows(played, ["artist"], "item"))
+    labels = communities(skew_join(visits, artists, ["artist"]).select("basket", "item"))
 
-    baskets = members.select(F.struct(*SESSION).alias("basket"), F.col("node").alias("item"))
-    links = scratch_table(frequent_pairs(baskets, min_sessions))
-    edges = links.selectExpr("stack(2, item_a, item_b, item_b, item_a)", "together")
-    linked = communities(edges.toDF("src", "dst", "weight"), iterations)
-    labels = scratch_table(linked.union(_adopted(members, linked)))
-
-    placed = artists.join(labels, "node", "left")
-    placed = placed.selectExpr("artist", "sessions", "coalesce(community, node) AS label")
+    placed = artists.join(labels.withColumnRenamed("community", "label"), "item")
     groups = placed.groupBy("label").agg(
         F.min(F.struct(-F.col("sessions"), "artist"))["artist"].alias("community"),
         F.count("*").alias("community_size"),
@@ -68,18 +60,3 @@ def taste_communities(events: DataFrame, min_sessions: int = 2, iterations: int
     return skew_join(placed, groups, ["label"]).select(
         "artist", "community", "community_size", "sessions"
     )
-
-
-def _adopted(members: DataFrame, linked: DataFrame) -> DataFrame:
-    """A community for each artist that is not `linked`, by the vote of its sessions."""
-    labelled = skew_join(members, linked, ["node"], "left")
-    leading = _winners(labelled.where(present("community")), SESSION)
-    strays = labelled.where("community IS NULL").drop("community")
-    return _winners(skew_join(strays, leading, SESSION), ["node"])
-
-
-def _winners(votes: DataFrame, keys: list[str]) -> DataFrame:
-    """An artist that everyone plays says little about taste, and so has a light vote."""
-    counted = votes.groupBy(*keys, "community").agg(F.sum(1 / F.sqrt("sessions")).alias("votes"))
-    winners = top_per_group(counted, keys, [F.desc("votes"), "community"], 1)
-    return winners.select(*keys, "community")

@@ -2,20 +2,21 @@
 
 The model asks how listeners come across a song: it is popular, it tends to follow a song they
 play, or it is by an artist they play. A score is the chance of reaching the song in one of these
-ways. Each way offers a user a short list, so users and songs are never paired in full.
+ways. Each way nominates a user's best unheard songs, going as far down its lists as the user's
+heard songs can make necessary. Every nominee is then scored with all three terms in full.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from playmart.behaviour.sessions import SONG
 from playmart.functions.clock import epoch_millis
 from playmart.functions.values import present
 from playmart.models.scores import report_score
-from playmart.models.sequences import likely_followers
-from playmart.operators.joins import lookup_join, skew_join
+from playmart.models.sequences import transitions
+from playmart.operators.joins import lookup_join, skew_join, without_keys
 from playmart.operators.rows import number_rows, repeat_rows, spread, top_per_group
 from playmart.session import checkpointed, scratch_table
 from playmart.star.rows import is_complete_play
@@ -59,13 +60,17 @@ def recommend(warehouse: Warehouse, events: DataFrame, cutoff: datetime, limit:
     heard = scratch_table(_listening_histories(training))
     baseline = scratch_table(_popular_unheard(heard, songs.count(), limit))
     # Every heard song leads to many offers, so all cores are used even where histories are small.
-    seeds = spread(heard, *_USER_SONG)
-    offers = (
-        baseline.select(*_USER_SONG, F.lit(0.0).alias("chance"))
-        .union(_by_followers(seeds, training, limit))
-        .union(_by_artists(seeds, songs, limit))
+    seeds = spread(heard, *_USER_SONG).withColumnRenamed("rank", "seed")
+    followers = scratch_table(_followers(training))
+    by_artist = scratch_table(_ranked_lists(songs, "artist", "listeners"))
+    liked = scratch_table(_liked_artists(heard, songs))
+    nominees = scratch_table(
+        baseline.union(_nominees(seeds, followers, "seed", heard, limit))
+        .union(_nominees(liked, by_artist, "artist", heard, limit))
+        .distinct()
     )
-    best = scratch_table(_best_unheard(offers, heard, songs, limit))
+    scored = _scores(nominees, seeds, followers, liked, by_artist)
+    best = scratch_table(top_per_group(scored, ["user_id"], [F.desc("score"), "rank"], limit))
     warehouse.overwrite(RECOMMENDATIONS, skew_join(best, songs, ["rank"]))
     report_score(warehouse, RECOMMENDATIONS.name, "hits", *_hits(best, baseline, later))
 
@@ -77,13 +82,13 @@ def _ranked_songs(plays: DataFrame) -> DataFrame:
 
 
 def _listening_histories(plays: DataFrame) -> DataFrame:
-    """Each song that a user played, with its part of their plays and their number of songs."""
+    """Each song that a user played, with its part of their plays (`liking`) and `user_songs`."""
     heard = checkpointed(plays.groupBy(*_USER_SONG).count())
     users = heard.groupBy("user_id").agg(
         F.count("*").alias("user_songs"), F.sum("count").alias("user_plays")
     )
     histories = skew_join(heard, users, ["user_id"])
-    return histories.selectExpr(*_USER_SONG, "count / user_plays AS play_share", "user_songs")
+    return histories.selectExpr(*_USER_SONG, "count / user_plays AS liking", "user_songs")
 
 
 def _popular_unheard(heard: DataFrame, song_count: int, limit: int) -> DataFrame:
@@ -94,35 +99,63 @@ def _popular_unheard(heard: DataFrame, song_count: int, limit: int) -> DataFrame
     return top_per_group(unheard, ["user_id"], ["rank"], limit).select(*_USER_SONG)
 
 
-def _by_followers(heard: DataFrame, plays: DataFrame, limit: int) -> DataFrame:
-    followers = likely_followers(plays, ["rank"], limit, _FOLLOWER_SMOOTHING)
-    followers = scratch_table(followers.select("rank", "next_rank", "probability"))
-    chance = F.col("play_share") * F.col("probability") * _FOLLOWER_WEIGHT
-    return skew_join(heard, followers, ["rank"]).select("user_id", "next_rank", chance)
+def _followers(plays: DataFrame) -> DataFrame:
+    moves = transitions(plays, ["rank"]).toDF("seed", "rank", "moves")
+    return _ranked_lists(moves, "seed", "moves", _FOLLOWER_SMOOTHING)
 
 
-def _by_artists(heard: DataFrame, songs: DataFrame, limit: int) -> DataFrame:
-    artists = songs.groupBy("artist").agg(F.sum("listeners").alias("artist_listeners"))
-    best_known = top_per_group(songs, ["artist"], ["rank"], limit).join(artists, "artist")
-    best_known = best_known.selectExpr("artist", "rank", "listeners / artist_listeners AS fame")
+def _liked_artists(heard: DataFrame, songs: DataFrame) -> DataFrame:
+    """Per user and artist: the number of heard songs, and their part of all that the user heard."""
     credited = skew_join(heard, songs.select("rank", "artist"), ["rank"])
-    liked = credited.groupBy("user_id", "artist").agg(F.expr("sum(1 / user_songs) AS liking"))
-    chance = F.col("liking") * F.col("fame") * _ARTIST_WEIGHT
-    return skew_join(liked, scratch_table(best_known), ["artist"]).select(*_USER_SONG, chance)
+    return credited.groupBy("user_id", "artist").agg(
+        F.expr("count(*) / max(user_songs) AS liking"), F.count("*").alias("user_songs")
+    )
+
+
+def _ranked_lists(entries: DataFrame, key: str, weight: str, smoothing: float = 0.0) -> DataFrame:
+    """The songs of each `key`, with their `place` in its list and their `part` of its weight."""
+    whole = Window.partitionBy(key)
+    place = F.row_number().over(whole.orderBy(F.desc(weight), "rank"))
+    part = F.col(weight) / (F.sum(weight).over(whole) + smoothing)
+    return entries.withColumns({"place": place, "part": part})
+
 
+def _nominees(
+    tastes: DataFrame, lists: DataFrame, key: str, heard: DataFrame, limit: int
+) -> DataFrame:
+    """Each user's best unheard songs from the `lists` that their `tastes` name.
 
-def _best_unheard(offers: DataFrame, heard: DataFrame, songs: DataFrame, limit: int) -> DataFrame:
-    """Add up each user's offers of a song. A null offer marks the songs they have heard."""
-    marked = offers.union(heard.select(*_USER_SONG, F.lit(None)))
-    candidates = marked.groupBy(*_USER_SONG).agg(
-        F.sum("chance").alias("chance"), F.every(present("chance")).alias("unheard")
+    A list is read `limit` places beyond the songs that the user may have heard of it. Places are
+    joined in blocks of doubling size, so the rest of a long list never meets the user.
+    """
+    depth = F.col("user_songs") + limit
+    asked = tastes.withColumn("block", F.explode(F.sequence(F.lit(1), F.length(F.bin(depth)))))
+    met = skew_join(asked, lists.withColumn("block", F.length(F.bin("place"))), [key, "block"])
+    offers = met.where(F.col("place") <= depth).groupBy(*_USER_SONG)
+    chances = offers.agg(_rounded(F.sum(F.col("liking") * F.col("part"))).alias("chance"))
+    unheard = without_keys(chances, heard, _USER_SONG)
+    return top_per_group(unheard, ["user_id"], [F.desc("chance"), "rank"], limit).select(_USER_SONG)
+
+
+def _scores(
+    nominees: DataFrame, seeds: DataFrame, followers: DataFrame, liked: DataFrame, songs: DataFrame
+) -> DataFrame:
+    """A user has few nominees, so each can look up its step from every song the user has heard."""
+    steps = skew_join(skew_join(seeds, nominees, ["user_id"]), followers, ["seed", "rank"])
+    following = steps.groupBy(*_USER_SONG).agg(F.expr("sum(liking * part) AS following"))
+    known = skew_join(nominees, songs, ["rank"]).join(liked, ["user_id", "artist"], "left")
+    score = (
+        _POPULAR_WEIGHT * F.col("listeners") / songs.agg(F.sum("listeners")).scalar()
+        + _FOLLOWER_WEIGHT * F.zeroifnull("following")
+        + _ARTIST_WEIGHT * F.zeroifnull("liking") * F.col("part")
     )
-    share = F.col("listeners") / songs.agg(F.sum("listeners")).scalar()
-    unheard = skew_join(candidates.where("unheard"), songs.select("rank", "listeners"), ["rank"])
-    # The last bits depend on the order of summing, and would break ties differently in every run.
-    score = F.rint((F.col("chance") + share * _POPULAR_WEIGHT) * 2**40) / 2**40
-    scored = unheard.select(*_USER_SONG, score.alias("score"))
-    return top_per_group(scored, ["user_id"], [F.desc("score"), "rank"], limit)
+    scored = known.join(following, _USER_SONG, "left")
+    return scored.select(*_USER_SONG, _rounded(score).alias("score"))
+
+
+def _rounded(total: Column) -> Column:
+    """The last bits depend on the order of summing, and would break ties differently every run."""
+    return F.rint(total * 2**40) / 2**40
 
 
 def _hits(model: DataFrame, baseline: DataFrame, later: DataFrame) -> Row:

@@ -55,18 +55,13 @@ def transitions(plays: DataFrame, song: Sequence[str]) -> DataFrame:
     return checkpointed(by_pair.agg(F.count("*").alias("transition_count")))
 
 
-def likely_followers(
-    events: DataFrame, song: Sequence[str] = SONG, limit: int = 3, smoothing: float = 0.0
-) -> DataFrame:
-    """The songs that most often follow each song, with their share of all that follow it.
-
-    `smoothing` is added to that total, which lowers the probabilities of rarely played songs.
-    """
-    counts = transitions(events.where(is_play()), song)
-    leaving = counts.groupBy(*song).agg(F.sum("transition_count").alias("leaving"))
-    order = [F.desc("transition_count"), *(f"next_{name}" for name in song)]
-    top = top_per_group(counts, song, order, limit).join(leaving, list(song))
-    return top.withColumn("probability", F.col("transition_count") / (F.col("leaving") + smoothing))
+def likely_followers(events: DataFrame, limit: int = 3) -> DataFrame:
+    """The songs that most often follow each song, with their share of all that follow it."""
+    counts = transitions(events.where(is_play()), SONG)
+    leaving = counts.groupBy(*SONG).agg(F.sum("transition_count").alias("leaving"))
+    order = [F.desc("transition_count"), *(f"next_{name}" for name in SONG)]
+    top = top_per_group(counts, SONG, order, limit).join(leaving, list(SONG))
+    return top.withColumn("probability", F.col("transition_count") / F.col("leaving"))
 
 
 def song_centrality(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

@@ -1,42 +1,77 @@
-"""Communities of a weighted graph, by label propagation under modularity (Barber, Clark 2009)."""
+"""Communities of items that share baskets, found without ever pairing the items.
+
+Items and baskets both carry a label, and the aim is bipartite modularity (Barber, 2007): the share
+of links that stay inside a community, less what chance would give. A hub's community has a high
+chance share, so it doesn't swallow the graph as it would under plain majority. In each iteration
+the baskets follow their items, whole communities merge, and the items follow their baskets.
+"""
+
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.graph import Graph, laid_out
 from playmart.operators.joins import skew_join
 from playmart.session import scratch_table
 
-# If all nodes moved at once, neighbours would swap communities for ever.
-_RESTING_ONE_IN = 8
 
+def communities(members: DataFrame, tolerance: float = 0.002) -> DataFrame:
+    """The `community` of each `item`, from distinct rows of `basket` and whole-numbered `item`.
+
+    Iterations go on until one raises the modularity by less than `tolerance`. Each costs in
+    proportion to the rows and is stored, so a lost executor costs at most that iteration.
+    """
+    links = members
+    for side in ("item", "basket"):
+        degrees = members.groupBy(side).agg(F.count("*").alias(f"{side}_links"))
+        links = skew_join(links, degrees, [side])
+    links = scratch_table(links)
+    total, modularity = max(links.count(), 1), 0.0
+    items = links.selectExpr("item", "item_links AS links", "item AS community").distinct()
+    for iteration in count():
+        baskets = scratch_table(_follow(links, "basket", items, "item", total))
+        if iteration:
+            mergers = _mergers(links, items, baskets, total)
+            moved = skew_join(baskets, mergers, ["community"], "left")
+            baskets = moved.withColumn("community", F.coalesce("target", "community"))
+        items = scratch_table(_follow(links, "item", baskets, "basket", total))
+        earlier, modularity = modularity, (items.agg(F.sum("gain")).first()[0] or 0) / total
+        if modularity < earlier + tolerance:
+            return items.select("item", "community")
+
+
+def _follow(links: DataFrame, side: str, leaders: DataFrame, other: str, total: int) -> DataFrame:
+    """For each node of `side`, the leaders' `community` to which its links most exceed chance."""
+    votes = skew_join(links, leaders.select(other, "community"), [other])
+    votes = votes.groupBy(side, F.col(f"{side}_links").alias("links"), "community").count()
+    sizes = leaders.groupBy("community").agg(F.sum("links").alias("size"))
+    gain = (F.col("count") - F.col("links") / total * F.col("size")).alias("gain")
+    options = skew_join(votes, sizes, ["community"]).groupBy(side, "links")
+    best = options.agg(F.max(F.struct(gain, "community")).alias("best"))
+    return best.select(side, "links", "best.*")
 
-def communities(edges: DataFrame, iterations: int) -> DataFrame:
-    """The `community` of each `node`. `edges` (`src`, `dst`, `weight`) lists both directions.
 
-    A node joins the community to which it has the most weight beyond what chance would give. A
-    hub's community has a high chance weight, so it doesn't swallow the graph as it would under
-    plain majority. Every iteration is stored, so a lost executor costs at most that iteration.
+def _mergers(links: DataFrame, items: DataFrame, baskets: DataFrame, total: int) -> DataFrame:
+    """Each `community` that is to merge, and its `target`.
+
+    Every community proposes to the one that it gains most with. Two that choose each other merge,
+    and one that nobody has chosen follows its choice. Longer chains wait for a later iteration.
     """
-    nodes = scratch_table(edges.groupBy(F.expr("dst node")).agg(F.sum("weight").alias("strength")))
-    total = nodes.agg(F.sum("strength")).first()[0]
-    # A weightless edge to itself lets each node hear of its own community like of any other.
-    with_loops = edges.select("src", "dst", "weight").union(nodes.select("node", "node", F.lit(0)))
-    members = nodes.withColumn("community", F.col("node"))
-    with laid_out(skew_join(with_loops, nodes.withColumnRenamed("node", "dst"), ["dst"])) as graph:
-        for iteration in range(iterations if total else 0):
-            members = scratch_table(_move_nodes(graph, members, total, iteration))
-    return members.drop("strength")
-
-
-def _move_nodes(graph: Graph, members: DataFrame, total: float, iteration: int) -> DataFrame:
-    sizes = members.groupBy("community").agg(F.sum("strength").alias("combined"))
-    offers = graph.send(skew_join(members.drop("strength"), sizes, ["community"]))
-    options = offers.groupBy(F.col("dst").alias("node"), "strength", "community", "combined").agg(
-        F.sum("weight").alias("linked"), F.expr("any(src = dst) AS stays")
-    )
-    others = F.col("combined") - F.when(F.col("stays"), F.col("strength")).otherwise(0)
-    gain = F.col("linked") - F.col("strength") / total * others
-    may_move = F.hash("node", F.lit(iteration)) % _RESTING_ONE_IN != 0
-    best = F.max(F.struct(gain, "community"))["community"].alias("community")
-    return options.where(F.col("stays") | may_move).groupBy("node", "strength").agg(best)
+    labelled = skew_join(links, items.selectExpr("item", "community AS a"), ["item"])
+    labelled = skew_join(labelled, baskets.selectExpr("basket", "community AS b"), ["basket"])
+    between = labelled.where("a != b").selectExpr("stack(2, a, b, b, a) AS (community, target)")
+    ends = items.selectExpr("community", "links AS items", "0L AS baskets")
+    ends = ends.union(baskets.selectExpr("community", "0L", "links")).groupBy("community")
+    sizes = ends.agg(F.expr("struct(sum(items) AS items, double(sum(baskets)) AS baskets) AS own"))
+    pairs = skew_join(between.groupBy("community", "target").count(), sizes, ["community"])
+    pairs = skew_join(pairs, sizes.toDF("target", "its"), ["target"])
+    gain = F.expr(f"count - (own.items * its.baskets + its.items * own.baskets) / {total} AS gain")
+    proposals = pairs.groupBy("community").agg(F.max(F.struct(gain, "target")).alias("best"))
+    proposals = scratch_table(proposals.where("best.gain > 0").select("community", "best.target"))
+
+    answered = skew_join(proposals, proposals.toDF("target", "answer"), ["target"])
+    couples = answered.where("community = answer AND community > target").select(proposals.columns)
+    chosen = proposals.selectExpr("target AS community").distinct()
+    unchosen = proposals.join(chosen, "community", "left_anti")
+    followers = skew_join(unchosen, couples.toDF("target", "onward"), ["target"], "left")
+    return couples.union(followers.select("community", F.coalesce("onward", "target")))

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -79,6 +80,16 @@ def test_lists_are_short_where_few_songs_were_known_at_the_cutoff(spark, warehou
     assert stored.select("user_id", "song").collect() == [(2, "Other")]
 
 
+def test_a_fan_of_the_ten_best_known_songs_is_offered_the_eleventh(spark, warehouse):
+    fans = [event(userid=user, song=f"hit {n}") for user in (1, 2) for n in range(10)]
+    others = [event(userid=user, artist=f"other {n}") for user in (3, 4) for n in range(60)]
+    plays = [*fans, *others, event(userid=5, song="eleventh")]
+    events = log_of(spark, *(play | {"sessionid": n} for n, play in enumerate(plays)))
+    recommendations.recommend(warehouse, events, datetime(2024, 12, 3))
+    stored = warehouse.read(recommendations.RECOMMENDATIONS).where("user_id = 1 AND position = 1")
+    assert_same_rows(stored.select("song", "score"), [("eleventh", 0.4 / 141 + 0.1 / 21)])
+
+
 def test_lapse_risks_rank_as_well_as_idle_time(spark, sample_dir, warehouse):
     cutoff, start, end = (millis(day) for day in ("2024-12-30", "2024-12-02", "2025-01-27"))
     active = f"""
@@ -153,6 +164,16 @@ def test_communities_recover_planted_genres(three_genres):
     assert found == [genres[0], genres[1] | {"guest"}, genres[2], {"loner"}]
 
 
+def test_genres_are_found_where_each_pair_meets_only_once(spark):
+    pairs = [(f"{g}{a}", f"{g}{b}") for g in "xyz" for a, b in combinations(range(7), 2)]
+    sessions = enumerate([*pairs, ("x0", "y0"), ("y1", "z0")])
+    events = log_of(spark, *(event(sessionid=n, artist=a) for n, pair in sessions for a in pair))
+    rows = affinity.taste_communities(events).collect()
+    assert {(row.artist[0], row.community, row.community_size) for row in rows} == {
+        (genre, f"{genre}0", 7) for genre in "xyz"
+    }
+
+
 def test_songs_lie_closest_to_their_own_genre(three_genres):
     vectors = sequences.song_vectors(three_genres, dimensions=4)
     rows = vectors.where("song != 'hit'").collect()
