@@ -3,40 +3,58 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import HOUR_MS, slot_of, week_of
+from playmart.functions.clock import HOUR_MS, has_time, slot_of, week_of
+from playmart.functions.values import is_closing
 from playmart.maintenance.levels import level_changes
+from playmart.operators.joins import lookup_join
+from playmart.operators.sequences import SlicedWindow
+from playmart.quality.anomalies import with_repaired_clocks
+from playmart.session import scratch_table
 from playmart.star.rows import is_complete_play
 
+_CLOSED = "(closed)"
+
 
 def weekly_movements(events: DataFrame) -> DataFrame:
     """How the number of paying users moved in each week in which any user's level was set.
 
-    Users are `first_seen_paid`, upgrade or downgrade. `paid_users` is the balance at the week's
-    end: those whose latest logged level is 'paid'.
+    Paying users are `first_seen_paid` or upgrade, and they downgrade or close their account, after
+    which nothing of theirs counts. `paid_users` is the balance at the week's end. Times from clocks
+    that counted seconds are repaired first.
     """
-    weeks = level_changes(events).groupBy(week_of("ts").alias("week_start"))
-    movements = weeks.agg(
+    events = with_repaired_clocks(events).where(has_time())
+    closings = events.where(is_closing()).groupBy("userid").agg(F.min("ts").alias("closed_at"))
+    closings = scratch_table(closings)
+    while_open = lookup_join(events, closings, ["userid"], "left").where(
+        "closed_at IS NULL OR ts < closed_at"
+    )
+    ends = closings.selectExpr("userid", "closed_at ts", "0 iteminsession", f"'{_CLOSED}' level")
+    changes = level_changes(while_open.select(*ends.columns).union(ends))
+    movements = changes.groupBy(week_of("ts").alias("week_start")).agg(
         F.expr("count_if(level = 'paid' AND previous_level IS NULL) AS first_seen_paid"),
         F.expr("count_if(level = 'paid' AND previous_level != 'paid') AS upgrades"),
-        F.expr("count_if(previous_level = 'paid') AS downgrades"),
+        F.expr(f"count_if(previous_level = 'paid' AND level != '{_CLOSED}') AS downgrades"),
+        F.expr(f"count_if(previous_level = 'paid' AND level = '{_CLOSED}') AS closings"),
     )
     # This window sees one row per week.
-    net = F.col("first_seen_paid") + F.col("upgrades") - F.col("downgrades")
+    net = F.expr("first_seen_paid + upgrades - downgrades - closings")
     return movements.withColumn("paid_users", F.sum(net).over(Window.orderBy("week_start")))
 
 
-def played_in_several_places(events: DataFrame) -> DataFrame:
-    """The accounts that played from more than one location within the same UTC hour.
+def played_in_several_places(events: DataFrame, within_ms: int = HOUR_MS) -> DataFrame:
+    """The accounts with two plays from different locations, at most `within_ms` apart.
 
-    `shared_hours` counts such hours among the account's `active_hours`, and `most_places` is the
-    greatest number of locations in one of them.
+    Of the account's distinct `located_plays`, `quick_moves` counts those that came so soon after
+    one elsewhere, and `shortest_gap_ms` is the least time between two such.
     """
-    plays = events.where(is_complete_play() & (F.col("location") != ""))
-    by_hour = plays.groupBy(F.col("userid").alias("user_id"), slot_of("ts", HOUR_MS))
-    hours = by_hour.agg(F.count_distinct("location").alias("places"))
-    accounts = hours.groupBy("user_id").agg(
-        F.count("*").alias("active_hours"),
-        F.count_if(F.col("places") > 1).alias("shared_hours"),
-        F.max("places").alias("most_places"),
+    located = with_repaired_clocks(events).where(is_complete_play() & (F.col("location") != ""))
+    plays = located.selectExpr("userid AS user_id", "ts", "location").distinct()
+    timeline = SlicedWindow(["user_id"], ["ts", "location"], slot_of("ts", HOUR_MS))
+    gap = F.expr("IF(location != previous.location, ts - previous.ts, NULL)")
+    by_user = timeline.with_previous(plays, ["ts", "location"]).groupBy("user_id")
+    accounts = by_user.agg(
+        F.count("*").alias("located_plays"),
+        F.count_if(gap <= within_ms).alias("quick_moves"),
+        F.min(gap).alias("shortest_gap_ms"),
     )
-    return accounts.where("shared_hours > 0")
+    return accounts.where("quick_moves > 0")

@@ -1,6 +1,6 @@
 """What the exact analyses of behaviour return, in plain DuckDB SQL. Tests compare the two."""
 
-from playmart.maintenance.duckdb_sql import LEVEL_HISTORY_SQL
+from playmart.quality.duckdb_sql import COUNTED_SECONDS
 
 PLAY_STEPS = """
 play_steps AS (
@@ -130,33 +130,71 @@ SELECT if(contains(useragent, '/'), split_part(useragent, '/', 1), NULL) AS app,
 FROM activity_log GROUP BY 1, 2
 """
 
+_REPAIRED = f"""
+repaired AS (SELECT * REPLACE (if({COUNTED_SECONDS}, ts * 1000, ts) AS ts) FROM activity_log)"""
+
 WEEKLY_MOVEMENTS_SQL = f"""
-WITH periods AS (
-    SELECT *, lag(level) OVER (PARTITION BY user_id ORDER BY version) AS earlier
-    FROM ({LEVEL_HISTORY_SQL})
+WITH {_REPAIRED},
+closings AS (SELECT userid, min(ts) AS ts FROM repaired WHERE page = 'CloseAccount' GROUP BY 1),
+sightings AS (
+    SELECT userid, ts, level FROM repaired r
+    WHERE level NOT NULL AND NOT EXISTS (FROM closings c WHERE c.userid = r.userid AND c.ts <= r.ts)
+    QUALIFY row_number() OVER (
+        PARTITION BY userid, ts ORDER BY iteminsession DESC NULLS LAST, level DESC) = 1
+    UNION ALL SELECT userid, ts, 'gone' FROM closings
+),
+steps AS (
+    SELECT level, lag(level) OVER timeline AS earlier, make_timestamp(ts * 1000) AS since,
+           make_timestamp(lead(ts) OVER timeline * 1000) AS until
+    FROM sightings WHERE userid NOT NULL AND ts NOT NULL
+    WINDOW timeline AS (PARTITION BY userid ORDER BY ts)
 ),
 weeks AS (
-    SELECT date_trunc('week', valid_from)::DATE AS week_start,
-           count(*) FILTER (level = 'paid' AND version = 1) AS first_seen_paid,
-           count(*) FILTER (level = 'paid' AND version > 1) AS upgrades,
-           count(*) FILTER (earlier = 'paid') AS downgrades
-    FROM periods GROUP BY 1
+    SELECT date_trunc('week', since)::DATE AS week_start,
+           count(*) FILTER (level = 'paid' AND earlier IS NULL) AS first_seen_paid,
+           count(*) FILTER (level = 'paid' AND earlier NOT NULL) AS upgrades,
+           count(*) FILTER (earlier = 'paid' AND level != 'gone') AS downgrades,
+           count(*) FILTER (earlier = 'paid' AND level = 'gone') AS closings
+    FROM steps WHERE level IS DISTINCT FROM earlier GROUP BY 1
 )
 SELECT *, (
-    SELECT count(*) FROM periods
-    WHERE level = 'paid' AND valid_from < week_start + 7
-      AND (is_current OR valid_to >= week_start + 7)
+    SELECT count(*) FROM steps
+    WHERE level = 'paid' AND since < week_start + 7 AND (until IS NULL OR until >= week_start + 7)
 ) AS paid_users
 FROM weeks
 """
 
-SHARED_ACCOUNTS_SQL = """
-SELECT userid AS user_id, count(*) AS active_hours, count(*) FILTER (places > 1) AS shared_hours,
-       max(places) AS most_places
-FROM (
-    SELECT userid, count(DISTINCT location) AS places FROM activity_log
+SHARED_ACCOUNTS_SQL = f"""
+WITH {_REPAIRED},
+plays AS (
+    SELECT DISTINCT userid, ts, location FROM repaired
     WHERE page = 'NextSong' AND userid NOT NULL AND ts NOT NULL AND location != ''
-    GROUP BY userid, date_trunc('hour', make_timestamp(ts * 1000))
+),
+moves AS (
+    SELECT userid, if(location != lag(location) OVER timeline, ts - lag(ts) OVER timeline, NULL) gap
+    FROM plays WINDOW timeline AS (PARTITION BY userid ORDER BY ts, location)
+)
+SELECT userid AS user_id, count(*) AS located_plays,
+       count(*) FILTER (gap <= 3600000) AS quick_moves, min(gap) AS shortest_gap_ms
+FROM moves GROUP BY userid HAVING min(gap) <= 3600000
+"""
+
+SONG_APPROVAL_SQL = """
+WITH latest AS (
+    FROM activity_log
+    WHERE page IN ('Like', 'Dislike') AND userid NOT NULL AND ts NOT NULL
+      AND artist NOT NULL AND song NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY userid, artist, song ORDER BY ts DESC, iteminsession DESC NULLS LAST, page DESC
+    ) = 1
+),
+songs AS (
+    SELECT artist, song, count(*) AS n, count(*) FILTER (page = 'Like') AS likes, likes / n AS p,
+           1.96::DOUBLE AS z
+    FROM latest GROUP BY artist, song
 )
-GROUP BY userid HAVING max(places) > 1
+SELECT artist, song, likes, n - likes AS dislikes, p AS like_share, if(likes = 0, 0,
+    (p + z * z / (2 * n) - z * sqrt((p * (1 - p) + z * z / (4 * n)) / n)) / (1 + z * z / n)
+) AS approval
+FROM songs
 """

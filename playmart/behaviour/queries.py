@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.behaviour import accounts, audience, estimates, service, sessions
+from playmart.behaviour import accounts, audience, estimates, ratings, service, sessions
 from playmart.sources.datasets import read_events
 from playmart.warehouse import Warehouse
 
@@ -12,6 +12,11 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.summaries(read_events(spark, data_dir))
 
 
+def song_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs scored by how surely their listeners like them, from each one's latest rating."""
+    return ratings.song_approval(read_events(spark, data_dir))
+
+
 def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often listeners leave each song within its first thirty seconds."""
     return sessions.skip_rates(read_events(spark, data_dir))

@@ -14,6 +14,11 @@ def is_play() -> Column:
     return F.col("page") == PLAY_PAGE
 
 
+def is_closing() -> Column:
+    """True for the log rows in which a known user closes their account."""
+    return (F.col("page") == "CloseAccount") & present("userid")
+
+
 def present(*columns: str) -> Column:
     """True where none of `columns` is null. Unlike `dropna`, it reaches the Parquet scan."""
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns) or "true")

@@ -1,21 +1,34 @@
 """Faults that no single value shows: clocks in the wrong unit, and deliveries of an odd size."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import SECOND_MS, date_of, timestamp_of
 
+# With fewer earlier deliveries than this, one faulty day would move their median.
+_MIN_EARLIER_DAYS = 3
+
+
+def counted_seconds() -> Column:
+    """True for an event whose `ts` lies nearer to its day of arrival when it is read as seconds."""
+    return F.abs(_delay(F.try_multiply("ts", F.lit(SECOND_MS)))) < F.abs(_delay(F.col("ts")))
+
+
+def with_repaired_clocks(events: DataFrame) -> DataFrame:
+    """The events with every `ts` in milliseconds."""
+    ts = F.col("ts")
+    return events.withColumn("ts", F.when(counted_seconds(), ts * SECOND_MS).otherwise(ts))
 
-def second_clock_events(events: DataFrame, max_delay_days: int = 90) -> DataFrame:
-    """The events whose `ts` fits their day of arrival only when it is read as seconds.
 
-    Read as milliseconds, such an event lands in January 1970. `repaired_time` is the time it
-    meant: on the day of arrival or up to `max_delay_days` before.
+def second_clock_events(events: DataFrame) -> DataFrame:
+    """The events whose clock counted seconds, which as milliseconds land in January 1970.
+
+    `repaired_time` is the time that one meant, and `delay_days` how much later it arrived.
     """
-    repaired = F.try_multiply("ts", F.lit(SECOND_MS))
-    delay = F.datediff("file_date", date_of(repaired))
-    too_late = F.datediff("file_date", date_of("ts")) > max_delay_days
-    return events.where(too_late & delay.between(0, max_delay_days)).select(
+    repaired = F.col("ts") * SECOND_MS
+    return events.where(counted_seconds()).select(
         "file_date",
         "userid",
         "sessionid",
@@ -24,29 +37,46 @@ def second_clock_events(events: DataFrame, max_delay_days: int = 90) -> DataFram
         "useragent",
         "ts",
         timestamp_of(repaired).alias("repaired_time"),
+        _delay(repaired).alias("delay_days"),
     )
 
 
-def delivery_volumes(events: DataFrame, weeks: int = 4, tolerance: float = 1.5) -> DataFrame:
-    """Each day's delivered rows against the mean of the same weekday in the `weeks` before.
+def delivery_volumes(
+    events: DataFrame, as_of: date | None = None, weeks: int = 4, tolerance: float = 1.5
+) -> DataFrame:
+    """Each day's rows against the median of the deliveries of its weekday in the `weeks` before.
 
-    The `verdict` is 'missing' for a day without any delivery, 'low' or 'high' beyond a factor of
-    `tolerance`, 'usual' within it, and null in the first week. The windows see one row per day.
+    Days run from the first delivery to the last, or on to `as_of`, which shows a feed that has
+    stopped. The `verdict` is 'missing' for a day without any delivery, 'low' or 'high' beyond a
+    factor of `tolerance`, 'usual' within it, and null while there is too little to compare with.
+    The windows see one row per day.
     """
     delivered = events.groupBy(F.col("file_date").alias("arrival")).count()
-    gap = F.datediff(F.lead("arrival").over(Window.orderBy("arrival")), "arrival")
+    end = F.date_add(F.greatest("arrival", F.lit(as_of).cast("date")), 1)
+    following = F.coalesce(F.lead("arrival").over(Window.orderBy("arrival")), end)
     days = (
-        delivered.withColumn("gap", F.coalesce(gap, F.lit(1)))
+        delivered.withColumn("gap", F.datediff(following, "arrival"))
         .withColumn("later", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)))
         .selectExpr("date_add(arrival, later) AS file_date", "IF(later = 0, count, 0) AS row_count")
     )
-    earlier = Window.partitionBy(F.weekday("file_date")).orderBy("file_date")
     rows, usual = F.col("row_count"), F.col("usual_rows")
+    before = Window.partitionBy(F.weekday("file_date")).orderBy("file_date").rowsBetween(-weeks, -1)
+    earlier = F.array_sort(F.collect_list(F.nullifzero(rows)).over(before))
+    median = F.expr("(earlier[(size(earlier) - 1) div 2] + earlier[size(earlier) div 2]) / 2")
     verdict = (
         F.when(rows == 0, "missing")
         .when(rows * tolerance < usual, "low")
         .when(rows > usual * tolerance, "high")
         .when(usual.isNotNull(), "usual")
     )
-    compared = days.withColumn("usual_rows", F.avg(rows).over(earlier.rowsBetween(-weeks, -1)))
-    return compared.withColumn("verdict", verdict)
+    is_known = F.size("earlier") >= min(weeks, _MIN_EARLIER_DAYS)
+    return (
+        days.withColumn("earlier", earlier)
+        .withColumn("usual_rows", F.when(is_known, median))
+        .withColumn("verdict", verdict)
+        .drop("earlier")
+    )
+
+
+def _delay(ts: Column) -> Column:
+    return F.datediff("file_date", date_of(ts))

@@ -145,12 +145,16 @@ days AS (
 SELECT *, row_count - new_events AS repeated_rows FROM days
 """
 
-SECOND_CLOCK_EVENTS_SQL = """
+COUNTED_SECONDS = """
+abs(floor(ts / 86400) - epoch(file_date) / 86400)
+    < abs(floor(ts / 86400000) - epoch(file_date) / 86400)
+"""
+
+SECOND_CLOCK_EVENTS_SQL = f"""
 SELECT file_date, userid, sessionid, iteminsession, page, useragent, ts,
-       make_timestamp(ts * 1000000) AS repaired_time
-FROM activity_log
-WHERE ts >= epoch(file_date - 90) AND ts < epoch(file_date + 1)
-  AND ts / 1000 < epoch(file_date - 90)
+       make_timestamp(ts * 1000000) AS repaired_time,
+       (file_date - repaired_time::DATE)::INT AS delay_days
+FROM activity_log WHERE {COUNTED_SECONDS}
 """
 
 DELIVERY_VOLUMES_SQL = """
@@ -158,11 +162,13 @@ WITH calendar AS (
     SELECT unnest(generate_series(min(file_date), max(file_date), INTERVAL 1 DAY))::DATE AS day
     FROM activity_log
 ),
+delivered AS (SELECT file_date, count(*) AS size FROM activity_log GROUP BY file_date),
 days AS (
-    SELECT day AS file_date, count(file_date) AS row_count, avg(count(file_date)) OVER (
-               PARTITION BY dayofweek(day) ORDER BY day ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING
-           ) AS usual_rows
-    FROM calendar LEFT JOIN activity_log ON file_date = day GROUP BY day
+    SELECT day AS file_date, coalesce(size, 0) AS row_count, (
+        SELECT median(d.size) FROM delivered d WHERE day - d.file_date IN (7, 14, 21, 28)
+        HAVING count(*) >= 3
+    ) AS usual_rows
+    FROM calendar LEFT JOIN delivered ON file_date = day
 )
 SELECT *, CASE WHEN row_count = 0 THEN 'missing' WHEN usual_rows IS NULL THEN NULL
                WHEN row_count * 1.5 < usual_rows THEN 'low'

@@ -1,5 +1,7 @@
 """The checks, run on the records of a dataset folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.quality import anomalies, declarations, deliveries, fact
@@ -65,9 +67,11 @@ def repair_second_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.second_clock_events(read_events(spark, data_dir))
 
 
-def flag_unusual_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_unusual_deliveries(
+    spark: SparkSession, data_dir: str, as_of: date | None = None
+) -> DataFrame:
     """Each day's log delivery, flagged if it is missing or unusually small or large."""
-    return anomalies.delivery_volumes(read_events(spark, data_dir))
+    return anomalies.delivery_volumes(read_events(spark, data_dir), as_of)
 
 
 def _sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
