@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from playmart.jobs import JOBS
 from playmart.maintenance.erasure import closed_accounts, erase_users
 from playmart.plans.census import describe_tables, load_report
+from playmart.plans.increments import add_delivery
 from playmart.plans.load import Load
 from playmart.plans.nightly import apply_deliveries
 from playmart.plans.reset import reset
@@ -78,8 +79,16 @@ def _load(options: Namespace) -> DataFrame:
     """Append JSON logs and song files to the staging tables, then fill the star from those."""
     warehouse = _warehouse(options)
     delivery = read_json_delivery(warehouse.spark, options.logs, options.songs, options.field_map)
-    Load(warehouse, delivery, options.load_id, options.strict).run()
-    return load_report(warehouse)
+    load = Load(warehouse, delivery, options.load_id, options.strict)
+    load.run()
+    return load_report(warehouse, load.load_id)
+
+
+def _add(options: Namespace) -> None:
+    """Extend staging and the star by the JSON files that no earlier call has taken."""
+    warehouse = _warehouse(options)
+    delivery = read_json_delivery(warehouse.spark, options.logs, options.songs, options.field_map)
+    add_delivery(warehouse, delivery)
 
 
 def _stage(options: Namespace) -> None:
@@ -128,7 +137,7 @@ def _erase(options: Namespace) -> None:
         events = read_events(warehouse.spark, options.data)
     else:
         events = warehouse.read(STAGING_EVENTS)
-    for folder in erase_users(warehouse, closed_accounts(events), options.request_id):
+    for folder in erase_users(warehouse, closed_accounts(events)):
         print(folder)
 
 
@@ -160,21 +169,23 @@ def _parser() -> ArgumentParser:
 
     stored = ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="folder or URI of the warehouse")
-    stored.add_argument("--buckets", type=int, help="for new tables; default: one per core")
+    stored.add_argument("--buckets", type=int, help="the least number for new tables; default: 8")
     shown = ArgumentParser(add_help=False)
     shown.add_argument("--output", help="write the whole result to this new Parquet folder")
     shown.add_argument("--rows", type=int, default=50, help="rows to print otherwise")
     logs = ArgumentParser(add_help=False)
     logs.add_argument("--logs", required=True, help="folder of JSON log files, at any depth")
     logs.add_argument("--field-map", required=True, help="JSON file that maps log keys to columns")
+    songs = ArgumentParser(add_help=False)
+    songs.add_argument("--songs", required=True, help="folder of JSON song files, at any depth")
 
     command("reset", _reset, stored, shown)
 
-    load = command("load", _load, stored, shown, logs)
-    load.add_argument("--songs", required=True, help="folder of JSON song files, at any depth")
+    load = command("load", _load, stored, shown, logs, songs)
     load.add_argument("--load-id", help="a name under which a stopped load can be finished")
     load.add_argument("--strict", action="store_true", help="fail on any bad record or row")
 
+    command("add", _add, stored, logs, songs)
     command("stage", _stage, stored, logs)
 
     nightly = command("nightly", _nightly, stored)
@@ -190,7 +201,6 @@ def _parser() -> ArgumentParser:
     tidy.add_argument("--max-writes", type=int, default=10, help="appends that may stay apart")
 
     erase = command("erase", _erase, stored)
-    erase.add_argument("--request-id", required=True, help="a name under which to repeat the run")
     erase.add_argument("--data", help="find closed accounts in these datasets, not in staging")
 
     job = command("job", _job, shown)

@@ -57,6 +57,7 @@ class Files:
 
     def remove(self, folder: str) -> None:
         self._system.delete(self._path(folder), True)
+        self._system.cancelDeleteOnExit(self._path(folder))
 
     def make_temporary(self, folder: str) -> None:
         """Create the new `folder`, to be removed with its contents when Spark exits."""

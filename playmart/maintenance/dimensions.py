@@ -1,4 +1,4 @@
-"""Dimensions in which the declared key holds, kept current by merging deliveries into them."""
+"""Keep dimensions current: those of the star, and others in which the declared key holds."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -10,8 +10,10 @@ from playmart.functions.clock import has_time
 from playmart.functions.values import on_the_globe, present, whole_seconds
 from playmart.operators.joins import without_keys
 from playmart.operators.rows import top_per_group
+from playmart.star import StagedStar
 from playmart.star.rows import logged_seconds, time_rows
-from playmart.warehouse import Warehouse
+from playmart.warehouse import Table, Warehouse
+from playmart.warehouse.constraints import append_checked
 from playmart.warehouse.schema import ARTISTS, SONGS, TIME, USERS
 
 CURRENT_USERS = replace(
@@ -107,6 +109,18 @@ def add_new_seconds(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     return warehouse.read_draft(added)
 
 
+def add_new_rows(warehouse: Warehouse, table: Table, star: StagedStar) -> None:
+    """Append to a dimension of the star the candidates that it lacks, nulls being equal."""
+    if table is TIME:
+        add_new_seconds(warehouse, star.events)
+        return
+    row = F.struct(*table.columns).alias("row")
+    offered = table.conform(star.candidates(table)).select(row)
+    stored, refused = (warehouse.read_or_empty(t).select(row) for t in (table, table.quarantine))
+    absent = without_keys(offered, stored.union(refused), ["row"])
+    append_checked(warehouse, table, absent.select("row.*"))
+
+
 def _majority(records: DataFrame, columns: Sequence[str], usable: Column) -> DataFrame:
     votes = records.where(usable).groupBy("artist_id", *columns).count()
     winners = top_per_group(votes, ["artist_id"], [F.desc("count"), *columns], 1)

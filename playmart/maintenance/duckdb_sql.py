@@ -3,7 +3,7 @@
 Each statement works from all records at once, which merging two deliveries has to reproduce.
 """
 
-from playmart.star.duckdb_sql import WITH_STAR
+from playmart.star.duckdb_sql import STAR_DEFINITIONS, WITH_STAR
 
 DELIVERED_PLAYS_WITHOUT_IDS_SQL = """
 WITH events AS (
@@ -122,3 +122,23 @@ SELECT userid AS user_id,
        (SELECT count(*) FROM users u WHERE u.user_id = userid) AS user_rows_deleted
 FROM (SELECT DISTINCT userid FROM events WHERE page = 'CloseAccount' AND userid NOT NULL)
 """
+
+
+def _table_sizes(arrivals: str) -> str:
+    return f"""(
+WITH events AS (FROM activity_log WHERE {arrivals}),
+catalog AS (FROM song_catalog WHERE {arrivals}), {STAR_DEFINITIONS}
+SELECT 'songplays' AS table_name, count(*) AS size, count(*) AS distinct_keys FROM songplays
+UNION ALL SELECT 'users', count(*), count(DISTINCT user_id) FROM users
+UNION ALL SELECT 'songs', count(*), count(DISTINCT song_id) FROM songs
+UNION ALL SELECT 'artists', count(*), count(DISTINCT artist_id) FROM artists
+UNION ALL SELECT 'time', count(*), count(*) FROM "time"
+)"""
+
+
+WITHDRAWN_ROWS_SQL = f"""
+SELECT table_name, whole.size AS rows_before, whole.size - rest.size AS rows_removed,
+       rest.size AS rows_after, rest.distinct_keys AS keys_after
+FROM {_table_sizes("true")} whole
+JOIN {_table_sizes("file_date != DATE '2024-12-11'")} rest USING (table_name)
+"""

@@ -1,13 +1,16 @@
 """Delete the plays and personal data of users who closed their account."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.values import is_closing
 from playmart.operators.joins import lookup_join
 from playmart.session import scratch_table
 from playmart.warehouse import Table, Warehouse
+from playmart.warehouse.merging import delete_rows
 from playmart.warehouse.schema import SONGPLAYS, USERS
 
 log = logging.getLogger(__name__)
@@ -16,38 +19,47 @@ ERASURES = Table(
     "erasures", {"user_id": "bigint", "plays_deleted": "bigint", "user_rows_deleted": "bigint"}
 )
 
-_USER_COLUMNS = ("user_id", "userid")
-
 
 def closed_accounts(events: DataFrame) -> DataFrame:
     """The `user_id` of everyone who has reached the page that closes an account."""
-    closings = events.where("page = 'CloseAccount' AND userid IS NOT NULL")
-    return closings.selectExpr("userid AS user_id").distinct()
+    return events.where(is_closing()).selectExpr("userid AS user_id").distinct()
+
+
+def without_erased(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """`rows` without those of erased users, so that a late event doesn't bring one back."""
+    column = _user_column(rows.columns)
+    if not column or not warehouse.is_filled(ERASURES):
+        return rows
+    erased = warehouse.read(ERASURES).select(F.col("user_id").alias(column))
+    return lookup_join(rows, erased, [column], "left_anti").select(*rows.columns)
 
 
-def erase_users(warehouse: Warehouse, accounts: DataFrame, request_id: str) -> list[str]:
+def erase_users(warehouse: Warehouse, accounts: DataFrame) -> list[str]:
     """Remove the rows of `accounts` from every table that has a user id. Other rows keep theirs.
 
-    A receipt per account goes to `ERASURES` first, so that a stopped run, repeated under the same
-    `request_id`, still reports the full counts. Returns the folders of earlier runs that no table
-    uses any more but that may still hold erased rows: the erasure is complete once an operator or
-    a retention rule has removed them.
+    A receipt for each account that has none goes to `ERASURES` first, so a stopped run that is
+    repeated still reports the full counts. Only folders that hold an account are rewritten.
+    Returns the folders of earlier runs that no table uses any more but that may still hold erased
+    rows: the erasure is complete once an operator or a retention rule has removed them.
     """
-    accounts = scratch_table(accounts.select("user_id").distinct())
-    receipts = accounts
+    accounts = scratch_table(accounts.select("user_id").dropna().distinct())
+    receipts = accounts.join(warehouse.read_or_empty(ERASURES), "user_id", "left_anti")
     for table, name in ((SONGPLAYS, "plays_deleted"), (USERS, "user_rows_deleted")):
         counts = warehouse.read_or_empty(table).groupBy("user_id").agg(F.count("*").alias(name))
         receipts = receipts.join(counts, "user_id", "left").fillna({name: 0})
-    warehouse.once(f"erasure {request_id}").append(ERASURES, receipts)
+    warehouse.append(ERASURES, receipts)
 
     left_over = []
     for table in warehouse.tables().values():
-        column = next((name for name in _USER_COLUMNS if name in table.columns), None)
+        column = _user_column(table.columns)
         if column and table.name != ERASURES.name:
-            kept = lookup_join(warehouse.read(table), accounts.toDF(column), [column], "left_anti")
-            warehouse.overwrite(table, kept)
+            delete_rows(warehouse, table, accounts.toDF(column))
             warehouse.purge(table)
             left_over += warehouse.unused_folders(table)
     for folder in left_over:
         log.warning("%s is unused and may hold erased rows; remove it", folder)
     return left_over
+
+
+def _user_column(columns: Collection[str]) -> str | None:
+    return next((name for name in ("user_id", "userid") if name in columns), None)

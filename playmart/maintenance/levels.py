@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import HOUR_MS, has_time, millis_of, slot_of, timestamp_of
+from playmart.functions.clock import HOUR_MS, has_time, millis_of, slot_of, timestamp_of, week_of
 from playmart.functions.values import present
 from playmart.operators.joins import lookup_join, skew_join
 from playmart.operators.sequences import SlicedWindow
@@ -25,26 +25,42 @@ LEVEL_HISTORY = Table(
 
 # When a late row splits a period, only these can tell when the old level was seen again.
 LEVEL_SIGHTINGS = Table(
-    "level_sightings", {"user_id": "bigint", "ts": "bigint", "item": "int", "level": "string"}
+    "level_sightings",
+    {"user_id": "bigint", "ts": "bigint", "item": "int", "level": "string", "week_start": "date"},
+    partition_by=["week_start"],
+)
+# With the stored periods, a user's first sighting of a week stands for all the week's others.
+WEEK_OPENINGS = Table(
+    "level_week_openings",
+    {"user_id": "bigint", "ts": "bigint", "level": "string", "week_start": "date"},
+    partition_by=["week_start"],
 )
 
 
-def update_level_history(warehouse: Warehouse, events: DataFrame) -> None:
+def update_level_history(warehouse: Warehouse, events: DataFrame, load_no: int) -> None:
     """Apply a delivery, so that the history is that of all rows delivered so far.
 
-    Users that the delivery doesn't name keep their rows. For the others, the periods are worked
-    out anew from the delivery's earliest row onward.
+    Users that the delivery doesn't name keep their rows. Earlier sightings are read only for the
+    weeks in which it has rows. A `load_no` that was applied before stores none again.
     """
-    delivered = _sightings(events)
-    warehouse.append(LEVEL_SIGHTINGS, delivered)
-    changed = scratch_table(delivered.groupBy("user_id").agg(F.min("ts").alias("since")))
-
-    stored = skew_join(warehouse.read_or_empty(LEVEL_HISTORY), changed, ["user_id"], "left")
-    settled = stored.withColumn("ts", millis_of("valid_from")).where("ts < since")
-    recent = lookup_join(warehouse.read(LEVEL_SIGHTINGS), changed, ["user_id"]).where("ts >= since")
-    levels = _one_per_instant(recent).unionByName(settled.select("user_id", "ts", "level"))
-    untouched = stored.where("since IS NULL").drop("since")
-    warehouse.overwrite(LEVEL_HISTORY, untouched.unionByName(_periods(levels)))
+    added = warehouse.draft(LEVEL_SIGHTINGS, _in_weeks(_sightings(events)))
+    warehouse.once(f"levels of load {load_no}").publish(added)
+    weeks, delivered = added.partitions, warehouse.read_draft(added)
+    changed = scratch_table(delivered.select("user_id").distinct())
+    seen = scratch_table(_one_per_instant(warehouse.read(LEVEL_SIGHTINGS, weeks)))
+    opening = F.min(F.struct("ts", "level")).alias("opening")
+    openings = _in_weeks(seen).groupBy("user_id", "week_start").agg(opening)
+    warehouse.overwrite(WEEK_OPENINGS, openings.select("*", "opening.*"), weeks)
+
+    stored = warehouse.read_or_empty(LEVEL_HISTORY)
+    starts = _in_weeks(stored.select("user_id", millis_of("valid_from").alias("ts"), "level"))
+    outline = starts.union(warehouse.read(WEEK_OPENINGS))
+    elsewhere = outline.where(~F.col("week_start").cast("string").isin(sorted(weeks)))
+    levels = seen.unionByName(elsewhere.drop("week_start").distinct())
+    periods = _periods(lookup_join(levels, changed, ["user_id"]))
+    untouched = skew_join(stored, changed, ["user_id"], "left_anti")
+    warehouse.overwrite(LEVEL_HISTORY, untouched.unionByName(periods))
+    warehouse.purge(LEVEL_SIGHTINGS)
 
 
 def level_changes(events: DataFrame) -> DataFrame:
@@ -80,6 +96,10 @@ def _sightings(events: DataFrame) -> DataFrame:
     )
 
 
+def _in_weeks(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("week_start", week_of("ts"))
+
+
 def _one_per_instant(sightings: DataFrame) -> DataFrame:
     last = F.max(F.struct("item", "level"))["level"]
     return sightings.groupBy("user_id", "ts").agg(last.alias("level"))

@@ -1,17 +1,17 @@
 """Grow the stored fact table: by new log deliveries, and by plays whose song arrived late."""
 
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.maintenance.resends import event_ledger, ledger_marks, unseen_events
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, skew_join
 from playmart.session import scratch_table
 from playmart.star.rows import SONG_TEXT, is_complete_play, matched_plays, play_rows
 from playmart.warehouse import Table, Warehouse
 from playmart.warehouse.constraints import append_checked, complete_rows
+from playmart.warehouse.merging import forget_after_drop
 from playmart.warehouse.schema import SONGPLAYS
 
 # Both are the fact table itself, with columns that tell how a row got there.
@@ -39,25 +39,38 @@ LOADED_PLAYS = event_ledger("loaded_plays")
 
 
 def append_delivery(
-    warehouse: Warehouse,
-    events: DataFrame,
-    catalog: DataFrame,
-    load_no: int,
-    pending_since: date | None = None,
+    warehouse: Warehouse, events: DataFrame, catalog: DataFrame, load_no: int
 ) -> None:
     """Append the plays that no earlier load brought, with ids above all stored ones.
 
-    Plays whose song `catalog` lacks are dropped, unless a day is given from which they are to
-    wait in `PENDING_PLAYS`. The ledger of loaded plays is committed last, so a load that stopped
-    before that is completed by running it again under the same number.
+    Plays whose song `catalog` lacks are dropped. The ledger of loaded plays is committed last, so a
+    load that stopped before that is completed by running it again under the same number.
     """
-    load = warehouse.once(f"plays of load {load_no}")
+    forget_after_drop(warehouse, SONGPLAYS, LOADED_PLAYS)
+    load = _load(warehouse, load_no)
     new = scratch_table(unseen_events(warehouse, LOADED_PLAYS, play_rows(events, *ledger_marks())))
     fact_rows = matched_plays(new, catalog).withColumn("load_no", F.lit(load_no))
     append_checked(load, DELIVERED_PLAYS, fact_rows)
-    if pending_since:
-        complete = complete_rows(SONGPLAYS, new).withColumn("file_date", F.lit(pending_since))
-        load.append(PENDING_PLAYS, _without_song(complete, catalog))
+    load.append(LOADED_PLAYS, new)
+
+
+def settle_delivery(
+    warehouse: Warehouse, events: DataFrame, catalog: DataFrame, load_no: int
+) -> None:
+    """Like `append_delivery`, but a play of an unknown song waits in `PENDING_PLAYS`.
+
+    `catalog` has all records so far. A play meets those that had arrived by its own day or, if
+    there were none, on the first day with any. So it doesn't matter how days are grouped in loads.
+    """
+    forget_after_drop(warehouse, SONGPLAYS, LOADED_PLAYS, PENDING_PLAYS)
+    load = _load(warehouse, load_no)
+    copies = play_rows(events, "file_date", *ledger_marks())
+    by_event = copies.groupBy(*copies.drop("file_date").columns)
+    firsts = by_event.agg(F.min("file_date").alias("file_date"))
+    new = scratch_table(unseen_events(warehouse, LOADED_PLAYS, firsts))
+    due = PENDING_PLAYS.conform(new).union(warehouse.read_or_empty(PENDING_PLAYS))
+    append_checked(load, RECOVERED_PLAYS, _with_records(due, catalog))
+    load.overwrite(PENDING_PLAYS, _without_song(complete_rows(SONGPLAYS, due), catalog))
     load.append(LOADED_PLAYS, new)
 
 
@@ -74,16 +87,25 @@ def recover_pending(warehouse: Warehouse, catalog: DataFrame, run_id: str) -> No
     A play is paired with the records of the first day on which its song arrived. Repeat a stopped
     run under the same `run_id`.
     """
-    run = warehouse.once(f"recovery {run_id}")
-    pending, arrivals = warehouse.read(PENDING_PLAYS), _first_arrivals(catalog)
-    records = catalog.selectExpr(*SONG_TEXT, "song_id", "artist_id", "file_date AS resolved_on")
-    first_records = lookup_join(records, arrivals, arrivals.columns, "left_semi")
-    recovered = lookup_join(pending, first_records, SONG_TEXT)
-    waited = F.datediff("resolved_on", "file_date")
-    run.append(RECOVERED_PLAYS, recovered.withColumn("days_waited", waited))
+    run, pending = warehouse.once(f"recovery {run_id}"), warehouse.read(PENDING_PLAYS)
+    run.append(RECOVERED_PLAYS, _with_records(pending, catalog))
     run.overwrite(PENDING_PLAYS, _without_song(pending, catalog))
 
 
+def _load(warehouse: Warehouse, load_no: int) -> Warehouse:
+    return warehouse.once(f"plays of load {load_no}", warehouse.generation(SONGPLAYS))
+
+
+def _with_records(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Fact rows. Those of a play that had to wait have `resolved_on` and `days_waited`."""
+    records = catalog.selectExpr(*SONG_TEXT, "song_id", "artist_id", "file_date AS arrived")
+    records = scratch_table(skew_join(records, _first_arrivals(catalog), SONG_TEXT))
+    in_time = F.col("arrived") <= F.greatest("file_date", "resolved_on")
+    met = lookup_join(plays, records, SONG_TEXT).where(in_time)
+    late = met.withColumn("resolved_on", F.expr("IF(resolved_on > file_date, resolved_on, NULL)"))
+    return late.withColumn("days_waited", F.datediff("resolved_on", "file_date"))
+
+
 def _without_song(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     return lookup_join(plays, _first_arrivals(catalog), SONG_TEXT, "left_anti")
 

@@ -10,11 +10,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.maintenance import daily_plays, dimensions, erasure, levels, plays
+from playmart.maintenance import daily_plays, dimensions, erasure, levels, plays, withdrawal
+from playmart.plans.census import census, distinct_keys, stored_rows
 from playmart.sources.datasets import read_catalog, read_events
 from playmart.star import StagedStar
 from playmart.warehouse import Warehouse
-from playmart.warehouse.schema import SONGPLAYS, USERS
+from playmart.warehouse.schema import SONGPLAYS, STAR_TABLES, USERS
 
 LOG_CUTOFF = date(2025, 1, 1)
 CATALOG_CUTOFF = date(2024, 12, 1)
@@ -89,8 +90,8 @@ def user_level_history(
 ) -> DataFrame:
     """Each user's subscription periods after two deliveries, corrected for late events."""
     warehouse = Warehouse.open(spark, location)
-    for events in _deliveries(read_events(spark, data_dir), cutoff):
-        levels.update_level_history(warehouse, events)
+    for load_no, events in enumerate(_deliveries(read_events(spark, data_dir), cutoff), start=1):
+        levels.update_level_history(warehouse, events, load_no)
     return warehouse.read(levels.LEVEL_HISTORY)
 
 
@@ -110,12 +111,26 @@ def erase_closed_accounts(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Erase closed accounts from stored fact and user tables, and give the receipts."""
-    star, warehouse = StagedStar.from_folder(spark, data_dir), Warehouse.open(spark, location)
-    warehouse.append_all((SONGPLAYS, star.read(SONGPLAYS)), (USERS, star.read(USERS)))
-    erasure.erase_users(warehouse, erasure.closed_accounts(star.events), "closed accounts")
+    star = StagedStar.from_folder(spark, data_dir)
+    warehouse = star.stored(location, SONGPLAYS, USERS)
+    erasure.erase_users(warehouse, erasure.closed_accounts(star.events))
     return warehouse.read(erasure.ERASURES)
 
 
+def withdraw_delivery(
+    spark: SparkSession, data_dir: str, location: str | None = None, day: date = date(2024, 12, 11)
+) -> DataFrame:
+    """Take what arrived on one `day` back out of the stored star, and count each table's loss."""
+    star = StagedStar.from_folder(spark, data_dir)
+    warehouse = star.stored(location, *STAR_TABLES)
+    before = stored_rows(warehouse, STAR_TABLES)
+    withdrawal.withdraw(warehouse, star, day)
+    after = stored_rows(warehouse, STAR_TABLES)
+    counts = census(rows_before=before, rows_after=after, keys_after=distinct_keys(warehouse))
+    removed = F.expr("rows_before - rows_after AS rows_removed")
+    return counts.select("table_name", "rows_before", removed, "rows_after", "keys_after")
+
+
 def _deliveries(records: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     early = F.col("file_date") < F.lit(cutoff.isoformat()).cast("date")
     return records.where(early), records.where(~early)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.plans.staging import LOAD_REJECTS
 from playmart.warehouse import MissingTableError, Table, Warehouse
+from playmart.warehouse.constraints import with_load_id
 from playmart.warehouse.schema import ALL_TABLES, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
 
 RowsByTable = Mapping[str, DataFrame]
@@ -44,13 +45,16 @@ def distinct_keys(warehouse: Warehouse) -> RowsByTable:
     return {t.name: warehouse.read(t).select(*t.key).distinct() for t in STAR_TABLES}
 
 
-def rejected_rows(warehouse: Warehouse) -> RowsByTable:
-    """All that loads have kept out of each table: bad records, and rows in quarantine."""
-    rejects = warehouse.read_or_empty(LOAD_REJECTS)
+def rejected_rows(warehouse: Warehouse, load_id: str) -> RowsByTable:
+    """What one load kept out of each table: bad records, and rows in quarantine."""
+
+    def of_load(table: Table) -> DataFrame:
+        return warehouse.read_or_empty(with_load_id(table)).where(F.col("load_id") == load_id)
+
     return {
-        STAGING_EVENTS.name: rejects.where("source = 'events'"),
-        STAGING_SONGS.name: rejects.where("source = 'songs'"),
-        **{table.name: warehouse.read_or_empty(table.quarantine) for table in STAR_TABLES},
+        STAGING_EVENTS.name: of_load(LOAD_REJECTS).where("source = 'events'"),
+        STAGING_SONGS.name: of_load(LOAD_REJECTS).where("source = 'songs'"),
+        **{table.name: of_load(table.quarantine) for table in STAR_TABLES},
     }
 
 
@@ -74,11 +78,11 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def load_report(warehouse: Warehouse) -> DataFrame:
-    """The seven tables in load order, with their stored and rejected rows and distinct keys."""
+def load_report(warehouse: Warehouse, load_id: str) -> DataFrame:
+    """The seven tables in load order, with their rows and keys, and what one load rejected."""
     counts = {
         "stored_rows": stored_rows(warehouse),
-        "rejected_rows": rejected_rows(warehouse),
+        "rejected_rows": rejected_rows(warehouse, load_id),
         "distinct_keys": distinct_keys(warehouse),
     }
     order = by_table_name({table.name: number for number, table in enumerate(ALL_TABLES, start=1)})

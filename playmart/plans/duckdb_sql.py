@@ -1,7 +1,7 @@
 """What the loads return, in plain DuckDB SQL over the datasets. Tests compare the two."""
 
 from playmart.maintenance import duckdb_sql as maintained
-from playmart.star.duckdb_sql import STAR_DEFINITIONS, TIME_SQL
+from playmart.star.duckdb_sql import ARTISTS_SQL, SONGS_SQL, STAR_DEFINITIONS, TIME_SQL, USERS_SQL
 from playmart.warehouse.schema import STAGING_EVENTS, STAGING_SONGS
 
 _SOURCES = {"events": STAGING_EVENTS, "songs": STAGING_SONGS}
@@ -157,7 +157,7 @@ FROM dated GROUP BY decade, weekday
 
 MAINTAINED_ROWS_SQL = f"""
 WITH plays AS (
-    SELECT * EXCLUDE (file_date), min(file_date) > DATE '2024-12-31' AS second_night
+    SELECT * EXCLUDE (file_date), min(file_date) AS delivered
     FROM activity_log WHERE page = 'NextSong' AND ts NOT NULL AND userid NOT NULL GROUP BY ALL
 ),
 records AS (
@@ -166,7 +166,7 @@ records AS (
 )
 SELECT 'songplays' AS table_name, count(*) AS stored_rows
 FROM plays JOIN records ON title = song AND artist_name = artist
-WHERE second_night OR came_first OR file_date <= DATE '2024-12-31'
+WHERE came_first OR file_date <= delivered
 UNION ALL SELECT 'pending_plays', count(*)
 FROM plays ANTI JOIN records ON title = song AND artist_name = artist
 UNION ALL SELECT 'current_users', count(*) FROM ({maintained.CURRENT_USERS_SQL})
@@ -174,4 +174,32 @@ UNION ALL SELECT 'current_songs', count(*) FROM ({maintained.CURRENT_SONGS_SQL})
 UNION ALL SELECT 'time', count(*) FROM ({TIME_SQL})
 UNION ALL SELECT 'level_history', count(*) FROM ({maintained.LEVEL_HISTORY_SQL})
 UNION ALL SELECT 'daily_plays', count(*) FROM ({maintained.REFRESHED_DAYS_SQL})
+UNION ALL SELECT 'users', count(*) FROM ({USERS_SQL})
+UNION ALL SELECT 'songs', count(*) FROM ({SONGS_SQL})
+UNION ALL SELECT 'artists', count(*) FROM ({ARTISTS_SQL})
+"""
+
+
+def _reports_after(delivery_no: int, log_folder: str) -> str:
+    return f"""(
+WITH events AS (FROM all_events WHERE file_path ^@ '{log_folder}'), {STAR_DEFINITIONS}
+SELECT {delivery_no} AS delivery_no, report, title, play_date, user_id, first_name, last_name,
+       play_count
+FROM (
+    (SELECT 'top_songs' AS report, title, count(*) AS play_count
+     FROM songplays JOIN songs USING (song_id) GROUP BY ALL ORDER BY 3 DESC, 2 LIMIT 10)
+    UNION ALL BY NAME
+    SELECT 'daily_plays' AS report, start_time::DATE AS play_date, count(*) AS play_count
+    FROM songplays JOIN "time" USING (start_time) GROUP BY ALL
+    UNION ALL BY NAME
+    (SELECT 'active_users' AS report, user_id, first_name, last_name, count(*) AS play_count
+     FROM songplays JOIN users USING (user_id) GROUP BY ALL ORDER BY 5 DESC, 2, 3, 4 LIMIT 10)
+    UNION ALL BY NAME
+    SELECT 'user_songs' AS report, user_id, first_name, last_name, title
+    FROM songplays JOIN users USING (user_id) JOIN songs USING (song_id)
+))"""
+
+
+REFRESHED_REPORTS_SQL = f"""{WITH_STAGING}, all_events AS (FROM events)
+{_reports_after(1, "log_data/2024/")} UNION ALL {_reports_after(2, "log_data/")}
 """

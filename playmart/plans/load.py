@@ -12,10 +12,21 @@ from playmart.sources.records import Delivery
 from playmart.star import StagedStar
 from playmart.warehouse import Draft, Table, Warehouse
 from playmart.warehouse.constraints import checked_drafts
-from playmart.warehouse.schema import ALL_TABLES, STAGING_TABLES, STAR_TABLES
+from playmart.warehouse.schema import ALL_TABLES, STAGING_EVENTS, STAGING_TABLES, STAR_TABLES
 
 log = logging.getLogger(__name__)
 
+# The staged bytes for which the star gets one bucket.
+BUCKET_BYTES = 256 * 2**20
+
+
+def size_buckets(warehouse: Warehouse, bucket_bytes: int = BUCKET_BYTES) -> None:
+    """Raise the buckets of an empty star to a power of two that suits the staged events."""
+    if not any(map(warehouse.is_filled, STAR_TABLES)):
+        buckets = 2 ** (warehouse.size(STAGING_EVENTS) // bucket_bytes).bit_length()
+        for table in STAR_TABLES:
+            warehouse.raise_buckets(table, buckets)
+
 
 class Load:
     """One load of a delivery, which may take several attempts.
@@ -46,8 +57,9 @@ class Load:
         wanted = ALL_TABLES[: ALL_TABLES.index(until) + 1]
         missing = [table for table in wanted if not self._finished(table)]
         self._note_attempt(missing)
-        for layer in (STAGING_TABLES, STAR_TABLES):
-            self._fill([table for table in missing if table in layer])
+        self._fill([table for table in missing if table in STAGING_TABLES])
+        size_buckets(self.warehouse)
+        self._fill([table for table in missing if table in STAR_TABLES])
         return missing
 
     def attempts(self) -> dict[str, int]:
@@ -76,11 +88,12 @@ class Load:
     def _drafts(self, table: Table) -> list[Draft]:
         warehouse = self.warehouse
         if table in STAGING_TABLES:
-            return staging_drafts(warehouse, table, self.delivery.decoded(table), self.strict)
+            decoded = self.delivery.decoded(table)
+            return staging_drafts(warehouse, table, decoded, self.strict, self.load_id)
         candidates = StagedStar.from_staging(warehouse).candidates(table)
         if self.strict:
             return [strict_draft(warehouse, table, candidates)]
-        return checked_drafts(warehouse, table, candidates)
+        return checked_drafts(warehouse, table, candidates, self.load_id)
 
     def _target(self, table: Table) -> Warehouse:
         return self.warehouse.once(f"load {self.load_id} of {table.name}")

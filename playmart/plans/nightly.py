@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.maintenance import daily_plays, dimensions, levels, plays
+from playmart.maintenance.erasure import without_erased
 from playmart.session import side_by_side
+from playmart.star import StagedStar
 from playmart.warehouse import Warehouse
-from playmart.warehouse.schema import SONGPLAYS, TIME
+from playmart.warehouse.schema import ARTISTS, DIMENSIONS, SONGPLAYS, SONGS, TIME, USERS
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +24,9 @@ MAINTAINED_TABLES = (
     TIME,
     levels.LEVEL_HISTORY,
     daily_plays.DAILY_PLAYS,
+    USERS,
+    SONGS,
+    ARTISTS,
 )
 
 
@@ -36,22 +41,16 @@ def apply_deliveries(
     """
     arrived = F.col("file_date") <= through
     is_new = arrived & (F.col("file_date") > after) if after else arrived
-    new_events, new_records = events.where(is_new), catalog.where(is_new)
-    load_no = int(f"{through:%Y%m%d}")
-
-    def update_fact() -> None:
-        if warehouse.exists(plays.PENDING_PLAYS):
-            plays.recover_pending(warehouse, new_records, run_id=str(load_no))
-        plays.append_delivery(warehouse, new_events, catalog.where(arrived), load_no, through)
-
+    new = StagedStar(without_erased(warehouse, events.where(is_new)), catalog.where(is_new))
+    known, load_no = catalog.where(arrived), int(f"{through:%Y%m%d}")
     steps = {
-        "plays": update_fact,
-        "users": partial(dimensions.merge_users, warehouse, new_events, load_no),
-        "songs": partial(dimensions.merge_songs, warehouse, new_records),
-        "seconds": partial(dimensions.add_new_seconds, warehouse, new_events),
-        "levels": partial(levels.update_level_history, warehouse, new_events),
-        "daily totals": partial(daily_plays.refresh_days, warehouse, new_events, load_no),
+        "plays": partial(plays.settle_delivery, warehouse, new.events, known, load_no),
+        **{t.name: partial(dimensions.add_new_rows, warehouse, t, new) for t in DIMENSIONS},
+        "current users": partial(dimensions.merge_users, warehouse, new.events, load_no),
+        "current songs": partial(dimensions.merge_songs, warehouse, new.catalog),
+        "levels": partial(levels.update_level_history, warehouse, new.events, load_no),
+        "daily totals": partial(daily_plays.refresh_days, warehouse, new.events, load_no),
     }
     with side_by_side(warehouse.spark, lambda step: step(), steps.values()) as finished:
         for name, _ in zip(steps, finished):
-            log.info("%s are up to date through %s", name, through)
+            log.info("%s: up to date through %s", name, through)

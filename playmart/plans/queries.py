@@ -1,40 +1,49 @@
 """Load the deliveries of a dataset folder.
 
-Tables go to the warehouse at `location`, or without one to a temporary warehouse.
+Tables go to the warehouse at `location`, or without one to a temporary warehouse. A `source` is a
+dataset folder, or what `read_json_delivery` makes of folders of JSON files.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.plans.census import by_table_name, census, distinct_keys, load_report, stored_rows
+from playmart.plans.increments import add_delivery
 from playmart.plans.load import Load
 from playmart.plans.nightly import MAINTAINED_TABLES, apply_deliveries
-from playmart.plans.reset import reset
 from playmart.plans.staging import FILE_LOADS, LOAD_REJECTS, stage_good_records, stage_whole_files
 from playmart.plans.strict import insert_until_failure
 from playmart.reports.decades import plays_by_decade
+from playmart.reports.everyday import all_reports
 from playmart.sources import datasets
-from playmart.sources.records import bad_records, decode_events, decode_songs
-from playmart.star import StagedStar
+from playmart.sources.records import Delivery, bad_records, decode_events, decode_songs
+from playmart.star import StagedStar, StoredStar
 from playmart.warehouse import Table, Warehouse
-from playmart.warehouse.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
+from playmart.warehouse.schema import ALL_TABLES, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 
 
-def load_event_logs(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def load_event_logs(
+    spark: SparkSession, source: str | Delivery, location: str | None = None
+) -> DataFrame:
     """The event staging table, filled from JSON log lines through the field mapping."""
     warehouse = Warehouse.open(spark, location)
-    stage_good_records(warehouse, STAGING_EVENTS, _decoded_events(spark, data_dir))
+    stage_good_records(warehouse, STAGING_EVENTS, _delivery(spark, source).decoded(STAGING_EVENTS))
     return warehouse.read(STAGING_EVENTS)
 
 
-def load_song_files(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def load_song_files(
+    spark: SparkSession, source: str | Delivery, location: str | None = None
+) -> DataFrame:
     """The song staging table, filled from small JSON files whose keys name the columns."""
     warehouse = Warehouse.open(spark, location)
-    stage_good_records(warehouse, STAGING_SONGS, _decoded_songs(spark, data_dir))
+    is_folder = isinstance(source, str)
+    songs = _decoded_songs(spark, source) if is_folder else source.decoded(STAGING_SONGS)
+    stage_good_records(warehouse, STAGING_SONGS, songs)
     return warehouse.read(STAGING_SONGS)
 
 
@@ -55,12 +64,32 @@ def load_rejects(spark: SparkSession, data_dir: str, location: str | None = None
 
 
 def run_warehouse_load(
-    spark: SparkSession, data_dir: str, location: str | None = None
+    spark: SparkSession, source: str | Delivery, location: str | None = None
 ) -> DataFrame:
     """Load all seven tables from JSON, and report what each stored and rejected."""
-    warehouse = _empty_warehouse(spark, location)
-    Load(warehouse, datasets.read_delivery(spark, data_dir)).run()
-    return load_report(warehouse)
+    load = Load(_empty_warehouse(spark, location), _delivery(spark, source))
+    load.run()
+    return load_report(load.warehouse, load.load_id)
+
+
+def refresh_star_reports(
+    spark: SparkSession,
+    source: str | Sequence[Delivery],
+    location: str | None = None,
+    first_logs: str = "log_data/2024/",
+) -> DataFrame:
+    """Add deliveries in turn, and after each answer the four everyday reports from the star.
+
+    A dataset folder makes two deliveries: all songs with the logs under `first_logs`, and the rest.
+    """
+    warehouse, answers = _empty_warehouse(spark, location), []
+    if isinstance(source, str):
+        source = datasets.split_delivery(datasets.read_delivery(spark, source), first_logs)
+    for number, delivery in enumerate(source, start=1):
+        add_delivery(warehouse, delivery)
+        reports = all_reports(StoredStar(warehouse))
+        answers.append(reports.select(F.lit(number).alias("delivery_no"), "*"))
+    return reduce(DataFrame.union, answers)
 
 
 def rerun_without_reset(
@@ -133,12 +162,17 @@ def decades_by_weekday(
 def _empty_warehouse(spark: SparkSession, location: str | None) -> Warehouse:
     """These jobs start from seven empty tables, but never drop stored ones as a side effect."""
     warehouse = Warehouse.open(spark, location)
-    if warehouse.tables():
-        raise FileExistsError(f"{warehouse.location} holds tables; this job needs a new warehouse")
-    reset(warehouse)
+    if any(map(warehouse.is_filled, ALL_TABLES)):
+        raise FileExistsError(f"{warehouse.location} holds rows; reset it before this job")
+    for table in ALL_TABLES:
+        warehouse.create(table)
     return warehouse
 
 
+def _delivery(spark: SparkSession, source: str | Delivery) -> Delivery:
+    return datasets.read_delivery(spark, source) if isinstance(source, str) else source
+
+
 def _decoded_events(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = datasets.read_log_lines(spark, data_dir)
     return decode_events(lines, datasets.read_field_map(spark, data_dir))

@@ -1,12 +1,16 @@
 """Fill the staging tables from decoded records, under one of three policies for bad ones."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
 from playmart.session import checkpointed
+from playmart.sources.json_files import number_lines
 from playmart.sources.records import BLANK, bad_records, good_records, is_good
 from playmart.warehouse import Draft, Table, Warehouse
+from playmart.warehouse.constraints import set_aside
 
 LOAD_REJECTS = Table(
     "load_rejects",
@@ -44,7 +48,11 @@ class LoadError(RuntimeError):
 
 
 def staging_drafts(
-    warehouse: Warehouse, table: Table, decoded: DataFrame, strict: bool = False
+    warehouse: Warehouse,
+    table: Table,
+    decoded: DataFrame,
+    strict: bool = False,
+    load_id: str | None = None,
 ) -> list[Draft]:
     """Draft the bad records for the reject table and the good ones for `table`, parsing once.
 
@@ -55,8 +63,12 @@ def staging_drafts(
     if draft.refused is None:
         return [draft]
     rejects = bad_records(draft.refused)
+    if "split" in decoded.columns:
+        places = Table(table.name, {"file_path": "string", "split": "bigint", "line_no": "bigint"})
+        accepted = warehouse.read_draft(replace(draft, table=places))
+        rejects = number_lines(rejects, accepted.union(places.conform(draft.refused)))
     if not strict:
-        return [warehouse.draft(LOAD_REJECTS, rejects), draft]
+        return [set_aside(warehouse, LOAD_REJECTS, rejects, load_id), draft]
     first = rejects.select("file_path", "line_no", "reason").orderBy("file_path", "line_no").first()
     if first:
         raise LoadError(table, f"{first.file_path}, line {first.line_no}: {first.reason}")

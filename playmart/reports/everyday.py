@@ -5,6 +5,8 @@ a play counts once for every row of its user or song. Plays are counted first an
 multiplied, which spares the join the rows themselves.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,8 @@ _PERSON = ["user_id", "first_name", "last_name"]
 
 def top_songs(star: Star, limit: int = 10) -> DataFrame:
     """The most played titles. Equal titles of different artists count together."""
-    played = skew_join(star.read(SONGS), play_counts(star, "song_id"), ["song_id"])
-    titles = played.groupBy("title").agg(F.sum("play_count").alias("play_count"))
+    played = star.join_songs(play_counts(star, "song_id"), _titles(star))
+    titles = played.groupBy("title").agg(F.expr("sum(play_count * song_rows) AS play_count"))
     return titles.orderBy(F.desc("play_count"), "title").limit(limit)
 
 
@@ -37,12 +39,23 @@ def active_users(star: Star, limit: int = 10) -> DataFrame:
 
 def user_songs(star: Star) -> DataFrame:
     """One row for every song that each user played, sorted by user and title."""
-    titles = star.read(SONGS).groupBy("song_id", "title").agg(F.count("*").alias("song_rows"))
-    titled = skew_join(play_counts(star, "user_id", "song_id"), titles, ["song_id"])
+    titled = star.join_songs(play_counts(star, "user_id", "song_id"), _titles(star))
     named = skew_join(titled, _people(star), ["user_id"])
     counted = named.selectExpr(*_PERSON, "title", "play_count * song_rows * user_rows AS times")
     return sorted_copies(counted, "times", ["user_id", "title"])
 
 
+def all_reports(star: Star) -> DataFrame:
+    """The rows of all four, each with the name of its `report` and null in the others' columns."""
+    reports = (top_songs, daily_plays, active_users, user_songs)
+    named = (report(star).withColumn("report", F.lit(report.__name__)) for report in reports)
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+    return rows.select("report", "title", "play_date", *_PERSON, "play_count")
+
+
+def _titles(star: Star) -> DataFrame:
+    return star.read(SONGS).groupBy("song_id", "title").agg(F.count("*").alias("song_rows"))
+
+
 def _people(star: Star) -> DataFrame:
     return star.read(USERS).groupBy(*_PERSON).agg(F.count("*").alias("user_rows"))

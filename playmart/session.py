@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,6 +30,8 @@ DEFAULT_SETTINGS = {
     ),
 }
 
+_scope: ContextVar[list[str]] = ContextVar("scratch folders")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -68,9 +71,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder under the shared folder, which is removed when Spark exits."""
     folder = f"{shared_folder(spark)}/playmart-{label}-{uuid.uuid4().hex}"
     Files(spark, folder).make_temporary(folder)
+    _scope.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that this thread makes inside it."""
+    token = _scope.set(made := [])
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            Files(spark, folder).remove(folder)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, so that later steps survive lost executors."""
     shared_folder(rows.sparkSession)

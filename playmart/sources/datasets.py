@@ -4,6 +4,8 @@
 arrived. `log_lines` and `song_files` hold JSON text, and `log_field_map` the mapping for the logs.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,5 +68,13 @@ def read_delivery(spark: SparkSession, data_dir: str) -> Delivery:
     )
 
 
+def split_delivery(whole: Delivery, log_folder: str) -> tuple[Delivery, Delivery]:
+    """All songs with the logs under `log_folder`, and then the other logs."""
+    is_first = F.col("file_path").startswith(log_folder)
+    first = replace(whole, log_lines=lambda: whole.log_lines().where(is_first))
+    rest = replace(whole, log_lines=lambda: whole.log_lines().where(~is_first))
+    return first, replace(rest, song_files=lambda: whole.song_files().where(F.lit(False)))
+
+
 def under_folder(files: DataFrame, folder: str) -> DataFrame:
     return files.where(F.col("file_path").startswith(folder))

@@ -24,31 +24,37 @@ def read_json_delivery(
 
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per line of the files under `folder`: file_path, line_no (from 1) and line."""
-    return number_lines(_with_splits(spark.read.text(folder, recursiveFileLookup=True)))
+    """The lines of the files under `folder`, as `with_places` gives them."""
+    return with_places(_with_splits(spark.read.text(folder, recursiveFileLookup=True)))
 
 
 def stream_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files that appear under `folder`. Pass each batch to `number_lines`."""
+    """The lines of the files that appear under `folder`. Pass each batch to `with_places`."""
     return _with_splits(file_stream(spark).text(folder, recursiveFileLookup=True))
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Give freshly scanned lines their numbers without a shuffle, through a compressed copy.
+def with_places(text: DataFrame) -> DataFrame:
+    """Freshly scanned lines with `file_path`, `split`, `line` and a provisional `line_no`.
 
-    A large file is read by many tasks. Each numbers the lines of its own split, and the splits
-    of a file are then shifted by the lines before them.
+    A large file is read by many tasks, each of which can only count on within its own split.
     """
-    lines = scratch_table(text.withColumn("place", F.monotonically_increasing_id()))
-    splits = lines.groupBy("file_path", "split").agg(
-        F.count("*").alias("size"), F.max("place").alias("last")
+    return text.withColumn("line_no", F.monotonically_increasing_id())
+
+
+def number_lines(wanted: DataFrame, places: DataFrame) -> DataFrame:
+    """Give some lines their true `line_no`, from 1, knowing the stored `places` of all lines.
+
+    The splits of a file are shifted by the lines before them, so no line is shuffled.
+    """
+    splits = places.groupBy("file_path", "split").agg(
+        F.count("*").alias("size"), F.max("line_no").alias("last")
     )
     last_line = F.sum("size").over(Window.partitionBy("file_path").orderBy("split"))
     shifts = scratch_table(
         splits.select("file_path", "split", (last_line - F.col("last")).alias("shift"))
     )
-    placed = lines.join(broadcast_if_small(shifts, _MAX_BROADCAST_SPLITS), ["file_path", "split"])
-    return placed.selectExpr("file_path", "place + shift AS line_no", "line")
+    placed = wanted.join(broadcast_if_small(shifts, _MAX_BROADCAST_SPLITS), ["file_path", "split"])
+    return placed.withColumn("line_no", F.expr("line_no + shift")).drop("split", "shift")
 
 
 def read_song_files(spark: SparkSession, folder: str) -> DataFrame:

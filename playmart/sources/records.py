@@ -28,7 +28,7 @@ class Delivery:
     """The inputs of one load. Each is opened only if its staging table has yet to be filled.
 
     Attributes:
-        log_lines: Gives file_path, line_no and line.
+        log_lines: Gives file_path, line_no and line, and `split` if line_no is provisional.
         song_files: Gives file_path and body.
     """
 
@@ -46,7 +46,7 @@ class Delivery:
 def decode_events(log_lines: DataFrame, field_map: FieldMap) -> DataFrame:
     """Decode log lines through the field mapping. See `decode` for the result."""
     lines = fill_cores(log_lines, "file_path", "line_no")
-    records = lines.selectExpr("'events' AS source", "file_path", "line_no", "line AS raw_text")
+    records = lines.withColumnRenamed("line", "raw_text").selectExpr("'events' AS source", "*")
     return decode(records, STAGING_EVENTS, field_map)
 
 
@@ -66,12 +66,13 @@ def decode(records: DataFrame, table: Table, keys: FieldMap) -> DataFrame:
     """
     text_keys = {f"{name}_text": keys[name] for name in table.columns}
     texts = with_json_texts(records, "raw_text", text_keys)
-    typed = [f"{_converted(f'{name}_text', kind)} {name}" for name, kind in table.columns.items()]
+    typed = [
+        f"{_converted(f'{name}_text', kind, keys[name])} AS {name}"
+        for name, kind in table.columns.items()
+    ]
     judged = texts.selectExpr("*", *typed).withColumn("fault", F.expr(_first_fault(table)))
     return judged.selectExpr(
-        "source",
-        "file_path",
-        "line_no",
+        *(name for name in records.columns if name != "raw_text"),
         *table.columns,
         "fault[0] AS reason",
         "fault[1] AS column_name",
@@ -91,7 +92,7 @@ def bad_records(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason") != BLANK)
 
 
-def _converted(text: str, kind: str) -> str:
+def _converted(text: str, kind: str, key: str) -> str:
     """SQL that converts column `text` to type `kind`, and gives null where it doesn't convert."""
     if kind == "string":
         return text
@@ -100,10 +101,13 @@ def _converted(text: str, kind: str) -> str:
     number = f"try_cast({text} AS double)"
     if kind == "double":
         return f"IF({text} RLIKE r'{_NUMBER}' AND abs({number}) < double('inf'), {number}, NULL)"
-    # A cast to decimal would turn 218.93 into 219, so the fraction is cut off first.
+    # The parser rounds an unquoted number to a double, so its digits are taken from the record.
+    written = rf"""regexp_extract_all(raw_text, r'"{key}"\s*:\s*(-?[0-9][-+.0-9eE]*)')"""
+    digits = f"coalesce(get(filter({written}, n -> try_cast(n AS double) = {number}), 0), {text})"
+    # A cast to whole decimals would turn 218.93 into 219, so the fraction is cut off first.
     whole = (
-        f"IF({text} ILIKE '%e%', try_cast({number} AS bigint),"
-        f" try_cast(substring_index({text}, '.', 1) AS bigint))"
+        f"IF({digits} ILIKE '%e%', try_cast(try_cast({digits} AS decimal(38, 20)) AS bigint),"
+        f" try_cast(substring_index({digits}, '.', 1) AS bigint))"
     )
     return f"IF({text} RLIKE r'{_NUMBER}', try_cast({whole} AS {kind}), NULL)"
 

@@ -74,3 +74,16 @@ SELECT year(start_time)::INT AS year, month(start_time)::INT AS month, count(*)
        max(start_time) AS last_start
 FROM songplays GROUP BY 1, 2
 """
+
+PLAY_DETAILS_WITHOUT_IDS_SQL = f"""{WITH_STAR},
+u AS (SELECT DISTINCT ON (user_id) user_id, last_name, first_name, gender FROM users
+      ORDER BY last_name DESC, first_name DESC, gender DESC NULLS LAST),
+s AS (SELECT DISTINCT ON (song_id) song_id, year AS release_year, duration, title FROM songs
+      ORDER BY year DESC NULLS LAST, duration DESC NULLS LAST, title DESC),
+a AS (SELECT DISTINCT ON (artist_id) artist_id, name AS artist_name, location AS artist_location
+      FROM artists ORDER BY name DESC, location DESC NULLS LAST),
+t AS (SELECT start_time, hour, week, weekday FROM "time")
+FROM (SELECT {FACT_COLUMNS} FROM songplays)
+LEFT JOIN u USING (user_id) LEFT JOIN s USING (song_id) LEFT JOIN a USING (artist_id)
+LEFT JOIN t USING (start_time)
+"""

@@ -1,9 +1,13 @@
 """Publish the fact table as Parquet files in year and month folders, for tools outside Spark."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.warehouse import Table, Warehouse
+from playmart.files import Files
+from playmart.operators.rows import repeat_rows
+from playmart.session import scratch_table
+from playmart.warehouse import Table
+from playmart.warehouse.layout import arrange
 from playmart.warehouse.schema import SONGPLAYS
 
 MONTHLY_EXPORT = Table(
@@ -13,21 +17,47 @@ MONTHLY_EXPORT = Table(
     sort_by=["start_time"],
 )
 
+_own_exports: set[str] = set()
 
-def export_by_month(warehouse: Warehouse, songplays: DataFrame) -> list[str]:
-    """Replace the previous export, and return the `year=/month=` folders of the new one."""
+
+def export_by_month(songplays: DataFrame, folder: str) -> None:
+    """Make `folder` hold each fact row once, as plain Parquet under `year=/month=`.
+
+    An export that this run created is replaced. The files of another run are never deleted: its
+    export gets the rows that it lacks, and if it holds rows that the fact no longer has,
+    FileExistsError names the months to remove first.
+    """
+    spark = songplays.sparkSession
     dated = songplays.withColumns({"year": F.year("start_time"), "month": F.month("start_time")})
-    warehouse.overwrite(MONTHLY_EXPORT, dated)
-    warehouse.purge(MONTHLY_EXPORT)
-    return warehouse.folders(MONTHLY_EXPORT)
+    rows, mode = MONTHLY_EXPORT.conform(dated), "overwrite"
+    if not Files(spark, folder).exists(folder):
+        _own_exports.add(folder)
+    elif folder not in _own_exports:
+        rows, mode = _lacking(rows, _read(spark, folder), folder), "append"
+    writer = arrange(MONTHLY_EXPORT, rows, buckets=0).write.mode(mode)
+    writer.option("partitionOverwriteMode", "static").partitionBy("year", "month").parquet(folder)
 
 
-def export_manifest(warehouse: Warehouse) -> DataFrame:
-    """One row per exported folder, computed from its files."""
-    folders = warehouse.read(MONTHLY_EXPORT).groupBy("year", "month")
-    return folders.agg(
+def export_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per exported month, computed from its files."""
+    months = _read(spark, folder).groupBy("year", "month")
+    return months.agg(
         F.count("*").alias("row_count"),
         F.count_distinct("user_id").alias("listeners"),
         F.min("start_time").alias("first_start"),
         F.max("start_time").alias("last_start"),
     )
+
+
+def _read(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(MONTHLY_EXPORT.ddl).parquet(folder)
+
+
+def _lacking(wanted: DataFrame, exported: DataFrame, folder: str) -> DataFrame:
+    signed = wanted.selectExpr("*", "1 AS sign").union(exported.selectExpr("*", "-1"))
+    balance = signed.groupBy(*wanted.columns).agg(F.sum("sign").alias("lacking"))
+    differing = scratch_table(balance.where("lacking != 0"))
+    if stale := differing.where("lacking < 0").select("year", "month").distinct().collect():
+        months = ", ".join(f"{folder}/year={year}/month={month}" for year, month in sorted(stale))
+        raise FileExistsError(f"an earlier export holds rows that are gone; remove {months}")
+    return repeat_rows(differing, "lacking", "copy").drop("copy")

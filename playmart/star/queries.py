@@ -1,6 +1,7 @@
 """Build and query star tables from a dataset folder.
 
-Tables go to the warehouse at `location`, or without one to a temporary warehouse.
+Tables go to the warehouse at `location`, or without one to a temporary warehouse. The `build_` jobs
+append. The others store a table only if it is absent or empty, and else work on what is stored.
 """
 
 from datetime import datetime
@@ -8,11 +9,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.star import export, ranges
+from playmart.star.details import PLAY_DETAILS, play_details
 from playmart.star.rows import numbered_songplays
-from playmart.star.views import StagedStar
+from playmart.star.views import StagedStar, StoredStar
 from playmart.warehouse import Table, Warehouse
 from playmart.warehouse.constraints import append_checked
-from playmart.warehouse.schema import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
+from playmart.warehouse.merging import fill_once
+from playmart.warehouse.schema import ARTISTS, SONGPLAYS, SONGS, STAR_TABLES, TIME, USERS
 
 
 def build_songplays(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -37,7 +40,9 @@ def build_artists(spark: SparkSession, data_dir: str, location: str | None = Non
 
 def build_time(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The time dimension: calendar fields for every second in which an event was logged."""
-    return _stored(spark, location, TIME, StagedStar.from_folder(spark, data_dir).read(TIME))
+    warehouse = Warehouse.open(spark, location)
+    warehouse.append(TIME, StagedStar.from_folder(spark, data_dir).read(TIME))
+    return warehouse.read(TIME)
 
 
 def number_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +54,8 @@ def colocated_song_totals(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Plays and listeners of every song, from fact and song tables stored in the same buckets."""
-    star, warehouse = StagedStar.from_folder(spark, data_dir), Warehouse.open(spark, location)
-    warehouse.append_all((SONGPLAYS, star.read(SONGPLAYS)), (SONGS, star.read(SONGS)))
-    return ranges.song_totals(warehouse)
+    star = StagedStar.from_folder(spark, data_dir)
+    return ranges.song_totals(star.stored(location, SONGPLAYS, SONGS))
 
 
 def plays_in_time_range(
@@ -62,9 +66,11 @@ def plays_in_time_range(
     end: datetime = datetime(2025, 1, 2),
 ) -> DataFrame:
     """The plays of a time range, from a fact table stored in time order."""
-    fact = StagedStar.from_folder(spark, data_dir).read(SONGPLAYS)
-    stored = _stored(spark, location, ranges.SONGPLAYS_BY_TIME, fact)
-    return ranges.plays_between(stored, start, end)
+    star, warehouse = StagedStar.from_folder(spark, data_dir), Warehouse.open(spark, location)
+    # A copy beside a stored fact would go stale. That one is sorted by time within its buckets.
+    table = SONGPLAYS if warehouse.is_filled(SONGPLAYS) else ranges.SONGPLAYS_BY_TIME
+    fill_once(warehouse, lambda _: star.read(SONGPLAYS), table)
+    return ranges.plays_between(warehouse.read(table), start, end)
 
 
 def songs_in_year_range(
@@ -76,7 +82,7 @@ def songs_in_year_range(
 ) -> DataFrame:
     """The songs of a range of release years with their plays, from a table stored by year."""
     star = StagedStar.from_folder(spark, data_dir)
-    songs = _stored(spark, location, SONGS, star.read(SONGS))
+    songs = star.stored(location, SONGS).read(SONGS)
     return ranges.songs_released(songs, star, first_year, last_year)
 
 
@@ -89,7 +95,7 @@ def artists_in_name_range(
 ) -> DataFrame:
     """The artists in a range of names with their catalog size, from a table stored by name."""
     star = StagedStar.from_folder(spark, data_dir)
-    artists = _stored(spark, location, ARTISTS, star.read(ARTISTS))
+    artists = star.stored(location, ARTISTS).read(ARTISTS)
     return ranges.artists_named(artists, star.catalog, start, end)
 
 
@@ -98,17 +104,22 @@ def export_monthly_folders(
 ) -> DataFrame:
     """Publish the fact table in year and month folders, and describe what they hold."""
     warehouse = Warehouse.open(spark, location)
-    export.export_by_month(warehouse, StagedStar.from_folder(spark, data_dir).read(SONGPLAYS))
-    return export.export_manifest(warehouse)
+    fact = StagedStar.from_folder(spark, data_dir).read(SONGPLAYS)
+    folder = f"{warehouse.location}/songplays_by_month"
+    export.export_by_month(fact, folder)
+    return export.export_manifest(spark, folder)
 
 
-def _build(spark: SparkSession, data_dir: str, location: str | None, table: Table) -> DataFrame:
-    warehouse = Warehouse.open(spark, location)
-    append_checked(warehouse, table, StagedStar.from_folder(spark, data_dir).candidates(table))
-    return warehouse.read(table)
+def publish_play_details(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """One wide table for analysts: each stored play with the values of its four dimensions."""
+    warehouse = StagedStar.from_folder(spark, data_dir).stored(location, *STAR_TABLES)
+    warehouse.overwrite(PLAY_DETAILS, play_details(StoredStar(warehouse)))
+    return warehouse.read(PLAY_DETAILS)
 
 
-def _stored(spark: SparkSession, location: str | None, table: Table, rows: DataFrame) -> DataFrame:
+def _build(spark: SparkSession, data_dir: str, location: str | None, table: Table) -> DataFrame:
     warehouse = Warehouse.open(spark, location)
-    warehouse.append(table, rows)
+    append_checked(warehouse, table, StagedStar.from_folder(spark, data_dir).candidates(table))
     return warehouse.read(table)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import skew_join
 from playmart.star.views import Star, play_counts
 from playmart.warehouse import Warehouse
-from playmart.warehouse.layout import bucket_of, bucket_of_file
+from playmart.warehouse.layout import bucket_of, bucket_of_file, oversized_buckets
 from playmart.warehouse.schema import ARTISTS, SONGPLAYS, SONGS
 
 # The fact table in one order across all its files, for readers that filter by time alone.
@@ -25,7 +25,7 @@ def song_totals(warehouse: Warehouse, hot_factor: float = 2.0) -> DataFrame:
     """
     buckets = warehouse.buckets(SONGPLAYS)
     fact, songs = warehouse.read_buckets(SONGPLAYS), warehouse.read_buckets(SONGS)
-    hot = _oversized_buckets(warehouse.read(SONGPLAYS), buckets, hot_factor)
+    hot = list(oversized_buckets(warehouse.read(SONGPLAYS), buckets, hot_factor))
     if not hot:
         return _totals(fact, songs)
     in_hot_file = bucket_of_file().isin(hot)
@@ -57,13 +57,6 @@ def artists_named(artists: DataFrame, catalog: DataFrame, start: str, end: str)
     return counted.select(*ARTISTS.columns, "song_count")
 
 
-def _oversized_buckets(rows: DataFrame, buckets: int, factor: float) -> list[int]:
-    sizes = dict(rows.groupBy(bucket_of_file()).count().collect())
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    limit = factor * sum(sizes.values()) / max(buckets, cores)
-    return sorted(bucket for bucket, size in sizes.items() if size > limit)
-
-
 def _totals(fact: DataFrame, songs: DataFrame) -> DataFrame:
     titles = songs.groupBy("song_id").agg(F.min("title").alias("title"))
     totals = fact.groupBy("song_id").agg(

@@ -13,6 +13,7 @@ from playmart.sources.datasets import read_catalog, read_events
 from playmart.star import rows
 from playmart.warehouse import Table, Warehouse
 from playmart.warehouse.constraints import complete_rows
+from playmart.warehouse.merging import fill_once
 from playmart.warehouse.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TIME
 
 _FINE_GRAINED = {"user_id", "session_id", "start_time"}
@@ -31,6 +32,9 @@ class Star(Protocol):
         rows may remain, so callers sum `plays` over their own groups.
         """
 
+    def join_songs(self, plays: DataFrame, songs: DataFrame, how: str = "inner") -> DataFrame:
+        """Join what was derived from the fact to what was derived from the songs, on `song_id`."""
+
 
 @dataclass(frozen=True)
 class StagedStar:
@@ -67,6 +71,12 @@ class StagedStar:
         candidates = self.candidates(table)
         return candidates if table is TIME else complete_rows(table, candidates)
 
+    def stored(self, location: str | None, *tables: Table) -> Warehouse:
+        """The warehouse at `location`, after storing those `tables` that it lacks or has empty."""
+        warehouse = Warehouse.open(self.events.sparkSession, location)
+        fill_once(warehouse, self.read, *tables)
+        return warehouse
+
     def weighted_plays(self, *columns: str, **derived: Column) -> DataFrame:
         """See `Star`. `columns` may also name any column of the matched catalog row.
 
@@ -86,6 +96,9 @@ class StagedStar:
             matched = lookup_join(plays.withColumn("logged", F.lit(1)), songs, rows.SONG_TEXT)
         return matched.selectExpr(*columns, *derived, "logged * copies AS plays")
 
+    def join_songs(self, plays: DataFrame, songs: DataFrame, how: str = "inner") -> DataFrame:
+        return skew_join(plays, songs, ["song_id"], how)
+
 
 @dataclass(frozen=True)
 class StoredStar:
@@ -100,6 +113,12 @@ class StoredStar:
         fact = self.read(SONGPLAYS).withColumn("ts", millis_of("start_time"))
         return fact.withColumns(derived).selectExpr(*columns, *derived, "1L AS plays")
 
+    def join_songs(self, plays: DataFrame, songs: DataFrame, how: str = "inner") -> DataFrame:
+        """The two meet bucket by bucket, or else in a shuffle that can split a hit song."""
+        if self.warehouse.has_even_buckets(SONGPLAYS):
+            return plays.join(songs, "song_id", how)
+        return skew_join(plays, songs, ["song_id"], how)
+
 
 def play_counts(star: Star, *columns: str, **derived: Column) -> DataFrame:
     """The number of fact rows, as `play_count`, for each combination of the given columns."""

@@ -4,10 +4,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from playmart.maintenance.erasure import without_erased
 from playmart.maintenance.resends import event_ledger, ledger_marks, unseen_events
 from playmart.plans.staging import stage_good_records
+from playmart.session import scratch_table
 from playmart.sources.field_map import FieldMap
-from playmart.sources.json_files import number_lines
+from playmart.sources.json_files import number_lines, with_places
 from playmart.sources.records import decode_events
 from playmart.star.rows import matched_plays, play_rows
 from playmart.streaming.job import StreamJob
@@ -30,8 +32,11 @@ def log_loader(field_map: FieldMap) -> StreamJob:
     """
 
     def store(warehouse: Warehouse, text: DataFrame) -> None:
-        lines = text if "line_no" in text.columns else number_lines(text)
-        stage_good_records(warehouse, PLACED_EVENTS, decode_events(lines, field_map))
+        if "line_no" not in text.columns:
+            places = scratch_table(with_places(text))
+            text = number_lines(places, places)
+        decoded = without_erased(warehouse, decode_events(text, field_map))
+        stage_good_records(warehouse, PLACED_EVENTS, decoded)
 
     return StreamJob("load_logs", PLACED_EVENTS, lambda text: text, store)
 

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.maintenance.erasure import without_erased
+from playmart.session import scratch_scope
 from playmart.warehouse import Table, Warehouse
 
 
@@ -14,7 +16,8 @@ class StreamJob:
     """A stream that maintains the table `result`.
 
     Progress is saved inside the warehouse, under the job's name. After a crash Spark offers the
-    last batch again, and every table that has committed that batch skips it.
+    last batch again, and every table that has committed that batch skips it. Once `result` has been
+    dropped, as by a reset, the stream starts from the beginning. Erased users' rows are left out.
 
     Attributes:
         prepare: The streaming part. Filters and projections here reach the file scan.
@@ -31,16 +34,20 @@ class StreamJob:
         self, stream: DataFrame, warehouse: Warehouse, interval: str | None = None
     ) -> StreamingQuery:
         """Process a batch every `interval`, or without one all that has arrived, and then stop."""
+        generation = warehouse.generation(self.result)
+        name = f"{self.name}-{generation}" if generation else self.name
 
         def store_once(batch: DataFrame, batch_id: int) -> None:
-            self.store(warehouse.once(f"stream {self.name}", batch_id), batch)
+            with scratch_scope(warehouse.spark):
+                rows = without_erased(warehouse, batch)
+                self.store(warehouse.once(f"stream {name}", batch_id), rows)
 
         warehouse.create(self.result)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{warehouse.location}/_streams/{self.name}")
+            .option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
             .trigger(**trigger)
             .foreachBatch(store_once)
             .start()

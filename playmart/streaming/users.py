@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import has_time
+from playmart.functions.clock import has_time, week_of
 from playmart.functions.values import is_play, present
 from playmart.streaming.job import StreamJob
 from playmart.warehouse import Table, Warehouse
-from playmart.warehouse.layout import bucket_of
 from playmart.warehouse.merging import upsert
 
+# Users are filed under the week of their last event, so a batch leaves dormant users alone.
 USER_STATE = Table(
     "user_state",
     {
@@ -19,10 +19,10 @@ USER_STATE = Table(
         "level": "string",
         "last_artist": "string",
         "last_song": "string",
-        "shard": "int",
+        "week_start": "date",
     },
     key=["user_id"],
-    partition_by=["shard"],
+    partition_by=["week_start"],
 )
 
 
@@ -51,5 +51,5 @@ def _latest(condition: Column, *columns: str) -> Column:
 
 
 def _store_changes(warehouse: Warehouse, changed: DataFrame) -> None:
-    shard = bucket_of("user_id", warehouse.buckets(USER_STATE))
-    upsert(warehouse, USER_STATE, changed.withColumn("shard", shard), USER_STATE.key)
+    filed = changed.withColumn("week_start", week_of("last_ts"))
+    upsert(warehouse, USER_STATE, filed, USER_STATE.key, moving=True)

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import (
     DAY_MS,
     MINUTE_MS,
+    date_of,
     has_time,
     millis_of,
     slot_of,
     timestamp_of,
-    week_of,
 )
 from playmart.functions.values import is_play, present
 from playmart.session import cached
@@ -20,8 +20,8 @@ from playmart.warehouse.merging import NULL_PARTITION, partitions_of
 
 GAP_MS = 30 * MINUTE_MS
 
-# A visit is filed under the week of its start, or under null if it lasts longer than a day. The
-# visits that an event can touch are thus in the weeks around it, or among the few long ones.
+# A visit is filed under the day of its start, or under null if it lasts longer than a day. The
+# visits that an event can touch are thus in the days around it, or among the few long ones.
 VISITS = Table(
     "visits",
     {
@@ -30,10 +30,10 @@ VISITS = Table(
         "visit_end": "timestamp_ntz",
         "event_count": "bigint",
         "play_count": "bigint",
-        "week_start": "date",
+        "start_date": "date",
     },
     key=["user_id", "visit_start"],
-    partition_by=["week_start"],
+    partition_by=["start_date"],
 )
 
 
@@ -60,21 +60,26 @@ def _store_visits(warehouse: Warehouse, events: DataFrame) -> None:
 
 def _merge_pieces(warehouse: Warehouse, pieces: DataFrame) -> None:
     earliest, latest = F.col("first_ts") - GAP_MS - DAY_MS, F.col("last_ts") + GAP_MS
-    weeks = partitions_of(pieces, week_of(earliest), week_of(latest)) | {NULL_PARTITION}
-    stored = warehouse.read(VISITS, weeks).withColumns(
+    reach = (date_of(earliest), date_of(earliest + DAY_MS), date_of(latest))
+    days = partitions_of(pieces, *reach) | {NULL_PARTITION}
+    stored = warehouse.read(VISITS, days).withColumns(
         {"first_ts": millis_of("visit_start"), "last_ts": millis_of("visit_end")}
     )
-    visits = _join_close_pieces(stored.select(*pieces.columns).union(pieces))
+    active = pieces.select("user_id").distinct()
+    touched, untouched = (
+        stored.join(active, "user_id", how).select(*pieces.columns) for how in ("semi", "anti")
+    )
+    visits = _join_close_pieces(touched.union(pieces)).union(untouched)
     is_short = F.col("last_ts") - F.col("first_ts") <= DAY_MS
     filed = visits.withColumns(
         {
             "visit_start": timestamp_of("first_ts"),
             "visit_end": timestamp_of("last_ts"),
-            "week_start": F.when(is_short, week_of("first_ts")),
+            "start_date": F.when(is_short, date_of("first_ts")),
         }
     )
     warehouse.purge(VISITS)
-    warehouse.overwrite(VISITS, filed, weeks)
+    warehouse.overwrite(VISITS, filed, days)
 
 
 def _join_close_pieces(pieces: DataFrame) -> DataFrame:

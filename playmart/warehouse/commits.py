@@ -21,6 +21,7 @@ class Commit:
         folders: The folders with its rows, relative to the table's own folder.
         next_id: A number above every id that its identity column has held.
         writers: For each named writer, the last sequence number that it committed.
+        generation: How often a table of this name has been dropped.
     """
 
     version: int = 0
@@ -29,6 +30,7 @@ class Commit:
     folders: Sequence[str] = ()
     next_id: int = 0
     writers: Mapping[str, int] = field(default_factory=dict)
+    generation: int = 0
 
 
 class Commits:

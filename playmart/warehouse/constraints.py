@@ -1,5 +1,7 @@
 """Required columns. Parquet accepts any null, so they are enforced on the way into a table."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,18 @@ def incomplete_rows(table: Table, rows: DataFrame) -> DataFrame:
     return rows.where(~present(*table.required)).withColumn("missing_column", F.coalesce(*missing))
 
 
-def checked_drafts(warehouse: Warehouse, table: Table, rows: DataFrame) -> list[Draft]:
+def with_load_id(table: Table) -> Table:
+    """A table of refused rows, with the column that says which load refused each."""
+    return replace(table, columns={**table.columns, "load_id": "string"})
+
+
+def set_aside(warehouse: Warehouse, table: Table, rows: DataFrame, load_id: str | None) -> Draft:
+    return warehouse.draft(with_load_id(table), rows.withColumn("load_id", F.lit(load_id)))
+
+
+def checked_drafts(
+    warehouse: Warehouse, table: Table, rows: DataFrame, load_id: str | None = None
+) -> list[Draft]:
     """Draft the complete `rows` for `table` and any others for its quarantine, in one pass.
 
     The table comes last, so that its commit means the whole step is done.
@@ -27,7 +40,8 @@ def checked_drafts(warehouse: Warehouse, table: Table, rows: DataFrame) -> list[
     draft = warehouse.draft(table, table.conform(rows), accept=present(*table.required))
     if draft.refused is None:
         return [draft]
-    return [warehouse.draft(table.quarantine, incomplete_rows(table, draft.refused)), draft]
+    refused = incomplete_rows(table, draft.refused)
+    return [set_aside(warehouse, table.quarantine, refused, load_id), draft]
 
 
 def append_checked(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:

@@ -26,6 +26,25 @@ def bucket_of_file() -> Column:
     return F.regexp_extract("_metadata.file_name", r"_(\d+)\.c\d+", 1).cast("int")
 
 
+def oversized_buckets(stored: DataFrame, buckets: int, factor: float) -> dict[int, float]:
+    """The buckets that hold over `factor` times an even share of the rows, with their shares."""
+    sizes = dict(stored.groupBy(bucket_of_file()).count().collect())
+    total, cores = sum(sizes.values()), stored.sparkSession.sparkContext.defaultParallelism
+    limit = factor * total / max(buckets, cores)
+    return {bucket: size / total for bucket, size in sorted(sizes.items()) if size > limit}
+
+
+def is_lopsided(stored: DataFrame, buckets: int, table_bytes: int) -> bool:
+    """Whether an oversized bucket has the size from which Spark splits a skewed partition."""
+    session = stored.sparkSession
+    setting = session.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
+    limit = session._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)
+    if table_bytes <= limit:
+        return False
+    shares = oversized_buckets(stored, buckets, 2).values()
+    return any(share * table_bytes > limit for share in shares)
+
+
 def arrange(table: Table, rows: DataFrame, buckets: int) -> DataFrame:
     """Shuffle `rows` so that each writing task gets a similar amount and opens few files.
 

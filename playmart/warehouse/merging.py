@@ -1,11 +1,13 @@
 """Changes that read and rewrite only the partitions a delivery touches."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import lookup_join
 from playmart.session import cached
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.table import Table
@@ -25,15 +27,61 @@ def partitions_of(rows: DataFrame, *values: Column | str) -> set[str]:
     return {name or NULL_PARTITION for (name,) in names.collect()}
 
 
-def upsert(warehouse: Warehouse, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+def fill_once(warehouse: Warehouse, rows_of: Callable[[Table], DataFrame], *tables: Table) -> None:
+    """Store the rows of those `tables` that are absent or empty, and leave the others alone."""
+    warehouse.append_all(*((t, rows_of(t)) for t in tables if not warehouse.is_filled(t)))
+
+
+def forget_after_drop(warehouse: Warehouse, table: Table, *ledgers: Table) -> None:
+    """Empty the `ledgers` of what `table` has taken in, once after every drop of that table."""
+    if generation := warehouse.generation(table):
+        for ledger in ledgers:
+            once = warehouse.once(f"drop of {table.name}", generation)
+            once.overwrite(ledger, ledger.empty(warehouse.spark))
+
+
+def folders_holding(warehouse: Warehouse, table: Table, listed: DataFrame) -> list[str]:
+    """The folders with a row that agrees with a row of `listed`, found from its columns alone."""
+    stored = warehouse.read(table)
+    file = stored.metadataColumn("_metadata")["file_path"]
+    key = F.struct(*listed.columns).alias("key")
+    places = stored.select(key, F.regexp_extract(file, ".*(/batch=.*)/", 1).alias("folder"))
+    # An outer join stays behind the aggregate, so a frequent key reaches it once per folder.
+    met = places.distinct().join(listed.select(key, F.lit(True).alias("found")), "key", "left")
+    found = met.groupBy("folder").agg(F.max("found").alias("found")).where("found")
+    endings = tuple(unquote(row.folder) for row in found.collect())
+    return [folder for folder in warehouse.folders(table) if folder.endswith(endings)]
+
+
+def delete_rows(warehouse: Warehouse, table: Table, listed: DataFrame) -> None:
+    """Delete the rows that agree, nulls being equal, with one of the distinct rows of `listed`.
+
+    Only the folders that hold such a row are rewritten. Other rows keep their ids.
+    """
+    key = F.struct(*listed.columns).alias("_key")
+
+    def remaining(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows.select("*", key), listed.select(key), ["_key"], "left_anti")
+
+    if warehouse.is_filled(table) and (folders := folders_holding(warehouse, table, listed)):
+        warehouse.rewrite(table, folders, remaining)
+
+
+def upsert(
+    warehouse: Warehouse, table: Table, rows: DataFrame, keys: Sequence[str], moving: bool = False
+) -> None:
     """Store `rows` in place of the stored rows with the same `keys`, nulls being equal.
 
-    The keys of a partitioned table must decide a row's partition.
+    In a partitioned table the keys must decide a row's partition, unless rows are `moving`: the
+    stored keys are then scanned for the partitions that they leave.
     """
     # Purging before the write leaves readers of the current version time to finish.
     warehouse.purge(table)
     with cached(table.conform(rows)) as changed:
         touched = partitions_of(changed, *table.partition_by) if table.partition_by else None
+        if moving and warehouse.is_filled(table):
+            left = folders_holding(warehouse, table, changed.select(*keys))
+            touched |= {folder.rpartition("=")[2] for folder in left}
         stored = warehouse.read_or_empty(table, touched)
         changed_keys = changed.select(F.struct(*keys).alias("_key"))
         kept = stored.join(changed_keys, F.struct(*keys) == F.col("_key"), "left_anti")

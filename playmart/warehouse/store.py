@@ -4,7 +4,7 @@ import copy
 import hashlib
 import logging
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from playmart.files import Files
 from playmart.session import scratch_folder, side_by_side
 from playmart.warehouse.commits import Commit, Commits
-from playmart.warehouse.layout import VERDICT, folder_columns, write_files
+from playmart.warehouse.layout import VERDICT, folder_columns, is_lopsided, write_files
 from playmart.warehouse.table import Table
 
 log = logging.getLogger(__name__)
 
 # The most Parquet that is copied to every executor. It takes over ten times as much memory there.
 MAX_REPLICATED_BYTES = 16 * 2**20
+# The buckets of a new table. A first load raises the number to suit its size.
+DEFAULT_BUCKETS = 8
 
 
 class MissingTableError(LookupError):
@@ -54,14 +56,14 @@ class Warehouse:
 
     Each table takes one writer at a time, and any number of readers: a DataFrame keeps showing
     the rows that were committed when `read` was called. `buckets` applies to the tables that are
-    created from here on; the default is the cluster's number of cores.
+    created from here on.
     """
 
     def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
         self.spark = spark
         self.files = Files(spark, location)
         self.location = self.files.qualified(location)
-        self._buckets = buckets or spark.sparkContext.defaultParallelism
+        self._buckets = buckets or DEFAULT_BUCKETS
         self._commits = Commits(self.files, self.location)
         self._writer: tuple[str, int] | None = None
         self._own_batches: set[str] = set()
@@ -96,6 +98,14 @@ class Warehouse:
     def exists(self, table: Table) -> bool:
         return self._commits.latest(table.name).table is not None
 
+    def is_filled(self, table: Table) -> bool:
+        """Whether anything has been written to `table` since it was created."""
+        return bool(self._commits.latest(table.name).folders)
+
+    def generation(self, table: Table) -> int:
+        """A number that changes with every drop, to which records of a table's past are tied."""
+        return self._commits.latest(table.name).generation
+
     def create(self, table: Table) -> None:
         """Create `table`, empty, unless it exists."""
         if not self.exists(table):
@@ -105,11 +115,17 @@ class Warehouse:
         """Drop `table` if it exists. Its files stay until they are purged."""
         latest = self._commits.latest(table.name)
         if latest.table:
-            self._commits.add(table.name, Commit(latest.version))
+            self._commits.add(table.name, Commit(latest.version, generation=latest.generation + 1))
 
     def buckets(self, table: Table) -> int:
         return self._current(table).buckets
 
+    def raise_buckets(self, table: Table, buckets: int) -> None:
+        """Give `table` at least so many buckets, if it is still empty."""
+        base = self._base_for_write(table)
+        if not base.folders and base.buckets < buckets:
+            self._commits.add(table.name, replace(base, buckets=buckets))
+
     def folders(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold the table's current rows, of all `partitions` or only some."""
         return [
@@ -127,25 +143,44 @@ class Warehouse:
         return self.read(table, partitions) if self.exists(table) else table.empty(self.spark)
 
     def read_for_join(self, table: Table, max_bytes: int = MAX_REPLICATED_BYTES) -> DataFrame:
-        """The committed rows, marked for broadcast if the table is replicated and still small."""
-        if table.replicated and sum(map(self.files.size, self.folders(table))) <= max_bytes:
+        """The committed rows, read so that joins make use of the table's distribution.
+
+        A replicated table is broadcast while it is small. A distributed one is read by bucket,
+        unless one bucket is so oversized that it is better shuffled and split.
+        """
+        if table.replicated and self.size(table) <= max_bytes:
             return F.broadcast(self.read(table))
-        return self.read(table)
+        return self.read_buckets(table) if self.has_even_buckets(table) else self.read(table)
+
+    def has_even_buckets(self, table: Table) -> bool:
+        """All tables with the key count, as Spark splits no join of which one side is bucketed."""
+        key = table.distribute_by
+        return bool(key) and not any(
+            is_lopsided(self.read(other), self.buckets(other), self.size(other))
+            for other in self.tables().values()
+            if other.distribute_by == key
+        )
+
+    def size(self, table: Table) -> int:
+        """The bytes of the table's current files."""
+        return sum(map(self.files.size, self.folders(table)))
 
     def read_buckets(self, table: Table) -> DataFrame:
         """The committed rows, one task per bucket: no shuffle is needed on the distribution key."""
-        entry = f"playmart_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}_{table.name}"
-        self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
-        self.spark.sql(
-            f"CREATE TABLE {entry} ({table.ddl}, batch string) USING parquet PARTITIONED BY (batch)"
-            f" CLUSTERED BY ({table.distribute_by}) INTO {self.buckets(table)} BUCKETS"
-            " LOCATION :folder",
-            args={"folder": self._path(table)},
-        )
         folders = {f"part_{number}": path for number, path in enumerate(self.folders(table))}
-        if folders:
+        # Each state of the table has its own catalog entry, so earlier reads stay valid.
+        state = repr((self._path(table), table.ddl, self.buckets(table), folders))
+        entry = f"playmart_{table.name}_{hashlib.sha256(state.encode()).hexdigest()[:16]}"
+        if not self.spark.catalog.tableExists(entry):
+            self.spark.sql(
+                f"CREATE TABLE {entry} ({table.ddl}, batch string) USING parquet"
+                f" PARTITIONED BY (batch) CLUSTERED BY ({table.distribute_by})"
+                f" INTO {self.buckets(table)} BUCKETS LOCATION :folder",
+                args={"folder": self._path(table)},
+            )
             parts = " ".join(f"PARTITION (batch = '{name}') LOCATION :{name}" for name in folders)
-            self.spark.sql(f"ALTER TABLE {entry} ADD {parts}", args=folders)
+            if parts:
+                self.spark.sql(f"ALTER TABLE {entry} ADD {parts}", args=folders)
         return self.spark.table(entry).select(*table.columns)
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -170,10 +205,15 @@ class Warehouse:
         kept = [folder for folder in stored if _partition(folder) not in partitions]
         self._commit(draft, replace(draft.base, folders=kept))
 
-    def rewrite(self, table: Table, folders: Collection[str]) -> None:
-        """Write the rows of some of the table's `folders` anew, together, in their place."""
+    def rewrite(
+        self,
+        table: Table,
+        folders: Collection[str],
+        change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Replace some of the table's `folders` by one write of their rows, after any `change`."""
         stored = self._current(table)
-        draft = self.draft(stored.table, self._scan(stored.table, list(folders)))
+        draft = self.draft(stored.table, change(self._scan(stored.table, list(folders))))
         kept = [folder for folder in stored.folders if self._path(table, folder) not in folders]
         self._commit(draft, replace(stored, folders=kept))
 
@@ -244,7 +284,7 @@ class Warehouse:
         """The latest commit, with `table` created or its new columns added."""
         latest = self._commits.latest(table.name)
         if latest.table is None:
-            return Commit(latest.version, table, self._buckets)
+            return Commit(latest.version, table, self._buckets, generation=latest.generation)
         columns = {**latest.table.columns, **table.columns}
         if any(columns[name] != kind for name, kind in latest.table.columns.items()):
             raise ValueError(f"{table.name} is stored with other column types")

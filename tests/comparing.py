@@ -9,8 +9,6 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.sources.datasets import DATASETS
-
 # DuckDB's names for the types that Spark spells differently.
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -18,11 +16,9 @@ SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_nt
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection with the folder's datasets as views."""
     connection = duckdb.connect()
-    for name in DATASETS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 

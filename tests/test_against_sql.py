@@ -26,6 +26,7 @@ EXACT = {
     plans.load_files_strict: plans_sql.FILE_OUTCOMES_SQL,
     plans.load_rejects: plans_sql.REJECTS_SQL,
     plans.run_warehouse_load: plans_sql.LOAD_REPORT_SQL,
+    plans.refresh_star_reports: plans_sql.REFRESHED_REPORTS_SQL,
     plans.rerun_without_reset: plans_sql.TWO_RUNS_SQL,
     plans.resume_stopped_load: plans_sql.TWO_ATTEMPTS_SQL,
     plans.insert_star_strict: plans_sql.STRICT_INSERTS_SQL,
@@ -73,10 +74,12 @@ EXACT = {
     maintenance.user_level_history: maintenance_sql.LEVEL_HISTORY_SQL,
     maintenance.refresh_daily_plays: maintenance_sql.REFRESHED_DAYS_SQL,
     maintenance.erase_closed_accounts: maintenance_sql.ERASURE_RECEIPTS_SQL,
+    maintenance.withdraw_delivery: maintenance_sql.WITHDRAWN_ROWS_SQL,
     matching.match_plays_to_one_song: matching_sql.ONE_SONG_PER_PLAY_SQL,
     matching.match_misspelled_titles: matching_sql.TITLE_CORRECTIONS_SQL,
     matching.artist_identity_groups: matching_sql.IDENTITY_GROUPS_SQL,
     behaviour.session_summary: behaviour_sql.SESSION_SUMMARIES_SQL,
+    behaviour.song_ratings: behaviour_sql.SONG_APPROVAL_SQL,
     behaviour.song_skip_rates: behaviour_sql.SKIP_RATES_SQL,
     behaviour.page_transitions: behaviour_sql.PAGE_FLOW_SQL,
     behaviour.upgrade_funnel: behaviour_sql.UPGRADE_FUNNEL_SQL,
@@ -95,6 +98,7 @@ EXACT = {
 # Which row gets which id is open, so ids are checked apart from the other columns.
 EXACT_BUT_FOR_IDS = {
     star.build_songplays: star_sql.SONGPLAYS_WITHOUT_IDS_SQL,
+    star.publish_play_details: star_sql.PLAY_DETAILS_WITHOUT_IDS_SQL,
     maintenance.append_new_plays: maintenance_sql.DELIVERED_PLAYS_WITHOUT_IDS_SQL,
 }
 

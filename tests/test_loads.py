@@ -1,20 +1,31 @@
 """Resets, loads and the command line. The corrupt records are made up for the tests."""
 
 import json
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from playmart.cli import REPORTS, main
 from playmart.jobs import JOBS
 from playmart.plans.census import census, describe_tables, stored_rows
-from playmart.plans.load import Load
+from playmart.plans.increments import add_delivery
+from playmart.plans.load import Load, size_buckets
+from playmart.plans.queries import run_warehouse_load
 from playmart.plans.reset import reset
 from playmart.plans.staging import FILE_LOADS, LOAD_REJECTS, LoadError, stage_whole_files
 from playmart.plans.strict import insert_until_failure
 from playmart.sources.records import decode_events
 from playmart.star import StagedStar, StoredStar
 from playmart.warehouse import Table, Warehouse
-from playmart.warehouse.schema import ALL_TABLES, SONGPLAYS, STAGING_EVENTS, STAR_TABLES, USERS
+from playmart.warehouse.schema import (
+    ALL_TABLES,
+    SONGPLAYS,
+    SONGS,
+    STAGING_EVENTS,
+    STAR_TABLES,
+    USERS,
+)
 from tests.comparing import assert_same_rows, rows_of
 from tests.records import (
     FIELD_MAP,
@@ -146,11 +157,15 @@ def test_from_json_folders_to_a_report_by_command_line(spark, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "top")).collect() == [("Tune", 4)]
 
     capsys.readouterr()
-    assert run("erase", "--request-id", "first") == 0
+    assert run("erase") == 0
     assert "/songplays/batch=" in capsys.readouterr().out
     assert run("sql", "SELECT count(*) || ' plays' FROM songplays") == 0
     assert "|0 plays" in capsys.readouterr().out
 
+    assert run("reset") == 0
+    assert [run("add", f"@{tmp_path}/args") for _ in range(2)] == [0, 0]
+    assert sizes(Warehouse(spark, str(tmp_path / "warehouse"))) == [4, 2, 0, 0, 2, 1, 1]
+
 
 def test_staging_takes_each_new_log_file_once(spark, warehouse, tmp_path):
     (tmp_path / "map.json").write_text(json.dumps(FIELD_MAP))
@@ -164,6 +179,48 @@ def test_staging_takes_each_new_log_file_once(spark, warehouse, tmp_path):
     assert warehouse.read(STAGING_EVENTS).count() == 6
     assert rows_of(warehouse.read(LOAD_REJECTS).select("line_no")) == [(4,), (4,)]
 
+    reset(warehouse)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch = set(shared.iterdir())
+    assert main(["stage", "--warehouse", warehouse.location, *inputs]) == 0
+    assert warehouse.read(STAGING_EVENTS).count() == 6
+    assert set(shared.glob("playmart-*")) <= scratch
+
+
+def test_every_cycle_of_reset_and_load_gives_the_same_report(spark, warehouse):
+    for _ in range(2):
+        reset(warehouse)
+        report = run_warehouse_load(spark, delivery_of(spark, LINES, BODIES), warehouse.location)
+        rows = report.orderBy("load_order").collect()
+        assert [row.stored_rows for row in rows] == LOADED
+        assert [row.rejected_rows for row in rows] == [1, 1, 2, 0, 0, 0, 0]
+
+
+def test_added_deliveries_equal_one_load_despite_a_crash(spark, warehouse, crash_at):
+    add_delivery(warehouse, delivery_of(spark, LINES[:1], BODIES[:1]))
+    (first_play,) = warehouse.read(SONGPLAYS).collect()
+    lines = line_rows(LINES[:1]) + line_rows(LINES[1:], "log_data/b.json")
+    whole = replace(
+        delivery_of(spark, [], BODIES), log_lines=lambda: dataset(spark, "log_lines", lines)
+    )
+    crash_at(USERS.name)
+    with pytest.raises(OSError, match="staged crash"):
+        add_delivery(warehouse, whole)
+    with pytest.raises(LoadError, match="still needs log_data/b.json"):
+        add_delivery(warehouse, delivery_of(spark, [], BODIES))
+    add_delivery(warehouse, whole)
+    assert sizes(warehouse) == LOADED and first_play in warehouse.read(SONGPLAYS).collect()
+    assert rows_of(warehouse.read(LOAD_REJECTS).select("source")) == [("events",), ("songs",)]
+
+
+def test_buckets_follow_the_size_of_the_first_load_and_not_the_session(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    reset(warehouse)
+    assert warehouse.buckets(SONGPLAYS) == 8
+    warehouse.append(STAGING_EVENTS, log_of(spark, event()))
+    size_buckets(warehouse, bucket_bytes=warehouse.size(STAGING_EVENTS) // 100)
+    assert warehouse.buckets(SONGPLAYS) == warehouse.buckets(SONGS) == 128
+
 
 def test_jobs_are_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0

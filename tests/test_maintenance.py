@@ -1,16 +1,21 @@
 """What incremental jobs promise beyond their final rows: late data, repeats and crashes."""
 
 from datetime import date, datetime
+from itertools import pairwise
 
 import pytest
 
 from playmart.functions.clock import DAY_MS, HOUR_MS
 from playmart.maintenance import daily_plays, dimensions, erasure, levels, plays
+from playmart.maintenance.withdrawal import withdraw
 from playmart.plans.nightly import MAINTAINED_TABLES, apply_deliveries
-from playmart.star import StagedStar
-from playmart.warehouse.schema import SONGPLAYS, STAGING_EVENTS, TIME, USERS
+from playmart.plans.reset import reset
+from playmart.reports.everyday import all_reports
+from playmart.star import StagedStar, StoredStar
+from playmart.warehouse import Warehouse
+from playmart.warehouse.schema import SONGPLAYS, STAGING_EVENTS, STAR_TABLES, TIME, USERS
 from tests.comparing import rows_of
-from tests.records import NOON, catalog_of, event, log_of, millis, record
+from tests.records import NOON, catalog_of, event, frame_of, log_of, millis, record
 
 
 def test_a_delivery_is_appended_once_despite_resends_and_a_crash(spark, warehouse, crash_at):
@@ -70,8 +75,8 @@ def test_known_seconds_are_not_added_again(spark, warehouse):
 
 
 def test_a_late_row_splits_a_stored_period(spark, warehouse):
-    levels.update_level_history(warehouse, log_of(spark, event(), event(ts=NOON + 2 * HOUR_MS)))
-    levels.update_level_history(warehouse, log_of(spark, event(ts=NOON + HOUR_MS, level="paid")))
+    levels.update_level_history(warehouse, log_of(spark, event(), event(ts=NOON + 2 * HOUR_MS)), 1)
+    levels.update_level_history(warehouse, log_of(spark, event(ts=NOON + HOUR_MS, level="paid")), 2)
     noon, one, two = (datetime(2024, 12, 2, hour) for hour in (12, 13, 14))
     assert rows_of(warehouse.read(levels.LEVEL_HISTORY)) == [
         (1, 1, "free", noon, one, False),
@@ -109,8 +114,8 @@ def test_erasure_leaves_no_file_with_the_account(spark, warehouse, crash_at):
 
     crash_at(USERS.name)
     with pytest.raises(OSError, match="staged crash"):
-        erasure.erase_users(warehouse, erasure.closed_accounts(events), "first")
-    assert erasure.erase_users(warehouse, erasure.closed_accounts(events), "first") == []
+        erasure.erase_users(warehouse, erasure.closed_accounts(events))
+    assert erasure.erase_users(warehouse, erasure.closed_accounts(events)) == []
 
     assert rows_of(warehouse.read(erasure.ERASURES)) == [(2, 1, 1)]
     assert rows_of(warehouse.read(SONGPLAYS)) == kept
@@ -131,7 +136,8 @@ def test_a_stopped_nightly_run_is_finished_by_running_it_again(spark, warehouse,
     with pytest.raises(OSError, match="staged crash"):
         apply_deliveries(warehouse, events, catalog, monday, tuesday)
     apply_deliveries(warehouse, events, catalog, monday, tuesday)
-    assert [warehouse.read(table).count() for table in MAINTAINED_TABLES] == [2, 0, 2, 1, 1, 2, 1]
+    sizes = [warehouse.read(table).count() for table in MAINTAINED_TABLES]
+    assert sizes == [2, 0, 2, 1, 1, 2, 1, 2, 1, 1]
 
 
 def test_a_night_without_deliveries_changes_nothing(spark, warehouse):
@@ -146,5 +152,70 @@ def test_erasure_reaches_the_tables_of_the_nightly_run(spark, warehouse):
     events = log_of(spark, event(), event(song="Unknown"), event(page="CloseAccount"))
     apply_deliveries(warehouse, events, catalog_of(spark, record()), None, date(2024, 12, 2))
     personal = [table for table in warehouse.tables().values() if "user_id" in table.columns]
-    erasure.erase_users(warehouse, erasure.closed_accounts(events), "first")
-    assert len(personal) == 7 and all(warehouse.read(table).isEmpty() for table in personal)
+    erasure.erase_users(warehouse, erasure.closed_accounts(events))
+    late = log_of(spark, event(ts=NOON + 1, file_date=date(2024, 12, 3)))
+    reopened = Warehouse(spark, warehouse.location)
+    apply_deliveries(reopened, late, catalog_of(spark, record()), None, date(2024, 12, 3))
+    assert len(personal) == 10 and all(warehouse.read(table).isEmpty() for table in personal)
+
+
+def test_an_erasure_rewrites_only_the_folders_of_its_accounts(spark, warehouse):
+    for user in (1, 2, 3):
+        warehouse.append(STAGING_EVENTS, log_of(spark, event(userid=user), event(userid=None)))
+    first, *others = warehouse.folders(STAGING_EVENTS)
+    for user in (2, 3):
+        erasure.erase_users(warehouse, frame_of(spark, "user_id", [(user,)]))
+    assert set(warehouse.folders(STAGING_EVENTS)) & {first, *others} == {first}
+    assert rows_of(warehouse.read(STAGING_EVENTS).select("userid")) == [(1,)] + [(None,)] * 3
+    assert rows_of(warehouse.read(erasure.ERASURES)) == [(2, 0, 0), (3, 0, 0)]
+
+
+def test_the_nightly_fact_is_the_same_however_days_are_grouped(spark, tmp_path):
+    days = [date(2024, 12, day) for day in (2, 3, 4)]
+    events = log_of(spark, event(), event(file_date=days[2]), event(userid=2, file_date=days[2]))
+    catalog = catalog_of(spark, record(file_date=days[1]), record(song_id="S2", file_date=days[2]))
+    for nights in (days[2:], days[::2], days):
+        warehouse = Warehouse(spark, str(tmp_path / str(len(nights))), buckets=2)
+        for after, through in pairwise([None, *nights]):
+            apply_deliveries(warehouse, events, catalog, after, through)
+        fact = warehouse.read(plays.RECOVERED_PLAYS).select("user_id", "song_id", "days_waited")
+        assert rows_of(fact) == [(1, "S1", 1), (2, "S1", None), (2, "S2", None)]
+    reports = all_reports(StoredStar(warehouse)).groupBy("report").agg({"play_count": "sum"})
+    totals = {"top_songs": 3, "daily_plays": 3, "active_users": 3, "user_songs": None}
+    assert dict(reports.collect()) == totals
+
+
+def test_after_a_reset_a_night_loads_anew(spark, warehouse):
+    events, catalog = log_of(spark, event(), event(song="Unknown")), catalog_of(spark, record())
+    for _ in range(2):
+        reset(warehouse)
+        apply_deliveries(warehouse, events, catalog, None, date(2024, 12, 2))
+        assert [warehouse.read(t).count() for t in (SONGPLAYS, plays.PENDING_PLAYS)] == [1, 1]
+
+
+def test_a_level_delivery_needs_no_sightings_of_other_weeks(spark, warehouse):
+    weekly = log_of(spark, *(event(ts=NOON + week * 7 * DAY_MS) for week in range(3)))
+    levels.update_level_history(warehouse, weekly, 1)
+    for folder in warehouse.folders(levels.LEVEL_SIGHTINGS, ["2024-12-09", "2024-12-16"]):
+        warehouse.files.remove(folder)
+    for _ in range(2):
+        late = log_of(spark, event(ts=NOON + DAY_MS, level="paid"))
+        levels.update_level_history(warehouse, late, 2)
+    history = warehouse.read(levels.LEVEL_HISTORY).selectExpr("version", "level", "day(valid_from)")
+    assert rows_of(history) == [(1, "free", 2), (2, "paid", 3), (3, "free", 9)]
+    assert warehouse.read(levels.LEVEL_SIGHTINGS, ["2024-12-02"]).count() == 2
+
+
+def test_a_withdrawal_keeps_the_rows_that_other_days_support(spark, warehouse):
+    monday, tuesday = date(2024, 12, 2), date(2024, 12, 3)
+    faulty = [event(file_date=tuesday), event(userid=2, gender=None, file_date=tuesday)]
+    catalog = catalog_of(spark, record(), record(song_id="S2", file_date=tuesday))
+    star = StagedStar(log_of(spark, event(), *faulty), catalog)
+    star.stored(warehouse.location, *STAR_TABLES)
+    before = rows_of(warehouse.read(SONGPLAYS))
+    for _ in range(2):
+        withdraw(warehouse, star, tuesday)
+        assert [warehouse.read(table).count() for table in STAR_TABLES] == [1, 1, 1, 1, 1]
+    assert len(before) == 6 and rows_of(warehouse.read(SONGPLAYS))[0] in before
+    withdraw(warehouse, star, monday)
+    assert [warehouse.read(table).count() for table in STAR_TABLES] == [0, 0, 1, 1, 0]

@@ -1,19 +1,23 @@
 """Properties that matter on a cluster, checked on small rows with Spark's size limits lowered."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from playmart.operators.graph import laid_out
-from playmart.operators.joins import lookup_join, skew_join, tiled_join, without_keys
+from playmart.operators.joins import lookup_join, salt_counts, skew_join, tiled_join, without_keys
 from playmart.operators.rows import sort_evenly, sorted_copies, top_per_group
+from playmart.reports.everyday import top_songs
 from playmart.reports.queries import report_top_songs, report_user_songs
 from playmart.session import CHECKPOINT_SETTING, scratch_table, shared_folder
+from playmart.star import StoredStar
 from playmart.star.queries import plays_in_time_range
 from playmart.star.ranges import song_totals
 from playmart.star.rows import song_rows, songplay_rows
 from playmart.warehouse.schema import SONGPLAYS, SONGS
+from playmart.warehouse.sql import run_sql
 from tests.comparing import assert_same_rows, final_plan, partition_sizes
 from tests.records import event, frame_of, record
 
@@ -55,7 +59,8 @@ def test_the_fact_join_salts_a_hit_song_without_adaptive_help(events, catalog, c
     configure({"spark.sql.adaptive.enabled": "false"})
     fact = songplay_rows(events, catalog)
     sizes = partition_sizes(fact)
-    assert "Broadcast" not in final_plan(fact)
+    joins = re.findall(r"(\w+Join) \[(\w+)", final_plan(fact))
+    assert sorted(joins) == [("BroadcastHashJoin", "_key_hash")] * 2 + [("SortMergeJoin", "title")]
     assert sum(sizes) == PLAYS and max(sizes) < PLAYS / 8
 
 
@@ -73,6 +78,27 @@ def test_salting_does_not_change_a_join(spark, how):
     assert_same_rows(lookup_join(rows, lookup, ["key"], how), plain.collect())
 
 
+def test_salts_follow_the_heat_of_each_key_on_a_large_cluster(spark):
+    zipf = spark.range(500_000).selectExpr("int(pow(20000, id / 500000)) AS key")
+    salts = dict(salt_counts(zipf, F.col("key"), tasks=20_000).collect())
+    assert (salts[1], salts[10], salts[100]) == (2800, 385, 41)
+    assert sum(salts.values()) < 2 * 20_000
+
+
+def test_analysts_join_in_place_until_a_bucket_is_hot(warehouse, events, catalog, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "64k"})
+    statement = "SELECT title, user_id FROM songplays JOIN songs USING (song_id)"
+    even, hit = (songplay_rows(events.where(f"song {is_} '0'"), catalog) for is_ in ("!=", "="))
+    for table in (SONGPLAYS, SONGS):
+        warehouse.raise_buckets(table, max(8, warehouse.spark.sparkContext.defaultParallelism))
+    warehouse.append_all((SONGPLAYS, even), (SONGS, song_rows(catalog)))
+    assert "Exchange" not in final_plan(run_sql(warehouse, statement))
+    assert "Exchange" not in final_plan(top_songs(StoredStar(warehouse))).partition("Join")[2]
+
+    warehouse.append(SONGPLAYS, hit.union(hit))
+    assert "skew=true" in final_plan(run_sql(warehouse, statement))
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="bigint on one side"):
         skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])

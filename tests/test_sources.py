@@ -5,11 +5,15 @@ import json
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from playmart.plans.queries import load_event_logs
+from playmart.plans.staging import LOAD_REJECTS
+from playmart.session import scratch_table
 from playmart.sources.field_map import field_map_from_file, field_map_from_rows
-from playmart.sources.json_files import read_log_files, read_song_files
-from playmart.sources.records import decode_events, decode_songs
+from playmart.sources.json_files import number_lines, read_log_files, read_song_files
+from playmart.sources.records import Delivery, decode_events, decode_songs
 from tests.records import FIELD_MAP, dataset, file_rows, frame_of, line_rows
 
 # A line, the column to look at, and the value that it must load.
@@ -129,7 +133,8 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, configur
         (tmp_path / path).write_text(text)
     (tmp_path / "logs/d.json.gz").write_bytes(gzip.compress(text.encode()))
 
-    lines = read_log_files(spark, str(tmp_path / "logs")).collect()
+    places = scratch_table(read_log_files(spark, str(tmp_path / "logs")))
+    lines = number_lines(places, places).collect()
     assert {Path(row.file_path).name for row in lines} == {"a.json", "b.json", "d.json.gz"}
     assert len(lines) == 3000 and all(row.line_no == int(row.line) for row in lines)
 
@@ -139,3 +144,24 @@ def test_a_song_file_is_one_record_however_many_lines_it_has(spark, tmp_path):
     (tmp_path / "A/B/one.json").write_text('{\n"title": "Tune"\n}')
     songs = decode_songs(read_song_files(spark, str(tmp_path)))
     assert songs.select("title", "reason").collect() == [("Tune", None)]
+
+
+def test_durations_are_cut_from_their_exact_digits(spark):
+    durations = ["218.99999999999999999", "999999999999999999.5", "2.1899999999999999999e2"]
+    files = file_rows(f'{{"old": {{"duration": 7}}, "duration": {d}}}' for d in durations)
+    songs = decode_songs(dataset(spark, "song_files", files)).orderBy("file_path").collect()
+    assert [song.duration for song in songs] == [218, 10**18 - 1, 218]
+
+
+def test_a_load_numbers_its_rejects_without_copying_the_text(spark, warehouse, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "0"})
+    lines = [str(n) if n % 97 == 0 else '{"status": 200}' * (n % 10 > 0) for n in range(1, 301)]
+    (tmp_path / "a.json").write_text("\n".join(lines))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.rglob("*.parquet"))
+    delivery = Delivery(lambda: read_log_files(spark, str(tmp_path / "a.json")), None, FIELD_MAP)
+    assert load_event_logs(spark, delivery, warehouse.location).count() == 267
+    rejects = warehouse.read(LOAD_REJECTS).select("line_no", "raw_text")
+    assert sorted(rejects.collect()) == [(97, "97"), (194, "194"), (291, "291")]
+    scratch = set(shared.rglob("*.parquet")) - earlier
+    assert not any("line" in pq.read_schema(path).names for path in scratch)

@@ -6,14 +6,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playmart.functions.clock import DAY_MS, MINUTE_MS
+from playmart.maintenance.erasure import erase_users
 from playmart.plans.duckdb_sql import PLACED_EVENTS_SQL
 from playmart.sources.datasets import stream_dataset
 from playmart.star.duckdb_sql import SONGPLAYS_WITHOUT_IDS_SQL
 from playmart.streaming import duckdb_sql, queries
-from playmart.streaming.users import user_state_tracker
+from playmart.streaming.users import USER_STATE, user_state_tracker
+from playmart.streaming.visits import VISITS
 from tests.comparing import assert_matches_sql, rows_of, without_ids
 from tests.odd_data import odd_datasets
-from tests.records import event, millis, write_datasets
+from tests.records import event, frame_of, millis, write_datasets
 
 # Each stream with the table that it keeps, and SQL for that table.
 STREAMS = {
@@ -100,3 +102,25 @@ def test_a_running_stream_takes_files_as_they_appear(spark, warehouse, tmp_path)
     finally:
         running.stop()
     assert rows_of(warehouse.read(job.result).select("play_count", "level")) == [(2, "paid")]
+
+
+@pytest.mark.parametrize(
+    "stream, table, days",
+    [(queries.stream_visits, VISITS, 4), (queries.stream_user_state, USER_STATE, 14)],
+)
+def test_a_small_batch_leaves_other_periods_alone(deliver, warehouse, stream, table, days):
+    later = MONDAY + days * DAY_MS
+    dormant = [event(userid=user, ts=MONDAY) for user in range(2, 40)]
+    deliver(stream, activity_log=[*dormant, event(ts=later - MINUTE_MS)])
+    untouched = warehouse.folders(table, ["2024-12-09"])
+    stored = deliver(stream, activity_log=[event(ts=later)])
+    assert untouched and warehouse.folders(table, ["2024-12-09"]) == untouched
+    assert sorted(row.play_count for row in stored.collect()) == [1] * 38 + [2]
+
+
+def test_an_erased_user_does_not_return_with_a_later_event(spark, deliver, warehouse):
+    deliver(queries.stream_user_state, activity_log=[event(), event(userid=2)])
+    erase_users(warehouse, frame_of(spark, "user_id", [(1,)]))
+    logouts = [event(userid=user, page="Logout", ts=MONDAY) for user in (1, 2)]
+    stored = deliver(queries.stream_user_state, activity_log=logouts)
+    assert rows_of(stored.select("user_id", "last_ts")) == [(2, MONDAY)]
