@@ -46,6 +46,8 @@ _STATE_ON_DISK = {
     ),
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
+    # Otherwise each partition's store reserves megabytes of disk, however little it holds.
+    f"{_STATE}.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -160,7 +162,7 @@ class ExactDeduplicator:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows that stay. Locators need files, so all but a plain Parquet folder is written first."""
+    """The rows that stay. Locators need files, so all but a plain scan is written down first."""
     source = _scanned_folder(docs)
     if source is None:
         source = scratch_folder(docs.sparkSession, "documents")
@@ -176,8 +178,7 @@ def _state() -> Column:
 
 
 def _located(docs: DataFrame) -> DataFrame:
-    locator = F.struct(*_locator_fields(docs)).alias("locator")
-    return docs.select(F.col("doc_id").cast("bigint"), "text", locator)
+    return docs.select("doc_id", "text", F.struct(*_locator_fields(docs)).alias("locator"))
 
 
 def _locator_fields(docs: DataFrame) -> list[Column]:

@@ -69,7 +69,7 @@ def split_records(records: DataFrame) -> DataFrame:
 
 
 def write_warc_files(records: DataFrame, folder: str, records_per_file: int = 20_000) -> None:
-    """Write each `record` to one of the gzipped WARC files that make up the new `folder`."""
+    """Write each `record` to the new `folder`, whose part files are gzipped WARC files."""
     body = F.substring("record", 1, F.octet_length("record") - len(RECORD_END))
     writer = records.where("record IS NOT NULL").select(_as_text(body)).write
     writer.option("maxRecordsPerFile", records_per_file).text(folder, "gzip", RECORD_END)
