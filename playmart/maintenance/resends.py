@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 
-from playmart.functions.clock import week_of
+from playmart.functions.clock import date_of
 from playmart.functions.values import FINGERPRINT, fingerprint
 from playmart.operators.joins import without_keys
 from playmart.warehouse import Table, Warehouse
@@ -14,22 +14,22 @@ from playmart.warehouse.schema import STAGING_EVENTS
 
 def event_ledger(name: str, columns: Mapping[str, str] | None = None) -> Table:
     """A table that holds the `ledger_marks` of each event once, beside any `columns`."""
-    marks = {**dict.fromkeys(FINGERPRINT, "bigint"), "week_start": "date"}
-    return Table(name, {**(columns or {}), **marks}, key=FINGERPRINT, partition_by=["week_start"])
+    marks = {**dict.fromkeys(FINGERPRINT, "bigint"), "event_date": "date"}
+    return Table(name, {**(columns or {}), **marks}, key=FINGERPRINT, partition_by=["event_date"])
 
 
 def ledger_marks() -> list[Column]:
-    """What a ledger knows a logged event by: the fingerprint of its fields, and its week."""
-    return [*fingerprint(STAGING_EVENTS.columns), week_of("ts").alias("week_start")]
+    """What a ledger knows a logged event by: the fingerprint of its fields, and its day."""
+    return [*fingerprint(STAGING_EVENTS.columns), date_of("ts").alias("event_date")]
 
 
 def unseen_events(warehouse: Warehouse, ledger: Table, marked: DataFrame) -> DataFrame:
     """Each of the `marked` events that `ledger` doesn't hold yet, once.
 
-    Copies share their time, so only the fingerprints of the weeks that occur are read.
+    Copies share their time, so only the fingerprints of the days that occur are read.
     """
     warehouse.create(ledger)
     if not warehouse.folders(ledger):
         return marked.distinct()
-    seen = warehouse.read(ledger, partitions_of(marked, "week_start"))
+    seen = warehouse.read(ledger, partitions_of(marked, "event_date"))
     return without_keys(marked.distinct(), seen, FINGERPRINT)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current, exactly once across restarts.
 
 Log rows arrive weeks late and none may be dropped, so no watermark could ever expire operator
-state. What would grow without end is therefore kept in warehouse tables, partitioned by week, and
-each batch reads only the weeks that it touches.
+state. What would grow without end is therefore kept in warehouse tables, partitioned by time, and
+each batch reads only the partitions that it touches.
 """

@@ -7,7 +7,7 @@ again from the detail, which gives the same result however often it is repeated.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import HOUR_MS, has_time, hour_of, slot_of, timestamp_of, week_of
+from playmart.functions.clock import HOUR_MS, date_of, has_time, hour_of, slot_of, timestamp_of
 from playmart.functions.values import is_play, present, sum_where
 from playmart.operators.rows import top_per_group
 from playmart.streaming.job import StreamJob
@@ -34,9 +34,9 @@ HOURLY_LISTENING = Table(
         "userid": "bigint",
         "plays": "bigint",
         "seconds": "double",
-        "week_start": "date",
+        "play_date": "date",
     },
-    partition_by=["week_start"],
+    partition_by=["play_date"],
 )
 
 TRENDING_SONGS = Table(
@@ -59,17 +59,17 @@ BLOCK_PLAYS = Table(
         "artist": "string",
         "song": "string",
         "plays": "bigint",
-        "week_start": "date",
+        "play_date": "date",
     },
-    partition_by=["week_start"],
+    partition_by=["play_date"],
 )
 
 _BLOCK_MS = 6 * HOUR_MS
 _WINDOW_BLOCKS = 4
 _CHART_SIZE = 10
 
-# A week has 168 periods at most, whatever the size of a batch.
-_MAX_BROADCAST_WEEKS = 1_000
+# A day has 24 periods at most, whatever the size of a batch.
+_MAX_BROADCAST_DAYS = 10_000
 
 
 def hourly_totals() -> StreamJob:
@@ -92,7 +92,7 @@ def trending_chart() -> StreamJob:
 
 
 def _store_hours(warehouse: Warehouse, plays: DataFrame) -> None:
-    when = [hour_of("ts").alias("hour_start"), week_of("ts").alias("week_start")]
+    when = [hour_of("ts").alias("hour_start"), date_of("ts").alias("play_date")]
     counts = plays.groupBy(*when, "level", "userid").agg(
         F.count("*").alias("plays"), sum_where(F.col("length") > 0, "length").alias("seconds")
     )
@@ -111,16 +111,16 @@ def _store_hours(warehouse: Warehouse, plays: DataFrame) -> None:
 
 def _store_charts(warehouse: Warehouse, plays: DataFrame) -> None:
     counts = plays.groupBy(*plays.columns).agg(F.count("*").alias("plays"))
-    added = warehouse.draft(BLOCK_PLAYS, counts.withColumn("week_start", _week_of_block(0)))
+    added = warehouse.draft(BLOCK_PLAYS, counts.withColumn("play_date", _date_of_block(0)))
     warehouse.publish(added)
 
     counted = warehouse.read_draft(added).select("block").distinct()
     reach = _WINDOW_BLOCKS - 1
-    weeks = partitions_of(counted, _week_of_block(-reach), _week_of_block(reach))
+    days = partitions_of(counted, *map(_date_of_block, (-reach, 0, reach)))
     window = F.explode(F.sequence(F.col("block") - reach, "block"))
-    detail = warehouse.read(BLOCK_PLAYS, weeks).withColumn("window", window)
+    detail = warehouse.read(BLOCK_PLAYS, days).withColumn("window", window)
     totals = (
-        _in_periods_of(counted.withColumn("window", window), detail, "window", weeks)
+        _in_periods_of(counted.withColumn("window", window), detail, "window", days)
         .groupBy("window", "artist", "song")
         .agg(F.sum("plays").alias("play_count"))
     )
@@ -130,13 +130,13 @@ def _store_charts(warehouse: Warehouse, plays: DataFrame) -> None:
     upsert(warehouse, TRENDING_SONGS, dated, ["window_start"])
 
 
-def _in_periods_of(batch: DataFrame, detail: DataFrame, period: str, weeks: set[str]) -> DataFrame:
-    """The `detail` of the periods that occur in `batch`, all of which lie in `weeks`."""
+def _in_periods_of(batch: DataFrame, detail: DataFrame, period: str, days: set[str]) -> DataFrame:
+    """The `detail` of the periods that occur in `batch`, all of which lie in `days`."""
     periods = batch.select(period).distinct()
-    if len(weeks) <= _MAX_BROADCAST_WEEKS:
+    if len(days) <= _MAX_BROADCAST_DAYS:
         periods = F.broadcast(periods)
     return detail.join(periods, period, "left_semi")
 
 
-def _week_of_block(shift: int) -> Column:
-    return week_of((F.col("block") + shift) * _BLOCK_MS)
+def _date_of_block(shift: int) -> Column:
+    return date_of((F.col("block") + shift) * _BLOCK_MS)

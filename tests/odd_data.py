@@ -28,6 +28,9 @@ def odd_datasets(seed: int = 7) -> dict[str, list[dict]]:
     records += [record(), record(song_id="S2", file_date=DAYS[-1])]
     events += [event(userid=userid, page="CloseAccount") for userid in (3, 3, 99, None)]
     events += [event(ts=millis("2024-12-01 08:00") // 1000)] * 2
+    for user, item in ((1, 0), (2, 1), (4, None), (None, 0)):
+        events += [event(userid=user, page="Dislike", iteminsession=item)] * 2
+        events += [event(userid=user, page="Like", song=song) for song in ("Tune", "tune", None)]
     events += [event(ts=millis("2024-11-03") + n * 600, file_date=DAYS[n]) for n in range(4)]
     events += [event(ts=millis("2024-11-10") + n * 600, file_date=DAYS[-1]) for n in range(3)]
     for userid, songs in enumerate(PLAYLISTS, start=50):
