@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import HOUR_MS, has_time, slot_of, week_of
+from playmart.functions.clock import HOUR_MS, has_time, week_of
 from playmart.functions.values import is_closing
 from playmart.maintenance.levels import level_changes
 from playmart.operators.joins import lookup_join
-from playmart.operators.sequences import SlicedWindow
+from playmart.operators.sequences import SlicedWindow, with_time_slices
 from playmart.quality.anomalies import with_repaired_clocks
 from playmart.session import scratch_table
 from playmart.star.rows import is_complete_play
@@ -48,10 +48,10 @@ def played_in_several_places(events: DataFrame, within_ms: int = HOUR_MS) -> Dat
     one elsewhere, and `shortest_gap_ms` is the least time between two such.
     """
     located = with_repaired_clocks(events).where(is_complete_play() & (F.col("location") != ""))
-    plays = located.selectExpr("userid AS user_id", "ts", "location").distinct()
-    timeline = SlicedWindow(["user_id"], ["ts", "location"], slot_of("ts", HOUR_MS))
+    plays = with_time_slices(located.selectExpr("userid user_id", "ts", "location"), ["user_id"])
+    timeline = SlicedWindow(["user_id"], ["ts", "location"], F.col("slice"))
     gap = F.expr("IF(location != previous.location, ts - previous.ts, NULL)")
-    by_user = timeline.with_previous(plays, ["ts", "location"]).groupBy("user_id")
+    by_user = timeline.with_previous(plays.distinct(), ["ts", "location"]).groupBy("user_id")
     accounts = by_user.agg(
         F.count("*").alias("located_plays"),
         F.count_if(gap <= within_ms).alias("quick_moves"),

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import HOUR_MS, SECOND_MS, has_time, slot_of, timestamp_of, week_of
+from playmart.functions.clock import SECOND_MS, has_time, timestamp_of, week_of
 from playmart.functions.values import fingerprint, is_play, present
 from playmart.operators.joins import skew_join
-from playmart.operators.sequences import SlicedWindow
+from playmart.operators.sequences import SlicedWindow, with_time_slices
 from playmart.session import checkpointed
 from playmart.warehouse.schema import STAGING_EVENTS
 
@@ -21,17 +21,15 @@ def session_rows(events: DataFrame) -> DataFrame:
     return events.where(present(*SESSION) & has_time())
 
 
-def session_order(columns: Sequence[str]) -> SlicedWindow:
-    """Sessions in order of time, then position, then `columns`."""
-    order = ["ts", F.asc_nulls_last("iteminsession"), *columns]
-    return SlicedWindow(SESSION, order, slot_of("ts", HOUR_MS))
-
-
 def steps(events: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each distinct step of a session, with `ts` and `columns` of the following one in `next`."""
-    placed = session_rows(events).where(present(*columns))
-    distinct = placed.select(*SESSION, "ts", "iteminsession", *columns).distinct()
-    return session_order(columns).with_next(distinct, ["ts", *columns])
+    """Each distinct step of a session, with `ts` and `columns` of the following one in `next`.
+
+    Steps are in order of time, then position, then `columns`.
+    """
+    placed = with_time_slices(session_rows(events).where(present(*columns)), SESSION)
+    distinct = placed.select(*SESSION, "slice", "ts", "iteminsession", *columns).distinct()
+    order = ["ts", F.asc_nulls_last("iteminsession"), *columns]
+    return SlicedWindow(SESSION, order, F.col("slice")).with_next(distinct, ["ts", *columns])
 
 
 def skip_rates(events: DataFrame, within_ms: int = 30 * SECOND_MS) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import HOUR_MS, has_time, millis_of, slot_of, timestamp_of, week_of
+from playmart.functions.clock import has_time, millis_of, timestamp_of, week_of
 from playmart.functions.values import present
 from playmart.operators.joins import lookup_join, skew_join
-from playmart.operators.sequences import SlicedWindow
+from playmart.operators.sequences import SlicedWindow, with_time_slices
 from playmart.session import checkpointed, scratch_table
 from playmart.warehouse import Table, Warehouse
 
@@ -82,12 +82,13 @@ def _periods(levels: DataFrame) -> DataFrame:
 
 
 def _changes(levels: DataFrame) -> DataFrame:
-    changes = _timeline().with_previous(levels, ["level"]).where("NOT previous.level <=> level")
-    return changes.selectExpr("user_id", "ts", "level", "previous.level AS previous_level")
+    sliced = with_time_slices(levels, ["user_id"])
+    changes = _timeline().with_previous(sliced, ["level"]).where("NOT previous.level <=> level")
+    return changes.selectExpr("user_id", "slice", "ts", "level", "previous.level AS previous_level")
 
 
 def _timeline() -> SlicedWindow:
-    return SlicedWindow(["user_id"], ["ts"], slot_of("ts", HOUR_MS))
+    return SlicedWindow(["user_id"], ["ts"], F.col("slice"))
 
 
 def _sightings(events: DataFrame) -> DataFrame:

@@ -12,6 +12,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from playmart.functions.clock import HOUR_MS, SECOND_MS, slot_of
+from playmart.operators.joins import salt_counts
+from playmart.operators.rows import task_count
+
+
+def with_time_slices(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `slice`: the start of the hour of `ts`, or of its second where the group bursts.
+
+    A burst is an hour with over half a task's share of all rows, so there are few to broadcast.
+    """
+    group_hour = F.hash(*keys, slot_of("ts", HOUR_MS))
+    bursts = F.broadcast(salt_counts(rows, group_hour, task_count(rows.sparkSession)))
+    marked = rows.withColumn("_key_hash", group_hour).join(bursts, "_key_hash", "left")
+    width = F.when(F.isnull("_salts"), HOUR_MS).otherwise(SECOND_MS)
+    return marked.select(*rows.columns, (F.col("ts") - F.pmod("ts", width)).alias("slice"))
+
 
 @dataclass(frozen=True)
 class SlicedWindow:

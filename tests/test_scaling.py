@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.behaviour.sessions import steps
 from playmart.operators.graph import laid_out
 from playmart.operators.joins import lookup_join, salt_counts, skew_join, tiled_join, without_keys
 from playmart.operators.rows import sort_evenly, sorted_copies, top_per_group
@@ -127,6 +128,13 @@ def test_a_hot_bucket_is_written_and_totalled_by_many_tasks(warehouse, events, c
     assert_same_rows(split, in_place.collect())
 
 
+def test_a_session_that_bursts_within_one_hour_is_shared_among_tasks(spark):
+    burst = {"userid": "IF(id % 3 = 0, 0, id)", "ts": "id * 10", "page": "string(id)"}
+    linked = steps(generated(spark, PLAYS, event(), **burst), ["page"])
+    assert max(partition_sizes(linked)) < PLAYS / 8
+    assert linked.where("next.ts = ts + 30").count() == PLAYS / 3 - 1
+
+
 def test_a_sort_shares_out_equal_keys(events):
     assert max(partition_sizes(sort_evenly(events.select("song", "ts"), "song"))) < PLAYS / 4
 
