@@ -13,7 +13,7 @@ from playmart.llm.exact_dedup import drop_exact_duplicates
 from playmart.llm.mixing import cycled_weights, mix_sources, whole_copies
 from playmart.llm.near_dedup import drop_near_duplicates
 from playmart.llm.quality import train_quality_model
-from playmart.llm.queries import MIN_SCORE, SOURCE_WEIGHTS, packing_manifest, read_labels
+from playmart.llm.queries import MIN_SCORE, SOURCE_WEIGHTS, packing_manifest, training_labels
 from playmart.session import scratch_table
 
 
@@ -23,7 +23,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     With no labelled document there is nothing to reject by, and all are kept.
     """
     corpus = read_table(spark, sf_dir, "documents")
-    model = train_quality_model(corpus, read_labels(spark, sf_dir, "quality"))
+    model = train_quality_model(corpus, training_labels(spark, sf_dir, "quality"))
     return docs.where(model.score(docs) >= MIN_SCORE) if model.examples else docs
 
 

@@ -22,6 +22,8 @@ from playmart.warehouse import Warehouse
 
 # The score from which a classifier predicts label 1.
 MIN_SCORE = 0.7
+# For each label, the number of folds and the one that no model learns from.
+HELD_OUT = {"toxic": (3, 1), "quality": (4, 2)}
 SOURCE_WEIGHTS = (5, 2, 1)
 CONTEXT_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -36,16 +38,16 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of each document, from a model that has not seen a third of the labels."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)
-    model = train_toxicity_model(docs, read_labels(spark, data_dir, "toxic").where(~held_out))
-    return _predictions(docs, held_out, model.score(docs))
+    docs = read_table(spark, data_dir, "documents")
+    model = train_toxicity_model(docs, training_labels(spark, data_dir, "toxic"))
+    return _predictions(docs, "toxic", model.score(docs))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of each document, from a model that has not seen a quarter of the labels."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(4, 2)
-    model = train_quality_model(docs, read_labels(spark, data_dir, "quality").where(~held_out))
-    return _predictions(docs, held_out, model.score(docs))
+    docs = read_table(spark, data_dir, "documents")
+    model = train_quality_model(docs, training_labels(spark, data_dir, "quality"))
+    return _predictions(docs, "quality", model.score(docs))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +92,10 @@ def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
-def read_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
+def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The `label` of that name for each `doc_id` that is not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(*HELD_OUT[name]))
+    return labels.select("doc_id", F.col(name).alias("label"))
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -101,8 +105,8 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
 
 
-def _predictions(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
-    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+def _predictions(docs: DataFrame, name: str, score: Column) -> DataFrame:
+    scored = docs.select("doc_id", in_fold(*HELD_OUT[name]).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
 
 
