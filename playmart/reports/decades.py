@@ -5,11 +5,14 @@ from pyspark.sql import DataFrame
 from playmart.warehouse import Warehouse
 from playmart.warehouse.sql import run_sql
 
-# Plays are counted before they meet the songs, so a hit song reaches that join as seven rows.
+# Plays are counted before each join, so neither a crowded second nor a hit song reaches it raw.
 _PLAYS_BY_DECADE = """
-WITH played AS (
-    SELECT song_id, weekday, count(*) AS plays
-    FROM songplays JOIN time USING (start_time)
+WITH counted AS (
+    SELECT song_id, start_time, count(*) AS plays FROM songplays GROUP BY song_id, start_time
+),
+played AS (
+    SELECT song_id, weekday, sum(plays) AS plays
+    FROM counted JOIN time USING (start_time)
     GROUP BY song_id, weekday
 ),
 released AS (

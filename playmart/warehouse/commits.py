@@ -43,9 +43,9 @@ class Commits:
 
     def latest(self, name: str) -> Commit:
         known = self._known.get(name, Commit())
-        if self._files.exists(self._path(name, known.version + 1)):
-            folder = self._folder(name)
-            state = json.loads(self._files.read_text(f"{folder}/{self._files.names(folder)[-1]}"))
+        version = self._last_version(name, known.version)
+        if version > known.version:
+            state = json.loads(self._files.read_text(self._path(name, version)))
             table = state.pop("table")
             known = self._known[name] = Commit(table=table and Table(**table), **state)
         return known
@@ -60,8 +60,15 @@ class Commits:
         self._known[name] = commit
         return commit
 
-    def _folder(self, name: str) -> str:
-        return f"{self._location}/{name}/_commits"
+    def _last_version(self, name: str, version: int) -> int:
+        """Versions have no gaps, so doubling steps find the last without listing them all."""
+        step = 1
+        while step:
+            if self._files.exists(self._path(name, version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version
 
     def _path(self, name: str, version: int) -> str:
-        return f"{self._folder(name)}/{version:010d}.json"
+        return f"{self._location}/{name}/_commits/{version:010d}.json"
