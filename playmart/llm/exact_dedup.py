@@ -122,7 +122,7 @@ class ExactDeduplicator:
         first = F.min(F.struct("seen_at", "locator"))["locator"]
         states = by_digest.agg(_state(), first.alias("first_locator"))
         changes = states.select("digest", "state.*", "first_locator")
-        return arrivals.unionByName(changes, allowMissingColumns=True)
+        return changes.unionByName(arrivals, allowMissingColumns=True)
 
     def _store(self, warehouse: Warehouse, batch: DataFrame) -> None:
         """Journal a batch, after comparing its hits with the first text of their digest."""

@@ -37,10 +37,12 @@ def test_later_files_meet_the_state_of_earlier_runs(spark, tmp_path, crash_at):
     assert list(Path(location).rglob("*.changelog"))
 
 
-def test_different_texts_with_one_digest_both_stay(warehouse, tmp_path, without_broadcasts):
+def test_different_texts_with_one_digest_both_stay(warehouse, tmp_path, capsys, without_broadcasts):
     folder = add_file(tmp_path / "texts", TEXTS, [(1, "ab"), (2, "xyz")])
     by_length = ExactDeduplicator(folder, warehouse, lambda text: F.unhex(F.hex(F.length(text))))
-    by_length.catch_up()
+    (running := by_length.start()).awaitTermination()
+    running.explain()
+    assert "ReusedExchange" in capsys.readouterr().out, "the texts are hashed twice"
     add_file(tmp_path / "texts", TEXTS, [(3, "c d"), (4, "cd"), (5, "xyz")])
     assert_same_rows(
         by_length.catch_up().verdicts().drop("digest", "locator"),
