@@ -1,14 +1,15 @@
 """From hash buckets to comparisons in tasks of bounded size, and from links to components.
 
 Items are named by a `node`, and candidates are the items that share a bucket. No pair of them is
-ever listed: they are brought together in cells, where a function compares them as arrays.
+ever listed. Each is first compared with one central item, which settles most of a group of near
+copies in linear time. The rest are brought together in cells, and compared there as arrays.
 """
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.corpus import with_keys
@@ -42,6 +43,28 @@ def pivoted_buckets(items: DataFrame) -> DataFrame:
     return skew_join(members, pivots, ["bucket"]).drop("bucket")
 
 
+def choose_leaders(
+    members: DataFrame,
+    contents: DataFrame,
+    is_close: Callable[[Column, Column], Column],
+    load: Column,
+) -> DataFrame:
+    """Each node's `load` and `leader`: its best pivot if their `content`s are close, or itself."""
+    best = members.groupBy("node").agg(F.max(F.struct("standing", "pivot"))["pivot"].alias("pivot"))
+    pivots = contents.selectExpr("node AS pivot", "content AS pivot_content")
+    pairs = skew_join(contents.join(best, "node"), pivots, ["pivot"])
+    follows = is_close(F.col("content"), F.col("pivot_content"))
+    leader = F.when(follows, F.col("pivot")).otherwise(F.col("node"))
+    return scratch_table(pairs.select("node", leader.alias("leader"), load.alias("load")))
+
+
+def with_leaders(members: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Add `leader` and `load`. A member is `settled` if its group's pivot shares its leader."""
+    mains = leaders.selectExpr("node AS pivot", "leader AS main")
+    led = skew_join(members.join(leaders, "node"), mains, ["pivot"])
+    return led.withColumn("settled", F.expr("leader = main")).drop("main", "standing")
+
+
 def compare_in_cells(
     members: DataFrame,
     contents: DataFrame,
@@ -102,9 +125,9 @@ def with_components(rows: DataFrame, links: DataFrame, id_column: str) -> DataFr
     )
 
 
-def group_numbers(cell: pa.Table) -> np.ndarray:
-    """For each row of a cell, a small number that stands for its group."""
-    return cell["pivot"].combine_chunks().dictionary_encode().indices.to_numpy()
+def numbered(nodes: pa.ChunkedArray) -> np.ndarray:
+    """Small numbers that are equal where the nodes are."""
+    return nodes.combine_chunks().dictionary_encode().indices.to_numpy()
 
 
 def local_roots(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -2,6 +2,9 @@
 
 Each hash table keys a vector by the signs of its projections on some hyperplanes. Vectors that
 share a key in any table are compared exactly, and the links are joined into components.
+
+Vectors within half the threshold's angle of a common leader are all linked with each other, by the
+triangle inequality. They are counted as a ball, so a tight cloud costs one comparison per vector.
 """
 
 import math
@@ -17,11 +20,13 @@ from playmart.llm.candidates import (
     BOTH,
     LEFT,
     RIGHT,
+    choose_leaders,
     compare_in_cells,
-    group_numbers,
     local_roots,
+    numbered,
     pivoted_buckets,
     with_components,
+    with_leaders,
 )
 from playmart.llm.corpus import content_key
 from playmart.operators.joins import skew_join
@@ -29,6 +34,7 @@ from playmart.operators.rows import with_ids
 from playmart.session import scratch_table
 
 _HASHED_AT_ONCE = 1024
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -87,12 +93,14 @@ def embedding_duplicates(
         .groupBy("node", "label", "embedding")
         .agg(F.count("*").alias("copies"))
         .withColumns({"keys": keys, "size": F.size("embedding")})
-        .select("node", "embedding", "copies", buckets.alias("buckets"))
+        .select("node", F.col("embedding").alias("content"), "copies", buckets.alias("buckets"))
     )
-    members = pivoted_buckets(distinct).groupBy("pivot", "node")
+    members = pivoted_buckets(distinct).groupBy("pivot", "standing", "node")
     members = scratch_table(members.agg(F.collect_list("table").alias("tables")))
+    in_ball = F.arrow_udf(lambda a, b: _within_half_angle(a, b, threshold), "boolean")
+    leaders = choose_leaders(members, distinct, in_ball, load=F.lit(1))
     compared = compare_in_cells(
-        members.withColumns({"load": F.lit(1), "settled": F.lit(False)}),
+        with_leaders(members, leaders),
         distinct,
         partial(_link_cell, threshold=threshold),
         "node binary, root binary, links bigint",
@@ -100,11 +108,12 @@ def embedding_duplicates(
     )
     found = scratch_table(compared.groupBy("node", "root").agg(F.sum("links").alias("links")))
 
-    counts = found.select("node", "links").union(distinct.selectExpr("node", "copies - 1"))
+    counts = found.select("node", "links").union(_links_within_balls(distinct, leaders))
     counts = counts.groupBy("node").agg(F.sum("links").alias("n_links"))
     alone = F.col("serial").cast("string").cast("binary")
     rows = rows.select("vec_id", "serial", F.coalesce("node", alone).alias("node"))
-    grouped = with_components(rows, found.select("node", "root"), "vec_id")
+    links = found.select("node", "root").union(leaders.select("node", "leader"))
+    grouped = with_components(rows, links, "vec_id")
     counted = skew_join(grouped, counts, ["node"], "left").fillna({"n_links": 0})
     return counted.select("vec_id", "n_links", "component_id", "kept", "group_size")
 
@@ -123,12 +132,26 @@ def _unit_rows(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _within_half_angle(vectors: pa.Array, others: pa.Array, threshold: float) -> pa.Array:
+    cosines = (_unit_rows(vectors) * _unit_rows(others)).sum(axis=1)
+    return pa.array(cosines > math.cos(math.acos(threshold) / 2) + _ROUNDING)
+
+
+def _links_within_balls(distinct: DataFrame, leaders: DataFrame) -> DataFrame:
+    """For each `node`, the other rows of its ball, its own copies among them."""
+    led = distinct.join(leaders, "node", "left")
+    placed = led.selectExpr("node", "copies", "coalesce(leader, node) AS ball")
+    balls = placed.groupBy("ball").agg(F.expr("sum(copies) - 1 AS links"))
+    return skew_join(placed, balls, ["ball"]).select("node", "links")
+
+
 def _link_cell(cell: pa.Table, threshold: float) -> pa.Table:
-    """Each linked `node` of a cell, with a `root` that it is joined to and its count of `links`."""
-    roles, groups = cell["role"].to_numpy(), group_numbers(cell)
-    units = _unit_rows(cell["embedding"].combine_chunks())
+    """Each `node` that is linked beyond its ball, with a `root` it is joined to and its `links`."""
+    groups, balls = numbered(cell["pivot"]), numbered(cell["leader"])
+    roles, units = cell["role"].to_numpy(), _unit_rows(cell["content"].combine_chunks())
     left, right = np.flatnonzero(roles & LEFT), np.flatnonzero(roles & RIGHT)
     close = (units[left] @ units[right].T >= threshold) & (groups[left, None] == groups[right])
+    close &= balls[left, None] != balls[right]
     first, second = (side[places] for side, places in zip((left, right), np.nonzero(close)))
     once = (roles[first] != BOTH) | (first < second)
     first, second = first[once], second[once]

@@ -6,6 +6,7 @@ bucket still holds texts that this hasn't joined, those are compared with all it
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +16,17 @@ from pyspark.sql import functions as F
 from playmart.llm.candidates import (
     LEFT,
     RIGHT,
+    choose_leaders,
     compare_in_cells,
-    group_numbers,
+    numbered,
     pivoted_buckets,
     with_components,
+    with_leaders,
 )
 from playmart.llm.corpus import boxed, content_key, except_keys, unboxed, with_keys
 from playmart.llm.probminhash import WeightedShingles, probability_jaccard
 from playmart.llm.ragged import offsets_of
 from playmart.llm.texts import mixed, over_texts, readable
-from playmart.operators.joins import skew_join
 from playmart.operators.rows import with_ids
 from playmart.session import scratch_table
 
@@ -71,11 +73,11 @@ class ShingleMatcher:
         Texts that are joined already aren't compared. Nor are those whose shared weight is below
         the threshold, because the similarity never exceeds it.
         """
-        weighted = WeightedShingles.of(cell["text"].combine_chunks(), self.width)
+        weighted = WeightedShingles.of(cell["content"].combine_chunks(), self.width)
         numbers = weighted.hashes.holding(np.unique(weighted.hashes.values, return_inverse=True)[1])
         leaders = cell["leader"].combine_chunks().dictionary_encode()
         leader_of, roots = leaders.indices.to_numpy(), np.arange(len(leaders.dictionary))
-        roles, groups = cell["role"].to_numpy(), group_numbers(cell)
+        roles, groups = cell["role"].to_numpy(), numbered(cell["pivot"])
         waiting, own = roles & RIGHT > 0, np.zeros(len(numbers.values))
         least = self.threshold - _TOLERANCE
         for row in np.flatnonzero((roles & LEFT > 0) & ~cell["settled"].to_numpy()):
@@ -128,25 +130,12 @@ def _verdicts(docs: DataFrame, matcher: ShingleMatcher, tile_bytes: int) -> Data
     sketches = with_ids(texts.select("doc_id", "node", buckets), "serial")
     members = scratch_table(pivoted_buckets(sketches).drop("table").distinct())
     needed = with_keys(texts, [texts["node"]], scratch_table(members.select("node").distinct()))
-    contents = scratch_table(needed.select("node", readable("text").alias("text")).distinct())
-    leaders = scratch_table(_leaders(members, contents, matcher))
+    contents = scratch_table(needed.select("node", readable("text").alias("content")).distinct())
 
-    led = members.select("pivot", "node").join(leaders, "node")
-    led = skew_join(led, leaders.selectExpr("node AS pivot", "leader AS main"), ["pivot"])
-    led = led.withColumn("settled", F.expr("leader = main")).drop("main")
-    schema = "node binary, root binary"
+    are_similar = partial(over_texts, matcher.are_similar, "boolean")
+    load = F.greatest(F.octet_length("content"), F.lit(_MIN_LOAD))
+    leaders = choose_leaders(members, contents, are_similar, load)
+    led, schema = with_leaders(members, leaders), "node binary, root binary"
     others = compare_in_cells(led, contents, matcher.link_cell, schema, tile_bytes)
     links = leaders.select("node", "leader").union(others)
     return with_components(sketches.drop("buckets"), links, "doc_id")
-
-
-def _leaders(members: DataFrame, contents: DataFrame, matcher: ShingleMatcher) -> DataFrame:
-    """Each node's `load` and `leader`: its best pivot if the two are similar, or else itself."""
-    best = members.groupBy("node").agg(F.max(F.struct("standing", "pivot"))["pivot"].alias("pivot"))
-    pivots = contents.selectExpr("node AS pivot", "text AS pivot_text")
-    similar = over_texts(matcher.are_similar, "boolean", "text", F.col("pivot_text"))
-    return skew_join(contents.join(best, "node"), pivots, ["pivot"]).select(
-        "node",
-        F.when(similar, F.col("pivot")).otherwise(F.col("node")).alias("leader"),
-        F.greatest(F.octet_length("text"), F.lit(_MIN_LOAD)).alias("load"),
-    )

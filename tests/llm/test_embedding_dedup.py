@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from playmart.llm import embedding_dedup
 from playmart.llm.embedding_dedup import SignHasher, embedding_duplicates
 from tests.comparing import assert_same_rows
 from tests.llm.samples import frame, smallest_reachable
@@ -14,7 +15,7 @@ VECTORS = "vec_id bigint, embedding array<double>, label int, node string"
 
 def test_clouds_chains_and_copies_match_brute_force(spark, without_broadcasts):
     random = np.random.default_rng(1)
-    cloud = random.normal(size=24) + random.normal(0, 0.13, (150, 24))
+    cloud = random.normal(size=24) + random.normal(0, [[0.13], [0.13], [0.05]] * 50, (150, 24))
     angles = np.arange(25)[:, None] * 0.15
     chain = np.cos(angles) * np.eye(24)[0] + np.sin(angles) * np.eye(24)[1]
     points = np.vstack([cloud, chain, random.normal(size=(80, 24)), cloud[[0] * 30], 3 * chain])
@@ -31,6 +32,15 @@ def test_clouds_chains_and_copies_match_brute_force(spark, without_broadcasts):
     assert_same_rows(embedding_duplicates(vectors, tile_rows=40), expected)
 
 
+def test_a_tight_cloud_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_link_cell", lambda cell, threshold: 1 / 0)
+    cloud = 1 + np.random.default_rng(2).normal(0, 0.02, (3000, 16))
+    vectors = frame(spark, VECTORS, [(n, vector, 1) for n, vector in enumerate(cloud.tolist())])
+    assert embedding_duplicates(vectors).select("n_links", "component_id").distinct().collect() == [
+        (2999, 0)
+    ]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     alone = [(n, vector, 1) for n, vector in enumerate(unusable)]
