@@ -66,6 +66,8 @@ def text_batches(
 ) -> Iterator[list[pa.Array]]:
     for first, end in even_runs(offsets_of(pc.binary_length(texts).to_numpy() + 1), batch_bytes):
         yield [column[first:end] for column in (texts, *others)]
+        # Arrow would otherwise hold on to what the batch has freed, beside what numpy holds.
+        pa.default_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.Array) -> Ragged:

@@ -2,6 +2,7 @@
 
 import json
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playmart.llm.merging import PairMerger
-from playmart.llm.ragged import Ragged, offsets_of
-from playmart.llm.texts import over_texts, text_batches, utf8_bytes
+from playmart.llm.ragged import Ragged
+from playmart.llm.texts import readable, text_batches, utf8_bytes
 
 ID_TYPE = np.dtype("<u4")
 
 # A word is encoded once per batch, however often it occurs, so large batches save work.
 _BATCH_BYTES = 16 * 2**20
+_RUN_WORDS = 2**18
 
 # The settings of a lower-casing, byte-level BPE that drops white space and marks word ends.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -57,14 +59,21 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     """
     encoder = TextEncoder(tokenizer_path)
 
-    def pieces_of(texts: pa.Array) -> pa.Array:
-        ids = encoder.encode(texts)
-        ended = Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
-        pieces, firsts = ended.cut(capacity)
-        return pa.ListArray.from_arrays(firsts.astype(np.int32), pieces.to_binary())
-
-    pieces = over_texts(pieces_of, "array<binary>", "text", batch_bytes=_BATCH_BYTES)
-    return docs.select("doc_id", F.posexplode_outer(pieces).alias("piece", "ids")).select(
+    def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for ids in encoder.encode(batch["text"]):
+                ended = np.insert(ids.values, ids.offsets[1:], end_id)
+                pieces, firsts = Ragged.of_lengths(ended, ids.lengths + 1).cut(capacity)
+                owners = np.repeat(np.arange(len(ids)), np.diff(firsts))
+                numbers = (np.arange(len(pieces)) - firsts[owners]).astype(np.int32)
+                columns = [batch["doc_id"].take(done + owners), numbers, pieces.to_binary()]
+                yield pa.record_batch(columns, ["doc_id", "piece", "ids"])
+                done += len(ids)
+
+    texts = docs.select("doc_id", readable("text").alias("text"))
+    schema = f"doc_id {dict(texts.dtypes)['doc_id']}, piece int, ids binary"
+    return texts.mapInArrow(pieces_of, schema).select(
         "doc_id",
         "piece",
         (F.col("piece").cast("bigint") * capacity).alias("start"),
@@ -94,18 +103,17 @@ class TextEncoder:
             endings = ("", _MODEL["end_of_word_suffix"])
             self._byte_ids = np.array([[ids[c + end] for c in _byte_alphabet()] for end in endings])
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        if self._merger is None:
-            return self._by_library(texts)
-        split = pc.ascii_split_whitespace(texts)
-        coded = pc.dictionary_encode(split.flatten())
-        word_ids = self._encode_words(coded.dictionary)
-        words = Ragged(coded.indices.to_numpy(), offsets_of(split.value_lengths().to_numpy()))
-        parts = []
-        for chunk in words.chunks(2**18):
-            ids = word_ids.take(chunk.values)
-            parts.append(Ragged(ids.values, ids.offsets[chunk.offsets]))
-        return Ragged.concatenate(parts)
+    def encode(self, texts: pa.Array) -> Iterator[Ragged]:
+        """The ids of each text, in order, a small run of texts at a time."""
+        for (batch,) in text_batches(texts, batch_bytes=_BATCH_BYTES):
+            if self._merger is None:
+                yield self._by_library(batch)
+                continue
+            words, distinct = _numbered_words(batch)
+            word_ids = self._encode_words(distinct)
+            for run in words.chunks(_RUN_WORDS):
+                ids = word_ids.take(run.values)
+                yield Ragged(ids.values, ids.offsets[run.offsets])
 
     def _encode_words(self, words: pa.Array) -> Ragged:
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
@@ -132,6 +140,14 @@ class TextEncoder:
         return Ragged.of_lengths(np.concatenate([np.empty(0, ID_TYPE), *ids]), list(map(len, ids)))
 
 
+def _numbered_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
+    """The words of each text as places in a list of distinct words, and that list."""
+    split = pc.ascii_split_whitespace(texts)
+    coded = pc.dictionary_encode(split.flatten())
+    lengths = split.value_lengths().to_numpy()
+    return Ragged.of_lengths(coded.indices.to_numpy(), lengths), coded.dictionary
+
+
 def _is_word_wise(settings: dict) -> bool:
     added = settings["added_tokens"]
     return (

@@ -51,8 +51,8 @@ def encoders(request):
     return TextEncoder(path), Tokenizer.from_file(path)
 
 
-def as_lists(ragged):
-    return [ragged.values[ragged.span(index)].tolist() for index in range(len(ragged))]
+def as_lists(*runs):
+    return [run.values[run.span(index)].tolist() for run in runs for index in range(len(run))]
 
 
 def merged_one_by_one(symbols, merges):
@@ -84,13 +84,13 @@ def test_counts_equal_the_library(counter, sentencepiece, texts):
 def test_ids_equal_the_library(encoders, texts):
     ours, library = encoders
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
-    assert as_lists(ours.encode(pa.array(texts, pa.string()))) == expected
+    assert as_lists(*ours.encode(pa.array(texts, pa.string()))) == expected
 
 
 def test_every_latin_character_is_encoded_as_by_the_library(encoders):
     ours, library = encoders
     texts = [f"{c} a{c}b {c}{c}1{c}. '{c}" for c in map(chr, range(0x180))]
-    assert as_lists(ours.encode(pa.array(texts))) == [library.encode(t).ids for t in texts]
+    assert as_lists(*ours.encode(pa.array(texts))) == [library.encode(t).ids for t in texts]
 
 
 def test_every_document_is_counted_whole(spark, sentencepiece, tmp_path):
