@@ -8,7 +8,7 @@ heard songs can make necessary. Every nominee is then scored with all three term
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from playmart.behaviour.sessions import SONG
@@ -18,6 +18,7 @@ from playmart.models.scores import report_score
 from playmart.models.sequences import transitions
 from playmart.operators.joins import lookup_join, skew_join, without_keys
 from playmart.operators.rows import number_rows, repeat_rows, spread, top_per_group
+from playmart.operators.sequences import SlicedWindow
 from playmart.session import checkpointed, scratch_table
 from playmart.star.rows import is_complete_play
 from playmart.warehouse import Table, Warehouse
@@ -38,6 +39,8 @@ _POPULAR_WEIGHT = 0.4
 _FOLLOWER_WEIGHT = 0.5
 _ARTIST_WEIGHT = 0.1
 _FOLLOWER_SMOOTHING = 5.0
+# A hit has most of the catalog as followers, so lists are numbered in slices of at most this size.
+_SLICE_SONGS = 100_000
 
 # Inside this module a song goes by its rank in popularity, from 0.
 _USER_SONG = ["user_id", "rank"]
@@ -114,10 +117,10 @@ def _liked_artists(heard: DataFrame, songs: DataFrame) -> DataFrame:
 
 def _ranked_lists(entries: DataFrame, key: str, weight: str, smoothing: float = 0.0) -> DataFrame:
     """The songs of each `key`, with their `place` in its list and their `part` of its weight."""
-    whole = Window.partitionBy(key)
-    place = F.row_number().over(whole.orderBy(F.desc(weight), "rank"))
-    part = F.col(weight) / (F.sum(weight).over(whole) + smoothing)
-    return entries.withColumns({"place": place, "part": part})
+    slices = F.struct(-F.col(weight), F.floor(F.col("rank") / _SLICE_SONGS))
+    placed = SlicedWindow([key], ["rank"], slices).with_row_number(entries, "place")
+    totals = entries.groupBy(key).agg((F.sum(weight) + smoothing).alias("total"))
+    return skew_join(placed, totals, [key]).withColumn("part", F.col(weight) / F.col("total"))
 
 
 def _nominees(
