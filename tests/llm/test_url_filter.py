@@ -75,6 +75,15 @@ def test_long_histories_match_replaying_the_list(spark, without_broadcasts):
     assert_same_rows(judged.select("fetched_at", "blocked", "pattern"), map(replayed, times))
 
 
+def test_dates_count_as_utc_against_times_with_a_zone(spark):
+    entry = ("a.example", "block", day(2).date(), None)
+    entries = frame(spark, ENTRIES.replace("timestamp_ntz", "date"), [entry])
+    times = "timestamp'2024-01-01 23:59:59Z', timestamp'2024-01-02 00:00:00Z'"
+    captures = spark.sql(f"SELECT 'http://a.example' url, explode(array({times})) fetched_at")
+    judged = filter_captures(captures, entries).orderBy("fetched_at")
+    assert [row.blocked for row in judged.collect()] == [False, True]
+
+
 def test_empty_tables(spark):
     captures = frame(spark, CAPTURES, [("http://a.example", day(1))])
     entries = frame(spark, ENTRIES, [("a.example", "block", None, None)])
