@@ -14,6 +14,7 @@ from playmart.llm.mixing import cycled_weights, mix_sources, whole_copies
 from playmart.llm.near_dedup import drop_near_duplicates
 from playmart.llm.quality import train_quality_model
 from playmart.llm.queries import MIN_SCORE, SOURCE_WEIGHTS, packing_manifest, training_labels
+from playmart.llm.texts import bound_arrow_batches
 from playmart.session import scratch_table
 
 
@@ -22,6 +23,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     With no labelled document there is nothing to reject by, and all are kept.
     """
+    bound_arrow_batches(spark)
     corpus = read_table(spark, sf_dir, "documents")
     model = train_quality_model(corpus, training_labels(spark, sf_dir, "quality"))
     return docs.where(model.score(docs) >= MIN_SCORE) if model.examples else docs
@@ -34,6 +36,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each group of near copies. Null counts as empty."""
+    bound_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -48,6 +51,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row, repeats too, its place. A null text is just the end token."""
+    bound_arrow_batches(spark)
     return packing_manifest(docs)
 
 

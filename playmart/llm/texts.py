@@ -1,12 +1,13 @@
 """Batches of texts inside a task: their characters, words and word hashes as ragged arrays."""
 
+import gc
 import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.corpus import or_empty
@@ -57,6 +58,16 @@ def over_texts(
     return F.arrow_udf(batched, result_type)(readable(text), *others)
 
 
+def bound_arrow_batches(spark: SparkSession, max_bytes: int = 8 * 2**20) -> None:
+    """Lower the session's size of batches sent to Python, unless the user has set one.
+
+    An executor holds several copies of each batch outside its heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, max_bytes)
+
+
 def readable(text: Column | str) -> Column:
     return F.make_valid_utf8(or_empty(text))
 
@@ -66,8 +77,10 @@ def text_batches(
 ) -> Iterator[list[pa.Array]]:
     for first, end in even_runs(offsets_of(pc.binary_length(texts).to_numpy() + 1), batch_bytes):
         yield [column[first:end] for column in (texts, *others)]
-        # Arrow would otherwise hold on to what the batch has freed, beside what numpy holds.
         pa.default_memory_pool().release_unused()
+    # Workers outlive their tasks, and would hold on to all that Arrow and numpy have freed.
+    gc.collect()
+    pa.system_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.Array) -> Ragged:
