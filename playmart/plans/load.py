@@ -5,6 +5,7 @@ import logging
 import uuid
 from collections.abc import Sequence
 
+from playmart.maintenance.erasure import without_erased
 from playmart.plans.staging import staging_drafts
 from playmart.plans.strict import strict_draft
 from playmart.session import side_by_side
@@ -36,7 +37,8 @@ class Load:
     fills only the tables that are still missing, in this process or another.
 
     Bad records and rows without a required value are set aside. With `strict` they raise
-    `LoadError` instead, which leaves the earlier tables loaded.
+    `LoadError` instead, which leaves the earlier tables loaded. Events of erased users are staged,
+    but stay out of the star, also after a reset.
     """
 
     def __init__(
@@ -90,7 +92,9 @@ class Load:
         if table in STAGING_TABLES:
             decoded = self.delivery.decoded(table)
             return staging_drafts(warehouse, table, decoded, self.strict, self.load_id)
-        candidates = StagedStar.from_staging(warehouse).candidates(table)
+        staged = StagedStar.from_staging(warehouse)
+        events = without_erased(warehouse, staged.events)
+        candidates = StagedStar(events, staged.catalog).candidates(table)
         if self.strict:
             return [strict_draft(warehouse, table, candidates)]
         return checked_drafts(warehouse, table, candidates, self.load_id)

@@ -8,6 +8,7 @@ import pytest
 
 from playmart.cli import REPORTS, main
 from playmart.jobs import JOBS
+from playmart.maintenance.erasure import erase_users
 from playmart.plans.census import census, describe_tables, stored_rows
 from playmart.plans.increments import add_delivery
 from playmart.plans.load import Load, size_buckets
@@ -196,6 +197,19 @@ def test_every_cycle_of_reset_and_load_gives_the_same_report(spark, warehouse):
         assert [row.rejected_rows for row in rows] == [1, 1, 2, 0, 0, 0, 0]
 
 
+def test_a_full_reload_keeps_an_erased_user_out_of_the_star(spark, warehouse):
+    delivery = delivery_of(spark, [log_line(), log_line(userid=2)], BODIES[:1])
+    reset(warehouse)
+    Load(warehouse, delivery).run()
+    erase_users(warehouse, spark.sql("SELECT 2L AS user_id"))
+
+    reopened = Warehouse(spark, warehouse.location)
+    reset(reopened)
+    Load(reopened, delivery).run()
+    for table in (SONGPLAYS, USERS):
+        assert rows_of(reopened.read(table).select("user_id")) == [(1,)]
+
+
 def test_added_deliveries_equal_one_load_despite_a_crash(spark, warehouse, crash_at):
     add_delivery(warehouse, delivery_of(spark, LINES[:1], BODIES[:1]))
     (first_play,) = warehouse.read(SONGPLAYS).collect()
