@@ -4,7 +4,7 @@ The features are hashed words, statistics of the text's structure, and numeric m
 weight, each has a short vector, and every two features interact by the product of their vectors.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,8 +22,8 @@ from playmart.llm.texts import (
     counted,
     hashed_words,
     over_texts,
+    release_memory,
     shingles,
-    text_batches,
 )
 from playmart.llm.training import SampleBound, labelled_sample, logistic
 
@@ -121,15 +121,22 @@ def train_quality_model(
 
     `metadata` names numeric columns. Without any labelled document, texts with words score 0.5.
     """
-    targets, columns = labelled_sample(docs, labels, bound, _numbers(docs, metadata))
-    words, numbers = zip(*(_describe(*batch) for batch in text_batches(*columns)))
+    targets, batches = labelled_sample(docs, labels, bound, _numbers(docs, metadata))
+    rows, centre, spread = _examples(batches)
+    release_memory()
+    machine = FactorisationMachine.fit(rows, targets, WORD_BUCKETS + 1 + len(centre), rank)
+    return QualityModel(machine, len(targets), tuple(metadata), centre, spread)
+
+
+def _examples(batches: Iterable[list[pa.Array]]) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    """The features of the sample's texts, and the centre and spread of their numbers."""
+    words, numbers = zip(*(_describe(*batch) for batch in batches))
     known = np.ma.masked_invalid(np.concatenate(numbers))
     centre, spread = np.zeros(known.shape[1]), np.ones(known.shape[1])
-    if len(targets):
+    if len(known):
         centre, spread = known.mean(axis=0).filled(0), known.std(axis=0).filled(1).clip(0.05)
     rows = Ragged.concatenate([_feature_rows(*b, centre, spread) for b in zip(words, numbers)])
-    machine = FactorisationMachine.fit(rows, targets, WORD_BUCKETS + 1 + len(centre), rank)
-    return QualityModel(machine, len(targets), tuple(metadata), centre, spread)
+    return rows, centre, spread
 
 
 def _numbers(docs: DataFrame, names: Sequence[str]) -> list[Column]:

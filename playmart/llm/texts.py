@@ -78,8 +78,13 @@ def text_batches(
     for first, end in even_runs(offsets_of(pc.binary_length(texts).to_numpy() + 1), batch_bytes):
         yield [column[first:end] for column in (texts, *others)]
         pa.default_memory_pool().release_unused()
-    # Workers outlive their tasks, and would hold on to all that Arrow and numpy have freed.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what Arrow and numpy have freed, which a lasting process would hold on to."""
     gc.collect()
+    pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 
 

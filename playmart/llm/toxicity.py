@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 
 from playmart.llm.ragged import Ragged
-from playmart.llm.texts import GOLDEN_STEP, counted, hashed_words, over_texts, text_batches
+from playmart.llm.texts import GOLDEN_STEP, counted, hashed_words, over_texts
 from playmart.llm.training import SampleBound, labelled_sample, logistic
 
 _WINDOW_CODES = 48
@@ -87,8 +87,8 @@ def train_toxicity_model(
 
     Without any labelled document, every text gets the same low score.
     """
-    targets, (texts,) = labelled_sample(docs, labels, bound)
-    words = Ragged.concatenate([_coded(batch) for (batch,) in text_batches(texts)])
+    targets, batches = labelled_sample(docs, labels, bound)
+    words = Ragged.concatenate([_coded(texts) for (texts,) in batches])
 
     def trained_on(chosen: np.ndarray) -> Dictionaries:
         ordinary, toxic = (words.take(np.flatnonzero(chosen & (targets == t))) for t in (0, 1))

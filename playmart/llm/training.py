@@ -1,16 +1,20 @@
 """The bounded sample of labelled documents on which a classifier is fitted."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.texts import readable
+from playmart.llm.ragged import even_runs, offsets_of
+from playmart.llm.texts import readable, release_memory
 from playmart.session import scratch_table
 
+_BATCH_BYTES = 2**18
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -22,8 +26,8 @@ class SampleBound:
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, bound: SampleBound, metadata: Sequence[Column] = ()
-) -> tuple[np.ndarray, list[pa.Array]]:
-    """The labels, and the texts and `metadata`, of documents drawn evenly by a hash of their ids.
+) -> tuple[np.ndarray, Iterator[list[pa.Array]]]:
+    """The labels, and batches of texts and `metadata`, of documents drawn by a hash of their ids.
 
     `labels` has `doc_id` and `label`. Ids that are null, or whose label is neither 0 nor 1 or is
     both, are left out. A repeated id is drawn once. The order is the same in every run.
@@ -47,8 +51,19 @@ def labelled_sample(
     fitting = max(np.searchsorted(np.cumsum([size for _, size in sizes]), bound.text_bytes + 1), 1)
     if fitting < len(sizes):
         sample = sample.where(F.col("draw") < sizes[fitting].draw)
-    table = sample.select("draw", "label", "inputs.*").toArrow().sort_by("draw")
-    return table["label"].to_numpy(), [column.combine_chunks() for column in table.columns[2:]]
+    table = sample.select("draw", "label", "inputs.*").toArrow()
+    order = np.argsort(table["draw"].to_numpy())
+    return table["label"].to_numpy()[order], _batches(table.columns[2:], order)
+
+
+def _batches(columns: list[pa.ChunkedArray], order: np.ndarray) -> Iterator[list[pa.Array]]:
+    """The rows in `order`, copied a few at a time, so that the texts are held only once."""
+    sizes = pc.binary_length(columns[0]).to_numpy()[order]
+    for first, end in even_runs(offsets_of(sizes + 1), _BATCH_BYTES):
+        rows = order[first:end]
+        yield [pa.array([column[row] for row in rows], column.type) for column in columns]
+    columns.clear()
+    release_memory()
 
 
 def in_fold(folds: int, fold: int) -> Column:
