@@ -37,7 +37,7 @@ def exact_fits(histogram: np.ndarray, max_pieces: int, variants: int) -> np.ndar
     at evenly spread quantiles of the histogram, and a last one that fills the rest.
     """
     capacity, up_to = len(histogram) - 1, np.cumsum(histogram)
-    rows = np.zeros((np.count_nonzero(histogram) * variants, max_pieces), np.int64)
+    rows = np.zeros((np.count_nonzero(histogram) * variants, max_pieces), np.int32)
     rows[:, 0] = np.repeat(np.flatnonzero(histogram), variants)
     found = [rows[rows[:, 0] == capacity]]
     for depth in range(1, max_pieces):
@@ -60,8 +60,9 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, steps: int = 300) -
     Column j of A counts the lengths of pattern j. Errors weigh more for long pieces, which are
     hard to place afterwards. The solver is projected gradient descent with Nesterov's momentum.
     """
-    owners, columns = np.nonzero(patterns)
-    lengths, weights = patterns[owners, columns], np.arange(len(histogram)) / (histogram + 1)
+    owners = np.repeat(np.arange(len(patterns)), np.count_nonzero(patterns, axis=1))
+    lengths = patterns[patterns > 0].astype(np.intp)
+    weights = np.arange(len(histogram)) / (histogram + 1)
 
     def used(repeats: np.ndarray) -> np.ndarray:
         return np.bincount(lengths, repeats[owners], len(histogram))
@@ -85,7 +86,7 @@ def _rounded(
     What is rounded off passes on to the next pattern with the same longest piece.
     """
     plan, left, owed = [], histogram.tolist(), defaultdict(float)
-    for row, wanted in zip(patterns[repeats > 0].tolist(), repeats[repeats > 0].tolist()):
+    for row, wanted in zip(map(np.ndarray.tolist, patterns[repeats > 0]), repeats[repeats > 0]):
         owed[row[0]] += wanted
         parts = Counter(filter(None, row)).items()
         count = min(round(owed[row[0]]), *(left[length] // copies for length, copies in parts))
