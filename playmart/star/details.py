@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import broadcast_if_small, skew_join
+from playmart.session import scratch_table
 from playmart.star.views import StoredStar
 from playmart.warehouse import Table
 from playmart.warehouse.schema import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
@@ -27,18 +28,44 @@ PLAY_DETAILS = Table(
     key=SONGPLAYS.key,
 )
 
+# About a year in which every minute has an event.
+_MAX_BROADCAST_MINUTES = 600_000
+
 
 def play_details(star: StoredStar) -> DataFrame:
-    """Every fact row once. A key without a dimension row gives nulls for that dimension."""
+    """Every fact row once. A key without a dimension row gives nulls for that dimension.
+
+    Songs and artists first meet the pairs of ids that occur in the fact, so that a play is moved
+    once for both, and before it carries their text.
+    """
+    fact, ids = star.read(SONGPLAYS), [*SONGS.key, *ARTISTS.key]
     songs = _one_per_key(star, SONGS, "year AS release_year", "duration", "title")
-    plays = star.join_songs(star.read(SONGPLAYS), songs, "left")
-    for table, *columns in (
-        (USERS, "last_name", "first_name", "gender"),
-        (ARTISTS, "name AS artist_name", "location AS artist_location"),
-        (TIME, "hour", "week", "weekday"),
-    ):
-        plays = skew_join(plays, _one_per_key(star, table, *columns), table.key, "left")
-    return plays.select(*PLAY_DETAILS.columns)
+    artists = _one_per_key(star, ARTISTS, "name AS artist_name", "location AS artist_location")
+    users = _one_per_key(star, USERS, "last_name", "first_name", "gender")
+    tracks = star.join_songs(fact.select(*ids).distinct(), songs, "left")
+    tracks = skew_join(tracks, artists, ARTISTS.key, "left")
+    plays = skew_join(star.warehouse.read(SONGPLAYS), users, USERS.key, "left")
+    # As one value, the two ids compare equal where both sides have a null.
+    plays, tracks = (side.withColumn("ids", F.struct(*ids)).drop(*ids) for side in (plays, tracks))
+    plays = skew_join(plays, tracks, ["ids"], "left").select("*", "ids.*")
+    return _with_time(plays, star.warehouse.read(TIME)).select(*PLAY_DETAILS.columns)
+
+
+def _with_time(plays: DataFrame, time: DataFrame) -> DataFrame:
+    """Add the values of each play's greatest `time` row.
+
+    The seconds of a minute that share their values are packed into the bits of one number, which
+    makes the table small enough to broadcast.
+    """
+    minute = F.expr("timestampadd(SECOND, -second(start_time), start_time) AS minute")
+    second = "shiftleft(1L, second(start_time))"
+    packed = time.groupBy(minute, "hour", "week", "weekday").agg(F.expr(f"bit_or({second}) bits"))
+    variants = F.collect_list(F.struct("hour", "week", "weekday", "bits")).alias("variants")
+    minutes = scratch_table(packed.groupBy("minute").agg(variants))
+    minutes = broadcast_if_small(minutes, _MAX_BROADCAST_MINUTES)
+    met = skew_join(plays.select("*", minute), minutes, ["minute"], "left")
+    greatest = f"array_max(filter(variants, variant -> (variant.bits & {second}) != 0))"
+    return met.withColumn("greatest", F.expr(greatest)).select(*plays.columns, "greatest.*")
 
 
 def _one_per_key(star: StoredStar, table: Table, *columns: str) -> DataFrame:
