@@ -8,16 +8,17 @@ heard songs can make necessary. Every nominee is then scored with all three term
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from playmart.behaviour.sessions import SONG
+from playmart.behaviour.sessions import SESSION, SONG
 from playmart.functions.clock import epoch_millis
 from playmart.functions.values import present
 from playmart.models.scores import report_score
 from playmart.models.sequences import transitions
-from playmart.operators.joins import lookup_join, skew_join, without_keys
-from playmart.operators.rows import number_rows, repeat_rows, spread, top_per_group
+from playmart.operators.joins import lookup_join, skew_join
+from playmart.operators.offers import LARGE_OWNER, best_offers, chances_beyond_depth, rounded
+from playmart.operators.rows import number_rows, repeat_rows, top_per_group
 from playmart.operators.sequences import SlicedWindow
 from playmart.session import checkpointed, scratch_table
 from playmart.star.rows import is_complete_play
@@ -42,7 +43,7 @@ _FOLLOWER_SMOOTHING = 5.0
 # A hit has most of the catalog as followers, so lists are numbered in slices of at most this size.
 _SLICE_SONGS = 100_000
 
-# Inside this module a song goes by its rank in popularity, from 0.
+# In this module a song goes by its rank in popularity, from 0, and an artist by their best rank.
 _USER_SONG = ["user_id", "rank"]
 
 
@@ -59,20 +60,15 @@ def recommend(warehouse: Warehouse, events: DataFrame, cutoff: datetime, limit:
         lookup_join(plays.where(period), songs.select(*SONG, "rank"), SONG)
         for period in (in_training, ~in_training)
     )
+    training = scratch_table(training.select(*SESSION, "ts", "iteminsession", "rank"))
 
-    heard = scratch_table(_listening_histories(training))
-    baseline = scratch_table(_popular_unheard(heard, songs.count(), limit))
-    # Every heard song leads to many offers, so all cores are used even where histories are small.
-    seeds = spread(heard, *_USER_SONG).withColumnRenamed("rank", "seed")
     followers = scratch_table(_followers(training))
-    by_artist = scratch_table(_ranked_lists(songs, "artist", "listeners"))
-    liked = scratch_table(_liked_artists(heard, songs))
-    nominees = scratch_table(
-        baseline.union(_nominees(seeds, followers, "seed", heard, limit))
-        .union(_nominees(liked, by_artist, "artist", heard, limit))
-        .distinct()
-    )
-    scored = _scores(nominees, seeds, followers, liked, by_artist)
+    by_artist = scratch_table(_artist_lists(songs))
+    heard = scratch_table(_listening_histories(training, followers, by_artist))
+    baseline = scratch_table(_popular_unheard(heard, songs.count(), limit))
+    liked = scratch_table(_liked_artists(heard))
+    nominees = _nominees(heard, baseline, followers, liked, by_artist, limit)
+    scored = _scores(nominees, liked, by_artist)
     best = scratch_table(top_per_group(scored, ["user_id"], [F.desc("score"), "rank"], limit))
     warehouse.overwrite(RECOMMENDATIONS, skew_join(best, songs, ["rank"]))
     report_score(warehouse, RECOMMENDATIONS.name, "hits", *_hits(best, baseline, later))
@@ -84,14 +80,20 @@ def _ranked_songs(plays: DataFrame) -> DataFrame:
     return number_rows(songs, [F.desc("listeners"), *SONG], "rank")
 
 
-def _listening_histories(plays: DataFrame) -> DataFrame:
-    """Each song that a user played, with its part of their plays (`liking`) and `user_songs`."""
-    heard = checkpointed(plays.groupBy(*_USER_SONG).count())
+def _listening_histories(plays: DataFrame, followers: DataFrame, by_artist: DataFrame) -> DataFrame:
+    """Each song that a user played, with its part of their plays (`liking`) and `user_songs`.
+
+    A song comes with its `artist`, and the lengths of its two lists.
+    """
+    heard = checkpointed(plays.groupBy(F.col("userid").alias("user_id"), "rank").count())
     users = heard.groupBy("user_id").agg(
         F.count("*").alias("user_songs"), F.sum("count").alias("user_plays")
     )
-    histories = skew_join(heard, users, ["user_id"])
-    return histories.selectExpr(*_USER_SONG, "count / user_plays AS liking", "user_songs")
+    followed = followers.where("place = 1").selectExpr("seed AS rank", "length AS followers")
+    songs = by_artist.selectExpr("rank", "artist", "length AS artist_songs")
+    described = skew_join(heard, songs.join(followed, "rank", "left"), ["rank"])
+    histories = skew_join(described, users, ["user_id"])
+    return histories.withColumn("liking", F.expr("count / user_plays")).drop("count", "user_plays")
 
 
 def _popular_unheard(heard: DataFrame, song_count: int, limit: int) -> DataFrame:
@@ -107,58 +109,67 @@ def _followers(plays: DataFrame) -> DataFrame:
     return _ranked_lists(moves, "seed", "moves", _FOLLOWER_SMOOTHING)
 
 
-def _liked_artists(heard: DataFrame, songs: DataFrame) -> DataFrame:
-    """Per user and artist: the number of heard songs, and their part of all that the user heard."""
-    credited = skew_join(heard, songs.select("rank", "artist"), ["rank"])
-    return credited.groupBy("user_id", "artist").agg(
-        F.expr("count(*) / max(user_songs) AS liking"), F.count("*").alias("user_songs")
-    )
+def _artist_lists(songs: DataFrame) -> DataFrame:
+    artists = songs.groupBy("artist").agg(F.min("rank").alias("best"))
+    numbered = skew_join(songs, artists, ["artist"]).selectExpr("best artist", "rank", "listeners")
+    return _ranked_lists(scratch_table(numbered), "artist", "listeners")
+
+
+def _liked_artists(heard: DataFrame) -> DataFrame:
+    """Per user and artist: the number of heard `songs`, and their part of all the user heard."""
+    liked = heard.groupBy("user_id", "user_songs", "artist", "artist_songs")
+    return liked.agg(F.expr("count(*) / user_songs AS liking"), F.count("*").alias("songs"))
 
 
 def _ranked_lists(entries: DataFrame, key: str, weight: str, smoothing: float = 0.0) -> DataFrame:
     """The songs of each `key`, with their `place` in its list and their `part` of its weight."""
     slices = F.struct(-F.col(weight), F.floor(F.col("rank") / _SLICE_SONGS))
     placed = SlicedWindow([key], ["rank"], slices).with_row_number(entries, "place")
-    totals = entries.groupBy(key).agg((F.sum(weight) + smoothing).alias("total"))
+    total = (F.sum(weight) + smoothing).alias("total")
+    totals = entries.groupBy(key).agg(total, F.count("*").alias("length"))
     return skew_join(placed, totals, [key]).withColumn("part", F.col(weight) / F.col("total"))
 
 
 def _nominees(
-    tastes: DataFrame, lists: DataFrame, key: str, heard: DataFrame, limit: int
+    heard: DataFrame,
+    baseline: DataFrame,
+    followers: DataFrame,
+    liked: DataFrame,
+    by_artist: DataFrame,
+    limit: int,
 ) -> DataFrame:
-    """Each user's best unheard songs from the `lists` that their `tastes` name.
+    """The `baseline` and each user's best unheard songs of the two other ways, with `following`.
 
-    A list is read `limit` places beyond the songs that the user may have heard of it. Places are
-    joined in blocks of doubling size, so the rest of a long list never meets the user.
+    To nominate, a list is read `limit` places beyond the songs that the user may have heard of it.
+    A user has few nominees, so each can then be looked up in the rest of the lists.
     """
-    depth = F.col("user_songs") + limit
-    asked = tastes.withColumn("block", F.explode(F.sequence(F.lit(1), F.length(F.bin(depth)))))
-    met = skew_join(asked, lists.withColumn("block", F.length(F.bin("place"))), [key, "block"])
-    offers = met.where(F.col("place") <= depth).groupBy(*_USER_SONG)
-    chances = offers.agg(_rounded(F.sum(F.col("liking") * F.col("part"))).alias("chance"))
-    unheard = without_keys(chances, heard, _USER_SONG)
-    return top_per_group(unheard, ["user_id"], [F.desc("chance"), "rank"], limit).select(_USER_SONG)
+    owner = ["user_id AS owner", f"user_songs > {LARGE_OWNER} AS large"]
+    artists = liked.selectExpr(
+        *owner, "artist AS key", "liking", f"songs + {limit:d} AS depth", "artist_songs AS length"
+    )
+    seeds = heard.selectExpr(
+        *owner, "rank AS key", "liking", f"user_songs + {limit:d} AS depth", "followers AS length"
+    )
+    by_artist = by_artist.withColumnsRenamed({"artist": "key", "rank": "item"})
+    followers = followers.withColumnsRenamed({"seed": "key", "rank": "item"})
 
+    barred = heard.selectExpr(*owner, "rank AS item", "false AS wanted")
+    named = best_offers(artists, by_artist, barred, limit).drop("chance").union(baseline)
+    named = skew_join(named, heard.selectExpr(*owner).distinct(), ["owner"])
+    marks = barred.unionByName(scratch_table(named).withColumn("wanted", F.lit(True)))
+    nominees = scratch_table(best_offers(seeds, followers, marks, limit))
+    chances = nominees.union(chances_beyond_depth(seeds, followers, nominees))
+    return chances.groupBy("owner", "item").sum("chance").toDF(*_USER_SONG, "following")
 
-def _scores(
-    nominees: DataFrame, seeds: DataFrame, followers: DataFrame, liked: DataFrame, songs: DataFrame
-) -> DataFrame:
-    """A user has few nominees, so each can look up its step from every song the user has heard."""
-    steps = skew_join(skew_join(seeds, nominees, ["user_id"]), followers, ["seed", "rank"])
-    following = steps.groupBy(*_USER_SONG).agg(F.expr("sum(liking * part) AS following"))
+
+def _scores(nominees: DataFrame, liked: DataFrame, songs: DataFrame) -> DataFrame:
     known = skew_join(nominees, songs, ["rank"]).join(liked, ["user_id", "artist"], "left")
     score = (
         _POPULAR_WEIGHT * F.col("listeners") / songs.agg(F.sum("listeners")).scalar()
-        + _FOLLOWER_WEIGHT * F.zeroifnull("following")
+        + _FOLLOWER_WEIGHT * F.col("following")
         + _ARTIST_WEIGHT * F.zeroifnull("liking") * F.col("part")
     )
-    scored = known.join(following, _USER_SONG, "left")
-    return scored.select(*_USER_SONG, _rounded(score).alias("score"))
-
-
-def _rounded(total: Column) -> Column:
-    """The last bits depend on the order of summing, and would break ties differently every run."""
-    return F.rint(total * 2**40) / 2**40
+    return known.select(*_USER_SONG, rounded(score).alias("score"))
 
 
 def _hits(model: DataFrame, baseline: DataFrame, later: DataFrame) -> Row:

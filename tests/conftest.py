@@ -72,6 +72,21 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def shuffled(spark: SparkSession, configure: Callable[..., None]) -> Callable[..., int]:
+    """Run a job as if no table were small, and tell the "Records" or "Bytes" that it shuffled."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    executor = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+
+    def measure(unit: str, job: Callable[[], object]) -> int:
+        counter = executor.metricRegistry().counter(f"shuffle{unit}Written")
+        earlier = counter.getCount()
+        job()
+        return counter.getCount() - earlier
+
+    return measure
+
+
 @pytest.fixture
 def crash_at(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
     """Make the next commit to a table raise, either in its place or just `after` it."""
