@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.behaviour.sessions import SONG, session_rows, steps
+from playmart.behaviour.sessions import SESSION, SONG, session_rows, steps
 from playmart.functions.values import is_play, present
 from playmart.functions.vectors import dot, mean_vector, unit_length
 from playmart.operators.joins import lookup_join, skew_join
@@ -42,7 +42,8 @@ def numbered_plays(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     plays = session_rows(events).where(is_play() & present(*SONG))
     songs = scratch_table(number_rows(plays.select(*SONG).distinct(), SONG, "node"))
-    return songs, lookup_join(plays, songs, SONG)
+    numbered = lookup_join(plays, songs, SONG).select(*SESSION, "ts", "iteminsession", "node")
+    return songs, scratch_table(numbered)
 
 
 def transitions(plays: DataFrame, song: Sequence[str]) -> DataFrame:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from playmart.operators.rows import spread, task_count
 from playmart.session import fits_broadcast, scratch_table
 
+# The most 64-bit words in the filter of `sift`. With two million keys, it errs on 1% of the rows.
+_SIEVE_WORDS = 2**19
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -74,6 +77,23 @@ def without_keys(aggregated: DataFrame, known: DataFrame, keys: Sequence[str]) -
     return aggregated.join(marked, list(keys), "left").where("_known IS NULL").drop("_known")
 
 
+def sift(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `rows` that may agree with a row of `listed` in its columns, and those that surely don't.
+
+    Nulls are equal, and rows with equal keys stay together. No row is shuffled: a Bloom filter of
+    bounded size is broadcast, so that an exact join need only move the first part. More listed
+    keys make that part larger, but never lose a match.
+    """
+    kinds = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).cast(kinds[key]) for key in listed.columns)).alias("_hash")
+    word = F.pmod("_hash", F.lit(_SIEVE_WORDS)).alias("_word")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (40, 46, 52))
+    words = listed.select(key_hash).groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    met = rows.select("*", key_hash).select("*", word).join(F.broadcast(words), "_word", "left")
+    passes = F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0")
+    return met.where(passes).select(*rows.columns), met.where(~passes).select(*rows.columns)
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,

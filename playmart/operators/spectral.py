@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.vectors import dot, unit_length
-from playmart.operators.graph import laid_out
-from playmart.operators.joins import skew_join
+from playmart.operators.neighbourhoods import neighbourhoods
 from playmart.session import checkpointed, scratch_table
 
 # A node keeps this much of its own vector in each iteration, which damps oscillating directions.
@@ -20,19 +19,21 @@ def spectral_vectors(edges: DataFrame, dimensions: int, iterations: int) -> Data
     nodes with similar surroundings end up close. The vectors stay distributed and are checkpointed
     in every iteration; only a `dimensions` by `dimensions` matrix is collected.
     """
-    nodes = scratch_table(edges.groupBy(F.expr("src node")).agg(F.sum("weight").alias("strength")))
+    sizes = F.sum("weight").alias("strength"), F.count("*").alias("degree")
+    nodes = scratch_table(edges.groupBy(F.expr("src node")).agg(*sizes))
     # Adding the mean keeps rarely seen nodes from dominating the leading eigenvectors.
-    scale = F.sqrt(F.col("strength") + nodes.agg(F.avg("strength")).scalar())
-    for end in ("src", "dst"):
-        scales = nodes.select(F.col("node").alias(end), scale.alias("scale"))
-        edges = skew_join(edges, scales, [end]).selectExpr("src", "dst", "weight / scale AS weight")
-    loops = nodes.select("node", "node", F.lit(_SELF_WEIGHT))
+    mass = F.col("strength") + (nodes.agg(F.avg("strength")).first()[0] or 0.0)
+    # Between iterations a vector is held times the root of its mass, so no edge needs scaling.
+    loops = nodes.select("node", "node", _SELF_WEIGHT * mass)
 
     axes = [f"x{number}" for number in range(dimensions)]
-    vectors = nodes.selectExpr("node", *(f"hash(node, '{x}') * sqrt(strength) {x}" for x in axes))
-    with laid_out(edges.union(loops)) as graph:
+    terms = {x: F.expr(f"hash(node, '{x}') * sqrt(strength)") / F.sqrt(mass) for x in axes}
+    with neighbourhoods(edges.union(loops), nodes) as graph:
+        vectors = graph.routes
         for _ in range(iterations):
-            vectors = checkpointed(graph.multiply(vectors))
+            vectors, terms = graph.multiply(vectors, terms), {x: F.col(x) / mass for x in axes}
+        unscaled = ((term * F.sqrt(mass)).alias(x) for x, term in terms.items())
+        vectors = checkpointed(vectors.select("node", *unscaled))
     whitened = (dot(F.array(*axes), F.lit(weights)) for weights in _whitening(vectors, axes))
     rotated = vectors.select("node", F.array(*whitened).alias("vector"))
     return rotated.withColumn("vector", unit_length("vector"))

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from playmart.models.recommendations import RECOMMENDATIONS, recommend
+from playmart.operators.spectral import spectral_vectors
 from tests.records import NOON, event
 from tests.test_scaling import generated
 
@@ -13,3 +14,9 @@ def test_recommending_does_not_shuffle_pairs_of_a_users_songs(spark, warehouse,
     moved = shuffled("Records", lambda: recommend(warehouse, events, datetime(2025, 1, 1)))
     assert warehouse.read(RECOMMENDATIONS).count() == 3000
     assert moved < 35 * 18_000
+
+
+def test_embedding_moves_each_edge_only_once(spark, shuffled):
+    edges = spark.range(90_000).selectExpr("id div 300 src", "id % 300 dst", "1L weight")
+    moved = shuffled("Records", lambda: spectral_vectors(edges, 2, 2).collect())
+    assert moved < 1.5 * 90_000
