@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import has_time, millis_of, timestamp_of, week_of
 from playmart.functions.values import present
-from playmart.operators.joins import lookup_join, skew_join
+from playmart.operators.joins import lookup_join, sift, skew_join
 from playmart.operators.sequences import SlicedWindow, with_time_slices
 from playmart.session import checkpointed, scratch_table
 from playmart.warehouse import Table, Warehouse
@@ -47,7 +47,7 @@ def update_level_history(warehouse: Warehouse, events: DataFrame, load_no: int)
     warehouse.once(f"levels of load {load_no}").publish(added)
     weeks, delivered = added.partitions, warehouse.read_draft(added)
     changed = scratch_table(delivered.select("user_id").distinct())
-    seen = scratch_table(_one_per_instant(warehouse.read(LEVEL_SIGHTINGS, weeks)))
+    seen = scratch_table(_telling(warehouse.read(LEVEL_SIGHTINGS, weeks)))
     opening = F.min(F.struct("ts", "level")).alias("opening")
     openings = _in_weeks(seen).groupBy("user_id", "week_start").agg(opening)
     warehouse.overwrite(WEEK_OPENINGS, openings.select("*", "opening.*"), weeks)
@@ -101,6 +101,15 @@ def _in_weeks(rows: DataFrame) -> DataFrame:
     return rows.withColumn("week_start", week_of("ts"))
 
 
+def _telling(sightings: DataFrame) -> DataFrame:
+    """One row per instant, but only the first of a week in which the user kept to one level."""
+    week = ["user_id", "week_start"]
+    firsts = scratch_table(sightings.groupBy(*week, "level").agg(F.min("ts").alias("ts")))
+    mixed = firsts.groupBy(*week).count().where("count > 1").select(*week)
+    (changing, _), (_, steady) = sift(sightings, mixed), sift(firsts, mixed)
+    return _one_per_instant(changing).unionByName(steady.drop("week_start"))
+
+
 def _one_per_instant(sightings: DataFrame) -> DataFrame:
     last = F.max(F.struct("item", "level"))["level"]
     return sightings.groupBy("user_id", "ts").agg(last.alias("level"))

@@ -65,12 +65,11 @@ def settle_delivery(
     forget_after_drop(warehouse, SONGPLAYS, LOADED_PLAYS, PENDING_PLAYS)
     load = _load(warehouse, load_no)
     copies = play_rows(events, "file_date", *ledger_marks())
-    by_event = copies.groupBy(*copies.drop("file_date").columns)
-    firsts = by_event.agg(F.min("file_date").alias("file_date"))
-    new = scratch_table(unseen_events(warehouse, LOADED_PLAYS, firsts))
+    new = unseen_events(warehouse, LOADED_PLAYS, copies, earliest="file_date")
     due = PENDING_PLAYS.conform(new).union(warehouse.read_or_empty(PENDING_PLAYS))
-    append_checked(load, RECOVERED_PLAYS, _with_records(due, catalog))
-    load.overwrite(PENDING_PLAYS, _without_song(complete_rows(SONGPLAYS, due), catalog))
+    met = _meet_records(due, catalog)
+    append_checked(load, RECOVERED_PLAYS, _with_records(met))
+    load.overwrite(PENDING_PLAYS, complete_rows(SONGPLAYS, _without_song(met)))
     load.append(LOADED_PLAYS, new)
 
 
@@ -88,26 +87,34 @@ def recover_pending(warehouse: Warehouse, catalog: DataFrame, run_id: str) -> No
     run under the same `run_id`.
     """
     run, pending = warehouse.once(f"recovery {run_id}"), warehouse.read(PENDING_PLAYS)
-    run.append(RECOVERED_PLAYS, _with_records(pending, catalog))
-    run.overwrite(PENDING_PLAYS, _without_song(pending, catalog))
+    met = _meet_records(pending, catalog)
+    run.append(RECOVERED_PLAYS, _with_records(met))
+    run.overwrite(PENDING_PLAYS, _without_song(met))
 
 
 def _load(warehouse: Warehouse, load_no: int) -> Warehouse:
     return warehouse.once(f"plays of load {load_no}", warehouse.generation(SONGPLAYS))
 
 
-def _with_records(plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Fact rows. Those of a play that had to wait have `resolved_on` and `days_waited`."""
+def _meet_records(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each play with the records that it is due, or once without any if its song is unknown."""
     records = catalog.selectExpr(*SONG_TEXT, "song_id", "artist_id", "file_date AS arrived")
     records = scratch_table(skew_join(records, _first_arrivals(catalog), SONG_TEXT))
-    in_time = F.col("arrived") <= F.greatest("file_date", "resolved_on")
-    met = lookup_join(plays, records, SONG_TEXT).where(in_time)
+    met = lookup_join(plays, records.withColumn("matched", F.lit(True)), SONG_TEXT, "left")
+    waits, in_time = F.isnull("matched"), F.col("arrived") <= F.greatest("file_date", "resolved_on")
+    # Only a play that goes on waiting still needs the text of its song.
+    text = {name: F.when(waits, F.col(name)) for name in SONG_TEXT}
+    return scratch_table(met.where(waits | in_time).withColumns(text).drop("arrived"))
+
+
+def _with_records(met: DataFrame) -> DataFrame:
+    """Fact rows. Those of a play that had to wait have `resolved_on` and `days_waited`."""
     late = met.withColumn("resolved_on", F.expr("IF(resolved_on > file_date, resolved_on, NULL)"))
-    return late.withColumn("days_waited", F.datediff("resolved_on", "file_date"))
+    return late.where("matched").withColumn("days_waited", F.datediff("resolved_on", "file_date"))
 
 
-def _without_song(plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    return lookup_join(plays, _first_arrivals(catalog), SONG_TEXT, "left_anti")
+def _without_song(met: DataFrame) -> DataFrame:
+    return met.where("matched IS NULL")
 
 
 def _first_arrivals(catalog: DataFrame) -> DataFrame:

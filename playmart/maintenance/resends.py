@@ -3,10 +3,12 @@
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playmart.functions.clock import date_of
 from playmart.functions.values import FINGERPRINT, fingerprint
-from playmart.operators.joins import without_keys
+from playmart.operators.joins import sift, without_keys
+from playmart.session import scratch_table
 from playmart.warehouse import Table, Warehouse
 from playmart.warehouse.merging import partitions_of
 from playmart.warehouse.schema import STAGING_EVENTS
@@ -23,13 +25,23 @@ def ledger_marks() -> list[Column]:
     return [*fingerprint(STAGING_EVENTS.columns), date_of("ts").alias("event_date")]
 
 
-def unseen_events(warehouse: Warehouse, ledger: Table, marked: DataFrame) -> DataFrame:
+def unseen_events(
+    warehouse: Warehouse, ledger: Table, marked: DataFrame, earliest: str | None = None
+) -> DataFrame:
     """Each of the `marked` events that `ledger` doesn't hold yet, once.
 
-    Copies share their time, so only the fingerprints of the days that occur are read.
+    Copies may differ in the column `earliest`, of which the least value is kept. They share their
+    time, so only the fingerprints of the days that occur are read. Fingerprints are counted first,
+    and only events that may have a copy are shuffled whole.
     """
     warehouse.create(ledger)
-    if not warehouse.folders(ledger):
-        return marked.distinct()
-    seen = warehouse.read(ledger, partitions_of(marked, "event_date"))
-    return without_keys(marked.distinct(), seen, FINGERPRINT)
+    days = partitions_of(marked, "event_date") if warehouse.folders(ledger) else ()
+    seen, mark = warehouse.read(ledger, days), FINGERPRINT[0]
+    counts = marked.select(mark).union(seen.select(mark)).groupBy(mark).count()
+    repeated = scratch_table(counts.where("count > 1").select(mark))
+    (copies, single), (seen, _) = sift(marked, repeated), sift(seen, repeated)
+    if earliest:
+        firsts = copies.groupBy(*copies.drop(earliest).columns).agg(F.min(earliest).alias(earliest))
+    else:
+        firsts = copies.distinct()
+    return single.unionByName(scratch_table(without_keys(firsts, seen, FINGERPRINT)))

@@ -2,11 +2,22 @@
 
 from datetime import datetime
 
+import pytest
+
+from playmart.maintenance.plays import settle_delivery
 from playmart.models.recommendations import RECOMMENDATIONS, recommend
+from playmart.operators.joins import sift
 from playmart.operators.spectral import spectral_vectors
-from tests.records import NOON, event
+from playmart.session import scratch_table
+from playmart.star import StagedStar
+from playmart.warehouse.schema import SONGPLAYS
+from tests.comparing import assert_same_rows
+from tests.records import NOON, catalog_of, event, record
 from tests.test_scaling import generated
 
+WIDE_PLAYS = 2000
+WIDE_BYTES = WIDE_PLAYS * 2048
+
 
 def test_recommending_does_not_shuffle_pairs_of_a_users_songs(spark, warehouse, shuffled):
     columns = {"userid": "id div 60", "song": "string(pmod(hash(id), 300))", "ts": f"{NOON} + id"}
@@ -20,3 +31,32 @@ def test_embedding_moves_each_edge_only_once(spark, shuffled):
     edges = spark.range(90_000).selectExpr("id div 300 src", "id % 300 dst", "1L weight")
     moved = shuffled("Records", lambda: spectral_vectors(edges, 2, 2).collect())
     assert moved < 1.5 * 90_000
+
+
+@pytest.fixture
+def wide(spark):
+    """Plays of 50 days, whose user agents don't compress and outweigh everything else."""
+    events = generated(
+        spark,
+        WIDE_PLAYS,
+        event(),
+        song="string(id % 20)",
+        ts=f"{NOON} + id * 1000",
+        useragent="array_join(transform(sequence(1, 16), n -> sha2(id || '-' || n, 512)), '')",
+        file_date="date_add(DATE '2024-12-03', int(id % 50))",
+    )
+    catalog = catalog_of(spark, *(record(title=str(n), song_id=f"S{n}") for n in range(20)))
+    return StagedStar(scratch_table(events.coalesce(2)), catalog)
+
+
+def test_settling_moves_plays_only_to_match_and_to_store_them(warehouse, wide, shuffled):
+    moved = shuffled("Bytes", lambda: settle_delivery(warehouse, wide.events, wide.catalog, 1))
+    assert warehouse.read(SONGPLAYS).count() == WIDE_PLAYS
+    assert moved < 2.6 * WIDE_BYTES
+
+
+def test_sifting_loses_no_match_and_no_row(spark):
+    rows = spark.range(3000).selectExpr("nullif(id % 1000, 7) AS key", "id")
+    doubtful, others = sift(rows, spark.range(10).selectExpr("int(nullif(id, 7)) AS key"))
+    assert_same_rows(doubtful, rows.where("id % 1000 < 10").collect())
+    assert_same_rows(others, rows.where("id % 1000 >= 10").collect())
