@@ -9,8 +9,9 @@ from playmart.models.recommendations import RECOMMENDATIONS, recommend
 from playmart.operators.joins import sift
 from playmart.operators.spectral import spectral_vectors
 from playmart.session import scratch_table
-from playmart.star import StagedStar
-from playmart.warehouse.schema import SONGPLAYS
+from playmart.star import StagedStar, StoredStar
+from playmart.star.details import play_details
+from playmart.warehouse.schema import SONGPLAYS, STAR_TABLES, TIME
 from tests.comparing import assert_same_rows
 from tests.records import NOON, catalog_of, event, record
 from tests.test_scaling import generated
@@ -60,3 +61,20 @@ def test_sifting_loses_no_match_and_no_row(spark):
     doubtful, others = sift(rows, spark.range(10).selectExpr("int(nullif(id, 7)) AS key"))
     assert_same_rows(doubtful, rows.where("id % 1000 < 10").collect())
     assert_same_rows(others, rows.where("id % 1000 >= 10").collect())
+
+
+def test_details_move_plays_twice_if_no_dimension_is_small(warehouse, wide, shuffled, monkeypatch):
+    wide.stored(warehouse.location, *STAR_TABLES)
+    monkeypatch.setattr(warehouse, "read_for_join", warehouse.read)
+    moved = shuffled("Bytes", lambda: play_details(StoredStar(warehouse)).collect())
+    assert moved < 2.6 * WIDE_BYTES
+
+
+def test_details_take_the_greatest_time_row_of_the_very_second(warehouse, wide):
+    star = StagedStar(wide.events.where(f"ts < {NOON + 3000}"), wide.catalog)
+    time = star.read(TIME).where("second(start_time) != 1")
+    later = time.where("second(start_time) = 2").withColumn("hour", time.hour + 1)
+    warehouse.append(TIME, time.union(later))
+    star.stored(warehouse.location, *STAR_TABLES)
+    details = play_details(StoredStar(warehouse)).selectExpr("second(start_time)", "hour")
+    assert_same_rows(details, [(0, 12), (1, None), (2, 13)])
