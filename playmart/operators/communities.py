@@ -11,9 +11,14 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.graph import Graph, laid_out
 from playmart.operators.joins import skew_join
+from playmart.operators.rows import with_ids
 from playmart.session import scratch_table
 
+# The votes of a node with more links than this are counted by many tasks.
+_HUB_LINKS = 10_000
+
 
 def communities(members: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """The `community` of each `item`, from distinct rows of `basket` and whole-numbered `item`.
@@ -21,53 +26,73 @@ def communities(members: DataFrame, tolerance: float = 0.002) -> DataFrame:
     Iterations go on until one raises the modularity by less than `tolerance`. Each costs in
     proportion to the rows and is stored, so a lost executor costs at most that iteration.
     """
-    links = members
-    for side in ("item", "basket"):
-        degrees = members.groupBy(side).agg(F.count("*").alias(f"{side}_links"))
-        links = skew_join(links, degrees, [side])
-    links = scratch_table(links)
+    links = _numbered_links(scratch_table(members))
     total, modularity = max(links.count(), 1), 0.0
-    items = links.selectExpr("item", "item_links AS links", "item AS community").distinct()
-    for iteration in count():
-        baskets = scratch_table(_follow(links, "basket", items, "item", total))
-        if iteration:
-            mergers = _mergers(links, items, baskets, total)
-            moved = skew_join(baskets, mergers, ["community"], "left")
-            baskets = moved.withColumn("community", F.coalesce("target", "community"))
-        items = scratch_table(_follow(links, "item", baskets, "basket", total))
-        earlier, modularity = modularity, (items.agg(F.sum("gain")).first()[0] or 0) / total
-        if modularity < earlier + tolerance:
-            return items.select("item", "community")
-
-
-def _follow(links: DataFrame, side: str, leaders: DataFrame, other: str, total: int) -> DataFrame:
-    """For each node of `side`, the leaders' `community` to which its links most exceed chance."""
-    votes = skew_join(links, leaders.select(other, "community"), [other])
-    votes = votes.groupBy(side, F.col(f"{side}_links").alias("links"), "community").count()
+    items = links.selectExpr("item AS node", "item_links AS links", "item AS community").distinct()
+    with (
+        laid_out(links.selectExpr("item src", "basket dst", "basket_links links")) as to_baskets,
+        laid_out(links.selectExpr("basket src", "item dst", "item_links links")) as to_items,
+    ):
+        for iteration in count():
+            baskets = scratch_table(_follow(to_baskets, items, total))
+            if iteration:
+                mergers = _mergers(to_baskets, items, baskets, total)
+                moved = skew_join(baskets, mergers, ["community"], "left")
+                merged = F.coalesce("target", "community").alias("community")
+                baskets = scratch_table(moved.select("node", "links", merged))
+            items = scratch_table(_follow(to_items, baskets, total))
+            earlier, modularity = modularity, (items.agg(F.sum("gain")).first()[0] or 0) / total
+            if modularity < earlier + tolerance:
+                return items.selectExpr("node AS item", "community")
+
+
+def _numbered_links(members: DataFrame) -> DataFrame:
+    """`members` with a number for each `basket`, and the number of links at either end."""
+    baskets = with_ids(members.groupBy("basket").agg(F.count("*").alias("basket_links")), "number")
+    items = members.groupBy("item").agg(F.count("*").alias("item_links"))
+    links = skew_join(members, baskets, ["basket"]).withColumn("basket", F.col("number"))
+    return scratch_table(skew_join(links.drop("number"), items, ["item"]))
+
+
+def _follow(graph: Graph, leaders: DataFrame, total: int) -> DataFrame:
+    """For each `node` that the leaders link to, the `community` in which links most exceed chance.
+
+    The links stay in place. An ordinary node's votes are shuffled once, to be counted and compared.
+    """
     sizes = leaders.groupBy("community").agg(F.sum("links").alias("size"))
+    votes = graph.send(skew_join(leaders.select("node", "community"), sizes, ["community"]))
+    votes = votes.selectExpr("dst AS node", "links", "community", "size")
     gain = (F.col("count") - F.col("links") / total * F.col("size")).alias("gain")
-    options = skew_join(votes, sizes, ["community"]).groupBy(side, "links")
-    best = options.agg(F.max(F.struct(gain, "community")).alias("best"))
-    return best.select(side, "links", "best.*")
+
+    def winners(cast: DataFrame) -> DataFrame:
+        options = cast.groupBy(*cast.columns).count().groupBy("node", "links")
+        best = options.agg(F.max(F.struct(gain, "community")).alias("best"))
+        return best.select("node", "links", "best.*")
+
+    is_hub = F.col("links") > _HUB_LINKS
+    return winners(votes.where(~is_hub).repartition("node")).union(winners(votes.where(is_hub)))
 
 
-def _mergers(links: DataFrame, items: DataFrame, baskets: DataFrame, total: int) -> DataFrame:
+def _mergers(to_baskets: Graph, items: DataFrame, baskets: DataFrame, total: int) -> DataFrame:
     """Each `community` that is to merge, and its `target`.
 
     Every community proposes to the one that it gains most with. Two that choose each other merge,
     and one that nobody has chosen follows its choice. Longer chains wait for a later iteration.
     """
-    labelled = skew_join(links, items.selectExpr("item", "community AS a"), ["item"])
-    labelled = skew_join(labelled, baskets.selectExpr("basket", "community AS b"), ["basket"])
-    between = labelled.where("a != b").selectExpr("stack(2, a, b, b, a) AS (community, target)")
+    labelled = to_baskets.send(items.selectExpr("node", "community AS a")).select("dst", "a")
+    labelled = skew_join(labelled, baskets.selectExpr("node AS dst", "community AS b"), ["dst"])
+    # Both communities gain alike, so a pair is weighed in one direction only.
+    between = labelled.where("a != b").selectExpr("least(a, b) community", "greatest(a, b) target")
     ends = items.selectExpr("community", "links AS items", "0L AS baskets")
     ends = ends.union(baskets.selectExpr("community", "0L", "links")).groupBy("community")
     sizes = ends.agg(F.expr("struct(sum(items) AS items, double(sum(baskets)) AS baskets) AS own"))
     pairs = skew_join(between.groupBy("community", "target").count(), sizes, ["community"])
     pairs = skew_join(pairs, sizes.toDF("target", "its"), ["target"])
     gain = F.expr(f"count - (own.items * its.baskets + its.items * own.baskets) / {total} AS gain")
-    proposals = pairs.groupBy("community").agg(F.max(F.struct(gain, "target")).alias("best"))
-    proposals = scratch_table(proposals.where("best.gain > 0").select("community", "best.target"))
+    gains = pairs.select("community", "target", gain).where("gain > 0")
+    both_ways = "stack(2, community, target, target, community) AS (community, target)"
+    options = gains.selectExpr(both_ways, "gain").groupBy("community")
+    proposals = scratch_table(options.agg(F.expr("max(struct(gain, target)).target AS target")))
 
     answered = skew_join(proposals, proposals.toDF("target", "answer"), ["target"])
     couples = answered.where("community = answer AND community > target").select(proposals.columns)

@@ -6,6 +6,7 @@ import pytest
 
 from playmart.maintenance.plays import settle_delivery
 from playmart.models.recommendations import RECOMMENDATIONS, recommend
+from playmart.operators.communities import communities
 from playmart.operators.joins import sift
 from playmart.operators.spectral import spectral_vectors
 from playmart.session import scratch_table
@@ -78,3 +79,11 @@ def test_details_take_the_greatest_time_row_of_the_very_second(warehouse, wide):
     star.stored(warehouse.location, *STAR_TABLES)
     details = play_details(StoredStar(warehouse)).selectExpr("second(start_time)", "hour")
     assert_same_rows(details, [(0, 12), (1, None), (2, 13)])
+
+
+def test_communities_leave_their_links_in_place(spark, shuffled):
+    members = spark.range(24_000).selectExpr("id div 40 AS basket", "id % 80 AS item")
+    found = []
+    moved = shuffled("Records", lambda: found.extend(communities(members).collect()))
+    assert_same_rows(found, [(item, 39 if item < 40 else 79) for item in range(80)])
+    assert moved < 10 * 24_000
