@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join, without_keys
+from playmart.functions.clock import second_of
+from playmart.operators.joins import lookup_join, sift, without_keys
 from playmart.operators.rows import task_count
 from playmart.operators.sequences import SlicedWindow
 from playmart.session import scratch_table, side_by_side
@@ -37,8 +38,9 @@ def withdraw(warehouse: Warehouse, delivered: StagedStar, day: date) -> None:
         if table is SONGPLAYS:
             unsupported = _surplus_plays(warehouse.read(SONGPLAYS), delivered, gone, rest)
         else:
-            rows = without_keys(_whole(table, gone), _whole(table, rest), ["row"])
-            unsupported = rows.select("row.*")
+            affected = scratch_table(_whole(table, gone))
+            supported, _ = sift(_whole(table, rest), affected)
+            unsupported = without_keys(affected, supported, ["row"]).select("row.*")
         delete_rows(warehouse, table, scratch_table(unsupported))
 
     with side_by_side(spark, remove, STAR_TABLES) as removals:
@@ -57,12 +59,23 @@ def _whole(table: Table, star: StagedStar) -> DataFrame:
 def _surplus_plays(
     fact: DataFrame, delivered: StagedStar, gone: StagedStar, rest: StagedStar
 ) -> DataFrame:
-    """The ids of the copies of each affected fact row beyond those that `rest` still gives."""
-    by_events = _whole(SONGPLAYS, StagedStar(gone.events, delivered.catalog))
-    by_records = _whole(SONGPLAYS, StagedStar(rest.events, gone.catalog))
+    """The ids of the copies of each affected fact row beyond those that `rest` still gives.
+
+    Only the events, records and fact rows that may have to do with the day reach a join.
+    """
+    played, _ = sift(delivered.catalog, gone.events.selectExpr("song title", "artist artist_name"))
+    playing, _ = sift(rest.events, gone.catalog.selectExpr("title song", "artist_name artist"))
+    by_events = _whole(SONGPLAYS, StagedStar(gone.events, played))
+    by_records = _whole(SONGPLAYS, StagedStar(playing, gone.catalog))
     affected = scratch_table(by_events.union(by_records).distinct())
-    supported = lookup_join(_whole(SONGPLAYS, rest), affected, ["row"]).groupBy("row").count()
+
+    moments = affected.selectExpr("row.user_id AS userid", "row.start_time")
+    events, _ = sift(rest.events.withColumn("start_time", second_of("ts")), moments)
+    records, _ = sift(rest.catalog, affected.select("row.song_id", "row.artist_id"))
+    remaining = scratch_table(_whole(SONGPLAYS, StagedStar(events, records)))
+    supported = lookup_join(remaining, affected, ["row"]).groupBy("row").count()
     stored = fact.select("songplay_id", F.struct(*SONGPLAYS.given_columns).alias("row"))
+    stored = scratch_table(sift(stored, affected)[0])
     lane = F.pmod(F.hash("songplay_id"), F.lit(task_count(fact.sparkSession)))
     copies = SlicedWindow(["row"], ["songplay_id"], lane)
     numbered = copies.with_row_number(scratch_table(lookup_join(stored, affected, ["row"])), "copy")

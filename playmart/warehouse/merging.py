@@ -7,8 +7,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join
-from playmart.session import cached
+from playmart.operators.joins import lookup_join, sift
+from playmart.session import cached, fits_broadcast
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.table import Table
 
@@ -45,7 +45,8 @@ def folders_holding(warehouse: Warehouse, table: Table, listed: DataFrame) -> li
     stored = warehouse.read(table)
     file = stored.metadataColumn("_metadata")["file_path"]
     key = F.struct(*listed.columns).alias("key")
-    places = stored.select(key, F.regexp_extract(file, ".*(/batch=.*)/", 1).alias("folder"))
+    places = stored.withColumn("folder", F.regexp_extract(file, ".*(/batch=.*)/", 1))
+    places = sift(places, listed)[0].select(key, "folder")
     # An outer join stays behind the aggregate, so a frequent key reaches it once per folder.
     met = places.distinct().join(listed.select(key, F.lit(True).alias("found")), "key", "left")
     found = met.groupBy("folder").agg(F.max("found").alias("found")).where("found")
@@ -60,9 +61,15 @@ def delete_rows(warehouse: Warehouse, table: Table, listed: DataFrame) -> None:
     """
     key = F.struct(*listed.columns).alias("_key")
 
-    def remaining(rows: DataFrame) -> DataFrame:
+    def unlisted(rows: DataFrame) -> DataFrame:
         return lookup_join(rows.select("*", key), listed.select(key), ["_key"], "left_anti")
 
+    def remaining(rows: DataFrame) -> DataFrame:
+        if fits_broadcast(listed):
+            return unlisted(rows)
+        doubtful, kept = sift(rows, listed)
+        return kept.unionByName(unlisted(doubtful).drop("_key"))
+
     if warehouse.is_filled(table) and (folders := folders_holding(warehouse, table, listed)):
         warehouse.rewrite(table, folders, remaining)
 

@@ -1,10 +1,11 @@
 """How much the heaviest jobs shuffle for their input. All plays are made up for these tests."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from playmart.maintenance.plays import settle_delivery
+from playmart.maintenance.withdrawal import withdraw
 from playmart.models.recommendations import RECOMMENDATIONS, recommend
 from playmart.operators.communities import communities
 from playmart.operators.joins import sift
@@ -87,3 +88,10 @@ def test_communities_leave_their_links_in_place(spark, shuffled):
     moved = shuffled("Records", lambda: found.extend(communities(members).collect()))
     assert_same_rows(found, [(item, 39 if item < 40 else 79) for item in range(80)])
     assert moved < 10 * 24_000
+
+
+def test_a_withdrawal_moves_other_plays_only_to_store_them(warehouse, wide, shuffled):
+    wide.stored(warehouse.location, *STAR_TABLES)
+    moved = shuffled("Bytes", lambda: withdraw(warehouse, wide, date(2024, 12, 11)))
+    assert warehouse.read(SONGPLAYS).count() == WIDE_PLAYS * 49 / 50
+    assert moved < 2 * WIDE_BYTES
