@@ -5,18 +5,27 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import second_of
-from playmart.operators.joins import lookup_join, sift, without_keys
+from playmart.functions.clock import SECOND_MS, has_time
+from playmart.functions.values import present, sum_where
+from playmart.operators.joins import flag_listed, lookup_join, sift, without_keys
 from playmart.operators.rows import task_count
 from playmart.operators.sequences import SlicedWindow
 from playmart.session import scratch_table, side_by_side
 from playmart.star import StagedStar
+from playmart.star.rows import SONG_TEXT, is_complete_play, play_rows
 from playmart.warehouse import Table, Warehouse
-from playmart.warehouse.merging import delete_rows
+from playmart.warehouse.merging import delete_rows, folders_of, sift_stored
 from playmart.warehouse.schema import SONGPLAYS, STAR_TABLES
 
 WITHDRAWALS = Table("withdrawals", {"file_date": "date", "generation": "int"})
 
+# The fields of an event that each table is built from.
+_LOGGED_FIELDS = {
+    "songplays": "page song artist ts userid level sessionid location useragent".split(),
+    "users": "userid firstname lastname gender level".split(),
+    "time": ["ts"],
+}
+
 
 def withdraw(warehouse: Warehouse, delivered: StagedStar, day: date) -> None:
     """Delete the stored rows that only the records of `day` support. Other rows keep their ids.
@@ -31,17 +40,21 @@ def withdraw(warehouse: Warehouse, delivered: StagedStar, day: date) -> None:
     if day not in days:
         entry = spark.sql("SELECT ? AS file_date, ? AS generation", [day, generation])
         warehouse.append(WITHDRAWALS, entry)
-    gone = _arrivals(delivered, F.col("file_date") == day)
-    rest = _arrivals(delivered, ~F.col("file_date").isin(day, *days))
+    goes, stays = F.col("file_date") == day, ~F.col("file_date").isin(day, *days)
+    of_day = _arrivals(delivered, goes)
+    gone = StagedStar(scratch_table(of_day.events), scratch_table(of_day.catalog))
+    rest = _related(_arrivals(delivered, stays), gone)
 
     def remove(table: Table) -> None:
-        if table is SONGPLAYS:
-            unsupported = _surplus_plays(warehouse.read(SONGPLAYS), delivered, gone, rest)
-        else:
-            affected = scratch_table(_whole(table, gone))
-            supported, _ = sift(_whole(table, rest), affected)
-            unsupported = without_keys(affected, supported, ["row"]).select("row.*")
-        delete_rows(warehouse, table, scratch_table(unsupported))
+        if table is not SONGPLAYS:
+            unsupported = without_keys(_whole(table, gone), _whole(table, rest), ["row"])
+            delete_rows(warehouse, table, scratch_table(unsupported.select("row.*")))
+        elif warehouse.folders(table):
+            records = delivered.catalog.withColumns({"record_goes": goes, "record_stays": stays})
+            affected = scratch_table(_affected_plays(gone.events, rest.events, records))
+            surplus = scratch_table(_surplus_plays(warehouse, affected))
+            folders = folders_of(warehouse, table, surplus)
+            delete_rows(warehouse, table, surplus.select("songplay_id"), folders)
 
     with side_by_side(spark, remove, STAR_TABLES) as removals:
         list(removals)
@@ -52,32 +65,73 @@ def _arrivals(star: StagedStar, condition: Column) -> StagedStar:
 
 
 def _whole(table: Table, star: StagedStar) -> DataFrame:
-    """The table's rows as single values, which compare equal where both have a null."""
-    return table.conform(star.read(table)).select(F.struct(*table.given_columns).alias("row"))
+    return table.conform(star.read(table)).select(_row(table))
+
+
+def _row(table: Table) -> Column:
+    """A row of `table` as a single value, which compares equal where both sides have a null."""
+    return F.struct(*table.given_columns).alias("row")
+
+
+def _related(rest: StagedStar, gone: StagedStar) -> StagedStar:
+    """The part of `rest` that may bear on a row of `gone`, from one scan of each input.
+
+    A fact row names its song by ids alone, so plays of every title that the ids of a withdrawn
+    record go by are related to it.
+    """
+    records = scratch_table(sift(rest.catalog, gone.catalog.select("artist_id"))[0])
+    same_ids, _ = sift(records, gone.catalog.select("song_id", "artist_id"))
+    titles = gone.catalog.union(same_ids).selectExpr("title AS song", "artist_name AS artist")
+    return StagedStar(scratch_table(_related_events(rest.events, gone.events, titles)), records)
+
+
+def _related_events(rest: DataFrame, gone: DataFrame, titles: DataFrame) -> DataFrame:
+    """The events of `rest` that may share a user, second or play with `gone`, or play `titles`.
+
+    An event is listed for each table that it may bear on, with only the fields of that table.
+    All events of a user or a second thus shrink to one row, with their `count`.
+    """
+    second = F.when(has_time(), F.col("ts") - F.col("ts") % SECOND_MS)
+    events, gone = rest.withColumn("ts", second), gone.withColumn("ts", second)
+    events = flag_listed(events, gone.select(*_LOGGED_FIELDS["users"]), "users")
+    events = flag_listed(events, gone.select("ts"), "time")
+    events = flag_listed(events, gone.where(is_complete_play()).select("userid", "ts"), "moment")
+    events = flag_listed(events, titles, "title")
+    events = events.withColumn("songplays", is_complete_play() & F.expr("moment OR title"))
+
+    def where_needed(field: str) -> Column:
+        tables = [table for table, needed in _LOGGED_FIELDS.items() if field in needed]
+        return F.when(F.col("table").isin(tables), F.col(field)).alias(field)
+
+    flagged = F.array(*(F.when(F.col(table), table) for table in _LOGGED_FIELDS))
+    listed = events.withColumn("table", F.explode(flagged)).where(present("table"))
+    fields = sorted(set().union(*_LOGGED_FIELDS.values()))
+    return listed.groupBy(*map(where_needed, fields)).count()
 
 
-def _surplus_plays(
-    fact: DataFrame, delivered: StagedStar, gone: StagedStar, rest: StagedStar
-) -> DataFrame:
-    """The ids of the copies of each affected fact row beyond those that `rest` still gives.
+def _affected_plays(gone: DataFrame, related: DataFrame, records: DataFrame) -> DataFrame:
+    """Each fact `row` that loses an event or a record, and how many copies are still `supported`.
 
-    Only the events, records and fact rows that may have to do with the day reach a join.
+    `gone` are the withdrawn events, and `related` the counted ones that remain.
     """
-    played, _ = sift(delivered.catalog, gone.events.selectExpr("song title", "artist artist_name"))
-    playing, _ = sift(rest.events, gone.catalog.selectExpr("title song", "artist_name artist"))
-    by_events = _whole(SONGPLAYS, StagedStar(gone.events, played))
-    by_records = _whole(SONGPLAYS, StagedStar(playing, gone.catalog))
-    affected = scratch_table(by_events.union(by_records).distinct())
-
-    moments = affected.selectExpr("row.user_id AS userid", "row.start_time")
-    events, _ = sift(rest.events.withColumn("start_time", second_of("ts")), moments)
-    records, _ = sift(rest.catalog, affected.select("row.song_id", "row.artist_id"))
-    remaining = scratch_table(_whole(SONGPLAYS, StagedStar(events, records)))
-    supported = lookup_join(remaining, affected, ["row"]).groupBy("row").count()
-    stored = fact.select("songplay_id", F.struct(*SONGPLAYS.given_columns).alias("row"))
-    stored = scratch_table(sift(stored, affected)[0])
-    lane = F.pmod(F.hash("songplay_id"), F.lit(task_count(fact.sparkSession)))
+    withdrawn = play_rows(gone.where(is_complete_play()), F.lit(0).alias("remaining"))
+    plays = withdrawn.union(play_rows(related, F.col("count").alias("remaining")))
+    songs = records.select(*SONG_TEXT, "song_id", "artist_id", "record_goes", "record_stays")
+    played, _ = sift(songs, plays.select(*SONG_TEXT))
+    matched = SONGPLAYS.conform(lookup_join(plays, played, SONG_TEXT), keep_rest=True)
+    judged = matched.groupBy(_row(SONGPLAYS)).agg(
+        F.bool_or(F.expr("remaining = 0 OR record_goes")).alias("affected"),
+        sum_where(F.col("record_stays"), "remaining").alias("supported"),
+    )
+    return judged.where("affected").select("row", "supported")
+
+
+def _surplus_plays(warehouse: Warehouse, affected: DataFrame) -> DataFrame:
+    """The id and folder of the stored copies of each `affected` row beyond the supported ones."""
+    doubtful = sift_stored(warehouse, SONGPLAYS, affected.select("row.*"))
+    stored = scratch_table(doubtful.select("songplay_id", "folder", _row(SONGPLAYS)))
+    met = scratch_table(lookup_join(stored, affected, ["row"]))
+    lane = F.pmod(F.hash("songplay_id"), F.lit(task_count(warehouse.spark)))
     copies = SlicedWindow(["row"], ["songplay_id"], lane)
-    numbered = copies.with_row_number(scratch_table(lookup_join(stored, affected, ["row"])), "copy")
-    judged = lookup_join(numbered, scratch_table(supported), ["row"], "left")
-    return judged.where("copy > coalesce(count, 0)").select("songplay_id")
+    spare = copies.with_row_number(met.where("supported > 0"), "copy").where("copy > supported")
+    return met.where("supported = 0").union(spare.drop("copy")).select("songplay_id", "folder")

@@ -84,6 +84,12 @@ def sift(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
     bounded size is broadcast, so that an exact join need only move the first part. More listed
     keys make that part larger, but never lose a match.
     """
+    flagged, passes = flag_listed(rows, listed, "_passes"), F.col("_passes")
+    return flagged.where(passes).drop("_passes"), flagged.where(~passes).drop("_passes")
+
+
+def flag_listed(rows: DataFrame, listed: DataFrame, name: str) -> DataFrame:
+    """Add the verdict of `sift` as column `name`, so that one scan can serve several purposes."""
     kinds = dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.col(key).cast(kinds[key]) for key in listed.columns)).alias("_hash")
     word = F.pmod("_hash", F.lit(_SIEVE_WORDS)).alias("_word")
@@ -91,7 +97,7 @@ def sift(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
     words = listed.select(key_hash).groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits"))
     met = rows.select("*", key_hash).select("*", word).join(F.broadcast(words), "_word", "left")
     passes = F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0")
-    return met.where(passes).select(*rows.columns), met.where(~passes).select(*rows.columns)
+    return met.select(*rows.columns, passes.alias(name))
 
 
 def tiled_join(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join, sift
-from playmart.session import cached, fits_broadcast
+from playmart.session import cached, fits_broadcast, scratch_scope, scratch_table
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.table import Table
 
@@ -40,24 +40,37 @@ def forget_after_drop(warehouse: Warehouse, table: Table, *ledgers: Table) -> No
             once.overwrite(ledger, ledger.empty(warehouse.spark))
 
 
+def sift_stored(warehouse: Warehouse, table: Table, listed: DataFrame) -> DataFrame:
+    """The rows of a filled table that may agree with a row of `listed`, each with its `folder`."""
+    stored = warehouse.read(table)
+    filed = stored.withColumn("_file", stored.metadataColumn("_metadata")["file_path"])
+    folder = F.regexp_extract("_file", ".*(/batch=.*)/", 1)
+    return sift(filed, listed)[0].withColumn("folder", folder).drop("_file")
+
+
+def folders_of(warehouse: Warehouse, table: Table, rows: DataFrame) -> list[str]:
+    """The folders that some `rows` of `sift_stored` came from."""
+    endings = tuple(unquote(row.folder) for row in rows.select("folder").distinct().collect())
+    return [folder for folder in warehouse.folders(table) if folder.endswith(endings)]
+
+
 def folders_holding(warehouse: Warehouse, table: Table, listed: DataFrame) -> list[str]:
     """The folders with a row that agrees with a row of `listed`, found from its columns alone."""
-    stored = warehouse.read(table)
-    file = stored.metadataColumn("_metadata")["file_path"]
     key = F.struct(*listed.columns).alias("key")
-    places = stored.withColumn("folder", F.regexp_extract(file, ".*(/batch=.*)/", 1))
-    places = sift(places, listed)[0].select(key, "folder")
+    places = sift_stored(warehouse, table, listed).select(key, "folder")
     # An outer join stays behind the aggregate, so a frequent key reaches it once per folder.
     met = places.distinct().join(listed.select(key, F.lit(True).alias("found")), "key", "left")
     found = met.groupBy("folder").agg(F.max("found").alias("found")).where("found")
-    endings = tuple(unquote(row.folder) for row in found.collect())
-    return [folder for folder in warehouse.folders(table) if folder.endswith(endings)]
+    return folders_of(warehouse, table, found)
 
 
-def delete_rows(warehouse: Warehouse, table: Table, listed: DataFrame) -> None:
+def delete_rows(
+    warehouse: Warehouse, table: Table, listed: DataFrame, folders: Sequence[str] | None = None
+) -> None:
     """Delete the rows that agree, nulls being equal, with one of the distinct rows of `listed`.
 
-    Only the folders that hold such a row are rewritten. Other rows keep their ids.
+    Only the `folders` that hold such a row are rewritten; the table is searched for them unless
+    they are given. Other rows keep their ids.
     """
     key = F.struct(*listed.columns).alias("_key")
 
@@ -68,10 +81,14 @@ def delete_rows(warehouse: Warehouse, table: Table, listed: DataFrame) -> None:
         if fits_broadcast(listed):
             return unlisted(rows)
         doubtful, kept = sift(rows, listed)
-        return kept.unionByName(unlisted(doubtful).drop("_key"))
-
-    if warehouse.is_filled(table) and (folders := folders_holding(warehouse, table, listed)):
-        warehouse.rewrite(table, folders, remaining)
+        return kept.unionByName(unlisted(scratch_table(doubtful)).drop("_key"))
+
+    if folders is None and warehouse.is_filled(table):
+        folders = folders_holding(warehouse, table, listed)
+    if folders:
+        # No copy of a deleted row may stay behind in the scratch space.
+        with scratch_scope(warehouse.spark):
+            warehouse.rewrite(table, folders, remaining)
 
 
 def upsert(

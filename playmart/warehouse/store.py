@@ -211,9 +211,13 @@ class Warehouse:
         folders: Collection[str],
         change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
-        """Replace some of the table's `folders` by one write of their rows, after any `change`."""
+        """Replace some of the table's `folders` by one write of their rows, after any `change`.
+
+        The rows must keep their ids, so the new files need no search for the highest one.
+        """
         stored = self._current(table)
-        draft = self.draft(stored.table, change(self._scan(stored.table, list(folders))))
+        rows = change(self._scan(stored.table, list(folders)))
+        draft = self.draft(replace(stored.table, identity=None), rows)
         kept = [folder for folder in stored.folders if self._path(table, folder) not in folders]
         self._commit(draft, replace(stored, folders=kept))
 

@@ -87,6 +87,21 @@ def shuffled(spark: SparkSession, configure: Callable[..., None]) -> Callable[..
     return measure
 
 
+@pytest.fixture
+def rows_read(spark: SparkSession, configure: Callable[..., None]) -> Callable[..., int]:
+    """Run a job as if no table were small, and tell how many rows it read from files."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    executor = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+
+    def measure(job: Callable[[], object]) -> int:
+        counter = executor.metricRegistry().counter("recordsRead")
+        earlier = counter.getCount()
+        job()
+        return counter.getCount() - earlier
+
+    return measure
+
+
 @pytest.fixture
 def crash_at(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
     """Make the next commit to a table raise, either in its place or just `after` it."""

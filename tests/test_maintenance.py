@@ -219,3 +219,51 @@ def test_a_withdrawal_keeps_the_rows_that_other_days_support(spark, warehouse):
     assert len(before) == 6 and rows_of(warehouse.read(SONGPLAYS))[0] in before
     withdraw(warehouse, star, monday)
     assert [warehouse.read(table).count() for table in STAR_TABLES] == [0, 0, 1, 1, 0]
+
+
+def test_a_withdrawal_leaves_what_a_load_of_the_other_days_gives(spark, warehouse):
+    day = date(2024, 12, 11)
+    # Made up for the test: nulls, repeats, odd times, and one song id under two titles.
+    bare = {"userid": 2, "level": None, "gender": None, "location": None, "song": "No id"}
+    odd = [{"userid": None}, {"ts": None}, {"song": None}, {"ts": 2**62}, {"firstname": None}]
+    faulty = [{}, {}, bare, {"ts": -999}, {"ts": -1000}, {"userid": 4, "ts": NOON + 9000}, *odd]
+    renamed = [{"userid": 3, "song": title, "ts": NOON + 5000} for title in ("Old", "New")]
+    others = [{"ts": NOON + 1}, {"ts": NOON + 1}, bare, {"ts": 999}, *renamed, *odd]
+    browsing = {"userid": 4, "ts": NOON + 9500, "page": "Home"}
+    kept = [record(), record(), record(title="New", song_id="S2")]
+    kept.append(record(title="No id", song_id=None, artist_id=None))
+    lost = [record(title="Old", song_id="S2"), kept[-1], record(title=None, artist_id="A2")]
+    rest = StagedStar(
+        log_of(spark, *(event(**fields) for fields in (*others, browsing))),
+        catalog_of(spark, *kept),
+    )
+    star = StagedStar(
+        rest.events.union(log_of(spark, *(event(**fields, file_date=day) for fields in faulty))),
+        rest.catalog.union(catalog_of(spark, *(row | {"file_date": day} for row in lost))),
+    )
+    star.stored(warehouse.location, *STAR_TABLES)
+    before = set(rows_of(warehouse.read(SONGPLAYS)))
+    withdraw(warehouse, star, day)
+    for table in STAR_TABLES:
+        stored = warehouse.read(table).select(*table.given_columns)
+        assert rows_of(stored) == rows_of(table.conform(rest.read(table)))
+    assert set(rows_of(warehouse.read(SONGPLAYS))) < before
+
+    folders = [warehouse.folders(table) for table in STAR_TABLES]
+    for again in (day, date(2030, 1, 1)):
+        withdraw(warehouse, star, again)
+        assert [warehouse.folders(table) for table in STAR_TABLES] == folders
+
+
+def test_a_withdrawal_rewrites_only_its_folders_and_frees_no_id(spark, warehouse):
+    day, catalog = date(2024, 12, 11), catalog_of(spark, record())
+    good, faulty = log_of(spark, event()), log_of(spark, event(userid=2, file_date=day))
+    for events in (good, faulty):
+        warehouse.append(SONGPLAYS, StagedStar(events, catalog).read(SONGPLAYS))
+    first, second = warehouse.folders(SONGPLAYS)
+    low, high = sorted(row.songplay_id for row in warehouse.read(SONGPLAYS).collect())
+    withdraw(warehouse, StagedStar(good.union(faulty), catalog), day)
+    assert set(warehouse.folders(SONGPLAYS)) & {first, second} == {first}
+    warehouse.append(SONGPLAYS, StagedStar(good, catalog).read(SONGPLAYS))
+    kept, new = sorted(row.songplay_id for row in warehouse.read(SONGPLAYS).collect())
+    assert kept == low and new > high
