@@ -48,7 +48,7 @@ def append_delivery(
     """
     forget_after_drop(warehouse, SONGPLAYS, LOADED_PLAYS)
     load = _load(warehouse, load_no)
-    new = scratch_table(unseen_events(warehouse, LOADED_PLAYS, play_rows(events, *ledger_marks())))
+    new = unseen_events(warehouse, LOADED_PLAYS, play_rows(events, *ledger_marks()), stored=True)
     fact_rows = matched_plays(new, catalog).withColumn("load_no", F.lit(load_no))
     append_checked(load, DELIVERED_PLAYS, fact_rows)
     load.append(LOADED_PLAYS, new)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import date_of
 from playmart.functions.values import FINGERPRINT, fingerprint
-from playmart.operators.joins import sift, without_keys
-from playmart.session import scratch_table
+from playmart.operators.joins import flag_listed, sift, without_keys
+from playmart.session import amended_scratch_table, scratch_table
 from playmart.warehouse import Table, Warehouse
 from playmart.warehouse.merging import partitions_of
 from playmart.warehouse.schema import STAGING_EVENTS
@@ -26,22 +26,37 @@ def ledger_marks() -> list[Column]:
 
 
 def unseen_events(
-    warehouse: Warehouse, ledger: Table, marked: DataFrame, earliest: str | None = None
+    warehouse: Warehouse,
+    ledger: Table,
+    marked: DataFrame,
+    earliest: str | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Each of the `marked` events that `ledger` doesn't hold yet, once.
 
     Copies may differ in the column `earliest`, of which the least value is kept. They share their
     time, so only the fingerprints of the days that occur are read. Fingerprints are counted first,
     and only events that may have a copy are shuffled whole.
+
+    A caller that reads the result several times asks for it `stored` in a scratch table. The scan
+    that writes it also sets the copies apart.
     """
     warehouse.create(ledger)
     days = partitions_of(marked, "event_date") if warehouse.folders(ledger) else ()
     seen, mark = warehouse.read(ledger, days), FINGERPRINT[0]
     counts = marked.select(mark).union(seen.select(mark)).groupBy(mark).count()
     repeated = scratch_table(counts.where("count > 1").select(mark))
-    (copies, single), (seen, _) = sift(marked, repeated), sift(seen, repeated)
-    if earliest:
-        firsts = copies.groupBy(*copies.drop(earliest).columns).agg(F.min(earliest).alias(earliest))
-    else:
-        firsts = copies.distinct()
-    return single.unionByName(scratch_table(without_keys(firsts, seen, FINGERPRINT)))
+    seen, _ = sift(seen, repeated)
+
+    def unseen(copies: DataFrame) -> DataFrame:
+        if earliest:
+            alike = copies.groupBy(*copies.drop(earliest).columns)
+            firsts = alike.agg(F.min(earliest).alias(earliest))
+        else:
+            firsts = copies.distinct()
+        return without_keys(firsts, seen, FINGERPRINT)
+
+    if stored:
+        return amended_scratch_table(flag_listed(marked, repeated, "repeated"), "repeated", unseen)
+    copies, single = sift(marked, repeated)
+    return single.unionByName(scratch_table(unseen(copies)))

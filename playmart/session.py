@@ -105,6 +105,25 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def amended_scratch_table(
+    rows: DataFrame, flag: str, amend: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Like `scratch_table`, but the rows with a true `flag` give way to what `amend` makes of them.
+
+    `rows` are computed once, into one folder for either value of `flag`, which must not be null.
+    `amend` thus reads only the flagged rows. Neither it nor the result has the column `flag`.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "step")
+    # A task sorts its rows by folder once it has this many files open, which two never reach.
+    with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        rows.write.mode("append").partitionBy(flag).parquet(folder)
+    flagged = spark.read.schema(rows.schema).parquet(folder).where(flag).drop(flag)
+    result = f"{folder}/{flag}=false"
+    amend(flagged).write.mode("append").parquet(result)
+    return spark.read.schema(flagged.schema).parquet(result)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size that Spark works out for `rows` is within the broadcast threshold."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

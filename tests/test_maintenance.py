@@ -35,6 +35,18 @@ def test_a_delivery_is_appended_once_despite_resends_and_a_crash(spark, warehous
     assert warehouse.read(SONGPLAYS.quarantine).count() == 1
 
 
+def test_empty_deliveries_and_deliveries_of_only_copies_are_appended_once(spark, warehouse):
+    catalog = catalog_of(spark, record(), record(), record(title=None))
+    # Made up for the test: plays with a null in a plain, a required and a matched field.
+    odd = [event(level=None), event(userid=None), event(ts=None), event(song=None)]
+    for load_no, events in enumerate([[], odd * 2, [], odd, [*odd, event()]], start=1):
+        plays.append_delivery(warehouse, log_of(spark, *events), catalog, load_no)
+    stored = warehouse.read(plays.DELIVERED_PLAYS).select("load_no", "level")
+    assert rows_of(stored) == [(2, None)] * 2 + [(5, "free")] * 2
+    assert warehouse.read(SONGPLAYS.quarantine).count() == 4
+    assert warehouse.read(plays.LOADED_PLAYS).count() == 5
+
+
 def test_plays_wait_until_their_song_arrives(spark, warehouse):
     events = log_of(spark, event(), event(song="Late"), event(song="Never"))
     catalog = catalog_of(spark, record(), record(title="Late", file_date=date(2024, 12, 5)))

@@ -4,7 +4,9 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from playmart.maintenance.plays import append_delivery
 from playmart.maintenance.withdrawal import withdraw
 from playmart.session import scratch_table, shared_folder
 from playmart.star import StagedStar
@@ -48,3 +50,11 @@ def test_a_large_deletion_scans_three_times_and_keeps_no_copy(spark, warehouse,
     read = rows_read(lambda: delete_rows(warehouse, STAGING_EVENTS, sessions))
     assert warehouse.read(STAGING_EVENTS).count() == PLAYS - 100
     assert read < 3.5 * PLAYS and set(Path(shared_folder(spark)).iterdir()) == scratch
+
+
+def test_an_append_reads_its_delivery_twice(warehouse, star, rows_read):
+    few_plays = star.events.withColumn("page", F.expr("IF(sessionid % 100 = 0, page, 'Home')"))
+    resent = scratch_table(few_plays.union(few_plays.where("sessionid = 0")))
+    read = rows_read(lambda: append_delivery(warehouse, resent, star.catalog, 1))
+    assert warehouse.read(SONGPLAYS).count() == PLAYS / 100
+    assert read < 2.5 * PLAYS
