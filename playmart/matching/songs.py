Settle ordinary titles in one join in match_plays_to_one_song

Symptom: Matching plays to songs shuffled seven times the size of its input.
Evidence: On 75 MB of input the query wrote 545 MB of shuffle and read 550 MB. 401 MB came from listing every record under two spellings and two durations and passing all of them through sliced windows, which only very large titles need.
Fix: Titles with few records and lengths meet in one join on a hash of the cleaned text, are compared by their text, and are decided in the same partition. Crowded titles keep the sliced windows; the only new broadcast is a filter of bounded size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 772 -> 574 s, shuffle 5.43 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.48 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 382 -> 273 MB; at 6 GB of input CPU 2982 -> 1808 s, shuffle 32.86 -> 9.53 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 8.89 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 914 -> 584 s, shuffle 5.34 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.46 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 382 -> 306 MB.

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from playmart.functions.values import cleaned, is_play, present
 from playmart.operators.edits import within_edits
-from playmart.operators.joins import lookup_join, without_keys
+from playmart.operators.joins import lookup_join, sift, without_keys
 from playmart.operators.sequences import SlicedWindow
 from playmart.session import checkpointed, scratch_table
 
 _SONG = ["artist", "song"]
 _SPELLING = ["cleaned", "artist_text", "title_text"]
+# Up to so many records and logged lengths of one title, a single task tries all their pairs.
+_MAX_RECORDS = 16
+_MAX_LENGTHS = 1024
 
 
 def one_song_per_play(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -54,39 +57,89 @@ def title_corrections(events: DataFrame, catalog: DataFrame, max_edits: int = 2)
 def _best_songs(asked: DataFrame, catalog: DataFrame) -> DataFrame:
     """Choose a song for each `asked` artist, song and length.
 
+    An ordinary title is settled in one join. Only a crowded one takes the further shuffles that
+    share its work among tasks.
+    """
+    questions = scratch_table(asked.select(_title_hash("artist", "song"), "*"))
+    known = catalog.where(present("song_id", "title", "artist_name"))
+    records = known.select(_title_hash("artist_name", "title"), "*")
+    crowded = _crowded(questions, _MAX_LENGTHS).union(_crowded(records, _MAX_RECORDS))
+    crowded = scratch_table(crowded)
+    crowded_questions, other_questions = sift(questions, crowded)
+    crowded_records, other_records = sift(records, crowded)
+
+    paired = _nearest_in_pairs(other_questions, other_records)
+    lined_up = _nearest_on_line(crowded_questions.drop("title_hash"), crowded_records)
+    chosen = paired.select(*asked.columns, _preferred().alias("best")).union(
+        lined_up.groupBy(*asked.columns).agg(F.min(_preferred()))
+    )
+    return chosen.select(*asked.columns, "best.cleaned", "best.ids.song_id", "best.ids.artist_id")
+
+
+def _title_hash(artist: str, title: str) -> Column:
+    """Brings all spellings of a title together, so that shuffles need not carry cleaned text."""
+    return F.xxhash64(cleaned(artist), cleaned(title)).alias("title_hash")
+
+
+def _crowded(rows: DataFrame, max_rows: int) -> DataFrame:
+    return rows.groupBy("title_hash").count().where(F.col("count") > max_rows).drop("count")
+
+
+def _nearest_in_pairs(questions: DataFrame, records: DataFrame) -> DataFrame:
+    """The versions `before` and `after` each length, those of the exact spelling first.
+
+    The texts decide, as different titles may share a hash. The grouping reuses the join's shuffle.
+    """
+    exact = F.expr("artist = artist_name AND song = title")
+    alike = (cleaned("artist") == cleaned("artist_name")) & (cleaned("song") == cleaned("title"))
+    pairs = questions.join(records, "title_hash").where(exact | alike).withColumn("cleaned", ~exact)
+    place = F.expr("IF(isnan(seconds) OR duration IS NULL, double('NaN'), double(duration))")
+    version, shorter = F.struct("cleaned", place.alias("seconds"), _ids()), place < F.col("seconds")
+    return pairs.groupBy(*questions.columns).agg(
+        F.min_by(version, F.when(shorter, F.struct("cleaned", -place, _ids()))).alias("before"),
+        F.min(F.when(~shorter, version)).alias("after"),
+    )
+
+
+def _nearest_on_line(questions: DataFrame, records: DataFrame) -> DataFrame:
+    """The versions `before` and `after` each length, once per spelling, for titles of any size.
+
     The versions of a title and the lengths asked for are put on one line of seconds, and each
     length looks only at the version before it and the one after. A title with very many of both
     thus costs their sum, not their product.
     """
-    questions = asked.select("*", _spellings("artist", "song"))
-    points = checkpointed(questions.unionByName(_versions(catalog), allowMissingColumns=True))
+    spelled = questions.select("*", _spellings("artist", "song"))
+    points = checkpointed(spelled.unionByName(_versions(records), allowMissingColumns=True))
     line = SlicedWindow(_SPELLING, ["seconds"], F.rint(F.col("seconds") / 4))
-    answered = line.with_nearest(points, "version").where("version IS NULL")
+    return line.with_nearest(points, "version").where("version IS NULL")
+
+
+def _preferred() -> Column:
+    """The better of the versions `before` and `after`, as a value that sorts by preference."""
 
     def preference(side: str) -> Column:
         # NaN sorts after every number, and so puts an unknown difference last.
         difference = F.abs(F.col(f"{side}.seconds") - F.col("seconds")).alias("difference")
-        return F.when(present(side), F.struct("cleaned", difference, f"{side}.ids"))
+        return F.when(present(side), F.struct(f"{side}.cleaned", difference, f"{side}.ids"))
 
-    best = F.min(F.least(preference("before"), preference("after"))).alias("best")
-    return (
-        answered.groupBy(*asked.columns)
-        .agg(best)
-        .select(*asked.columns, "best.cleaned", "best.ids.song_id", "best.ids.artist_id")
-    )
+    return F.least(preference("before"), preference("after"))
 
 
-def _versions(catalog: DataFrame) -> DataFrame:
+def _versions(records: DataFrame) -> DataFrame:
     """The preferred ids per spelling and duration.
 
     Every record is also listed at NaN seconds. That entry answers the plays without a length, and
     all plays of a title none of whose records has a duration.
     """
     places = F.expr("explode(array_compact(array(double(duration), double('NaN'))))")
-    records = catalog.where(present("song_id", "title", "artist_name"))
     spelled = records.select("*", _spellings("artist_name", "title")).withColumn("seconds", places)
-    ids = F.min(F.struct("song_id", F.isnull("artist_id"), "artist_id")).alias("ids")
-    return spelled.groupBy(*_SPELLING, "seconds").agg(F.struct("seconds", ids).alias("version"))
+    version = F.struct("cleaned", "seconds", F.min(_ids()).alias("ids"))
+    return spelled.groupBy(*_SPELLING, "seconds").agg(version.alias("version"))
+
+
+def _ids() -> Column:
+    """A record's ids in the order of preference, a null artist id last."""
+    return F.struct("song_id", F.isnull("artist_id"), "artist_id").alias("ids")
 
 
 def _spellings(artist: str, title: str) -> Column:
